@@ -8,7 +8,7 @@ would tie the result to the session's time zone.
 import re
 
 from rosterpost.functions.sql import literal, literals
-from rosterpost.functions.text import strip
+from rosterpost.functions.text import matches, strip
 
 # Two-digit years fall in the hundred years that start here.
 FIRST_SHORT_YEAR = 1960
@@ -36,27 +36,35 @@ _PLACEHOLDERS = {
 }
 
 # The accepted spellings. Month first stands before day first, and so wins where both fit.
-_NUMERIC = (
-    "{M}/{d}/{yyyy}(?:{_H}{mmss})?",
-    "{yyyy}-{M}-{d}(?:{TH}{mmss})?",
-    "{yyyy}/{M}/{d}",
-    "{M}-{d}-{yyyy}",
-    "{d}/{M}/{yyyy}",
-    "{yyyy}{MM}{dd}",
-)
+_MONTH_FIRST = "{M}/{d}/{yyyy}(?:{_H}{mmss})?"
+_ISO = "{yyyy}-{M}-{d}(?:{TH}{mmss})?"
+_NUMERIC = (_MONTH_FIRST, _ISO, "{yyyy}/{M}/{d}", "{M}-{d}-{yyyy}", "{d}/{M}/{yyyy}", "{yyyy}{MM}{dd}")
 _TWELVE_HOUR = ("{M}/{d}/{yyyy}{_h}{mmss} [AaPp][Mm]",)
 _SHORT_YEAR = ("{M}/{d}/{yy}",)
 _NAMED_MONTH = ("{MMMM} {d}, {yyyy}", "{MMM} {d}, {yyyy}", "{d}-{MMM}-{yyyy}")
 
 
+def _regex(spelling: str) -> str:
+    return spelling.format(**{name: f"({shape})" for name, (_, shape) in _PLACEHOLDERS.items()})
+
+
+def _shortcuts(text: str) -> str:
+    """``WHEN`` clauses for the two usual spellings, unpadded, which need no costly rewriting."""
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    year_and_time = f"substring_index({text}, '/', -1)"
+    return f"""
+        WHEN contains({text}, '/') AND {matches(text, _regex(_MONTH_FIRST))}
+            THEN concat(left({year_and_time}, 4), '-', {month_and_day}, substring({year_and_time}, 5))
+        WHEN contains({text}, '-') AND {matches(text, _regex(_ISO))} THEN {text}"""
+
+
 def _rewrite(text: str, spellings: tuple[str, ...], **computed: str) -> str:
     """A ``WHEN`` clause that turns these spellings into ISO text.
 
     Each part is copied from whichever group captured it, unless an expression for it is given.
     """
     alternatives = "|".join(spellings)
-    shapes = {name: f"({shape})" for name, (_, shape) in _PLACEHOLDERS.items()}
-    pattern = literal(rf"^\s*(?:{alternatives.format(**shapes)})\s*\z")
+    pattern = literal(rf"^\s*(?:{_regex(alternatives)})\s*\z")
     groups = dict.fromkeys(("year", "month", "day", "hour", "minutes"), "")
     for number, name in enumerate(re.findall(r"{(\w+)}", alternatives), start=1):
         groups[_PLACEHOLDERS[name][0]] += f"${number}"
@@ -74,6 +82,7 @@ def parse_time(text: str, first_short_year: int = FIRST_SHORT_YEAR) -> str:
     month_name = f"lower(regexp_extract({text}, '[A-Za-z]{{3}}', 0))"
     month = f"string(array_position(array({literals(_MONTH_ABBREVIATIONS)}), {month_name}))"
     return f"""try_cast(CASE
+        {_shortcuts(text)}
         {_rewrite(text, _NUMERIC)}
         {_rewrite(text, _TWELVE_HOUR, hour=hour)}
         {_rewrite(text, _SHORT_YEAR, year=year)}
@@ -83,4 +92,14 @@ def parse_time(text: str, first_short_year: int = FIRST_SHORT_YEAR) -> str:
 
 def month_day_year(time: str) -> str:
     """A date or time as ``MM-dd-yyyy``; empty text for null."""
-    return f"coalesce(date_format(date({time}), 'MM-dd-yyyy'), '')"
+    iso = f"string(date({time}))"
+    return f"coalesce(concat(substring({iso}, 6), '-', left({iso}, 4)), '')"
+
+
+def standard_date(text: str) -> str:
+    """Text of any accepted spelling as ``MM-dd-yyyy``; empty text if it is unreadable.
+
+    Prefer this to parsing and formatting in two projections. Spark compiles the repeated parse into
+    a method of its own, whereas several inlined ones make a method too large for the JIT compiler.
+    """
+    return month_day_year(parse_time(text))

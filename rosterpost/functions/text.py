@@ -34,7 +34,8 @@ def matches(text: str, pattern: str) -> str:
 
 def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """Null for a missing token, else the text as it is."""
-    return f"CASE WHEN NOT {is_among(text, tokens)} THEN {text} END"
+    longest = max((len(token.encode()) for token in tokens), default=0)
+    return f"CASE WHEN octet_length({text}) > {longest} OR NOT {is_among(text, tokens)} THEN {text} END"
 
 
 def flag(text: str) -> str:
@@ -63,9 +64,9 @@ def proper_name(text: str) -> str:
 
 def phone_digits(text: str) -> str:
     """A phone number's digits without extensions: ten gain a leading 1, eleven stay, else null."""
-    noise = rf"(?i){PHONE_EXTENSION}|\D"
+    noise = rf"(?i)(?=\D)(?:{PHONE_EXTENSION}|\D)"
     digits = f"regexp_replace({text}, {literal(noise)}, '')"
-    return f"nullif(regexp_extract(concat('1', {digits}), '^1?([0-9]{{11}})$', 1), '')"
+    return f"concat(try_element_at(map(10, '1', 11, ''), length({digits})), {digits})"
 
 
 def has_one_at_sign(email: str) -> str:

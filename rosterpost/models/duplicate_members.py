@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterpost.functions.text import fold, phone_digits, street_key, zip_key
 from rosterpost.models.training import add_score, split_by
+from rosterpost.operators.clean import apply_rules
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
 from rosterpost.plans.audiences import EMAIL_COLUMNS, NAME_COLUMNS
@@ -33,12 +34,12 @@ def _bloom_filter(*hashes: str) -> str:
 
 def _profiles(contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each member's ``profile``: names, birth day, and filters of its emails, phones and addresses."""
-    hashed = contacts.selectExpr(
+    hashed = apply_rules(contacts, {**dict.fromkeys(EMAIL_COLUMNS, fold), "cell_phone": phone_digits}).selectExpr(
         "row_no",
         "member_id",
         *NAME_COLUMNS,
-        *(f"{_hashed(fold(column))} AS {column}" for column in EMAIL_COLUMNS),
-        f"{_hashed(phone_digits('cell_phone'))} AS phone",
+        *(f"{_hashed(column)} AS {column}" for column in EMAIL_COLUMNS),
+        f"{_hashed('cell_phone')} AS phone",
     )
     homes = addresses.selectExpr("member_id", f"concat({street_key('street')}, {zip_key('zip')}) AS home")
     members = join_by_member(

@@ -14,7 +14,7 @@ Rule = Callable[[str], str]
 def apply_rules(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Pass each of the named columns that is present through its rule."""
     present = [column for column in df.columns if column in rules]
-    return set_columns(df, **{column: rules[column](quote(column)) for column in present})
+    return set_columns(df, **{column: rules[column](quote(column)) for column in present}) if present else df
 
 
 def _apply(df: DataFrame, columns: Iterable[str], rule: Rule) -> DataFrame:
@@ -74,6 +74,11 @@ def format_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _apply(df, columns, dates.month_day_year)
 
 
+def standardize_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Rewrite dates of mixed spellings as ``MM-dd-yyyy``; an unreadable one becomes empty text."""
+    return _apply(df, columns, dates.standard_date)
+
+
 def fill_defaults(df: DataFrame, columns: Iterable[str], default: Constant) -> DataFrame:
     """Replace nulls by the default."""
     return _apply(df, columns, lambda value: f"coalesce({value}, {literal(default)})")

@@ -78,19 +78,20 @@ def find_hot_keys(sizes: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> list[
 
 
 class SaltedJoin:
-    """A many-to-many left join in which each hot key is shared out over several lanes.
+    """Left joins on one key in which each hot key is shared out over several lanes.
 
     Adaptive execution looks only at the size of a join's input, and splits only the left side of
     a left join. Here a hot key's larger side is dealt out over the lanes and its smaller side is
-    copied to each of them. Without hot keys these are ordinary joins on one shuffle.
+    copied to each of them. Without hot keys these are ordinary joins.
 
     Call :meth:`spread` on the left rows, :meth:`attach` for any tables with one row per key, and
-    :meth:`fan_out` last.
+    :meth:`finish`, which joins ``many``, the table that may have many rows per key, if one is given.
+    The left rows are shuffled once for all of these.
     """
 
-    def __init__(self, right: DataFrame, key: str, hot_keys: Sequence[HotKey]):
-        self._right = right
+    def __init__(self, key: str, hot_keys: Sequence[HotKey], many: DataFrame | None = None):
         self._key = quote(key)
+        self._many = many
         self._lanes = {hot.value: hot.n_lanes for hot in hot_keys}
         self._on = [key, "_lane"] if hot_keys else [key]
         self._left_is_copied = self._with_partners(
@@ -102,23 +103,25 @@ class SaltedJoin:
         return self._into_lanes(left, copied=self._left_is_copied)
 
     def attach(self, spread: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, without moving the spread rows again."""
+        """Left-join a table with one row per key."""
         return spread.join(self._into_lanes(per_key, copied="true"), self._on, "left")
 
-    def fan_out(self, spread: DataFrame) -> DataFrame:
-        """Each left row once per right row of its key, or once with nulls if there is none."""
+    def finish(self, spread: DataFrame) -> DataFrame:
+        """Each left row once per row of ``many`` with its key, or once with nulls if there is none."""
+        if self._many is None:
+            return spread.drop("_lane")
         if not self._lanes:
-            return spread.join(self._right, self._on, "left")
-        right = self._into_lanes(self._right, copied=f"NOT {self._left_is_copied}")
+            return spread.join(self._many, self._on, "left")
+        right = self._into_lanes(self._many, copied=f"NOT {self._left_is_copied}")
         joined = spread.join(right.selectExpr("*", "true AS _matched"), self._on, "left")
         # A copy that meets nobody in its lane is not unmatched: its partners are in other lanes.
         return joined.where(f"_matched OR NOT {self._left_is_copied}").drop("_lane", "_matched")
 
     def _with_partners(self, values: list[Constant]) -> str:
-        """A condition for those of the keys that have right rows; only theirs may be copied."""
-        if not values:
+        """A condition for those of the keys that ``many`` holds; only their left rows may be copied."""
+        if self._many is None or not values:
             return "false"
-        found = self._right.where(is_among(self._key, values)).selectExpr(self._key).distinct()
+        found = self._many.where(is_among(self._key, values)).selectExpr(self._key).distinct()
         return f"coalesce({is_among(self._key, [row[0] for row in found.collect()])}, false)"
 
     def _into_lanes(self, df: DataFrame, copied: str) -> DataFrame:

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import names_where
-from rosterpost.functions.text import is_false, phone_digits
-from rosterpost.operators.clean import normalize_names
+from rosterpost.functions.text import is_false
+from rosterpost.operators.clean import normalize_names, normalize_phones
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, measure
 from rosterpost.operators.joins import enrich
@@ -96,10 +96,10 @@ def unreachable(contacts: DataFrame, addresses: DataFrame) -> DataFrame:
         END"""
 
     reasons = aggregate(
-        drop_null_keys(contacts, ["member_id"]),
+        normalize_phones(drop_null_keys(contacts, ["member_id"]), ["cell_phone"]),
         ["member_id"],
         email_reason=reason(f"coalesce({', '.join(EMAIL_COLUMNS)})", "email_allowed"),
-        phone_reason=reason(phone_digits("cell_phone"), "phone_allowed"),
+        phone_reason=reason("cell_phone", "phone_allowed"),
     )
     owners = (owners_of_both_lists(contacts, ["member_id"]), phone_owners(contacts, ["member_id"]))
     reached = distinct_keys(union_all(each.selectExpr("member_id") for each in owners), "member_id")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.text import fold, is_false, phone_digits
-from rosterpost.operators.clean import normalize_names
+from rosterpost.functions.text import fold, is_false
+from rosterpost.operators.clean import normalize_names, normalize_phones
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.components import connected_components
 from rosterpost.operators.grouping import aggregate, distinct_keys
@@ -62,10 +62,10 @@ def likely_pairs(contacts: DataFrame, jobs: DataFrame, rows_per_lane: int = ROWS
     identities = _identities(contacts, jobs)
     links = materialize(_links(identities))
     hot = find_hot_keys(aggregate(links, ["b"], n_left="sum(n_a)", n_right="max(n_b)"), rows_per_lane)
-    by_second = SaltedJoin(identities.selectExpr("identity AS b", "member_id AS second"), "b", hot)
+    by_second = SaltedJoin("b", hot, identities.selectExpr("identity AS b", "member_id AS second"))
     firsts = links.join(identities.selectExpr("identity AS a", "member_id AS first"), "a")
     return (
-        by_second.fan_out(by_second.spread(firsts))
+        by_second.finish(by_second.spread(firsts))
         .where("a <> b OR first < second")
         .selectExpr(
             "least(first, second) AS member_a", "greatest(first, second) AS member_b", "birth_day", "name_distance"
@@ -106,8 +106,8 @@ def linked_members(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> DataF
     An identifier with more than ``max_holders`` members is a placeholder and links nobody.
     """
     identifiers = [f"'email', {fold(column)}" for column in PERSONAL.email_columns]
-    identifiers.append(f"'phone', {phone_digits('cell_phone')}")
-    held = drop_null_keys(contacts, ["member_id"]).selectExpr(
+    identifiers.append("'phone', cell_phone")
+    held = normalize_phones(drop_null_keys(contacts, ["member_id"]), ["cell_phone"]).selectExpr(
         "member_id", f"stack({len(identifiers)}, {', '.join(identifiers)}) AS (kind, identifier)"
     )
     # One holder too many marks a placeholder. Spark applies the rank limit before the shuffle,

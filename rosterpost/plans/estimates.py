@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.sql import literal, literals
-from rosterpost.functions.text import phone_digits, strip
+from rosterpost.functions.sql import literals
+from rosterpost.functions.text import strip
+from rosterpost.operators.clean import normalize_emails, normalize_phones
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.rules import drop_null_keys
@@ -66,15 +67,14 @@ def frequent_values(
     Counts come from a Misra-Gries sketch. They are never too low, so no such value is missed, and
     too high by less than a quarter of the threshold.
     """
-    columns = {column: f"lower({column})" for column in EMAIL_COLUMNS} | {"cell_phone": phone_digits("cell_phone")}
-    entries = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
-    values = contacts.selectExpr(
-        f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group",
-        f"stack({len(columns)}, {entries}) AS (column_name, value)",
+    cleaned = normalize_phones(normalize_emails(contacts, EMAIL_COLUMNS), ["cell_phone"])
+    values = cleaned.unpivot([], [*EMAIL_COLUMNS, "cell_phone"], "column_name", "value")
+    grouped = drop_null_keys(values, ["value"]).selectExpr(
+        "*", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"
     )
     n_tracked = 12 * one_in
     sketches = aggregate(
-        drop_null_keys(values, ["value"]),
+        grouped,
         ["column_name", "merge_group"],
         n_values="count(*)",
         sketch=f"approx_top_k_accumulate(value, {n_tracked})",

@@ -8,10 +8,13 @@ meet; on job id, for the work sites; and on member id, for everything else.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from rosterpost.operators import clean
+from rosterpost.functions.dates import standard_date
+from rosterpost.functions.text import phone_digits, proper_name
+from rosterpost.operators.clean import apply_rules
 from rosterpost.operators.columns import enforce_types, keep_columns
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import ROWS_PER_LANE, HotKey, SaltedJoin, find_hot_keys, key_filters
@@ -43,14 +46,17 @@ PREVIEW_SIZE = 5
 # Enough to tell ten emails from ten thousand, with a sketch of a few bytes per member.
 _ROUGH_COUNT_ERROR = 0.3
 
+_FINAL_FORMS = {
+    **dict.fromkeys(NAME_COLUMNS, proper_name),
+    "cell_phone": lambda phone: f"bigint({phone_digits(phone)})",
+    **dict.fromkeys(MEMBER_FLAGS, lambda flag: f"coalesce({flag}, 'N')"),
+    **dict.fromkeys(DATE_COLUMNS, standard_date),
+}
+
 
 def finalize(rows: DataFrame, audience: Audience) -> DataFrame:
     """Give names, phones, flags and dates the form and type that the mailing service expects."""
-    rows = clean.normalize_names(rows, NAME_COLUMNS)
-    rows = clean.normalize_phones(rows, ["cell_phone"])
-    rows = clean.fill_defaults(rows, MEMBER_FLAGS, "N")
-    rows = clean.format_dates(clean.parse_dates(rows, DATE_COLUMNS), DATE_COLUMNS)
-    return enforce_types(rows, audience.types)
+    return enforce_types(apply_rules(rows, _FINAL_FORMS), audience.types)
 
 
 def find_hot_members(contacts: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> list[HotKey]:
@@ -113,24 +119,26 @@ class ListParts:
 
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
-        return self._with_member_tables(self._emails_at_sites(audience))
+        by_member = self._member_join(audience)
+        return by_member.finish(self._with_member_tables(self._emails_at_sites(audience), by_member))
 
     def finished_list(self, audience: Audience) -> DataFrame:
         """The list: each cleaned base row, once per base row that its member has on the other list."""
-        rows = self._finish(audience, self._other_emails(audience).drop("other_site"))
-        return keep_columns(rows, audience.columns)
+        by_member = self._member_join(audience, self._other_emails(audience).drop("other_site"))
+        rows = self._with_member_tables(self._emails_at_sites(audience), by_member)
+        return keep_columns(by_member.finish(finalize(rows, audience)), audience.columns)
 
     def email_pairs(self, audience: Audience) -> DataFrame:
         """The list's rows with just their contact, their site and the email from the other list."""
         by_member = self._member_join(audience, self._other_emails(audience))
-        return by_member.fan_out(by_member.spread(self._with_sites(self.owners[audience])))
+        return by_member.finish(by_member.spread(self._with_sites(self.owners[audience])))
 
     def sample(self, audience: Audience, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
         """``n`` rows of the list, each equally likely. Only the drawn rows are filled in."""
         identity = ["email", *SITE_COLUMNS, "other_email", "other_site"]
         drawn = materialize(sample_exact(self.email_pairs(audience), n, identity, seed))
         parts = self._narrowed_to(drawn)
-        rows = parts._with_member_tables(parts._with_jobs(drawn, audience))
+        rows = parts._with_member_tables(parts._with_jobs(drawn, audience), parts._member_join(audience))
         return keep_columns(finalize(rows, audience), audience.columns)
 
     def preview(self, audience: Audience, n: int = PREVIEW_SIZE) -> DataFrame:
@@ -146,8 +154,10 @@ class ListParts:
         others = aggregate(
             self._other_emails(audience), ["member_id"], other_email="min(other_email)", n_copies="count(*)"
         )
-        rows = self._finish(audience, others).selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight")
-        return profile_fill(rows, weight="weight")
+        by_member = self._member_join(audience)
+        rows = by_member.attach(self._with_member_tables(self._emails_at_sites(audience), by_member), others)
+        weighted = finalize(rows, audience).selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight")
+        return profile_fill(weighted, weight="weight")
 
     def _with_jobs(self, rows: DataFrame, audience: Audience) -> DataFrame:
         return rows.join(self.jobs[audience], "email", "left")
@@ -156,10 +166,8 @@ class ListParts:
         # Both sides are shuffled for this join alone, so adaptive execution splits a hot job id.
         return rows.join(self.sites, "job_id", "left")
 
-    def _with_member_tables(self, rows: DataFrame) -> DataFrame:
-        for table in self.member_tables:
-            rows = rows.join(table, "member_id", "left")
-        return rows
+    def _with_member_tables(self, rows: DataFrame, by_member: SaltedJoin) -> DataFrame:
+        return reduce(by_member.attach, self.member_tables, by_member.spread(rows))
 
     def _emails_at_sites(self, audience: Audience) -> DataFrame:
         return self._with_sites(self._with_jobs(self.owners[audience], audience))
@@ -169,16 +177,9 @@ class ListParts:
             "member_id", "email AS other_email", f"xxhash64({', '.join(SITE_COLUMNS)}) AS other_site"
         )
 
-    def _member_join(self, audience: Audience, others: DataFrame) -> SaltedJoin:
+    def _member_join(self, audience: Audience, other_emails: DataFrame | None = None) -> SaltedJoin:
         hot = [key if audience == PERSONAL else key.mirrored() for key in self.hot_members]
-        return SaltedJoin(others, "member_id", hot)
-
-    def _finish(self, audience: Audience, others: DataFrame) -> DataFrame:
-        by_member = self._member_join(audience, others)
-        rows = by_member.spread(self._emails_at_sites(audience))
-        for table in self.member_tables:
-            rows = by_member.attach(rows, table)
-        return by_member.fan_out(finalize(rows, audience))
+        return SaltedJoin("member_id", hot, other_emails)
 
     def _narrowed_to(self, rows: DataFrame) -> "ListParts":
         """The parts without what these few rows cannot match."""
@@ -188,4 +189,5 @@ class ListParts:
             jobs={audience: jobs.where(wanted["email"]) for audience, jobs in self.jobs.items()},
             sites=self.sites.where(wanted["job_id"]),
             member_tables=[table.where(wanted["member_id"]) for table in self.member_tables],
+            hot_members=(),
         )

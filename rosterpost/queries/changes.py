@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.plans import changes, history
 from rosterpost.plans.publishing import publish_table
-from rosterpost.plans.stores import AudienceStore
+from rosterpost.plans.stores import AddressStore, AudienceStore
 from rosterpost.sources.exports import Tables
 from rosterpost.sources.releases import releases_at
 from rosterpost.workspace import new_folder
@@ -38,6 +38,13 @@ def audience_upsert(spark: SparkSession, folder: str, output: str | None = None,
     return store.read()
 
 
+def merge_address_batch(spark: SparkSession, folder: str, output: str | None = None, batch: int = 0) -> DataFrame:
+    """Merge the folder's address rows, as the given batch, into the stored table of current addresses."""
+    store = AddressStore(spark, output or new_folder(spark, "addresses"))
+    store.merge(Tables(spark, folder).addresses, batch)
+    return store.read()
+
+
 def address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Address versions as periods of validity, to tell where mail went at any past time."""
     return history.address_periods(Tables(spark, folder).addresses)

@@ -89,4 +89,4 @@ def standardize_phones(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every job row's dates as month-day-year, blank where unreadable."""
     dates = Tables(spark, folder).jobs.selectExpr("row_no", "member_id", *DATE_COLUMNS)
-    return clean.format_dates(clean.parse_dates(dates, DATE_COLUMNS), DATE_COLUMNS)
+    return clean.standardize_dates(dates, DATE_COLUMNS)

@@ -54,6 +54,11 @@ class StoredTable:
         current = self._newest(versions) if len(live) > 1 else versions
         return current.selectExpr(*versions.columns[:-1])
 
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more, and that housekeeping may therefore expire."""
+        live = self._live()
+        return [release.path for release in self._releases.committed() if release < live[0]]
+
     def _live(self) -> list[Release]:
         """The newest snapshot and the batches since."""
         committed = self._releases.committed()

@@ -7,26 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterpost.operators.clean import nullify_tokens
+from rosterpost.sources.exports import Exports
 from rosterpost.sources.layouts import FILES_SCHEMA, Layout
 from rosterpost.sources.stored_table import StoredTable
 
 FILES_PER_BATCH = 1_000
 
 
-def _stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+class Feeds(Exports):
+    """The exports as streams of the Parquet files that arrive in the folders ``<folder>/<name>.parquet``."""
 
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
+        self._spark = spark
+        self._folder = folder
+        self._files_per_batch = files_per_batch
 
-def stream_export(
-    spark: SparkSession, folder: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """An export's rows, with tokens as null, from the Parquet files that arrive in a folder."""
-    return nullify_tokens(_stream(spark, folder, layout.schema, files_per_batch))
+    def load(self, layout: Layout) -> DataFrame:
+        return nullify_tokens(self._read(layout.name, layout.schema))
 
+    @property
+    def files(self) -> DataFrame:
+        """Delivered CSV files, one per row."""
+        return self._read("export_files", FILES_SCHEMA)
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Delivered CSV files, one per row, from the Parquet files that arrive in a folder."""
-    return _stream(spark, folder, FILES_SCHEMA, files_per_batch)
+    def _read(self, name: str, schema: str) -> DataFrame:
+        reader = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(f"{self._folder}/{name}.parquet")
 
 
 class StreamJob(ABC):

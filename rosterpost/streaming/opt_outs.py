@@ -1,6 +1,7 @@
 """The unsubscribe feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rosterpost.functions.text import is_false
 from rosterpost.operators.grouping import aggregate
@@ -9,10 +10,8 @@ from rosterpost.plans.audiences import EMAIL_COLUMNS
 from rosterpost.plans.contacts import email_claims
 from rosterpost.sources.releases import Releases, read_parquet_folders
 from rosterpost.streaming.jobs import StreamJob
-from rosterpost.workspace import materialize
 
 _SCHEMA = "email string, was_personal boolean, was_work boolean"
-_WORK_SLOT = EMAIL_COLUMNS.index("work_email")
 
 
 def _newly_refused(contacts: DataFrame) -> DataFrame:
@@ -27,20 +26,38 @@ def _newly_refused(contacts: DataFrame) -> DataFrame:
     return aggregate(sightings, ["email"], is_new="min(batch_time) = max(batch_time)").where("is_new")
 
 
+def _listed_before(prior_contacts: DataFrame) -> DataFrame:
+    """Each email that the previous run allowed, and which lists had it."""
+    allowed = email_claims(keep_unless_false(prior_contacts, "email_allowed"), EMAIL_COLUMNS, [])
+    is_work = f"slot = {EMAIL_COLUMNS.index('work_email')}"
+    return aggregate(allowed, ["email"], was_personal=f"bool_or(NOT {is_work})", was_work=f"bool_or({is_work})")
+
+
 class OptOutFeed(StreamJob):
-    """Appends each refused email once, marked with the lists that the previous run had it on."""
+    """Appends each refused email once, marked with the lists that the previous run had it on.
+
+    While the stream runs, the previous run's emails stay cached, partitioned and sorted by email,
+    so that no batch shuffles them again.
+    """
 
     def __init__(self, contacts: DataFrame, prior_contacts: DataFrame, folder: str):
-        allowed = email_claims(keep_unless_false(prior_contacts, "email_allowed"), EMAIL_COLUMNS, [])
-        listed = aggregate(
-            allowed, ["email"], was_personal=f"bool_or(slot <> {_WORK_SLOT})", was_work=f"bool_or(slot = {_WORK_SLOT})"
-        )
-        marked = _newly_refused(contacts).join(materialize(listed), "email", "left")
+        self._listed = _listed_before(prior_contacts).sortWithinPartitions("email")
+        marked = _newly_refused(contacts).join(self._listed, "email", "left")
         feed = marked.selectExpr("email", "was_personal <=> true AS was_personal", "was_work <=> true AS was_work")
         super().__init__(feed, folder)
         self._spark = contacts.sparkSession
         self._batches = Releases(self._spark, f"{folder}/feed")
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        self._listed.persist()
+        return super().start(interval)
+
+    def catch_up(self) -> DataFrame:
+        try:
+            return super().catch_up()
+        finally:
+            self._listed.unpersist()
+
     def read(self) -> DataFrame:
         return read_parquet_folders(self._spark, [batch.path for batch in self._batches.committed()], _SCHEMA)
 
