@@ -9,8 +9,8 @@ from rosterpost.functions.sql import literal
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++')
-_FIELD_AND_COMMA = literal(r'((?:[^",]++|"[^"]*+")*+),')
-_ALL_BUT_SEPARATORS = literal(r'(?:[^",]++|"[^"]*+")++')
+_FIELD_AND_COMMA = literal(r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+,')
+_QUOTED = literal('"[^"]*+"')
 
 
 def _body(content: str) -> str:
@@ -33,21 +33,22 @@ def records(content: str) -> str:
     return f"regexp_extract_all({_body(content)}, {_RECORD}, 0)"
 
 
-def values(record: str) -> str:
-    """The texts of a record's fields, without wrapping quotes and with doubled quotes made single."""
-    unquoted = """CASE WHEN startswith(field, '"') AND endswith(field, '"')
-        THEN replace(substring(field, 2, length(field) - 2), '""', '"')
-        ELSE field
-    END"""
-    return f"""CASE WHEN contains({record}, '"')
-        THEN transform(regexp_extract_all(concat({record}, ','), {_FIELD_AND_COMMA}, 1), field -> {unquoted})
-        ELSE split({record}, ',')
-    END"""
+def fields(record: str) -> str:
+    """A record's fields without their wrapping quotes. Pass each through :func:`field_text`."""
+    quoted = f"regexp_extract_all(concat({record}, ','), {_FIELD_AND_COMMA}, 1)"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def field_count(record: str) -> str:
-    """The number of fields in a record."""
-    return f"(length(regexp_replace({record}, {_ALL_BUT_SEPARATORS}, '')) + 1)"
+def field_text(field: str) -> str:
+    """A field with its doubled quotes made single."""
+    return f"""replace({field}, '""', '"')"""
+
+
+def record_widths(content: str) -> str:
+    """The number of fields in each record, the header first."""
+    unquoted = f"""IF(contains(record, '"'), regexp_replace(record, {_QUOTED}, ''), record)"""
+    bare_records = f"transform({records(content)}, record -> {unquoted})"
+    return f"transform({bare_records}, bare -> 1 + octet_length(bare) - octet_length(replace(bare, ',')))"
 
 
 def number_repeats(names: str) -> str:

@@ -1,7 +1,7 @@
 """Reading integers from text, exactly and whatever the session's ANSI mode."""
 
 from rosterpost.functions.sql import literal
-from rosterpost.functions.text import matches, strip
+from rosterpost.functions.text import matches, null_if_missing
 
 _INTEGER = r"\s*[+-]?\d+\s*"
 _DECIMAL = r"\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\s*"
@@ -10,7 +10,12 @@ _MOST_TRAILING_ZEROS = 18
 
 def integer(text: str) -> str:
     """An optional sign and digits as a bigint; null for all else, ``12.0`` and overflow included."""
-    return f"CASE WHEN {matches(text, _INTEGER)} THEN try_cast({strip(text)} AS bigint) END"
+    return f"CASE WHEN {matches(text, _INTEGER)} THEN try_cast({text} AS bigint) END"
+
+
+def is_bad_integer(text: str) -> str:
+    """Whether the text is neither an integer nor missing."""
+    return f"({integer(text)} IS NULL AND {null_if_missing(text)} IS NOT NULL)"
 
 
 def integer_or_fail(text: str, label: str) -> str:
@@ -22,7 +27,7 @@ def integer_or_fail(text: str, label: str) -> str:
 def whole_number(text: str) -> str:
     """A decimal number such as ``007``, ``12.0`` or ``1e3`` as a bigint; null unless it is whole.
 
-    The point is moved within the text, since a double or a decimal would round long fractions.
+    The point is moved within the text, since a double or a decimal would lose the end of a long fraction.
     """
     sign, whole, fraction, exponent = (
         f"regexp_extract({text}, {literal(_DECIMAL)}, {group})" for group in (1, 2, 3, 4)
@@ -31,7 +36,7 @@ def whole_number(text: str) -> str:
     power = f"CASE WHEN {exponent} = '' THEN 0L ELSE try_cast({exponent} AS int) END"
     zeros = f"({power} + length({whole}) - length({digits}))"
     return f"""CASE
-        WHEN {matches(text, _INTEGER)} THEN try_cast({strip(text)} AS bigint)
+        WHEN {matches(text, _INTEGER)} THEN try_cast({text} AS bigint)
         WHEN NOT {matches(text, _DECIMAL)} THEN NULL
         WHEN {digits} = '' THEN 0L
         WHEN {zeros} BETWEEN 0 AND {_MOST_TRAILING_ZEROS}

@@ -37,6 +37,15 @@ def struct(columns: Iterable[str]) -> str:
     return f"struct({', '.join(map(quote, columns))})"
 
 
+def computed_once(expression: str) -> str:
+    """A costly expression, shielded from later filters on it. A projection may hold one of these.
+
+    Spark pushes a filter below a projection by repeating the expression at each mention, but never
+    pushes one below the generator that makes its column.
+    """
+    return f"explode(array({expression}))"
+
+
 def names_where(conditions: dict[str, str]) -> str:
     """The sorted array of those names whose condition holds."""
     names = (f"CASE WHEN {conditions[name]} THEN {literal(name)} END" for name in sorted(conditions))

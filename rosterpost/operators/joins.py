@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import Constant, is_among, literals, quote
 
-ROWS_PER_LANE = 500_000
+ROWS_PER_LANE = 50_000
 MAX_LANES = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_LISTED_KEYS = 1_000

@@ -35,19 +35,20 @@ class CodeMaps:
         if repeated:
             raise RepeatedKeyError(f"repeated lookup keys: {[tuple(key) for key in repeated]}")
 
-    def entries(self, map_name: str) -> DataFrame:
-        """The rows of one lookup."""
-        return self.table.where(f"map_name = {literal(map_name)}")
-
     def lookup(self, df: DataFrame, map_name: str, column: str, into: str) -> DataFrame:
         """Set ``into`` to the code for the column's exact text; null where there is none."""
-        codes = self.entries(map_name).selectExpr("from_value AS _from", "to_value AS _to")
-        if self._is_small:
-            codes = F.broadcast(codes)
-        coded = df.join(codes, F.expr(f"{quote(column)} = _from"), "left")
+        codes = self.table.where(f"map_name = {literal(map_name)}").selectExpr("from_value AS _from", "to_value AS _to")
+        coded = df.join(self._sized(codes), F.expr(f"{quote(column)} = _from"), "left")
         selected = {name: quote(name) for name in df.columns} | {into: f"_to AS {quote(into)}"}
         return coded.selectExpr(*selected.values())
 
     def recode(self, df: DataFrame, map_name: str, column: str) -> DataFrame:
         """Replace the column by its code. An unmapped value becomes null, never itself."""
         return self.lookup(df, map_name, column, into=column)
+
+    def unmapped(self, values: DataFrame) -> DataFrame:
+        """The rows whose ``map_name`` and ``from_value`` match no entry."""
+        return values.join(self._sized(self.table), ["map_name", "from_value"], "left_anti")
+
+    def _sized(self, entries: DataFrame) -> DataFrame:
+        return F.broadcast(entries) if self._is_small else entries

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.sql import is_among, quote
+from rosterpost.functions.sql import computed_once, is_among, quote
 from rosterpost.functions.text import is_false, is_true
 from rosterpost.operators.columns import set_columns
 
@@ -33,12 +33,8 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 
 def drop_null_results(df: DataFrame, column: str) -> DataFrame:
-    """Drop the rows in which a column that is costly to compute is null.
-
-    A plain filter is pushed below the projection and computes the column a second time; a filter
-    on the output of a generator stays where it is.
-    """
-    return drop_null_keys(set_columns(df, **{column: f"explode(array({quote(column)}))"}), [column])
+    """Drop the rows in which a column that is costly to compute is null, computing it only once."""
+    return drop_null_keys(set_columns(df, **{column: computed_once(quote(column))}), [column])
 
 
 def flag_values(df: DataFrame, column: str, flags: Mapping[str, Iterable[str]]) -> DataFrame:

@@ -5,6 +5,7 @@ is then measured on its whole text.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,13 @@ SMALL_BLOCK = 32
 
 def _deletions(text: str, distance: int) -> str:
     """What is left after deleting up to ``distance`` characters; near texts have a rest in common."""
-    rests = f"array({text})"
-    for _ in range(distance):
-        shorter = "transform(sequence(0, length(s)), i -> concat(left(s, i), substring(s, i + 2)))"
-        rests = f"array_distinct(flatten(transform({rests}, s -> {shorter})))"
-    return f"transform({rests}, s -> xxhash64(s))"
+    # The deleted places rise from left to right; those beyond the end delete nothing.
+    places = ["0", *(f"cut{number}" for number in range(distance))]
+    kept = [f"substring({text}, {left} + 1, {right} - {left} - 1)" for left, right in pairwise(places)]
+    rests = f"array(xxhash64(concat({', '.join([*kept, f'substring({text}, {places[-1]} + 1)'])})))"
+    for number, (left, right) in reversed(list(enumerate(pairwise(places), start=1))):
+        rests = f"flatten(transform(sequence({left} + 1, length({text}) + {number}), {right} -> {rests}))"
+    return f"array_distinct({rests})"
 
 
 def _segments(text: str, distance: int) -> str:
@@ -59,9 +62,9 @@ def near_pairs(
     sizes = aggregate(df, block, _n_texts="count(*)").where("_n_texts > 1")
     keys = f"IF(_n_texts <= {small_block}, array(0L), {signatures(quote(text), distance)})"
     rest = ", ".join(quote(column) for column in df.columns if column not in block)
-    signed = enrich(df, sizes, block, "inner").selectExpr(
-        *block, f"struct({rest}) AS a", f"explode({keys}) AS _signature"
-    )
+    # Signatures multiply the rows, so a large block is dealt out before they are made.
+    dealt = enrich(df, sizes, block, "inner").repartition(*block, text)
+    signed = dealt.selectExpr(*block, f"struct({rest}) AS a", f"explode({keys}) AS _signature")
     candidates = signed.join(signed.withColumnRenamed("a", "b"), [*block, "_signature"])
     measured = candidates.where(f"a.{quote(text)} < b.{quote(text)}").selectExpr(
         *block, "a", "b", f"levenshtein(a.{quote(text)}, b.{quote(text)}, {distance}) AS distance"

@@ -6,6 +6,7 @@ from rosterpost.functions import csv_text
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
 from rosterpost.operators.ordering import with_previous
+from rosterpost.operators.rules import drop_null_results
 from rosterpost.sources.deliveries import with_headers, with_status
 
 # Files are copies if they agree in these. The digest stands in for the content in every shuffle.
@@ -32,10 +33,8 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's status, its counts of records, and the earlier file that it repeats, if any."""
-    records = f"IF(status IN ('ok', 'missing_columns'), {csv_text.records('content')}, array())"
-    measured = with_status(files).selectExpr(
-        "*", DIGEST, f"transform({records}, record -> {csv_text.field_count('record')}) AS widths"
-    )
+    widths = f"IF(status IN ('ok', 'missing_columns'), {csv_text.record_widths('content')}, array())"
+    measured = with_status(files).selectExpr("*", DIGEST, f"{widths} AS widths")
     checked = measured.selectExpr(
         "file_id",
         *COPY_KEYS,
@@ -54,10 +53,7 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def layout_changes(files: DataFrame) -> DataFrame:
     """The files whose columns differ from those of the same export's previous delivery."""
-    # Exploding drops the files without a header, and parses the others' only once.
-    layouts = with_headers(files).selectExpr(
-        "file_id", "export_name", "delivered_at", "explode(array_compact(array(headers))) AS headers"
-    )
+    layouts = drop_null_results(with_headers(files), "headers")
     paired = with_previous(
         layouts, "export_name", ["delivered_at", "file_id"], ["file_id", "headers"], _DELIVERY_SPANS
     )

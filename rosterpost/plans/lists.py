@@ -5,8 +5,7 @@ rows are shuffled three times in all: on email, where the contact and the job ar
 meet; on job id, for the work sites; and on member id, for everything else.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from rosterpost.functions.dates import standard_date
 from rosterpost.functions.text import phone_digits, proper_name
 from rosterpost.operators.clean import apply_rules
-from rosterpost.operators.columns import enforce_types, keep_columns
+from rosterpost.operators.columns import enforce_types, keep_columns, union_all
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import ROWS_PER_LANE, HotKey, SaltedJoin, find_hot_keys, key_filters
 from rosterpost.operators.lookup import CodeMaps
@@ -31,13 +30,14 @@ from rosterpost.plans.audiences import (
     NAME_COLUMNS,
     PERSONAL,
     SITE_COLUMNS,
+    WORK,
     Audience,
 )
 from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners
 from rosterpost.plans.jobs import jobs_by_email
 from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, role_flags
 from rosterpost.sources.exports import Exports
-from rosterpost.workspace import materialize
+from rosterpost.workspace import materialize, materialize_together
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 1
@@ -72,10 +72,11 @@ def find_hot_members(contacts: DataFrame, rows_per_lane: int = ROWS_PER_LANE) ->
 
 @dataclass(frozen=True)
 class ListParts:
-    """The prepared tables that lists are joined from."""
+    """The prepared tables that lists are joined from. An audience's ``entries`` are its owners with their jobs."""
 
     owners: Mapping[Audience, DataFrame]
     jobs: Mapping[Audience, DataFrame]
+    entries: Mapping[Audience, DataFrame]
     sites: DataFrame
     member_tables: Sequence[DataFrame]
     hot_members: Sequence[HotKey]
@@ -89,13 +90,14 @@ class ListParts:
         titles: RoleTitles = ROLE_TITLES,
         hot_members: Sequence[HotKey] | None = None,
     ) -> "ListParts":
-        """Prepare for these audiences' lists. Hot members are looked for unless they are given."""
-        owners, jobs = {}, {}
+        """Lazy parts for these audiences' lists. Hot members are looked for unless they are given."""
+        owners, jobs, entries = {}, {}, {}
         for audience in AUDIENCES:
             columns = OWNER_COLUMNS if audience in audiences else ("member_id", "job_id")
             owners[audience] = email_owners(exports.contacts, audience, columns)
         for audience in audiences:
             jobs[audience] = jobs_by_email(exports.jobs, codes, audience, JOB_COLUMNS).drop("row_no")
+            entries[audience] = owners[audience].join(jobs[audience], "email", "left")
         member_tables = (
             enrolled_members(exports.enrolments),
             role_flags(exports.positions, titles),
@@ -103,29 +105,35 @@ class ListParts:
         )
         if hot_members is None:
             hot_members = find_hot_members(exports.contacts)
-        return cls(owners, jobs, work_sites(exports.sites), member_tables, hot_members)
-
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Compute the tables that both lists use only once while several outputs are written."""
-        shared = [*self.owners.values(), self.sites, *self.member_tables]
-        try:
-            for table in shared:
-                table.persist()
-            yield
-        finally:
-            for table in shared:
-                table.unpersist()
+        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables, hot_members)
+
+    @classmethod
+    def store(cls, exports: Exports, codes: CodeMaps, titles: RoleTitles = ROLE_TITLES) -> "ListParts":
+        """Parts that are computed once into the shared folder, for jobs that write several outputs."""
+        lazy = cls.prepare(exports, codes, AUDIENCES, titles, hot_members=())
+        tables = [lazy.entries[PERSONAL], lazy.entries[WORK], lazy.sites, *lazy.member_tables]
+        personal, work, sites, *member_tables = materialize_together(tables)
+        entries = {PERSONAL: personal, WORK: work}
+        emails = union_all(rows.selectExpr("member_id", f"1 AS {each.name}") for each, rows in entries.items())
+        counts = aggregate(emails, ["member_id"], personal="count(personal)", work="count(work)")
+        return cls(
+            owners={audience: rows.drop(*JOB_COLUMNS) for audience, rows in entries.items()},
+            jobs={audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()},
+            entries=entries,
+            sites=sites,
+            member_tables=member_tables,
+            hot_members=find_hot_keys(counts),
+        )
 
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
         by_member = self._member_join(audience)
-        return by_member.finish(self._with_member_tables(self._emails_at_sites(audience), by_member))
+        return by_member.finish(self._with_member_tables(self._with_sites(self.entries[audience]), by_member))
 
     def finished_list(self, audience: Audience) -> DataFrame:
         """The list: each cleaned base row, once per base row that its member has on the other list."""
         by_member = self._member_join(audience, self._other_emails(audience).drop("other_site"))
-        rows = self._with_member_tables(self._emails_at_sites(audience), by_member)
+        rows = self._with_member_tables(self._with_sites(self.entries[audience]), by_member)
         return keep_columns(by_member.finish(finalize(rows, audience)), audience.columns)
 
     def email_pairs(self, audience: Audience) -> DataFrame:
@@ -144,7 +152,8 @@ class ListParts:
     def preview(self, audience: Audience, n: int = PREVIEW_SIZE) -> DataFrame:
         """The first ``n`` cleaned base rows in the contacts' order, which the first ``n`` emails supply."""
         first = materialize(first_rows(self.owners[audience], ["row_no", "email"], n))
-        parts = replace(self._narrowed_to(first), owners={audience: first})
+        parts = self._narrowed_to(first)
+        parts = replace(parts, entries={audience: parts._with_jobs(first, audience)})
         order = ["row_no", "email", *SITE_COLUMNS]
         rows = finalize(first_rows(parts.base_rows(audience), order, n), audience)
         return keep_columns(rows, ["position", *audience.base_columns])
@@ -155,7 +164,7 @@ class ListParts:
             self._other_emails(audience), ["member_id"], other_email="min(other_email)", n_copies="count(*)"
         )
         by_member = self._member_join(audience)
-        rows = by_member.attach(self._with_member_tables(self._emails_at_sites(audience), by_member), others)
+        rows = by_member.attach(self._with_member_tables(self._with_sites(self.entries[audience]), by_member), others)
         weighted = finalize(rows, audience).selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight")
         return profile_fill(weighted, weight="weight")
 
@@ -169,9 +178,6 @@ class ListParts:
     def _with_member_tables(self, rows: DataFrame, by_member: SaltedJoin) -> DataFrame:
         return reduce(by_member.attach, self.member_tables, by_member.spread(rows))
 
-    def _emails_at_sites(self, audience: Audience) -> DataFrame:
-        return self._with_sites(self._with_jobs(self.owners[audience], audience))
-
     def _other_emails(self, audience: Audience) -> DataFrame:
         return self._with_sites(self.owners[audience.other]).selectExpr(
             "member_id", "email AS other_email", f"xxhash64({', '.join(SITE_COLUMNS)}) AS other_site"

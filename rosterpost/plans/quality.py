@@ -42,9 +42,8 @@ def unmapped_values(jobs: DataFrame, contracts: DataFrame, codes: CodeMaps) -> D
     values = union_all(
         df.selectExpr("member_id", _stacked(columns, "map_name", "from_value")) for df, columns in sources
     )
-    keys = ["map_name", "from_value"]
-    unknown = drop_null_keys(values, ["from_value"]).join(codes.table, keys, "left_anti")
-    counted = aggregate(unknown, keys, n_rows="count(*)", n_members="count(DISTINCT member_id)")
+    unknown = codes.unmapped(drop_null_keys(values, ["from_value"]))
+    counted = aggregate(unknown, ["map_name", "from_value"], n_rows="count(*)", n_members="count(DISTINCT member_id)")
     folded = f"{fold('from_value')} AS folded"
     nearest = aggregate(codes.table.selectExpr("*", folded), ["map_name", "folded"], suggestion="min(from_value)")
     return (

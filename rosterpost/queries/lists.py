@@ -33,7 +33,7 @@ def publish_from_csv(
     """
     exports = CsvExports(spark, folder, LIST_EXPORTS, source_headers, multi_line)
     publishing.check_header_map(exports.header_map)
-    parts = ListParts.prepare(exports, exports.codes)
+    parts = ListParts.store(exports, exports.codes)
     with releases_at(spark, output, "contact-lists").publish() as release:
         publishing.write_both_lists(parts, exports.header_map, release, sample_size=SAMPLE_SIZE, seed=seed)
     return publishing.describe_outputs(spark, release)
@@ -75,7 +75,7 @@ def lists_by_local(spark: SparkSession, folder: str, output: str | None = None)
     """Publish both lists with one folder per local, and count what each folder holds."""
     tables = Tables(spark, folder)
     publishing.check_header_map(tables.header_map)
-    parts = ListParts.prepare(tables, tables.codes)
+    parts = ListParts.store(tables, tables.codes)
     with releases_at(spark, output, "lists-by-local").publish() as release:
         publishing.write_both_lists(parts, tables.header_map, release, by_local=True)
     return publishing.count_by_local(publishing.read_both_lists(spark, release))
@@ -87,7 +87,7 @@ def lists_from_export_files(spark: SparkSession, folder: str, output: str | None
     publishing.check_header_map(tables.header_map)
     codes = tables.codes
     with releases_at(spark, output, "lists-from-files").publish() as release:
-        parts = ListParts.prepare(land_files(tables.files, release), codes)
+        parts = ListParts.store(land_files(tables.files, release), codes)
         publishing.write_both_lists(parts, tables.header_map, release)
     return publishing.read_both_lists(spark, release)
 

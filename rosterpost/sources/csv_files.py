@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
-from rosterpost.functions.numbers import integer
+from rosterpost.functions.numbers import is_bad_integer
 from rosterpost.functions.sql import literal, quote
 from rosterpost.functions.text import WHITE_SPACE, null_if_missing, strip
 from rosterpost.operators.columns import MissingColumnsError, union_all
@@ -83,7 +83,7 @@ class CsvTable:
         places = {name: self.headers.index(header) for name, header in headers.items()}
 
         def text(place: int) -> str:
-            return rf"nullif(trim(TRAILING '\r' FROM _{place}), '')"
+            return rf"IF(endswith(_{place}, '\r'), left(_{place}, length(_{place}) - 1), _{place})"
 
         is_header = " AND ".join(
             f"{strip(f'_{place}')} <=> {literal(self._raw_headers[place].strip(WHITE_SPACE))}"
@@ -92,7 +92,7 @@ class CsvTable:
         too_long = literal(f"{self._path} has a record with more fields than its header")
         is_record = rf"""CASE
             WHEN _0 = '\r' OR ({is_header}) THEN false
-            WHEN {text(width)} IS NOT NULL THEN raise_error({too_long})
+            WHEN {text(width)} <> '' THEN raise_error({too_long})
             ELSE true
         END"""
         records = self._reader.schema(schema).csv(self._path).where(is_record)
@@ -106,11 +106,10 @@ class CsvTable:
         records = self.read_text({field.name: field.header for field in layout.fields})
         columns, failures = [], []
         for name, header, kind in layout.fields:
-            columns.append(f"{integer(name) if kind == 'bigint' else null_if_missing(name)} AS {name}")
+            columns.append(f"try_cast({null_if_missing(name)} AS {kind}) AS {name}")
             if kind == "bigint":
                 message = literal(f"{layout.name}: {header} is not an integer: ")
-                is_bad = f"{integer(name)} IS NULL AND {null_if_missing(name)} IS NOT NULL"
-                failures.append(f"WHEN {is_bad} THEN raise_error(concat({message}, {name}))")
+                failures.append(f"WHEN {is_bad_integer(name)} THEN raise_error(concat({message}, {name}))")
         if layout.ordered:
             place = "input_file_name(), input_file_block_start(), monotonically_increasing_id()"
             columns.insert(0, f"struct({place}) AS row_no")
@@ -122,7 +121,7 @@ class CsvTable:
         if len(self.headers) < 2:
             raise ValueError(f"{self._path} needs a column of keys and a column of codes")
         entries = self.read_text(dict(zip(("from_value", "to_value"), self.headers)))
-        return entries.selectExpr(f"{literal(map_name)} AS map_name", "*")
+        return entries.selectExpr(f"{literal(map_name)} AS map_name", "*").fillna("")
 
 
 class CsvExports(Exports):

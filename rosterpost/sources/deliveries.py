@@ -9,8 +9,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.functions import csv_text
-from rosterpost.functions.numbers import integer
-from rosterpost.functions.sql import Constant, is_among, literal, literals
+from rosterpost.functions.numbers import is_bad_integer
+from rosterpost.functions.sql import Constant, computed_once, is_among, literal, literals
 from rosterpost.functions.text import null_if_missing, strip
 from rosterpost.sources.layouts import EXPORTS, Field, Layout
 
@@ -41,7 +41,7 @@ def _per_export(values_of: Callable[[Layout], Iterable[Constant]], exports: Sequ
 def with_headers(files: DataFrame) -> DataFrame:
     """Add ``is_cut_off``, and the arrays ``raw_headers`` and ``headers``, null without a header."""
     header = f"CASE WHEN NOT {csv_text.is_cut_off('content')} THEN {csv_text.header_record('content')} END"
-    names = csv_text.values("_header")
+    names = f"transform({csv_text.fields('_header')}, field -> {csv_text.field_text('field')})"
     return (
         files.selectExpr("*", f"{header} AS _header")
         .selectExpr("*", "_header IS NULL AS is_cut_off", f"IF(_header <> '', {names}, NULL) AS raw_headers")
@@ -63,63 +63,61 @@ def with_status(files: DataFrame, exports: Sequence[Layout] = EXPORTS) -> DataFr
     return (
         with_headers(files)
         .selectExpr("*", f"coalesce(array_except({required}, headers), array()) AS missing_headers")
-        # Exploding the one status keeps filters on it from being pushed below the header parsing,
-        # where each would repeat that parsing several times.
-        .selectExpr("*", f"explode(array({status})) AS status")
+        .selectExpr("*", f"{computed_once(status)} AS status")
     )
 
 
-def fields_of(exports: Sequence[Layout]) -> list[Field]:
-    """The fields of these exports, each once."""
-    return list(dict.fromkeys(field for export in exports for field in export.fields))
+def _records(files: DataFrame, exports: Sequence[Layout], fields: Sequence[Field]) -> DataFrame:
+    """The records of the accepted files, split into ``cells``.
 
-
-def split_records(files: DataFrame, exports: Sequence[Layout] = EXPORTS) -> DataFrame:
-    """One row per record of the accepted files of these exports, with ``record_no`` counting from 1.
-
-    A bad record has a ``reason``, its text in ``record`` and, for a bad integer, the ``header`` and
-    ``bad_value``. A good one has its export's typed columns instead.
+    ``places`` says which cell holds each of the fields, null for those of other exports, and
+    ``integers`` lists the integer columns from left to right.
     """
-    fields = fields_of(exports)
     wanted = _per_export(lambda export: (f.header if f in export.fields else None for f in fields), exports)
     integers = _per_export(lambda export: (f.header for f in export.fields if f.kind == "bigint"), exports)
     place = "int(array_position(headers, name)) - 1"
-    ours = files.where(is_among("export_name", (export.name for export in exports)))
-    located = with_status(ours, exports).where("status = 'ok'").selectExpr(
-        "file_id",
-        "export_name",
-        "content",
+    accepted = with_status(files, exports).where("status = 'ok'")
+    located = accepted.selectExpr(
+        "*",
         "size(headers) AS width",
         f"transform({wanted}, name -> {place}) AS places",
         f"sort_array(transform({integers}, name -> struct({place} AS place, name AS header))) AS integers",
     )
-
-    records = (
+    return (
         located.selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
         .where("record_no > 0")
-        .selectExpr("*", f"{csv_text.values('record')} AS texts")
+        .selectExpr("*", f"{computed_once(csv_text.fields('record'))} AS cells")
     )
-    text = "get(texts, field.place)"
-    is_bad = f"{integer(text)} IS NULL AND {null_if_missing(text)} IS NOT NULL"
-    judged = records.selectExpr(
-        "*", f"IF(size(texts) > width, NULL, get(filter(integers, field -> {is_bad}), 0)) AS offender"
-    ).selectExpr(
+
+
+def _typed(cell: str, field: Field) -> str:
+    if field.kind == "bigint":
+        return f"try_cast({null_if_missing(cell)} AS bigint) AS {field.name}"
+    return f"{csv_text.field_text(null_if_missing(cell))} AS {field.name}"
+
+
+def split_records(files: DataFrame, exports: Sequence[Layout] = EXPORTS) -> DataFrame:
+    """One row per record of the accepted files of these exports, with ``record_no`` counting from 1.
+
+    A bad record has a ``reason``, its text in ``record`` and, for a bad integer, the ``header`` and
+    ``bad_value``. The typed columns of all the exports follow; a record fills those of its own.
+    """
+    fields = list(dict.fromkeys(field for export in exports for field in export.fields))
+    offenders = f"filter(integers, field -> {is_bad_integer('get(cells, field.place)')})"
+    described = f"struct(field.header, {csv_text.field_text('get(cells, field.place)')} AS text)"
+    judged = _records(files, exports, fields).selectExpr(
         "*",
-        """CASE WHEN size(texts) > width THEN 'too_many_fields'
-                WHEN offender IS NOT NULL THEN 'bad_integer' END AS reason""",
-    )
-    cells = f"IF(reason IS NULL, transform(places, place -> {null_if_missing('get(texts, place)')}), NULL)"
-    typed = (
-        f"bigint({strip(f'cells[{index}]')}) AS {name}" if kind == "bigint" else f"cells[{index}] AS {name}"
-        for index, (name, _, kind) in enumerate(fields)
+        "size(cells) > width AS is_too_long",
+        f"IF(size(cells) > width, NULL, get(transform({offenders}, field -> {described}), 0)) AS offender",
+        *(_typed(f"get(cells, get(places, {index}))", field) for index, field in enumerate(fields)),
     )
-    return judged.selectExpr("*", f"{cells} AS cells").selectExpr(
+    return judged.selectExpr(
         "file_id",
         "bigint(record_no) AS record_no",
         "export_name",
-        "reason",
+        "CASE WHEN is_too_long THEN 'too_many_fields' WHEN offender IS NOT NULL THEN 'bad_integer' END AS reason",
         "offender.header AS header",
-        "get(texts, offender.place) AS bad_value",
-        "IF(reason IS NULL, NULL, record) AS record",
-        *typed,
+        "offender.text AS bad_value",
+        "IF(is_too_long OR offender IS NOT NULL, record, NULL) AS record",
+        *(field.name for field in fields),
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a location on any storage that Spark can reach."""
@@ -61,6 +64,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's tail does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def materialize_together(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """:func:`materialize` for several independent tables at once."""
+    return run_together(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))

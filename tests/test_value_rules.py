@@ -174,10 +174,13 @@ def test_csv_text_splits_like_the_csv_module(spark, ending):
     files = {support.csv_text(table, ending) for table in tables}
 
     def split(content):
-        return f"transform({csv_text.records(content)}, r -> struct({csv_text.values('r')}, {csv_text.field_count('r')}))"
+        texts = f"transform({csv_text.fields('record')}, field -> {csv_text.field_text('field')})"
+        return f"transform({csv_text.records(content)}, record -> {texts})"
 
-    expected = {file: [(row, len(row)) for row in csv.reader(io.StringIO(file, newline="")) if row] for file in files}
+    expected = {file: list(filter(None, csv.reader(io.StringIO(file, newline="")))) for file in files}
     assert evaluate(spark, split, files) == expected
+    widths = {file: [len(record) for record in records] for file, records in expected.items()}
+    assert evaluate(spark, csv_text.record_widths, files) == widths
 
 
 def test_repeated_names_are_numbered(spark):
