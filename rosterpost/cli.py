@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,4 +119,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.options = _query_options(args)
         except ValueError as error:
             parser.error(str(error))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("rosterpost").setLevel(logging.INFO)
     args.action(create_session(args.master), args).show()

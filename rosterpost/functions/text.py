@@ -69,6 +69,11 @@ def phone_digits(text: str) -> str:
     return f"concat(try_element_at(map(10, '1', 11, ''), length({digits})), {digits})"
 
 
+def email_key(email: str) -> str:
+    """The form under which an email is matched and listed: lower-cased, neither trimmed nor validated."""
+    return f"lower({email})"
+
+
 def has_one_at_sign(email: str) -> str:
     """Whether the email holds exactly one ``@``."""
     return matches(email, "[^@]*+@[^@]*+")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.text import fold, phone_digits, street_key, zip_key
+from rosterpost.functions.text import fold, street_key, zip_key
 from rosterpost.models.training import add_score, split_by
-from rosterpost.operators.clean import apply_rules
+from rosterpost.operators.clean import normalize_phones
+from rosterpost.operators.columns import set_columns, union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import enrich
+from rosterpost.operators.joins import enrich, only_for
 from rosterpost.plans.audiences import EMAIL_COLUMNS, NAME_COLUMNS
 from rosterpost.plans.directory import first_contact_rows, join_by_member
 from rosterpost.plans.duplicates import MAX_NAME_DISTANCE, PLACEHOLDER_BIRTH_DAY
@@ -32,21 +33,27 @@ def _bloom_filter(*hashes: str) -> str:
     return f"array({', '.join(f'bit_or({word})' for word in words)})"
 
 
-def _profiles(contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each member's ``profile``: names, birth day, and filters of its emails, phones and addresses."""
-    hashed = apply_rules(contacts, {**dict.fromkeys(EMAIL_COLUMNS, fold), "cell_phone": phone_digits}).selectExpr(
-        "row_no",
-        "member_id",
-        *NAME_COLUMNS,
-        *(f"{_hashed(column)} AS {column}" for column in EMAIL_COLUMNS),
-        f"{_hashed('cell_phone')} AS phone",
+def _profiles(wanted: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each wanted member's ``profile``: names, birth day, and filters of its emails, phones and addresses."""
+    emails = [f"{_hashed(fold(column))} AS {column}" for column in EMAIL_COLUMNS]
+    phones = normalize_phones(contacts, ["cell_phone"])
+    homes = set_columns(addresses, home=f"concat({street_key('street')}, {zip_key('zip')})")
+    hashes = union_all(
+        [
+            phones.selectExpr("member_id", *emails, f"{_hashed('cell_phone')} AS phone"),
+            jobs.selectExpr("member_id", *emails),
+            homes.selectExpr("member_id", f"{_hashed('home')} AS home"),
+        ]
     )
-    homes = addresses.selectExpr("member_id", f"concat({street_key('street')}, {zip_key('zip')}) AS home")
-    members = join_by_member(
-        first_contact_rows(hashed, emails=_bloom_filter(*EMAIL_COLUMNS), phones=_bloom_filter("phone")),
-        birth_days(jobs),
-        aggregate(homes, ["member_id"], homes=_bloom_filter(_hashed("home"))),
+    filters = aggregate(
+        hashes,
+        ["member_id"],
+        emails=_bloom_filter(*EMAIL_COLUMNS),
+        phones=_bloom_filter("phone"),
+        homes=_bloom_filter("home"),
     )
+    sources = (filters, first_contact_rows(contacts), birth_days(jobs))
+    members = join_by_member(*(only_for(source, wanted, "member_id") for source in sources))
     names = ", ".join(f"nullif({fold(name)}, '') AS {name}" for name in NAME_COLUMNS)
     born = f"string(nullif(birth_day, {PLACEHOLDER_BIRTH_DAY})) AS birth_day"
     return members.selectExpr("member_id", f"struct({names}, {born}, emails, phones, homes) AS profile")
@@ -67,7 +74,7 @@ def _overlap(field: str) -> str:
 
 def score_pairs(reviews: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every suspected pair with its ``score``. All evidence is symmetric in the two members."""
-    profiles = _profiles(contacts, jobs, addresses)
+    profiles = _profiles(reviews.selectExpr("stack(2, member_a, member_b) AS member_id"), contacts, jobs, addresses)
     pairs = reviews
     for side in ("a", "b"):
         pairs = enrich(pairs, profiles.toDF(f"member_{side}", side), [f"member_{side}"])

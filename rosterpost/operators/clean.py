@@ -29,7 +29,7 @@ def nullify_tokens(df: DataFrame, tokens: Sequence[str] = text.MISSING_TOKENS) -
 
 def normalize_emails(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Lower-case emails. They are neither trimmed nor validated."""
-    return _apply(df, columns, lambda email: f"lower({email})")
+    return _apply(df, columns, text.email_key)
 
 
 def normalize_names(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -34,6 +34,15 @@ def enrich(
     return joined.drop(*twins.values())
 
 
+def only_for(per_key: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate by ``key`` whose key is wanted.
+
+    If Spark finds the wanted keys small enough to broadcast, it drops the other rows before
+    aggregating; if not, it drops them afterwards, without another shuffle of the aggregate.
+    """
+    return per_key.join(wanted.selectExpr(quote(key)).distinct(), key, "left_semi")
+
+
 def key_filters(rows: DataFrame, keys: Sequence[str], limit: int = MAX_LISTED_KEYS) -> dict[str, str]:
     """Per key, a condition that passes at least the values found in these rows.
 
@@ -100,20 +109,22 @@ class SaltedJoin:
 
     def spread(self, left: DataFrame) -> DataFrame:
         """Put the left rows into their lanes."""
-        return self._into_lanes(left, copied=self._left_is_copied)
+        if not self._lanes:
+            return left
+        # A fixed number of partitions keeps lanes with little input but much output from being merged.
+        n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self._into_lanes(left, copied=self._left_is_copied).repartition(n_partitions, *self._on)
 
     def attach(self, spread: DataFrame, per_key: DataFrame) -> DataFrame:
         """Left-join a table with one row per key."""
-        return spread.join(self._into_lanes(per_key, copied="true"), self._on, "left")
+        return self._join(spread, per_key, copied="true")
 
     def finish(self, spread: DataFrame) -> DataFrame:
         """Each left row once per row of ``many`` with its key, or once with nulls if there is none."""
         if self._many is None:
             return spread.drop("_lane")
-        if not self._lanes:
-            return spread.join(self._many, self._on, "left")
-        right = self._into_lanes(self._many, copied=f"NOT {self._left_is_copied}")
-        joined = spread.join(right.selectExpr("*", "true AS _matched"), self._on, "left")
+        marked = self._many.selectExpr("*", "true AS _matched")
+        joined = self._join(spread, marked, copied=f"NOT {self._left_is_copied}")
         # A copy that meets nobody in its lane is not unmatched: its partners are in other lanes.
         return joined.where(f"_matched OR NOT {self._left_is_copied}").drop("_lane", "_matched")
 
@@ -124,9 +135,13 @@ class SaltedJoin:
         found = self._many.where(is_among(self._key, values)).selectExpr(self._key).distinct()
         return f"coalesce({is_among(self._key, [row[0] for row in found.collect()])}, false)"
 
+    def _join(self, spread: DataFrame, right: DataFrame, copied: str) -> DataFrame:
+        if self._lanes:
+            # Spark's size estimate does not count the copies, so it must not choose to broadcast.
+            right = self._into_lanes(right, copied).hint("merge")
+        return spread.join(right, self._on, "left")
+
     def _into_lanes(self, df: DataFrame, copied: str) -> DataFrame:
-        if not self._lanes:
-            return df
         named = {value: n_lanes for value, n_lanes in self._lanes.items() if value is not None}
         n_lanes = str(self._lanes.get(None, 1))
         if named:

@@ -34,11 +34,9 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     The rows are sorted in ranges and numbered within each range. They are stored, so that the
     ranges cannot move, and one count per range then says where its numbers start.
     """
-    ranges = materialize(
-        sort_rows(df, order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
-        )
-    )
+    # A sort reads its input twice, first to choose the ranges; after a shuffle that costs little.
+    ordered = sort_rows(df.hint("rebalance", *order), order)
+    ranges = materialize(set_columns(ordered, _range="spark_partition_id()", _id="monotonically_increasing_id()"))
     extents = sorted(aggregate(ranges, ["_range"], first_id="min(_id)", n_rows="count(*)").collect())
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     next_number = 1

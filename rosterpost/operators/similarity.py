@@ -43,7 +43,11 @@ def _segments(text: str, distance: int) -> str:
 
 
 def signatures(text: str, distance: int) -> str:
-    """An array of hashes that overlaps that of every text within the distance."""
+    """An array of hashes that overlaps that of every text within the distance.
+
+    Join exploded signatures with the ``merge`` hint: Spark's size estimate does not count them,
+    and could lead it to broadcast a table hundreds of times larger than it thinks.
+    """
     return f"""concat(
         IF(length({text}) <= {LONG_TEXT + distance}, {_deletions(text, distance)}, array()),
         IF(length({text}) > {LONG_TEXT}, {_segments(text, distance)}, array())
@@ -65,7 +69,7 @@ def near_pairs(
     # Signatures multiply the rows, so a large block is dealt out before they are made.
     dealt = enrich(df, sizes, block, "inner").repartition(*block, text)
     signed = dealt.selectExpr(*block, f"struct({rest}) AS a", f"explode({keys}) AS _signature")
-    candidates = signed.join(signed.withColumnRenamed("a", "b"), [*block, "_signature"])
+    candidates = signed.join(signed.withColumnRenamed("a", "b").hint("merge"), [*block, "_signature"])
     measured = candidates.where(f"a.{quote(text)} < b.{quote(text)}").selectExpr(
         *block, "a", "b", f"levenshtein(a.{quote(text)}, b.{quote(text)}, {distance}) AS distance"
     )

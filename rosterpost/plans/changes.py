@@ -1,44 +1,59 @@
 """What has changed between two runs' contacts exports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literal, names_where, struct
-from rosterpost.functions.text import is_false
-from rosterpost.operators import clean
+from rosterpost.functions.text import email_key, flag, is_false, phone_digits
+from rosterpost.operators.clean import Rule
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, keep_first
 from rosterpost.operators.rules import drop_null_keys
 from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, NAME_COLUMNS, Audience
 from rosterpost.plans.contacts import email_owners
-from rosterpost.plans.lists import finalize
+from rosterpost.plans.lists import FINAL_FORMS, finalize
 
 SUBSCRIBER_COLUMNS = ("member_id", *NAME_COLUMNS, "cell_phone")
 
 _RECORD_KEYS = ("member_id", "job_id")
 _CONSENT_FLAGS = {"email": "email_allowed", "phone": "phone_allowed"}
-_COMPARED = (*NAME_COLUMNS, *EMAIL_COLUMNS, "cell_phone", *_CONSENT_FLAGS.values())
+# How each column is compared, so that a mere change of spelling does not count.
+_COMPARED_FORMS: dict[str, Rule] = {
+    **dict.fromkeys(EMAIL_COLUMNS, email_key),
+    "cell_phone": phone_digits,
+    **dict.fromkeys(_CONSENT_FLAGS.values(), flag),
+}
+_COMPARED = (*NAME_COLUMNS, *_COMPARED_FORMS)
 
 
-def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The keys whose columns differ, null equal to null, as structs ``old`` and ``new``; null if absent."""
-    before = old.selectExpr(*keys, f"{struct(columns)} AS old")
-    after = new.selectExpr(*keys, f"{struct(columns)} AS new")
-    return before.join(after, list(keys), "full").where("NOT (old <=> new)")
+def differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str], rules: Mapping[str, Rule]
+) -> DataFrame:
+    """The keys whose columns differ once cleaned by the rules, as structs ``old`` and ``new``; null if absent.
 
+    Null equals null. Most rows are equal as they stand, and are dropped without being cleaned.
+    """
 
-def _comparable_records(contacts: DataFrame) -> DataFrame:
-    """The first row per member and job, in a form that hides mere changes of spelling."""
-    records = keep_first(drop_null_keys(contacts, _RECORD_KEYS), _RECORD_KEYS, ["row_no"])
-    records = clean.normalize_phones(clean.normalize_emails(records, EMAIL_COLUMNS), ["cell_phone"])
-    return clean.parse_flags(records, _CONSENT_FLAGS.values())
+    def cleaned(side: str) -> str:
+        values = (f"{rules.get(column, str)(f'{side}.{column}')} AS {column}" for column in columns)
+        return f"IF({side} IS NULL, NULL, struct({', '.join(values)})) AS {side}"
+
+    before = old.selectExpr(*keys, f"{struct(columns)} AS old")
+    after = new.selectExpr(*keys, f"{struct(columns)} AS new")
+    return (
+        before.join(after, list(keys), "full")
+        .where("NOT (old <=> new)")
+        .selectExpr(*keys, f"inline(array(struct({cleaned('old')}, {cleaned('new')})))")
+        .where("NOT (old <=> new)")
+    )
 
 
 def changed_records(prior: DataFrame, current: DataFrame) -> DataFrame:
-    """The contact records that were added, removed or changed, and in which columns."""
+    """The records, each the first row of a member and job, that were added, removed or changed, and where."""
+    old, new = (keep_first(drop_null_keys(run, _RECORD_KEYS), _RECORD_KEYS, ["row_no"]) for run in (prior, current))
     differs = names_where({column: f"NOT (old.{column} <=> new.{column})" for column in _COMPARED})
-    return differences(_comparable_records(prior), _comparable_records(current), _RECORD_KEYS, _COMPARED).selectExpr(
+    return differences(old, new, _RECORD_KEYS, _COMPARED, _COMPARED_FORMS).selectExpr(
         *_RECORD_KEYS,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
         f"IF(old IS NULL OR new IS NULL, array(), {differs}) AS changed_columns",
@@ -51,7 +66,7 @@ def changed_consent(prior: DataFrame, current: DataFrame) -> DataFrame:
         drop_null_keys(contacts, ["member_id"]).selectExpr(
             "member_id",
             f"{is_current} AS is_current",
-            *(f"{is_false(flag)} AS refuses_{channel}" for channel, flag in _CONSENT_FLAGS.items()),
+            *(f"{is_false(column)} AS refuses_{channel}" for channel, column in _CONSENT_FLAGS.items()),
         )
         for is_current, contacts in ((False, prior), (True, current))
     )
@@ -85,13 +100,14 @@ def subscribers(contacts: DataFrame, audience: Audience) -> DataFrame:
 
 def upload_actions(prior: DataFrame, current: DataFrame) -> DataFrame:
     """The emails to add, update or remove on each list; removals carry their old details."""
-    return union_all(
-        differences(subscribers(prior, audience), subscribers(current, audience), ["email"], SUBSCRIBER_COLUMNS)
-        .selectExpr(
+
+    def actions(audience: Audience) -> DataFrame:
+        old, new = (email_owners(run, audience, SUBSCRIBER_COLUMNS) for run in (prior, current))
+        return differences(old, new, ["email"], SUBSCRIBER_COLUMNS, FINAL_FORMS).selectExpr(
             f"{literal(audience.name)} AS list_name",
             "email",
             "CASE WHEN old IS NULL THEN 'add' WHEN new IS NULL THEN 'remove' ELSE 'update' END AS action",
             "inline(array(coalesce(new, old)))",
         )
-        for audience in AUDIENCES
-    )
+
+    return union_all(map(actions, AUDIENCES))

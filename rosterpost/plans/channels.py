@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.text import is_false, phone_digits, street_key, zip_key
+from rosterpost.functions.text import email_key, is_false, phone_digits, street_key, zip_key
 from rosterpost.operators.clean import normalize_names, normalize_phones
 from rosterpost.operators.grouping import aggregate, keep_first
 from rosterpost.operators.rules import drop_null_keys, drop_null_results, keep_unless_false
@@ -15,7 +15,7 @@ def refused_contacts(contacts: DataFrame) -> DataFrame:
     consent = normalize_phones(contacts, ["cell_phone"]).selectExpr(
         "*", f"{is_false('email_allowed')} AS refuses_email", f"{is_false('phone_allowed')} AS refuses_phone"
     )
-    entries = [f"'email', lower({column}), refuses_email" for column in EMAIL_COLUMNS]
+    entries = [f"'email', {email_key(column)}, refuses_email" for column in EMAIL_COLUMNS]
     entries.append("'phone', cell_phone, refuses_phone")
     held = consent.selectExpr(
         "member_id", f"stack({len(entries)}, {', '.join(entries)}) AS (channel, contact, refuses)"

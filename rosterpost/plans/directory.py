@@ -13,7 +13,7 @@ from rosterpost.functions.text import is_false
 from rosterpost.operators.clean import normalize_names, normalize_phones
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, measure
-from rosterpost.operators.joins import enrich
+from rosterpost.operators.joins import enrich, only_for
 from rosterpost.operators.lookup import CodeMaps
 from rosterpost.operators.rules import drop_null_keys
 from rosterpost.plans.addresses import latest_addresses
@@ -76,11 +76,15 @@ def members_with_details(exports: Exports, codes: CodeMaps) -> DataFrame:
 
 def leaders(exports: Exports) -> DataFrame:
     """One row per member and role, with the member's local, best email and number of peers there."""
-    details = join_by_member(
-        _names(exports.contacts), current_jobs(exports.jobs, ["local_code"]), _owned_emails(exports.contacts, "min")
+    holders = role_flags(exports.positions)
+    sources = (
+        _names(exports.contacts),
+        current_jobs(exports.jobs, ["local_code"]),
+        _owned_emails(exports.contacts, "min"),
     )
+    details = join_by_member(*(only_for(source, holders, "member_id") for source in sources))
     held = names_where({flag.removeprefix("is_"): f"{flag} = 'Y'" for flag in ROLE_FLAGS})
-    roster = join_by_member(role_flags(exports.positions), details).selectExpr(
+    roster = join_by_member(holders, details).selectExpr(
         "member_id", f"explode({held}) AS role_name", "local_code", *NAME_COLUMNS, "coalesce(personal, work) AS email"
     )
     keys = ["local_code", "role_name"]

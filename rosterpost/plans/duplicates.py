@@ -79,13 +79,8 @@ def merge_proposals(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
     Chains are followed between identities, so namesakes are never spelt out pair by pair.
     """
     identities = _identities(contacts, jobs)
-    groups = connected_components(_links(identities).selectExpr("a", "b"))
-    grouped = enrich(
-        identities.selectExpr("member_id", "identity"),
-        groups.selectExpr("node AS identity", "component AS survivor_id"),
-        ["identity"],
-        "inner",
-    )
+    groups = connected_components(_links(identities).selectExpr("a", "b")).toDF("identity", "survivor_id", "size")
+    grouped = materialize(enrich(identities, groups, ["identity"], "inner").selectExpr("member_id", "survivor_id"))
     members = first_contact_rows(contacts, refuses=f"bool_or({is_false('email_allowed')})")
     emails = owners_of_both_lists(contacts, ["member_id"]).selectExpr("member_id", "email")
     merged = aggregate(

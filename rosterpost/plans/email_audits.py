@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literal, literals
-from rosterpost.functions.text import email_domain, has_one_at_sign, is_false, matches, strip
+from rosterpost.functions.text import email_domain, email_key, has_one_at_sign, is_false, matches, strip
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, keep_first
 from rosterpost.operators.joins import enrich
@@ -25,7 +25,7 @@ def _slots(audience: Audience) -> list[int]:
 
 def _mentions(contacts: DataFrame) -> DataFrame:
     """One row per contact row and filled email column, whatever the consent."""
-    emails = f"array({', '.join(f'lower({column})' for column in EMAIL_COLUMNS)}) AS emails"
+    emails = f"array({', '.join(map(email_key, EMAIL_COLUMNS))}) AS emails"
     rows = contacts.selectExpr("row_no", "member_id", f"{is_false('email_allowed')} AS refuses", emails)
     mentions = drop_null_keys(rows.selectExpr("*", "posexplode_outer(emails) AS (slot, email)"), ["email"])
     return mentions.selectExpr("* EXCEPT (emails)", "array_position(emails, email) > slot AS is_first_in_row")
@@ -161,7 +161,7 @@ def domain_typos(
     )
     common = signed.where(f"n_emails >= {min_ratio}").toDF("suggestion", "n_suggestion_emails", "signature")
     candidates = (
-        signed.join(common, "signature")
+        signed.join(common.hint("merge"), "signature")
         .where(f"n_suggestion_emails >= {min_ratio} * n_emails AND suggestion <> domain")
         .selectExpr(
             "* EXCEPT (signature)", "levenshtein(domain, suggestion) AS distance", "-n_suggestion_emails AS rarity"

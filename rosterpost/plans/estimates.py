@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literals
-from rosterpost.functions.text import strip
+from rosterpost.functions.text import email_key, strip
 from rosterpost.operators.clean import normalize_emails, normalize_phones
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
@@ -36,7 +36,7 @@ def audience_sizes(jobs: DataFrame) -> DataFrame:
         "agency_code",
         "row_no",
         "member_id",
-        *(f"IF({column} IS NULL, NULL, xxhash64(lower({column}))) AS {column}" for column in EMAIL_COLUMNS),
+        *(f"IF({column} IS NULL, NULL, xxhash64({email_key(column)})) AS {column}" for column in EMAIL_COLUMNS),
     )
     home, external, work = (f"hll_sketch_agg({column}, {_HLL_LOG_BUCKETS})" for column in EMAIL_COLUMNS)
     cells = aggregate(

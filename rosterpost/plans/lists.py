@@ -16,7 +16,7 @@ from rosterpost.functions.text import phone_digits, proper_name
 from rosterpost.operators.clean import apply_rules
 from rosterpost.operators.columns import enforce_types, keep_columns, union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import ROWS_PER_LANE, HotKey, SaltedJoin, find_hot_keys, key_filters
+from rosterpost.operators.joins import SaltedJoin, key_filters
 from rosterpost.operators.lookup import CodeMaps
 from rosterpost.operators.ordering import first_rows
 from rosterpost.operators.profile import profile_fill
@@ -35,6 +35,7 @@ from rosterpost.plans.audiences import (
 )
 from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners
 from rosterpost.plans.jobs import jobs_by_email
+from rosterpost.plans.list_skew import ListSkew, measure_skew
 from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, role_flags
 from rosterpost.sources.exports import Exports
 from rosterpost.workspace import materialize, materialize_together
@@ -43,10 +44,7 @@ SAMPLE_SIZE = 100
 SAMPLE_SEED = 1
 PREVIEW_SIZE = 5
 
-# Enough to tell ten emails from ten thousand, with a sketch of a few bytes per member.
-_ROUGH_COUNT_ERROR = 0.3
-
-_FINAL_FORMS = {
+FINAL_FORMS = {
     **dict.fromkeys(NAME_COLUMNS, proper_name),
     "cell_phone": lambda phone: f"bigint({phone_digits(phone)})",
     **dict.fromkeys(MEMBER_FLAGS, lambda flag: f"coalesce({flag}, 'N')"),
@@ -56,18 +54,7 @@ _FINAL_FORMS = {
 
 def finalize(rows: DataFrame, audience: Audience) -> DataFrame:
     """Give names, phones, flags and dates the form and type that the mailing service expects."""
-    return enforce_types(apply_rules(rows, _FINAL_FORMS), audience.types)
-
-
-def find_hot_members(contacts: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> list[HotKey]:
-    """The members, such as a catch-all, whose personal times work emails are too many for one task."""
-    emails = {
-        audience.name: " + ".join(
-            f"approx_count_distinct({column}, {_ROUGH_COUNT_ERROR}D)" for column in audience.email_columns
-        )
-        for audience in AUDIENCES
-    }
-    return find_hot_keys(aggregate(contacts, ["member_id"], **emails), rows_per_lane)
+    return enforce_types(apply_rules(rows, FINAL_FORMS), audience.types)
 
 
 @dataclass(frozen=True)
@@ -79,7 +66,7 @@ class ListParts:
     entries: Mapping[Audience, DataFrame]
     sites: DataFrame
     member_tables: Sequence[DataFrame]
-    hot_members: Sequence[HotKey]
+    skew: ListSkew
 
     @classmethod
     def prepare(
@@ -88,9 +75,9 @@ class ListParts:
         codes: CodeMaps,
         audiences: Sequence[Audience] = AUDIENCES,
         titles: RoleTitles = ROLE_TITLES,
-        hot_members: Sequence[HotKey] | None = None,
+        skew: ListSkew | None = None,
     ) -> "ListParts":
-        """Lazy parts for these audiences' lists. Hot members are looked for unless they are given."""
+        """Lazy parts for these audiences' lists. The skew is measured unless it is given."""
         owners, jobs, entries = {}, {}, {}
         for audience in AUDIENCES:
             columns = OWNER_COLUMNS if audience in audiences else ("member_id", "job_id")
@@ -103,26 +90,24 @@ class ListParts:
             role_flags(exports.positions, titles),
             latest_addresses(exports.addresses),
         )
-        if hot_members is None:
-            hot_members = find_hot_members(exports.contacts)
-        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables, hot_members)
+        skew = skew or measure_skew(exports.contacts, exports.sites)
+        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables, skew)
 
     @classmethod
     def store(cls, exports: Exports, codes: CodeMaps, titles: RoleTitles = ROLE_TITLES) -> "ListParts":
         """Parts that are computed once into the shared folder, for jobs that write several outputs."""
-        lazy = cls.prepare(exports, codes, AUDIENCES, titles, hot_members=())
+        lazy = cls.prepare(exports, codes, AUDIENCES, titles, skew=ListSkew())
         tables = [lazy.entries[PERSONAL], lazy.entries[WORK], lazy.sites, *lazy.member_tables]
         personal, work, sites, *member_tables = materialize_together(tables)
         entries = {PERSONAL: personal, WORK: work}
-        emails = union_all(rows.selectExpr("member_id", f"1 AS {each.name}") for each, rows in entries.items())
-        counts = aggregate(emails, ["member_id"], personal="count(personal)", work="count(work)")
+        emails = union_all(rows.withColumnRenamed("email", each.email_columns[0]) for each, rows in entries.items())
         return cls(
             owners={audience: rows.drop(*JOB_COLUMNS) for audience, rows in entries.items()},
             jobs={audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()},
             entries=entries,
             sites=sites,
             member_tables=member_tables,
-            hot_members=find_hot_keys(counts),
+            skew=measure_skew(emails, sites),
         )
 
     def base_rows(self, audience: Audience) -> DataFrame:
@@ -132,7 +117,7 @@ class ListParts:
 
     def finished_list(self, audience: Audience) -> DataFrame:
         """The list: each cleaned base row, once per base row that its member has on the other list."""
-        by_member = self._member_join(audience, self._other_emails(audience).drop("other_site"))
+        by_member = self._member_join(audience, self._other_emails(audience))
         rows = self._with_member_tables(self._with_sites(self.entries[audience]), by_member)
         return keep_columns(by_member.finish(finalize(rows, audience)), audience.columns)
 
@@ -172,20 +157,21 @@ class ListParts:
         return rows.join(self.jobs[audience], "email", "left")
 
     def _with_sites(self, rows: DataFrame) -> DataFrame:
-        # Both sides are shuffled for this join alone, so adaptive execution splits a hot job id.
-        return rows.join(self.sites, "job_id", "left")
+        # A job id that merely many rows share needs no salt: adaptive execution splits it.
+        by_job = SaltedJoin("job_id", self.skew.jobs, self.sites)
+        return by_job.finish(by_job.spread(rows))
 
     def _with_member_tables(self, rows: DataFrame, by_member: SaltedJoin) -> DataFrame:
         return reduce(by_member.attach, self.member_tables, by_member.spread(rows))
 
     def _other_emails(self, audience: Audience) -> DataFrame:
+        """The other list's base rows. ``other_site`` tells apart those of one email."""
         return self._with_sites(self.owners[audience.other]).selectExpr(
             "member_id", "email AS other_email", f"xxhash64({', '.join(SITE_COLUMNS)}) AS other_site"
         )
 
     def _member_join(self, audience: Audience, other_emails: DataFrame | None = None) -> SaltedJoin:
-        hot = [key if audience == PERSONAL else key.mirrored() for key in self.hot_members]
-        return SaltedJoin("member_id", hot, other_emails)
+        return SaltedJoin("member_id", self.skew.members_for(audience), other_emails)
 
     def _narrowed_to(self, rows: DataFrame) -> "ListParts":
         """The parts without what these few rows cannot match."""
@@ -195,5 +181,5 @@ class ListParts:
             jobs={audience: jobs.where(wanted["email"]) for audience, jobs in self.jobs.items()},
             sites=self.sites.where(wanted["job_id"]),
             member_tables=[table.where(wanted["member_id"]) for table in self.member_tables],
-            hot_members=(),
+            skew=ListSkew(),
         )

@@ -67,7 +67,7 @@ class AddressStore:
             return
         columns = [*ADDRESS_RECENCY, *ADDRESS_COLUMNS]
         recency = struct(ADDRESS_RECENCY)
-        stored = self._table.read().selectExpr("member_id", f"{recency} AS stored", "n_writes")
+        stored = self._table.read(among=addresses).selectExpr("member_id", f"{recency} AS stored", "n_writes")
         changes = (
             latest_addresses(addresses, columns)
             .join(stored, "member_id", "left")

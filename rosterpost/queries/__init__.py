@@ -1,5 +1,5 @@
 """Ready-to-run jobs. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
 Those that write files also take ``output``, the root under which they publish a new release. It
-defaults to a new folder inside ``spark.checkpoint.dir``.
+defaults to a folder inside ``spark.checkpoint.dir``, and each release's path is logged.
 """

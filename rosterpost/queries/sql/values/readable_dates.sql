@@ -7,7 +7,8 @@ WITH texts AS (
 ), parsed AS (
     SELECT text, CASE
         WHEN s SIMILAR TO '\d{8}' THEN try_strptime(s, '%Y%m%d')
-        WHEN s SIMILAR TO '\d\d?/\d\d?/\d\d' THEN try_strptime(s[:-3] || if(s[-2:] < '60', '20', '19') || s[-2:], '%m/%d/%Y')
+        WHEN s SIMILAR TO '\d\d?/\d\d?/\d\d'
+            THEN try_strptime(s[:-3] || if(s[-2:] < '60', '20', '19') || s[-2:], '%m/%d/%Y')
         ELSE try_strptime(s, [
             '%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d',
             '%m/%d/%Y', '%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %I:%M %p', '%m/%d/%Y %I:%M:%S %p',

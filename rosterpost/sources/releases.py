@@ -6,6 +6,7 @@ at once, and a run that stops leaves the previous ones in force. Earlier runs' f
 touched; they are left to the storage's retention rules.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,10 +14,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterpost.workspace import locate, new_folder
+from rosterpost.workspace import home_folder, locate
 
 MARKER = "_COMMITTED"
 
+_log = logging.getLogger(__name__)
+
 
 class Release(NamedTuple):
     """A complete folder of output."""
@@ -30,22 +33,17 @@ class Releases:
     """The releases under one root folder, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
         self.root = root.rstrip("/")
+        self._spark = spark
+        self._published_here: list[Release] = []
 
     def committed(self) -> list[Release]:
         """The complete releases, oldest first."""
-        filesystem, pattern = locate(self._spark, f"{self.root}/[0-9]*-*-*/{MARKER}")
-        by_number = {}
-        for marker in filesystem.globStatus(pattern) or ():
-            name = marker.getPath().toString().split("/")[-2]
-            number, kind, _ = name.split("-")
-            by_number[int(number)] = Release(int(number), kind, f"{self.root}/{name}")
-        return sorted(by_number.values())
+        return self._find("[0-9]*")
 
     def has(self, number: int) -> bool:
-        """Whether this release or a later one is complete."""
-        return any(release.number >= number for release in self.committed())
+        """Whether this release is complete."""
+        return bool(self._find(f"{number:08d}"))
 
     def current(self) -> str:
         """The folder of the newest complete release."""
@@ -58,23 +56,45 @@ class Releases:
         """Yield a new folder to write to; commit it afterwards, or remove it if writing fails."""
         if number is None:
             number = max((release.number for release in self.committed()), default=0) + 1
+        elif number < 0:
+            raise ValueError(f"releases are numbered from 0, not {number}")
         folder = f"{self.root}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        filesystem, marker = locate(self._spark, f"{folder}/{MARKER}")
         try:
             yield folder
         except Exception:
-            filesystem.delete(marker.getParent(), True)
+            self._remove_own(folder)
             raise
+        filesystem, marker = locate(self._spark, f"{folder}/{MARKER}")
         filesystem.create(marker, False).close()
+        self._published_here.append(Release(number, kind, folder))
+        _log.info("published %s", folder)
+
+    def discard_own(self, before: int) -> None:
+        """Remove the releases below this number that this very object has published, and no others."""
+        while self._published_here and self._published_here[0].number < before:
+            self._remove_own(self._published_here.pop(0).path)
+
+    def _remove_own(self, folder: str) -> None:
+        filesystem, location = locate(self._spark, folder)
+        filesystem.delete(location, True)
+
+    def _find(self, numbers: str) -> list[Release]:
+        filesystem, pattern = locate(self._spark, f"{self.root}/{numbers}-*-*/{MARKER}")
+        by_number = {}
+        for marker in filesystem.globStatus(pattern) or ():
+            name = marker.getPath().toString().split("/")[-2]
+            number, kind, _ = name.split("-")
+            by_number[int(number)] = Release(int(number), kind, f"{self.root}/{name}")
+        return sorted(by_number.values())
+
+
+def releases_at(spark: SparkSession, root: str | None, label: str) -> Releases:
+    """The releases under the root or, without one, under the label inside the shared folder."""
+    return Releases(spark, root or f"{home_folder(spark)}/{label}")
 
 
 def read_parquet_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The rows of all the folders; an empty table if there are none."""
     if not folders:
-        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))")
+        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
     return spark.read.schema(schema).parquet(*folders)
-
-
-def releases_at(spark: SparkSession, root: str | None, label: str) -> Releases:
-    """The releases under the root or, without one, under a new folder inside the shared folder."""
-    return Releases(spark, root or new_folder(spark, label))

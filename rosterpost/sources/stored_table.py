@@ -1,4 +1,4 @@
-"""A keyed Parquet table that numbered batches are merged into, each exactly once."""
+"""A Parquet table that numbered batches are merged into, each exactly once."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ MAX_FOLDERS_READ = 32
 
 
 class StoredTable:
-    """A table whose batches store only their changed rows; a key's newest row counts.
+    """A table whose batches store only their changed rows. A key's newest row counts; without keys, all do.
 
     A merge therefore writes in proportion to the change, not to the table. Once a read would need
     more than ``max_folders`` folders, a batch writes a full snapshot, and the folders before that
@@ -34,31 +34,39 @@ class StoredTable:
 
     def has_merged(self, batch: int) -> bool:
         """Whether this batch or a later one is in the table."""
-        return self._releases.has(batch)
+        return any(release.number >= batch for release in self._live())
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace these rows, one per key, as batch number ``batch``, which must be new."""
         live = self._live()
         if live and live[-1].number >= batch:
             raise ValueError(f"batch {batch} does not follow batch {live[-1].number}")
-        rows, kind = changes.selectExpr("*", f"{batch}L AS _batch"), "changes"
-        if len(live) >= self._max_folders:
-            rows, kind = self._newest(self._versions(live).unionByName(rows)), "snapshot"
-        with self._releases.publish(batch, kind) as folder:
-            rows.write.parquet(folder)
+        rows = changes.selectExpr("*", f"{batch}L AS _batch")
+        if len(live) < self._max_folders:
+            self._commit(rows, batch, "changes")
+        else:
+            self._commit(self._newest(self._versions(live).unionByName(rows)), batch, "snapshot")
+            # The folders that have just been superseded stay for reads that are under way.
+            self._releases.discard_own(before=live[0].number)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those of its keys, so that a small merge shuffles little."""
         live = self._live()
         versions = self._versions(live)
-        current = self._newest(versions) if len(live) > 1 else versions
-        return current.selectExpr(*versions.columns[:-1])
+        columns = versions.columns[:-1]
+        if among is not None:
+            versions = versions.join(among.selectExpr(*self._keys).distinct(), self._keys, "left_semi")
+        return (self._newest(versions) if len(live) > 1 else versions).selectExpr(*columns)
 
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, and that housekeeping may therefore expire."""
         live = self._live()
         return [release.path for release in self._releases.committed() if release < live[0]]
 
+    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
+        with self._releases.publish(batch, kind) as folder:
+            rows.write.parquet(folder)
+
     def _live(self) -> list[Release]:
         """The newest snapshot and the batches since."""
         committed = self._releases.committed()
@@ -69,4 +77,4 @@ class StoredTable:
         return read_parquet_folders(self._spark, [release.path for release in live], self._schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_latest(versions, self._keys, ["_batch"])
+        return keep_latest(versions, self._keys, ["_batch"]) if self._keys else versions

@@ -8,31 +8,36 @@ from rosterpost.operators.joins import enrich
 from rosterpost.plans.intake import COPY_KEYS, DIGEST
 from rosterpost.sources.deliveries import with_status
 from rosterpost.sources.landing import LandedRecords, land_records
-from rosterpost.sources.releases import Releases, read_parquet_folders
+from rosterpost.sources.releases import Releases
+from rosterpost.sources.stored_table import StoredTable
 from rosterpost.streaming.jobs import StreamJob
 
-_LEDGER_SCHEMA = "file_id bigint, export_name string, digest string, status string, missing_headers array<string>"
+_LEDGER_SCHEMA = (
+    "batch bigint, file_id bigint, export_name string, digest string, status string, missing_headers array<string>"
+)
 
 
 class FileIntake(StreamJob):
     """Checks arriving files and appends their records to the typed tables, each content once.
 
-    A ledger records every file with its digest and status: ``ok``, ``copy`` or why it was rejected.
-    A batch's ledger entries, records and quarantined records are committed together.
+    A batch first enters its files in a ledger, each as ``ok``, as a ``copy`` or with the reason for
+    its rejection. It then commits the good and the quarantined records of the ``ok`` files together.
+    After a stop between the two, the replayed batch takes up the second step.
     """
 
     def __init__(self, files: DataFrame, folder: str):
         super().__init__(files, folder)
         self._spark = files.sparkSession
+        self._ledger = StoredTable(self._spark, f"{folder}/ledger", _LEDGER_SCHEMA, keys=())
         self._batches = Releases(self._spark, f"{folder}/batches")
 
     def ledger(self) -> DataFrame:
         """One row per file that has arrived."""
-        return self._read_ledger(self._folders())
+        return self._ledger.read()
 
     def records(self) -> LandedRecords:
         """The typed tables and the quarantine."""
-        return LandedRecords(self._spark, self._folders())
+        return LandedRecords(self._spark, [batch.path for batch in self._batches.committed()])
 
     def read(self) -> DataFrame:
         """Per export, what became of its files and, counted from the tables, of their records."""
@@ -50,19 +55,21 @@ class FileIntake(StreamJob):
         return self._batches.has(batch)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        sightings = union_all([rows.selectExpr("export_name", DIGEST, "file_id"), self.ledger().selectExpr(*COPY_KEYS)])
-        originals = aggregate(sightings, COPY_KEYS, original="IF(count(file_id) = count(*), min(file_id), NULL)")
-        checked = with_status(rows).selectExpr("file_id", "export_name", DIGEST, "status", "missing_headers")
-        entries = enrich(checked, originals.where("original IS NOT NULL"), COPY_KEYS).selectExpr(
-            "file_id", *COPY_KEYS, "IF(file_id = original, status, 'copy') AS status", "missing_headers"
-        )
+        if not self._ledger.has_merged(batch):
+            self._ledger.upsert(self._ledger_entries(rows, batch), batch)
+        skipped = self.ledger().where(f"batch = {batch} AND status <> 'ok'")
         with self._batches.publish(batch, "batch") as folder:
-            entries.write.parquet(f"{folder}/ledger")
-            skipped = self._read_ledger([folder]).where("status <> 'ok'")
             land_records(rows.join(skipped, "file_id", "left_anti"), folder)
 
-    def _folders(self) -> list[str]:
-        return [batch.path for batch in self._batches.committed()]
-
-    def _read_ledger(self, folders: list[str]) -> DataFrame:
-        return read_parquet_folders(self._spark, [f"{folder}/ledger" for folder in folders], _LEDGER_SCHEMA)
+    def _ledger_entries(self, files: DataFrame, batch: int) -> DataFrame:
+        """A file is the original of its content if no earlier batch had it and it is this batch's first."""
+        firsts = aggregate(files.selectExpr("export_name", DIGEST, "file_id"), COPY_KEYS, original="min(file_id)")
+        originals = firsts.join(self.ledger(), list(COPY_KEYS), "left_anti")
+        checked = with_status(files).selectExpr("file_id", "export_name", DIGEST, "status", "missing_headers")
+        return enrich(checked, originals, COPY_KEYS).selectExpr(
+            f"{batch}L AS batch",
+            "file_id",
+            *COPY_KEYS,
+            "IF(file_id = original, status, 'copy') AS status",
+            "missing_headers",
+        )

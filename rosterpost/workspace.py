@@ -40,9 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def home_folder(spark: SparkSession) -> str:
+    """This library's part of the shared folder."""
+    return f"{shared_folder(spark)}/rosterpost"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/rosterpost/{label}-{uuid.uuid4().hex}"
+    return f"{home_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

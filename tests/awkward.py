@@ -87,7 +87,8 @@ def _file_content(rng: random.Random, layout: layouts.Layout) -> str:
         elif damage < 0.4:
             record[rng.randrange(len(record))] = rng.choice(["12.0", " +12 ", "9" * 19, "-0", "NULL"])
     ending, quoting = rng.choice(["\n", "\r\n", "\r\n\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    text = rng.choice(["", BYTE_ORDER_MARK]) + rng.choice(["", "", "\n"]) + csv_text([header, *records], ending, quoting)
+    start = rng.choice(["", BYTE_ORDER_MARK]) + rng.choice(["", "", "\n"])
+    text = start + csv_text([header, *records], ending, quoting)
     return rng.choice([text] * 12 + [text.removesuffix(ending)] * 6 + [text + '1,"cut', "", BYTE_ORDER_MARK + "\r\n"])
 
 

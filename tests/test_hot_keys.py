@@ -9,7 +9,11 @@ import pytest
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import HotKey, SaltedJoin, enrich, find_hot_keys, key_filters
 from rosterpost.operators.ordering import collapse_periods, first_rows, number_rows, with_previous
-from tests.support import bag, frame, physical_plan, settings
+from rosterpost.plans.audiences import PERSONAL
+from rosterpost.plans.list_skew import measure_skew
+from rosterpost.plans.lists import ListParts
+from rosterpost.sources.exports import Tables
+from tests.support import bag, frame, physical_plan, settings, write_tables
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,13 +44,26 @@ def test_a_hot_key_is_shared_out_whichever_side_it_is_on(spark, key, n_left, n_r
     sizes = frame(spark, [(key, n_left, n_right), (2, 0, 1)], "key bigint, a bigint, b bigint")
     hot = find_hot_keys(sizes, rows_per_lane=100)
     assert [found.value for found in hot] == [key]
-    with settings(spark, AS_ON_A_CLUSTER):
-        join = SaltedJoin("key", hot, right)
-        assert largest_share(join.finish(join.spread(left))) < 0.33
+    join = SaltedJoin("key", hot, right)
+    assert largest_share(join.finish(join.spread(left))) < 0.33
+
+
+@pytest.mark.parametrize(("n_homes", "n_offices", "n_sites"), [(3000, 1, 1), (1, 3000, 1), (1, 0, 3000), (1, 1, 60)])
+def test_no_task_builds_most_of_a_list(spark, tmp_path, n_homes, n_offices, n_sites):
+    emails = [{"home_email": f"h{n}"} for n in range(n_homes)] + [{"work_email": f"w{n}"} for n in range(n_offices)]
+    folder = write_tables(
+        tmp_path,
+        member_contacts=[{"member_id": 1, "job_id": 1} | email for email in emails],
+        job_sites=[{"job_id": 1, "street": str(n)} for n in range(n_sites)],
+    )
+    tables = Tables(spark, folder)
+    skew = measure_skew(tables.contacts, tables.sites, rows_per_lane=50)
+    rows = ListParts.prepare(tables, tables.codes, [PERSONAL], skew=skew).finished_list(PERSONAL)
+    assert largest_share(rows) < 0.33
 
 
 def test_enriching_from_an_aggregate_lets_spark_split_the_hot_key(spark):
-    rows = spark.range(0, 30_000, numPartitions=10).selectExpr("IF(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS text")
+    rows = spark.range(30_000, numPartitions=10).selectExpr("IF(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS text")
     tiny_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",

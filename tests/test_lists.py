@@ -12,7 +12,8 @@ import pytest
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
 from rosterpost.operators.sampling import sample_exact
 from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL
-from rosterpost.plans.lists import ListParts, find_hot_members
+from rosterpost.plans.list_skew import measure_skew
+from rosterpost.plans.lists import ListParts
 from rosterpost.queries import lists
 from rosterpost.sources.csv_files import clean_headers
 from rosterpost.sources.exports import Tables
@@ -33,12 +34,13 @@ def rearranged(awkward, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("audience", AUDIENCES, ids=lambda audience: audience.name)
-def test_lists_are_the_same_when_hot_members_are_salted(spark, awkward, rearranged, audience):
+def test_lists_are_the_same_when_hot_keys_are_salted(spark, awkward, rearranged, audience):
     tables = Tables(spark, rearranged)
-    hot = find_hot_members(tables.contacts, rows_per_lane=2)
-    assert {9999, None} <= {member.value for member in hot}
+    skew = measure_skew(tables.contacts, tables.sites, rows_per_lane=3)
+    assert {9999, None} <= {member.value for member in skew.members}
+    assert {job.left_is_larger for job in skew.jobs} == {True, False}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = ListParts.prepare(tables, tables.codes, hot_members=hot).finished_list(audience)
+        rows = ListParts.prepare(tables, tables.codes, skew=skew).finished_list(audience)
         assert bag(rows) == bag(by_sql(awkward, f"{audience.name}_list"))
 
 

@@ -57,11 +57,20 @@ def test_a_stored_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
         table.upsert(frame(spark, [(value, key) for key, value in changes.items()], schema), batch)
         expected |= changes
         assert {key: value for value, key in table.read().collect()} == expected
-    assert len(table.superseded()) == 4
+    assert sorted(path.name[:10] for path in tmp_path.iterdir()) == ["00000002-s", "00000003-c", "00000004-s"]
+    assert len(table.superseded()) == 2
     with pytest.raises(ValueError, match="does not follow"):
         table.upsert(frame(spark, [], schema), 4)
 
 
+def test_a_stored_table_leaves_the_folders_of_earlier_runs_alone(spark, tmp_path):
+    for batch in range(3):
+        table = StoredTable(spark, str(tmp_path), "id bigint", keys=(), max_folders=1)
+        table.upsert(spark.range(1), batch)
+    assert bag(table.read()) == bag([(0,)] * 3)
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_an_audience_survives_repeats_and_failed_merges(spark, tmp_path):
     def run(**names):
         rows = [{"work_email": email, "first_name": name} for email, name in names.items()]

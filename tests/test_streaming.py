@@ -73,7 +73,9 @@ def export_intake(folder):
         yield name, n_files, n_files - len(originals), len(originals) - len(accepted), n_loaded, n_quarantined
 
 
-BATCH_RESULTS = (personal_contacts, home_addresses, member_flags, work_matches, opt_outs, daily_deliveries, export_intake)
+BATCH_RESULTS = (
+    personal_contacts, home_addresses, member_flags, work_matches, opt_outs, daily_deliveries, export_intake,
+)
 
 
 def deliver(inbox, part: int, **tables) -> None:
