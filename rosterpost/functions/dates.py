@@ -6,6 +6,7 @@ would tie the result to the session's time zone.
 """
 
 import re
+from collections.abc import Sequence
 
 from rosterpost.functions.sql import literal, literals
 from rosterpost.functions.text import matches, strip
@@ -73,21 +74,26 @@ def _rewrite(text: str, spellings: tuple[str, ...], **computed: str) -> str:
     return f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, {iso})"
 
 
-def parse_time(text: str, first_short_year: int = FIRST_SHORT_YEAR) -> str:
-    """The text as a ``timestamp_ntz``; null if no accepted spelling gives a real date and time."""
+def parse_time(text: str, first_short_year: int = FIRST_SHORT_YEAR, other_formats: Sequence[str] = ()) -> str:
+    """The text as a ``timestamp_ntz``; null if no accepted spelling gives a real date and time.
+
+    ``other_formats`` are Spark date patterns, such as ``d.M.yyyy``, to try in turn on what is left.
+    """
     clock_hour = rf"try_cast(regexp_extract({text}, r'(\d+):', 1) AS int)"
     hour = f"concat(' ', string({clock_hour} % 12 + IF({text} RLIKE '[Pp]', 12, 0)))"
     short_year = f"try_cast(right({strip(text)}, 2) AS int)"
     year = f"string({first_short_year} + pmod({short_year} - {first_short_year}, 100))"
     month_name = f"lower(regexp_extract({text}, '[A-Za-z]{{3}}', 0))"
     month = f"string(array_position(array({literals(_MONTH_ABBREVIATIONS)}), {month_name}))"
-    return f"""try_cast(CASE
+    accepted = f"""try_cast(CASE
         {_shortcuts(text)}
         {_rewrite(text, _NUMERIC)}
         {_rewrite(text, _TWELVE_HOUR, hour=hour)}
         {_rewrite(text, _SHORT_YEAR, year=year)}
         {_rewrite(text, _NAMED_MONTH, month=month)}
     END AS timestamp_ntz)"""
+    others = (f"CAST(try_to_date({strip(text)}, {literal(each)}) AS timestamp_ntz)" for each in other_formats)
+    return f"coalesce({', '.join([accepted, *others])})"
 
 
 def month_day_year(time: str) -> str:

@@ -15,6 +15,8 @@ MISSING_TOKENS = (
 # A phone extension: "ext", "ext." or "x", optional white space, then digits.
 PHONE_EXTENSION = r"(ext\.?|x)\s*\d+"
 
+MAX_EMAIL_LENGTH = 254
+
 
 def strip(text: str) -> str:
     """The text without surrounding white space; ``trim`` alone would leave tabs and line breaks."""
@@ -84,6 +86,18 @@ def email_domain(email: str) -> str:
     return f"substring_index({email}, '@', -1)"
 
 
+def email_problem(email: str) -> str:
+    """The first reason why the email cannot be delivered as written; null if there is none."""
+    well_formed = matches(email, r"[^@\s]++@[^@\s.]++(?:\.[^@\s.]++)++")
+    return rf"""CASE
+        WHEN {well_formed} THEN IF(length({email}) > {MAX_EMAIL_LENGTH}, 'too_long', NULL)
+        WHEN {email} <> {strip(email)} THEN 'padded'
+        WHEN NOT {has_one_at_sign(email)} OR startswith({email}, '@') THEN 'at_sign'
+        WHEN {email} RLIKE r'\s' THEN 'inner_space'
+        WHEN {email} IS NOT NULL THEN 'domain'
+    END"""
+
+
 def street_key(street: str) -> str:
     """A street line folded, with each run of white space made one space."""
     return rf"regexp_replace({fold(street)}, r'\s+', ' ')"

@@ -9,9 +9,10 @@ from rosterpost.operators.columns import set_columns, union_all
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich, only_for
 from rosterpost.plans.audiences import EMAIL_COLUMNS, NAME_COLUMNS
-from rosterpost.plans.directory import first_contact_rows, join_by_member
+from rosterpost.plans.contacts import first_contact_rows
 from rosterpost.plans.duplicates import MAX_NAME_DISTANCE, PLACEHOLDER_BIRTH_DAY
 from rosterpost.plans.jobs import birth_days
+from rosterpost.plans.members import join_by_member
 
 _FILTER_WORDS = 4
 

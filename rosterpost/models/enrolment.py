@@ -8,9 +8,8 @@ from rosterpost.functions.text import fold, is_false, is_true
 from rosterpost.models.training import add_score, split_by
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.rules import drop_null_keys
-from rosterpost.plans.directory import join_by_member
 from rosterpost.plans.jobs import birth_days, latest_jobs
-from rosterpost.plans.members import enrolled_members
+from rosterpost.plans.members import enrolled_members, join_by_member
 from rosterpost.plans.quality import AS_OF
 from rosterpost.sources.exports import Exports
 

@@ -63,10 +63,13 @@ def coerce_integers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def parse_dates(
-    df: DataFrame, columns: Iterable[str], first_short_year: int = dates.FIRST_SHORT_YEAR
+    df: DataFrame,
+    columns: Iterable[str],
+    first_short_year: int = dates.FIRST_SHORT_YEAR,
+    other_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Turn dates of mixed spellings into points in time; an unreadable one becomes null."""
-    return _apply(df, columns, lambda date: dates.parse_time(date, first_short_year))
+    return _apply(df, columns, lambda date: dates.parse_time(date, first_short_year, other_formats))
 
 
 def format_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:

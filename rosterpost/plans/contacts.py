@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from rosterpost.functions.sql import literal
 from rosterpost.operators.clean import normalize_emails
 from rosterpost.operators.columns import union_all
-from rosterpost.operators.grouping import keep_first, unpivot_slots
-from rosterpost.operators.rules import keep_unless_false, suppress_by_consent
+from rosterpost.operators.grouping import aggregate, keep_first, unpivot_slots
+from rosterpost.operators.rules import drop_null_keys, keep_unless_false, suppress_by_consent
 from rosterpost.plans.audiences import AUDIENCES, NAME_COLUMNS, Audience
 
 OWNER_COLUMNS = ("member_id", "job_id", *NAME_COLUMNS, "cell_phone")
@@ -42,3 +42,10 @@ def owners_of_both_lists(contacts: DataFrame, columns: Sequence[str]) -> DataFra
         email_owners(contacts, audience, columns).selectExpr(f"{literal(audience.name)} AS list_name", "*")
         for audience in AUDIENCES
     )
+
+
+def first_contact_rows(contacts: DataFrame, **measures: str) -> DataFrame:
+    """``row_no`` and the names of each member's first contact row, and measures over all its rows."""
+    known = drop_null_keys(contacts, ["member_id"])
+    firsts = aggregate(known, ["member_id"], first_row="min(struct(row_no, first_name, last_name))", **measures)
+    return firsts.selectExpr("member_id", "first_row.*", *measures)

@@ -4,8 +4,6 @@ Each export is reduced to one row per member before any join, so the joins share
 partitioning and a catch-all member weighs no more than any other.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import names_where
@@ -19,25 +17,13 @@ from rosterpost.operators.rules import drop_null_keys
 from rosterpost.plans.addresses import latest_addresses
 from rosterpost.plans.audiences import ADDRESS_COLUMNS, AUDIENCES, EMAIL_COLUMNS, NAME_COLUMNS, ROLE_FLAGS
 from rosterpost.plans.channels import phone_owners
-from rosterpost.plans.contacts import owners_of_both_lists
+from rosterpost.plans.contacts import first_contact_rows, owners_of_both_lists
 from rosterpost.plans.contracts import contract_codes_by_member
 from rosterpost.plans.jobs import current_jobs
-from rosterpost.plans.members import ROLE_TITLES, enrolled_members, role_flags
+from rosterpost.plans.members import ROLE_TITLES, enrolled_members, join_by_member, role_flags
 from rosterpost.sources.exports import Exports
 
 
-def join_by_member(members: DataFrame, *details: DataFrame) -> DataFrame:
-    """Left-join tables that each have one row per member."""
-    return reduce(lambda done, detail: done.join(detail, "member_id", "left"), details, members)
-
-
-def first_contact_rows(contacts: DataFrame, **measures: str) -> DataFrame:
-    """``row_no`` and the names of each member's first contact row, and measures over all its rows."""
-    known = drop_null_keys(contacts, ["member_id"])
-    firsts = aggregate(known, ["member_id"], first_row="min(struct(row_no, first_name, last_name))", **measures)
-    return firsts.selectExpr("member_id", "first_row.*", *measures)
-
-
 def _names(contacts: DataFrame) -> DataFrame:
     return normalize_names(first_contact_rows(contacts), NAME_COLUMNS)
 

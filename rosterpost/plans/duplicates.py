@@ -11,8 +11,7 @@ from rosterpost.operators.joins import ROWS_PER_LANE, SaltedJoin, enrich, find_h
 from rosterpost.operators.rules import drop_null_keys
 from rosterpost.operators.similarity import near_pairs
 from rosterpost.plans.audiences import NAME_COLUMNS, PERSONAL
-from rosterpost.plans.contacts import owners_of_both_lists
-from rosterpost.plans.directory import first_contact_rows
+from rosterpost.plans.contacts import first_contact_rows, owners_of_both_lists
 from rosterpost.plans.jobs import birth_days
 from rosterpost.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literal, literals
-from rosterpost.functions.text import email_domain, email_key, has_one_at_sign, is_false, matches, strip
+from rosterpost.functions.text import email_domain, email_key, email_problem, has_one_at_sign, is_false, strip
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, keep_first
 from rosterpost.operators.joins import enrich
@@ -12,9 +12,9 @@ from rosterpost.operators.similarity import signatures
 from rosterpost.plans.addresses import work_sites
 from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK, Audience
 from rosterpost.plans.contacts import email_owners, owners_of_both_lists
+from rosterpost.plans.duplicates import MAX_HOLDERS
 from rosterpost.plans.jobs import active_jobs, choose_jobs
 
-MAX_EMAIL_LENGTH = 254
 MAX_TYPO_DISTANCE = 2
 MIN_TYPO_RATIO = 20
 
@@ -138,18 +138,22 @@ def row_multiplication(contacts: DataFrame, sites: DataFrame) -> DataFrame:
 
 def undeliverable(contacts: DataFrame) -> DataFrame:
     """The listed emails that cannot be delivered as written, each with its first problem."""
-    problem = rf"""CASE
-        WHEN email <> {strip("email")} THEN 'padded'
-        WHEN NOT {has_one_at_sign("email")} OR startswith(email, '@') THEN 'at_sign'
-        WHEN email RLIKE r'\s' THEN 'inner_space'
-        WHEN NOT {matches(email_domain("email"), "[^.]++(?:[.][^.]++)++")} THEN 'domain'
-        WHEN length(email) > {MAX_EMAIL_LENGTH} THEN 'too_long'
-    END"""
     # The filter names only the grouping key, so Spark applies it before the shuffle.
-    faulty = _register(contacts).selectExpr("*", f"{problem} AS problem").where("problem IS NOT NULL")
+    faulty = _register(contacts).selectExpr("*", f"{email_problem('email')} AS problem").where("problem IS NOT NULL")
     return _per_list(faulty).selectExpr("list_name", "email", "member_id", "problem")
 
 
+def beyond_doubt(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """The well-formed emails that no row refuses and few members share, each on one list, personal first."""
+    register = _register(contacts, is_refused="bool_or(refuses)", n_holders="count(DISTINCT member_id)")
+    safe = register.where(f"{email_problem('email')} IS NULL AND NOT is_refused AND n_holders <= {max_holders}")
+    return safe.selectExpr(
+        "email",
+        "IF(on_personal, 'personal', 'work') AS list_name",
+        "IF(on_personal, personal_owner, work_owner) AS member_id",
+    )
+
+
 def domain_typos(
     contacts: DataFrame, max_distance: int = MAX_TYPO_DISTANCE, min_ratio: int = MIN_TYPO_RATIO
 ) -> DataFrame:

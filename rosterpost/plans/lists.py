@@ -7,7 +7,8 @@ meet; on job id, for the work sites; and on member id, for everything else.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -36,9 +37,9 @@ from rosterpost.plans.audiences import (
 from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners
 from rosterpost.plans.jobs import jobs_by_email
 from rosterpost.plans.list_skew import ListSkew, measure_skew
-from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, role_flags
+from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, join_by_member, role_flags
 from rosterpost.sources.exports import Exports
-from rosterpost.workspace import materialize, materialize_together
+from rosterpost.workspace import materialize, materialize_together, run_together
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 1
@@ -66,18 +67,13 @@ class ListParts:
     entries: Mapping[Audience, DataFrame]
     sites: DataFrame
     member_tables: Sequence[DataFrame]
-    skew: ListSkew
+    skew: ListSkew = ListSkew()
 
     @classmethod
-    def prepare(
-        cls,
-        exports: Exports,
-        codes: CodeMaps,
-        audiences: Sequence[Audience] = AUDIENCES,
-        titles: RoleTitles = ROLE_TITLES,
-        skew: ListSkew | None = None,
-    ) -> "ListParts":
-        """Lazy parts for these audiences' lists. The skew is measured unless it is given."""
+    def unmeasured(
+        cls, exports: Exports, codes: CodeMaps, audiences: Sequence[Audience], titles: RoleTitles = ROLE_TITLES
+    ) -> Self:
+        """Lazy parts for these audiences' lists that know of no hot keys. This runs no job."""
         owners, jobs, entries = {}, {}, {}
         for audience in AUDIENCES:
             columns = OWNER_COLUMNS if audience in audiences else ("member_id", "job_id")
@@ -90,13 +86,24 @@ class ListParts:
             role_flags(exports.positions, titles),
             latest_addresses(exports.addresses),
         )
-        skew = skew or measure_skew(exports.contacts, exports.sites)
-        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables, skew)
+        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables)
+
+    @classmethod
+    def prepare(
+        cls, exports: Exports, codes: CodeMaps, audiences: Sequence[Audience], titles: RoleTitles = ROLE_TITLES
+    ) -> Self:
+        """Lazy parts for these audiences' lists. The skew is measured while their plans are put together."""
+        steps = (
+            partial(measure_skew, exports.contacts, exports.sites),
+            partial(cls.unmeasured, exports, codes, audiences, titles),
+        )
+        skew, parts = run_together(exports.contacts.sparkSession, steps)
+        return replace(parts, skew=skew)
 
     @classmethod
-    def store(cls, exports: Exports, codes: CodeMaps, titles: RoleTitles = ROLE_TITLES) -> "ListParts":
-        """Parts that are computed once into the shared folder, for jobs that write several outputs."""
-        lazy = cls.prepare(exports, codes, AUDIENCES, titles, skew=ListSkew())
+    def store(cls, exports: Exports, codes: CodeMaps, titles: RoleTitles = ROLE_TITLES) -> Self:
+        """Parts for both lists that are computed once into the shared folder, for jobs with several outputs."""
+        lazy = cls.unmeasured(exports, codes, AUDIENCES, titles)
         tables = [lazy.entries[PERSONAL], lazy.entries[WORK], lazy.sites, *lazy.member_tables]
         personal, work, sites, *member_tables = materialize_together(tables)
         entries = {PERSONAL: personal, WORK: work}
@@ -113,13 +120,13 @@ class ListParts:
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
         by_member = self._member_join(audience)
-        return by_member.finish(self._with_member_tables(self._with_sites(self.entries[audience]), by_member))
+        return by_member.finish(self._joined(audience, by_member))
 
     def finished_list(self, audience: Audience) -> DataFrame:
         """The list: each cleaned base row, once per base row that its member has on the other list."""
         by_member = self._member_join(audience, self._other_emails(audience))
-        rows = self._with_member_tables(self._with_sites(self.entries[audience]), by_member)
-        return keep_columns(by_member.finish(finalize(rows, audience)), audience.columns)
+        cleaned = finalize(self._joined(audience, by_member), audience)
+        return keep_columns(by_member.finish(cleaned), audience.columns)
 
     def email_pairs(self, audience: Audience) -> DataFrame:
         """The list's rows with just their contact, their site and the email from the other list."""
@@ -130,18 +137,15 @@ class ListParts:
         """``n`` rows of the list, each equally likely. Only the drawn rows are filled in."""
         identity = ["email", *SITE_COLUMNS, "other_email", "other_site"]
         drawn = materialize(sample_exact(self.email_pairs(audience), n, identity, seed))
-        parts = self._narrowed_to(drawn)
-        rows = parts._with_member_tables(parts._with_jobs(drawn, audience), parts._member_join(audience))
-        return keep_columns(finalize(rows, audience), audience.columns)
+        return keep_columns(self._narrowed_to(drawn)._filled_in(drawn, audience), audience.columns)
 
     def preview(self, audience: Audience, n: int = PREVIEW_SIZE) -> DataFrame:
         """The first ``n`` cleaned base rows in the contacts' order, which the first ``n`` emails supply."""
-        first = materialize(first_rows(self.owners[audience], ["row_no", "email"], n))
-        parts = self._narrowed_to(first)
-        parts = replace(parts, entries={audience: parts._with_jobs(first, audience)})
-        order = ["row_no", "email", *SITE_COLUMNS]
-        rows = finalize(first_rows(parts.base_rows(audience), order, n), audience)
-        return keep_columns(rows, ["position", *audience.base_columns])
+        emails = materialize(first_rows(self.owners[audience], ["row_no", "email"], n))
+        parts = self._narrowed_to(emails)
+        rows = first_rows(parts._with_sites(emails), ["row_no", "email", *SITE_COLUMNS], n)
+        in_order = first_rows(parts._filled_in(rows, audience), ["position"], n)
+        return keep_columns(in_order, ["position", *audience.base_columns])
 
     def profile(self, audience: Audience) -> DataFrame:
         """How full each column of the list is. Base rows are weighted instead of multiplied out."""
@@ -149,21 +153,14 @@ class ListParts:
             self._other_emails(audience), ["member_id"], other_email="min(other_email)", n_copies="count(*)"
         )
         by_member = self._member_join(audience)
-        rows = by_member.attach(self._with_member_tables(self._with_sites(self.entries[audience]), by_member), others)
-        weighted = finalize(rows, audience).selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight")
-        return profile_fill(weighted, weight="weight")
-
-    def _with_jobs(self, rows: DataFrame, audience: Audience) -> DataFrame:
-        return rows.join(self.jobs[audience], "email", "left")
+        rows = by_member.attach(finalize(self._joined(audience, by_member), audience), others)
+        return profile_fill(rows.selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight"), weight="weight")
 
     def _with_sites(self, rows: DataFrame) -> DataFrame:
         # A job id that merely many rows share needs no salt: adaptive execution splits it.
         by_job = SaltedJoin("job_id", self.skew.jobs, self.sites)
         return by_job.finish(by_job.spread(rows))
 
-    def _with_member_tables(self, rows: DataFrame, by_member: SaltedJoin) -> DataFrame:
-        return reduce(by_member.attach, self.member_tables, by_member.spread(rows))
-
     def _other_emails(self, audience: Audience) -> DataFrame:
         """The other list's base rows. ``other_site`` tells apart those of one email."""
         return self._with_sites(self.owners[audience.other]).selectExpr(
@@ -173,7 +170,16 @@ class ListParts:
     def _member_join(self, audience: Audience, other_emails: DataFrame | None = None) -> SaltedJoin:
         return SaltedJoin("member_id", self.skew.members_for(audience), other_emails)
 
-    def _narrowed_to(self, rows: DataFrame) -> "ListParts":
+    def _joined(self, audience: Audience, by_member: SaltedJoin) -> DataFrame:
+        """The base rows, still in the lanes of the member join."""
+        return reduce(by_member.attach, self.member_tables, by_member.spread(self._with_sites(self.entries[audience])))
+
+    def _filled_in(self, few_rows: DataFrame, audience: Audience) -> DataFrame:
+        """Rows that have their contact and site, with the rest attached and all values cleaned."""
+        with_jobs = few_rows.join(self.jobs[audience], "email", "left")
+        return finalize(join_by_member(with_jobs, *self.member_tables), audience)
+
+    def _narrowed_to(self, rows: DataFrame) -> Self:
         """The parts without what these few rows cannot match."""
         wanted = key_filters(rows, ["email", "job_id", "member_id"])
         return replace(
@@ -181,5 +187,4 @@ class ListParts:
             jobs={audience: jobs.where(wanted["email"]) for audience, jobs in self.jobs.items()},
             sites=self.sites.where(wanted["job_id"]),
             member_tables=[table.where(wanted["member_id"]) for table in self.member_tables],
-            skew=ListSkew(),
         )

@@ -46,3 +46,8 @@ def malformed_emails(spark: SparkSession, folder: str) -> DataFrame:
 def email_domain_typos(spark: SparkSession, folder: str) -> DataFrame:
     """Corrections for rare personal email domains that closely resemble a common one."""
     return email_audits.domain_typos(Tables(spark, folder).contacts)
+
+
+def safe_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed emails that pass every audit, each once: never refused, well-formed and no placeholder."""
+    return email_audits.beyond_doubt(Tables(spark, folder).contacts)

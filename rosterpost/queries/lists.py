@@ -8,7 +8,6 @@ from rosterpost.functions.sql import literal
 from rosterpost.operators.columns import union_all
 from rosterpost.plans import publishing, review
 from rosterpost.plans.audiences import AUDIENCES, PERSONAL, WORK, Audience
-from rosterpost.plans.list_skew import ListSkew
 from rosterpost.plans.lists import PREVIEW_SIZE, SAMPLE_SEED, SAMPLE_SIZE, ListParts
 from rosterpost.sources.csv_files import CsvExports
 from rosterpost.sources.exports import Tables
@@ -96,13 +95,13 @@ def lists_from_export_files(spark: SparkSession, folder: str, output: str | None
 def work_list_preview(spark: SparkSession, folder: str, n: int = PREVIEW_SIZE) -> DataFrame:
     """The first cleaned rows of the work list, in the order of the contacts export."""
     tables = Tables(spark, folder)
-    return ListParts.prepare(tables, tables.codes, [WORK], skew=ListSkew()).preview(WORK, n)
+    return ListParts.unmeasured(tables, tables.codes, [WORK]).preview(WORK, n)
 
 
 def list_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How full each column of both lists is, to spot a join or lookup that matched nothing."""
     tables = Tables(spark, folder)
-    parts = ListParts.prepare(tables, tables.codes)
+    parts = ListParts.prepare(tables, tables.codes, AUDIENCES)
     return union_all(
         parts.profile(audience).selectExpr(f"{literal(audience.name)} AS list_name", "*") for audience in AUDIENCES
     )

@@ -83,7 +83,9 @@ class CsvTable:
         places = {name: self.headers.index(header) for name, header in headers.items()}
 
         def text(place: int) -> str:
-            return rf"IF(endswith(_{place}, '\r'), left(_{place}, length(_{place}) - 1), _{place})"
+            """A field without the CR that a CRLF ending leaves on the last one of a record."""
+            is_last = f"_{place + 1} IS NULL" if place < width else "true"
+            return rf"IF(endswith(_{place}, '\r') AND {is_last}, left(_{place}, length(_{place}) - 1), _{place})"
 
         is_header = " AND ".join(
             f"{strip(f'_{place}')} <=> {literal(self._raw_headers[place].strip(WHITE_SPACE))}"

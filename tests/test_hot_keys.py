@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -58,7 +59,7 @@ def test_no_task_builds_most_of_a_list(spark, tmp_path, n_homes, n_offices, n_si
     )
     tables = Tables(spark, folder)
     skew = measure_skew(tables.contacts, tables.sites, rows_per_lane=50)
-    rows = ListParts.prepare(tables, tables.codes, [PERSONAL], skew=skew).finished_list(PERSONAL)
+    rows = replace(ListParts.unmeasured(tables, tables.codes, [PERSONAL]), skew=skew).finished_list(PERSONAL)
     assert largest_share(rows) < 0.33
 
 

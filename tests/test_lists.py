@@ -5,6 +5,7 @@ import io
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,7 @@ def test_lists_are_the_same_when_hot_keys_are_salted(spark, awkward, rearranged,
     assert {9999, None} <= {member.value for member in skew.members}
     assert {job.left_is_larger for job in skew.jobs} == {True, False}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        rows = ListParts.prepare(tables, tables.codes, skew=skew).finished_list(audience)
+        rows = replace(ListParts.unmeasured(tables, tables.codes, [audience]), skew=skew).finished_list(audience)
         assert bag(rows) == bag(by_sql(awkward, f"{audience.name}_list"))
 
 

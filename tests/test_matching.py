@@ -1,4 +1,4 @@
-"""Fuzzy matching and connected components against brute force."""
+"""Fuzzy matching and connected components against brute force. All people are made up."""
 
 import itertools
 import random

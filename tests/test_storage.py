@@ -1,4 +1,4 @@
-"""The shared folder, releases and stored tables."""
+"""The shared folder, releases and stored tables. All people are made up."""
 
 from pathlib import Path
 from types import SimpleNamespace

@@ -80,6 +80,18 @@ def test_phones(spark):
     check(spark, text.phone_digits, cases | {value: by_hand(value) for value in drawn})
 
 
+def test_an_email_is_judged_by_its_first_problem(spark):
+    problems = {
+        None: ["é@exämple.org", "x" * 242 + "@example.org", None],
+        "padded": [" a@@b", "a@example.org\n"],
+        "at_sign": ["no email", "@example.org", "a@b@example.org"],
+        "inner_space": ["a\tb@example"],
+        "domain": ["a@", "a@example", "a@.org", "a@example..org", "a@example.org.", "x" * 300 + "@example"],
+        "too_long": ["x" * 243 + "@example.org"],
+    }
+    check(spark, text.email_problem, {email: problem for problem, emails in problems.items() for email in emails})
+
+
 def test_postal_keys(spark):
     check(spark, text.zip_key, {" 501 -12": "00501", "123456": "123456", "-1": None, " ": None, None: None})
     check(spark, text.street_key, {" 1  MAIN\r\nSt\t": "1 main st"})
@@ -160,6 +172,11 @@ def test_the_century_of_short_years_can_be_moved(spark):
     check(spark, lambda value: dates.parse_time(value, first_short_year=1930), cases)
 
 
+def test_further_formats_can_be_given(spark):
+    cases = {" 5.3.2024": datetime(2024, 3, 5), "5/3/2024": datetime(2024, 5, 3), "30.2.2024": None, "5.3.24x": None}
+    check(spark, lambda value: dates.parse_time(value, other_formats=["d.M.yyyy"]), cases)
+
+
 def test_standard_dates_are_never_null_and_are_stable(spark):
     cases = {"13/5/2024": "05-13-2024", "3/5/68": "03-05-1968", "03-05-1968": "03-05-1968", "1678-1-1": "01-01-1678"}
     check(spark, dates.standard_date, cases | dict.fromkeys(["12/31/9999", "2/30/2024", "45123", None], ""))
