@@ -9,7 +9,7 @@ from rosterpost.functions.sql import literal, literals
 from rosterpost.operators.clean import fill_defaults
 from rosterpost.operators.columns import rename_columns, union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.plans.audiences import AUDIENCES, DATE_COLUMNS, NAME_COLUMNS, PERSONAL, Audience
+from rosterpost.plans.audiences import AUDIENCES, DATE_COLUMNS, NAME_COLUMNS, PERSONAL, WORK, Audience
 from rosterpost.plans.lists import SAMPLE_SEED, ListParts
 from rosterpost.sources.csv_files import read_header, read_written_csv, write_csv
 from rosterpost.sources.header_map import HeaderMap
@@ -45,17 +45,17 @@ def write_list(
     write_csv(headed, path, partition_by=[_LOCAL_FOLDER] if by_local else [])
 
 
-def read_list(spark: SparkSession, audience: Audience, path: str) -> DataFrame:
+def read_list(spark: SparkSession, audience: Audience, header_map: HeaderMap, path: str) -> DataFrame:
     """A written list under its own column names and types."""
-    rows = read_written_csv(spark, path, audience.types.items())
+    rows = read_written_csv(spark, path, audience.types, header_map.headers(audience.name))
     return fill_defaults(rows, [*NAME_COLUMNS, *DATE_COLUMNS], "")
 
 
-def read_both_lists(spark: SparkSession, folder: str) -> DataFrame:
+def read_both_lists(spark: SparkSession, header_map: HeaderMap, folder: str) -> DataFrame:
     """The lists that :func:`write_both_lists` wrote, told apart by ``list_name``."""
     return union_all(
-        read_list(spark, audience, f"{folder}/{audience.name}").selectExpr(
-            f"{literal(audience.name)} AS list_name", *PERSONAL.other.columns
+        read_list(spark, audience, header_map, f"{folder}/{audience.name}").selectExpr(
+            f"{literal(audience.name)} AS list_name", *WORK.columns
         )
         for audience in AUDIENCES
     )
@@ -81,14 +81,14 @@ def write_both_lists(
     run_together(parts.sites.sparkSession, [*writes, write_sample] if sample_size else writes)
 
 
-def describe_outputs(spark: SparkSession, folder: str) -> DataFrame:
+def describe_outputs(spark: SparkSession, header_map: HeaderMap, folder: str) -> DataFrame:
     """The header row and the counts of both written lists and of the sample."""
     counts = _LIST_COUNTS | {"n_with_phone": "count(cell_phone)", "n_with_street": "count(street)"}
     outputs = [(audience.name, audience, counts) for audience in AUDIENCES]
     outputs.append((SAMPLE, PERSONAL, {"n_rows": "count(*)"}))
     return union_all(
         aggregate(
-            read_list(spark, audience, f"{folder}/{name}"),
+            read_list(spark, audience, header_map, f"{folder}/{name}"),
             [],
             output=literal(name),
             headers=f"array({literals(read_header(spark, f'{folder}/{name}'))})",
@@ -107,5 +107,5 @@ def publish_table(df: DataFrame, releases: Releases, partition_by: Sequence[str]
     """Write any table as a new CSV release, and give its rows as read back. Names are never null."""
     with releases.publish() as folder:
         write_csv(df, folder, partition_by)
-    written = read_written_csv(df.sparkSession, folder, df.dtypes).selectExpr(*df.columns)
+    written = read_written_csv(df.sparkSession, folder, dict(df.dtypes))
     return fill_defaults(written, NAME_COLUMNS, "")

@@ -36,13 +36,13 @@ def publish_from_csv(
     parts = ListParts.store(exports, exports.codes)
     with releases_at(spark, output, "contact-lists").publish() as release:
         publishing.write_both_lists(parts, exports.header_map, release, sample_size=SAMPLE_SIZE, seed=seed)
-    return publishing.describe_outputs(spark, release)
+    return publishing.describe_outputs(spark, exports.header_map, release)
 
 
 def _publish_rows(tables: Tables, rows: DataFrame, audience: Audience, output: str | None) -> DataFrame:
     with releases_at(tables.spark, output, f"{audience.name}-list").publish() as release:
         publishing.write_list(rows, audience, tables.header_map, release)
-    return publishing.read_list(tables.spark, audience, release)
+    return publishing.read_list(tables.spark, audience, tables.header_map, release)
 
 
 def _publish_list(tables: Tables, audience: Audience, output: str | None) -> DataFrame:
@@ -78,7 +78,7 @@ def lists_by_local(spark: SparkSession, folder: str, output: str | None = None)
     parts = ListParts.store(tables, tables.codes)
     with releases_at(spark, output, "lists-by-local").publish() as release:
         publishing.write_both_lists(parts, tables.header_map, release, by_local=True)
-    return publishing.count_by_local(publishing.read_both_lists(spark, release))
+    return publishing.count_by_local(publishing.read_both_lists(spark, tables.header_map, release))
 
 
 def lists_from_export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def lists_from_export_files(spark: SparkSession, folder: str, output: str | None
     with releases_at(spark, output, "lists-from-files").publish() as release:
         parts = ListParts.store(land_files(tables.files, release), codes)
         publishing.write_both_lists(parts, tables.header_map, release)
-    return publishing.read_both_lists(spark, release)
+    return publishing.read_both_lists(spark, tables.header_map, release)
 
 
 def work_list_preview(spark: SparkSession, folder: str, n: int = PREVIEW_SIZE) -> DataFrame:

@@ -33,10 +33,16 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     ).partitionBy(*partition_by).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, dtypes: Iterable[tuple[str, str]]) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, giving the columns these names and types in order."""
-    schema = ", ".join(f"{quote(name)} {kind}" for name, kind in dtypes)
-    return spark.read.schema(schema).options(**_DIALECT, header=True, multiLine=True).csv(path)
+def read_written_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read back what :func:`write_csv` wrote: these typed columns, some perhaps under other ``headers``."""
+    written = [(headers or {}).get(column, column) for column in types]
+    # Columns are read by place. Giving their headers only spares a warning per file, and needs them distinct.
+    names = written if len({header.lower() for header in written}) == len(written) else types
+    schema = ", ".join(f"{quote(name)} {kind}" for name, kind in zip(names, types.values()))
+    rows = spark.read.schema(schema).options(**_DIALECT, header=True, multiLine=True).csv(path)
+    return rows.selectExpr(*(f"{quote(name)} AS {quote(column)}" for name, column in zip(names, types)))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -1,6 +1,7 @@
 """The shared folder for intermediate tables, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 16
+_FALLBACK_LOCK = threading.Lock()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,14 +32,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``, which a cluster must set."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterpost-"))
-    return context.getCheckpointDir()
+    context = spark.sparkContext
+    with _FALLBACK_LOCK:
+        if context.getCheckpointDir() is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterpost-"))
+        return context.getCheckpointDir()
 
 
 def home_folder(spark: SparkSession) -> str:

@@ -73,4 +73,4 @@ def test_written_files_are_plain_csv(spark, tmp_path):
     header, records = read_csv_folder(tmp_path / "out")
     assert header == ["Street, Home", "No."]
     assert bag(records) == bag((text, text) for text in [*TRICKY, ""])
-    assert bag(read_written_csv(spark, str(tmp_path / "out"), df.dtypes)) == bag(df)
+    assert bag(read_written_csv(spark, str(tmp_path / "out"), dict(df.dtypes))) == bag(df)

@@ -12,7 +12,7 @@ import pytest
 
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
 from rosterpost.operators.sampling import sample_exact
-from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL
+from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK
 from rosterpost.plans.list_skew import measure_skew
 from rosterpost.plans.lists import ListParts
 from rosterpost.queries import lists
@@ -59,6 +59,16 @@ def test_a_list_is_written_under_its_half_of_the_header_map(spark, awkward, tmp_
     assert bag(records) == bag(["" if value is None else str(value) for value in row.values()] for row in expected)
 
 
+def test_headers_may_be_unusual_or_alike(spark, awkward, tmp_path):
+    headers = {"zip": "CITY", "state": "city", "street": 'Say "`x`"', "first_name": " padded "}
+    header_map = [(column, header, column, header) for column, header in headers.items()]
+    folder = write_tables(tmp_path / "tables", **read_tables(awkward) | {"header_map": header_map})
+    assert bag(lists.work_list(spark, folder, str(tmp_path / "out"))) == bag(by_sql(awkward, "work_list"))
+    header, _ = read_csv_folder(Releases(spark, str(tmp_path / "out")).current())
+    assert header == [headers.get(column, column) for column in WORK.columns]
+    assert bag(lists.lists_by_local(spark, folder)) == bag(by_sql(awkward, "lists_by_local"))
+
+
 def test_each_local_gets_its_own_rows_and_a_rerun_forgets_gone_locals(spark, awkward, tmp_path):
     tables = read_tables(awkward)
     tables["member_jobs"] = [job for job in tables["member_jobs"] if job["local_code"] != 3]
