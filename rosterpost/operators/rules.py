@@ -37,6 +37,15 @@ def drop_null_results(df: DataFrame, column: str) -> DataFrame:
     return drop_null_keys(set_columns(df, **{column: computed_once(quote(column))}), [column])
 
 
+def fail_where(df: DataFrame, faults: Mapping[str, str]) -> DataFrame:
+    """Fail the job at a row that meets one of the conditions, with that one's message expression.
+
+    A filter sees every row, whereas a check inside a column is skipped whenever the column is.
+    """
+    failures = " ".join(f"WHEN {condition} THEN raise_error({message})" for condition, message in faults.items())
+    return df.where(f"CASE {failures} ELSE true END") if faults else df
+
+
 def flag_values(df: DataFrame, column: str, flags: Mapping[str, Iterable[str]]) -> DataFrame:
     """Add one boolean per flag, true where the column is exactly one of that flag's values."""
     tests = {name: is_among(quote(column), values) for name, values in flags.items()}

@@ -5,20 +5,25 @@ import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterpost.functions.csv_text import BYTE_ORDER_MARK
+from rosterpost.functions import csv_text
 from rosterpost.functions.numbers import is_bad_integer
-from rosterpost.functions.sql import literal, quote
+from rosterpost.functions.sql import computed_once, literal, quote
 from rosterpost.functions.text import WHITE_SPACE, null_if_missing, strip
 from rosterpost.operators.columns import MissingColumnsError, union_all
 from rosterpost.operators.lookup import CodeMaps
+from rosterpost.operators.rules import fail_where
 from rosterpost.sources.exports import Exports
 from rosterpost.sources.header_map import HeaderMap
+from rosterpost.sources.large_csv import FILE_ORDER, holds_file_over, read_records
 from rosterpost.sources.layouts import CODE_MAP_COLUMNS, HEADER_MAP_COLUMNS, LIST_EXPORTS, Layout
 from rosterpost.workspace import exists, run_together
 
+MAX_TASK_BYTES = 256 * 2**20
+
 # Quotes are doubled. Records are split at LF, which also serves CRLF files and, unlike Spark's
 # detection of the ending, leaves line breaks inside quotes as they are.
 _DIALECT = {"escape": '"', "lineSep": "\n"}
@@ -49,7 +54,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header record of a file, or of one file of a folder, as it is written."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
     start = "".join(f"{line.value}\n" for line in lines.take(_MAX_HEADER_LINES))
-    records = csv.reader(io.StringIO(start.removeprefix(BYTE_ORDER_MARK), newline=""))
+    records = csv.reader(io.StringIO(start.removeprefix(csv_text.BYTE_ORDER_MARK), newline=""))
     return next(filter(None, records), [])
 
 
@@ -66,13 +71,16 @@ def clean_headers(raw_headers: Iterable[str]) -> list[str]:
 class CsvTable:
     """A CSV file, or a folder of files that share a layout, with columns found by their headers.
 
-    Spark cannot split a file whose fields may hold line breaks. Deliver a large export as many
-    files, or turn ``multi_line`` off where no field holds one.
+    Since fields may hold line breaks, a task reads a whole file. If one exceeds ``max_task_bytes``,
+    the files are split into lines instead, which costs a shuffle and needs well-formed quoting.
+    Turn ``multi_line`` off where no field holds a line break, and files are split at no cost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multi_line: bool = True):
-        self._reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    def __init__(self, spark: SparkSession, path: str, multi_line: bool = True, max_task_bytes: int = MAX_TASK_BYTES):
+        self._spark = spark
         self._path = path
+        self._multi_line = multi_line
+        self._is_large = multi_line and holds_file_over(spark, path, max_task_bytes)
         self._raw_headers = read_header(spark, path)
         self.headers = clean_headers(self._raw_headers)
 
@@ -81,55 +89,64 @@ class CsvTable:
         return set(headers).difference(self.headers)
 
     def read_text(self, headers: Mapping[str, str]) -> DataFrame:
-        """For each column name, the text under its header. A record with too many fields fails the job."""
-        if absent := self.lacks(headers.values()):
-            raise MissingColumnsError({self._path: absent})
-        width = len(self.headers)
-        schema = ", ".join(f"_{place} string" for place in range(width + 1))
-        places = {name: self.headers.index(header) for name, header in headers.items()}
-
-        def text(place: int) -> str:
-            """A field without the CR that a CRLF ending leaves on the last one of a record."""
-            is_last = f"_{place + 1} IS NULL" if place < width else "true"
-            return rf"IF(endswith(_{place}, '\r') AND {is_last}, left(_{place}, length(_{place}) - 1), _{place})"
-
-        is_header = " AND ".join(
-            f"{strip(f'_{place}')} <=> {literal(self._raw_headers[place].strip(WHITE_SPACE))}"
-            for place in places.values()
-        )
-        too_long = literal(f"{self._path} has a record with more fields than its header")
-        is_record = rf"""CASE
-            WHEN _0 = '\r' OR ({is_header}) THEN false
-            WHEN {text(width)} <> '' THEN raise_error({too_long})
-            ELSE true
-        END"""
-        records = self._reader.schema(schema).csv(self._path).where(is_record)
-        return records.selectExpr(*(f"{text(place)} AS {quote(name)}" for name, place in places.items()))
+        """For each column name, the text under its header; empty where the field is."""
+        return self._read(headers).selectExpr(*(f"coalesce({quote(name)}, '') AS {quote(name)}" for name in headers))
 
     def read_export(self, layout: Layout) -> DataFrame:
         """An export, typed and with tokens as null. Text in an integer column fails the job.
 
-        ``row_no`` is a struct that sorts by file name and then by place in the file.
+        ``row_no`` is a value that sorts by file name and then by place in the file.
         """
-        records = self.read_text({field.name: field.header for field in layout.fields})
-        columns, failures = [], []
+        columns, faults = ["row_no"] if layout.ordered else [], {}
         for name, header, kind in layout.fields:
             columns.append(f"try_cast({null_if_missing(name)} AS {kind}) AS {name}")
             if kind == "bigint":
                 message = literal(f"{layout.name}: {header} is not an integer: ")
-                failures.append(f"WHEN {is_bad_integer(name)} THEN raise_error(concat({message}, {name}))")
-        if layout.ordered:
-            place = "input_file_name(), input_file_block_start(), monotonically_increasing_id()"
-            columns.insert(0, f"struct({place}) AS row_no")
-        # A filter sees every record, whereas a check inside a column is skipped with the column.
-        return records.where(f"CASE {' '.join(failures)} ELSE true END").selectExpr(*columns)
+                faults[is_bad_integer(name)] = f"concat({message}, {name})"
+        records = self._read({field.name: field.header for field in layout.fields})
+        return fail_where(records, faults).selectExpr(*columns)
 
     def read_lookup(self, map_name: str) -> DataFrame:
         """A lookup whose first two columns, however headed, are the keys and their codes."""
         if len(self.headers) < 2:
             raise ValueError(f"{self._path} needs a column of keys and a column of codes")
         entries = self.read_text(dict(zip(("from_value", "to_value"), self.headers)))
-        return entries.selectExpr(f"{literal(map_name)} AS map_name", "*").fillna("")
+        return entries.selectExpr(f"{literal(map_name)} AS map_name", "*")
+
+    def _read(self, headers: Mapping[str, str]) -> DataFrame:
+        """``row_no`` and these columns of the data records. One with too many fields fails the job.
+
+        Header records are known by their text. That of a file with another layout is therefore
+        taken for data, and fails the checks instead of passing on misplaced values.
+        """
+        if absent := self.lacks(headers.values()):
+            raise MissingColumnsError({self._path: absent})
+        places = {name: self.headers.index(header) for name, header in headers.items()}
+        is_header = " AND ".join(
+            f"{strip(f'_{place}')} <=> {literal(self._raw_headers[place].strip(WHITE_SPACE))}"
+            for place in places.values()
+        )
+        fields = [f"_{place}" for place in range(len(self.headers) + 1)]
+        records = self._fields_by_line(fields) if self._is_large else self._fields_by_file(fields)
+        too_long = literal(f"{self._path} has a record with more fields than its header")
+        return fail_where(records.where(f"NOT ({is_header})"), {f"{fields[-1]} <> ''": too_long}).selectExpr(
+            "row_no", *(f"_{place} AS {quote(name)}" for name, place in places.items())
+        )
+
+    def _fields_by_file(self, fields: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(", ".join(f"{field} string" for field in fields))
+        records = reader.options(**_DIALECT, multiLine=self._multi_line).csv(self._path)
+        # A CRLF ending leaves its CR on a record's last field, or alone on an empty line.
+        texts = (
+            rf"IF(endswith({field}, '\r') AND {after} IS NULL, left({field}, length({field}) - 1), {field}) AS {field}"
+            for field, after in pairwise([*fields, "NULL"])
+        )
+        return records.where(rf"NOT {fields[0]} <=> '\r'").selectExpr(f"{FILE_ORDER} AS row_no", *texts)
+
+    def _fields_by_line(self, fields: Sequence[str]) -> DataFrame:
+        cells = f"{computed_once(csv_text.fields('record'))} AS cells"
+        texts = (f"{csv_text.field_text(f'get(cells, {place})')} AS {field}" for place, field in enumerate(fields))
+        return read_records(self._spark, self._path).selectExpr("row_no", cells).selectExpr("row_no", *texts)
 
 
 class CsvExports(Exports):
@@ -180,4 +197,4 @@ class CsvExports(Exports):
         return HeaderMap.from_table(table, self._source_headers)
 
     def _read_text_table(self, name: str, columns: Sequence[str]) -> DataFrame:
-        return self._tables[name].read_text(dict(zip(columns, columns))).fillna("")
+        return self._tables[name].read_text(dict(zip(columns, columns)))

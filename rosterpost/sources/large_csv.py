@@ -1,0 +1,43 @@
+"""Reading in parallel a huge CSV file whose fields may hold line breaks.
+
+Spark's CSV reader gives such a file to one task. Read as plain lines it can be split, and a record
+that spans several is easily found: its first and its last line hold an odd number of quotes.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterpost.functions.csv_text import is_cut_off
+from rosterpost.operators.columns import union_all
+from rosterpost.operators.grouping import aggregate
+from rosterpost.operators.ordering import number_rows
+
+# A value that sorts by file name and then by place in the file.
+FILE_ORDER = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
+
+
+def holds_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether the file, or any file of the folder, is larger than that. No content is read."""
+    return not spark.read.format("binaryFile").load(path).where(f"length > {n_bytes}").isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` without its ending, and ``row_no``, the number of its first line among all the files'."""
+    text = spark.read.text(path, lineSep="\n").selectExpr(f"{FILE_ORDER} AS place", "value AS line")
+    lines = number_rows(text, ["place"], "row_no").drop("place")
+
+    ends = number_rows(lines.where(is_cut_off("line")).drop("line"), ["row_no"], "nth")
+    if ends.count() % 2:
+        raise ValueError(f"{path} has a quote that is never closed")
+    paired = ends.selectExpr("row_no", "(nth + 1) DIV 2 AS span")
+    spans = aggregate(paired, ["span"], first="min(row_no)", last="max(row_no)")
+    spanned = spans.selectExpr("first", "explode(sequence(first, last)) AS row_no")
+
+    rejoined = aggregate(
+        lines.join(spanned, "row_no"),
+        ["first"],
+        line=r"array_join(sort_array(collect_list(struct(row_no, line))).line, '\n')",
+    )
+    whole = union_all([lines.join(spanned, "row_no", "left_anti"), rejoined.withColumnRenamed("first", "row_no")])
+    return whole.where(r"line NOT IN ('', '\r')").selectExpr(
+        "row_no", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    )

@@ -11,6 +11,8 @@ from tests.support import bag, csv_text, frame, read_csv_folder, settings
 
 NOTES = Layout("notes", (Field("id", "No.", "bigint"), Field("note", "Note")), ordered=True)
 TRICKY = ["a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "one\rtwo", " padded\t", "007", "#1", "a\\", '\\"', "é𐐨"]
+READERS = {"by file": {}, "by line": {"max_task_bytes": 0}}
+either_reader = pytest.mark.parametrize("reader", READERS.values(), ids=READERS)
 
 
 def table_of(spark, folder, *contents: str, **options) -> CsvTable:
@@ -23,11 +25,12 @@ def in_file_order(table: CsvTable) -> list[tuple]:
     return [tuple(row) for row in table.read_export(NOTES).orderBy("row_no").drop("row_no").collect()]
 
 
+@either_reader
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r\n\r\n"])
-def test_values_arrive_intact(spark, tmp_path, ending):
+def test_values_arrive_intact(spark, tmp_path, ending, reader):
     rows = list(enumerate(TRICKY))
     content = BYTE_ORDER_MARK + csv_text([(" No. ", "Note"), *rows, ("NULL", "N/A"), (" +7 ",)], ending)
-    assert in_file_order(table_of(spark, tmp_path, content)) == [*rows, (None, None), (7, None)]
+    assert in_file_order(table_of(spark, tmp_path, content, **reader)) == [*rows, (None, None), (7, None)]
 
 
 def test_columns_are_found_by_header_and_repeats_by_number(spark, tmp_path):
@@ -44,6 +47,20 @@ def test_row_order_follows_the_files_however_they_are_split(spark, tmp_path, mul
         assert in_file_order(table_of(spark, tmp_path, *files, multi_line=multi_line)) == rows
 
 
+def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
+    notes = [*TRICKY, "No.,Note\n\n" * 300, '"\n""\r\n"']
+    rows = [(number * 7919 % 300, notes[number % len(notes)]) for number in range(300)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        files = (csv_text([NOTES.headers, *part]) for part in (rows[:280], rows[280:]))
+        assert in_file_order(table_of(spark, tmp_path, *files, max_task_bytes=10_000)) == rows
+
+
+def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="never closed"):
+        table_of(spark, tmp_path, 'No.,Note\n1,"a\nb"\n2,"cut', max_task_bytes=0).read_export(NOTES)
+
+
+@either_reader
 @pytest.mark.parametrize(
     ("contents", "message"),
     [
@@ -52,9 +69,9 @@ def test_row_order_follows_the_files_however_they_are_split(spark, tmp_path, mul
         (["No.,Note\n1,a\n", "Note,No.\n2,3\n"], "is not an integer"),
     ],
 )
-def test_a_broken_file_fails_even_if_the_broken_column_is_not_used(spark, tmp_path, contents, message):
+def test_a_broken_file_fails_even_if_the_broken_column_is_not_used(spark, tmp_path, contents, message, reader):
     with pytest.raises(PySparkException, match=message):
-        table_of(spark, tmp_path, *contents).read_export(NOTES).select("note").where("note = 'a'").collect()
+        table_of(spark, tmp_path, *contents, **reader).read_export(NOTES).select("note").where("note = 'a'").collect()
 
 
 def test_an_empty_file_lacks_every_column(spark, tmp_path):
