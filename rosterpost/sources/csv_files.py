@@ -26,7 +26,7 @@ MAX_TASK_BYTES = 256 * 2**20
 
 # Quotes are doubled. Records are split at LF, which also serves CRLF files and, unlike Spark's
 # detection of the ending, leaves line breaks inside quotes as they are.
-_DIALECT = {"escape": '"', "lineSep": "\n"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _MAX_HEADER_LINES = 20
 _LOOKUP_FILES = {"unit": "unit_codes", "member_type": "member_type_codes", "contract": "contract_codes"}
 
@@ -141,7 +141,8 @@ class CsvTable:
             rf"IF(endswith({field}, '\r') AND {after} IS NULL, left({field}, length({field}) - 1), {field}) AS {field}"
             for field, after in pairwise([*fields, "NULL"])
         )
-        return records.where(rf"NOT {fields[0]} <=> '\r'").selectExpr(f"{FILE_ORDER} AS row_no", *texts)
+        is_blank = rf"{fields[0]} <=> '\r' AND coalesce({', '.join(fields[1:])}) IS NULL"
+        return records.where(f"NOT ({is_blank})").selectExpr(f"{FILE_ORDER} AS row_no", *texts)
 
     def _fields_by_line(self, fields: Sequence[str]) -> DataFrame:
         cells = f"{computed_once(csv_text.fields('record'))} AS cells"

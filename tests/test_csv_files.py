@@ -10,7 +10,10 @@ from rosterpost.sources.layouts import CONTRACTS, Field, Layout
 from tests.support import bag, csv_text, frame, read_csv_folder, settings
 
 NOTES = Layout("notes", (Field("id", "No.", "bigint"), Field("note", "Note")), ordered=True)
-TRICKY = ["a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "one\rtwo", " padded\t", "007", "#1", "a\\", '\\"', "é𐐨"]
+TRICKY = [
+    "a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "one\rtwo",
+    " padded\t", "007", "#1", "a\\", '\\"', '\0"\0', "é𐐨",
+]
 READERS = {"by file": {}, "by line": {"max_task_bytes": 0}}
 either_reader = pytest.mark.parametrize("reader", READERS.values(), ids=READERS)
 
