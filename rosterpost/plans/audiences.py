@@ -33,6 +33,11 @@ class Audience:
     def other(self) -> "Audience":
         return WORK if self == PERSONAL else PERSONAL
 
+    @property
+    def slots(self) -> list[int]:
+        """The places of its email columns among ``EMAIL_COLUMNS``."""
+        return [EMAIL_COLUMNS.index(column) for column in self.email_columns]
+
     @property
     def base_columns(self) -> tuple[str, ...]:
         return (*self.contact_columns, *MEMBER_FLAGS, *JOB_COLUMNS, *ADDRESS_COLUMNS, *SITE_COLUMNS)

@@ -4,12 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.sql import literal
 from rosterpost.operators.clean import normalize_emails
-from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, keep_first, unpivot_slots
 from rosterpost.operators.rules import drop_null_keys, keep_unless_false, suppress_by_consent
-from rosterpost.plans.audiences import AUDIENCES, NAME_COLUMNS, Audience
+from rosterpost.plans.audiences import NAME_COLUMNS, Audience
 
 OWNER_COLUMNS = ("member_id", "job_id", *NAME_COLUMNS, "cell_phone")
 
@@ -36,14 +34,6 @@ def email_owners(
     return owners.selectExpr("email", "row_no", *columns, *measures)
 
 
-def owners_of_both_lists(contacts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`email_owners` of both audiences, told apart by ``list_name``."""
-    return union_all(
-        email_owners(contacts, audience, columns).selectExpr(f"{literal(audience.name)} AS list_name", "*")
-        for audience in AUDIENCES
-    )
-
-
 def first_contact_rows(contacts: DataFrame, **measures: str) -> DataFrame:
     """``row_no`` and the names of each member's first contact row, and measures over all its rows."""
     known = drop_null_keys(contacts, ["member_id"])

@@ -17,10 +17,11 @@ from rosterpost.operators.rules import drop_null_keys
 from rosterpost.plans.addresses import latest_addresses
 from rosterpost.plans.audiences import ADDRESS_COLUMNS, AUDIENCES, EMAIL_COLUMNS, NAME_COLUMNS, ROLE_FLAGS
 from rosterpost.plans.channels import phone_owners
-from rosterpost.plans.contacts import first_contact_rows, owners_of_both_lists
+from rosterpost.plans.contacts import first_contact_rows
 from rosterpost.plans.contracts import contract_codes_by_member
 from rosterpost.plans.jobs import current_jobs
 from rosterpost.plans.members import ROLE_TITLES, enrolled_members, join_by_member, role_flags
+from rosterpost.plans.register import listed_emails
 from rosterpost.sources.exports import Exports
 
 
@@ -30,7 +31,7 @@ def _names(contacts: DataFrame) -> DataFrame:
 
 def _owned_emails(contacts: DataFrame, summary: str) -> DataFrame:
     """Per member, ``personal`` and ``work``: this aggregate function of the emails it owns there."""
-    owners = drop_null_keys(owners_of_both_lists(contacts, ["member_id"]), ["member_id"])
+    owners = drop_null_keys(listed_emails(contacts), ["member_id"])
     per_list = {each.name: f"{summary}(IF(list_name = '{each.name}', email, NULL))" for each in AUDIENCES}
     return aggregate(owners, ["member_id"], **per_list)
 
@@ -91,7 +92,7 @@ def unreachable(contacts: DataFrame, addresses: DataFrame) -> DataFrame:
         email_reason=reason(f"coalesce({', '.join(EMAIL_COLUMNS)})", "email_allowed"),
         phone_reason=reason("cell_phone", "phone_allowed"),
     )
-    owners = (owners_of_both_lists(contacts, ["member_id"]), phone_owners(contacts, ["member_id"]))
+    owners = (listed_emails(contacts), phone_owners(contacts, ["member_id"]))
     reached = distinct_keys(union_all(each.selectExpr("member_id") for each in owners), "member_id")
     homes = latest_addresses(addresses, ["street", "is_suppressed"])
     return (

@@ -11,8 +11,9 @@ from rosterpost.operators.joins import ROWS_PER_LANE, SaltedJoin, enrich, find_h
 from rosterpost.operators.rules import drop_null_keys
 from rosterpost.operators.similarity import near_pairs
 from rosterpost.plans.audiences import NAME_COLUMNS, PERSONAL
-from rosterpost.plans.contacts import first_contact_rows, owners_of_both_lists
+from rosterpost.plans.contacts import first_contact_rows
 from rosterpost.plans.jobs import birth_days
+from rosterpost.plans.register import listed_emails
 from rosterpost.workspace import materialize
 
 PLACEHOLDER_BIRTH_DAY = "DATE '1900-01-01'"
@@ -81,7 +82,7 @@ def merge_proposals(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
     groups = connected_components(_links(identities).selectExpr("a", "b")).toDF("identity", "survivor_id", "size")
     grouped = materialize(enrich(identities, groups, ["identity"], "inner").selectExpr("member_id", "survivor_id"))
     members = first_contact_rows(contacts, refuses=f"bool_or({is_false('email_allowed')})")
-    emails = owners_of_both_lists(contacts, ["member_id"]).selectExpr("member_id", "email")
+    emails = listed_emails(contacts).selectExpr("member_id", "email")
     merged = aggregate(
         enrich(union_all([members, emails]), grouped, ["member_id"], "inner"),
         ["survivor_id"],

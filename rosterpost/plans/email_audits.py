@@ -3,54 +3,28 @@
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literal, literals
-from rosterpost.functions.text import email_domain, email_key, email_problem, has_one_at_sign, is_false, strip
+from rosterpost.functions.text import email_domain, email_problem, has_one_at_sign, strip
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, keep_first
 from rosterpost.operators.joins import enrich
 from rosterpost.operators.rules import drop_null_keys
 from rosterpost.operators.similarity import signatures
 from rosterpost.plans.addresses import work_sites
-from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK, Audience
-from rosterpost.plans.contacts import email_owners, owners_of_both_lists
+from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK
+from rosterpost.plans.contacts import email_owners
 from rosterpost.plans.duplicates import MAX_HOLDERS
 from rosterpost.plans.jobs import active_jobs, choose_jobs
+from rosterpost.plans.register import email_mentions, email_register, listed_emails, per_list
 
 MAX_TYPO_DISTANCE = 2
 MIN_TYPO_RATIO = 20
 
-
-def _slots(audience: Audience) -> list[int]:
-    return [EMAIL_COLUMNS.index(column) for column in audience.email_columns]
-
-
-def _mentions(contacts: DataFrame) -> DataFrame:
-    """One row per contact row and filled email column, whatever the consent."""
-    emails = f"array({', '.join(map(email_key, EMAIL_COLUMNS))}) AS emails"
-    rows = contacts.selectExpr("row_no", "member_id", f"{is_false('email_allowed')} AS refuses", emails)
-    mentions = drop_null_keys(rows.selectExpr("*", "posexplode_outer(emails) AS (slot, email)"), ["email"])
-    return mentions.selectExpr("* EXCEPT (emails)", "array_position(emails, email) > slot AS is_first_in_row")
-
-
-def _register(contacts: DataFrame, **measures: str) -> DataFrame:
-    """Per email and in one shuffle: ``on_<list>`` and ``<list>_owner`` for both lists, and the measures."""
-    standing = {}
-    for audience in AUDIENCES:
-        claims = [f"NOT refuses AND slot = {slot}" for slot in _slots(audience)]
-        owners = (f"WHEN bool_or({claim}) THEN min_by(member_id, row_no) FILTER (WHERE {claim})" for claim in claims)
-        standing[f"on_{audience.name}"] = " OR ".join(f"bool_or({claim})" for claim in claims)
-        standing[f"{audience.name}_owner"] = f"CASE {' '.join(owners)} END"
-    return aggregate(_mentions(contacts), ["email"], **standing, **measures)
-
-
-def _per_list(register: DataFrame) -> DataFrame:
-    """A register's emails once per list that they are on, with ``member_id``, their owner there."""
-    lists = ", ".join(f"{literal(each.name)}, on_{each.name}, {each.name}_owner" for each in AUDIENCES)
-    return register.selectExpr("*", f"stack(2, {lists}) AS (list_name, is_listed, member_id)").where("is_listed")
+_OWNERS = ("personal_member_id AS personal_owner", "work_member_id AS work_owner")
 
 
 def lineage(contacts: DataFrame) -> DataFrame:
     """The fate of every email in every row: opted out, kept, a repeat, or taken by another member."""
-    mentions = _mentions(contacts).selectExpr("*", f"slot IN ({literals(_slots(WORK))}) AS for_work")
+    mentions = email_mentions(contacts).selectExpr("*", f"slot IN ({literals(WORK.slots)}) AS for_work")
     keys = ["email", "for_work"]
     winners = aggregate(mentions.where("NOT refuses"), keys, winner="min(struct(slot, row_no, member_id))")
     slot_names = literals(column.removesuffix("_email") for column in EMAIL_COLUMNS)
@@ -69,28 +43,26 @@ def lineage(contacts: DataFrame) -> DataFrame:
 
 def held_by_several(contacts: DataFrame) -> DataFrame:
     """The emails that two or more members hold, and which of them each list gives it to."""
-    register = _register(contacts, n_members="count(DISTINCT member_id)", n_rows="count_if(is_first_in_row)")
-    return register.where("n_members > 1").selectExpr("email", "n_members", "n_rows", "personal_owner", "work_owner")
+    register = email_register(contacts, n_members="count(DISTINCT member_id)", n_rows="count_if(is_first_in_row)")
+    return register.where("n_members > 1").selectExpr("email", "n_members", "n_rows", *_OWNERS)
 
 
 def on_both_lists(contacts: DataFrame) -> DataFrame:
     """The emails that would be mailed twice, with their owner on each list."""
     return (
-        _register(contacts)
+        email_register(contacts)
         .where("on_personal AND on_work")
-        .selectExpr(
-            "email", "personal_owner", "work_owner", "coalesce(personal_owner = work_owner, false) AS same_member"
-        )
+        .selectExpr("email", *_OWNERS, "coalesce(personal_member_id = work_member_id, false) AS same_member")
     )
 
 
 def listed_despite_refusal(contacts: DataFrame) -> DataFrame:
     """The listed emails that some row refuses, and whether the owner is among those who refuse."""
-    refusals = _mentions(contacts).where("refuses AND is_first_in_row")
+    refusals = email_mentions(contacts).where("refuses AND is_first_in_row")
     totals = aggregate(refusals, ["email"], n_refusing_rows="count(*)", first_refusing_row="min(row_no)")
     refusers = refusals.selectExpr("email", "member_id", "true AS has_refused").distinct()
     return (
-        _per_list(_register(contacts).join(totals, "email"))
+        per_list(email_register(contacts).join(totals, "email"))
         .join(refusers, ["email", "member_id"], "left")
         .selectExpr(
             "list_name",
@@ -120,7 +92,7 @@ def with_borrowed_jobs(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
 def row_multiplication(contacts: DataFrame, sites: DataFrame) -> DataFrame:
     """The members with more list rows than emails, worked out by counting instead of joining."""
     site_counts = aggregate(work_sites(sites), ["job_id"], n_sites="count(*)").where("n_sites > 1")
-    owners = drop_null_keys(owners_of_both_lists(contacts, ["member_id", "job_id"]), ["member_id"])
+    owners = drop_null_keys(listed_emails(contacts, ["member_id", "job_id"]), ["member_id"])
     sizes = aggregate(
         enrich(owners, site_counts, ["job_id"]),
         ["member_id"],
@@ -139,18 +111,18 @@ def row_multiplication(contacts: DataFrame, sites: DataFrame) -> DataFrame:
 def undeliverable(contacts: DataFrame) -> DataFrame:
     """The listed emails that cannot be delivered as written, each with its first problem."""
     # The filter names only the grouping key, so Spark applies it before the shuffle.
-    faulty = _register(contacts).selectExpr("*", f"{email_problem('email')} AS problem").where("problem IS NOT NULL")
-    return _per_list(faulty).selectExpr("list_name", "email", "member_id", "problem")
+    judged = email_register(contacts).selectExpr("*", f"{email_problem('email')} AS problem")
+    return per_list(judged.where("problem IS NOT NULL")).selectExpr("list_name", "email", "member_id", "problem")
 
 
 def beyond_doubt(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """The well-formed emails that no row refuses and few members share, each on one list, personal first."""
-    register = _register(contacts, is_refused="bool_or(refuses)", n_holders="count(DISTINCT member_id)")
+    register = email_register(contacts, is_refused="bool_or(refuses)", n_holders="count(DISTINCT member_id)")
     safe = register.where(f"{email_problem('email')} IS NULL AND NOT is_refused AND n_holders <= {max_holders}")
     return safe.selectExpr(
         "email",
         "IF(on_personal, 'personal', 'work') AS list_name",
-        "IF(on_personal, personal_owner, work_owner) AS member_id",
+        "IF(on_personal, personal_member_id, work_member_id) AS member_id",
     )
 
 

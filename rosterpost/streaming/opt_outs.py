@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterpost.functions.text import is_false
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.rules import keep_unless_false
 from rosterpost.plans.audiences import EMAIL_COLUMNS
 from rosterpost.plans.contacts import email_claims
+from rosterpost.plans.register import email_register
 from rosterpost.sources.releases import Releases, read_parquet_folders
 from rosterpost.streaming.jobs import StreamJob
 
@@ -26,13 +26,6 @@ def _newly_refused(contacts: DataFrame) -> DataFrame:
     return aggregate(sightings, ["email"], is_new="min(batch_time) = max(batch_time)").where("is_new")
 
 
-def _listed_before(prior_contacts: DataFrame) -> DataFrame:
-    """Each email that the previous run allowed, and which lists had it."""
-    allowed = email_claims(keep_unless_false(prior_contacts, "email_allowed"), EMAIL_COLUMNS, [])
-    is_work = f"slot = {EMAIL_COLUMNS.index('work_email')}"
-    return aggregate(allowed, ["email"], was_personal=f"bool_or(NOT {is_work})", was_work=f"bool_or({is_work})")
-
-
 class OptOutFeed(StreamJob):
     """Appends each refused email once, marked with the lists that the previous run had it on.
 
@@ -41,9 +34,10 @@ class OptOutFeed(StreamJob):
     """
 
     def __init__(self, contacts: DataFrame, prior_contacts: DataFrame, folder: str):
-        self._listed = _listed_before(prior_contacts).sortWithinPartitions("email")
+        listed = email_register(prior_contacts, ids=()).where("on_personal OR on_work")
+        self._listed = listed.sortWithinPartitions("email")
         marked = _newly_refused(contacts).join(self._listed, "email", "left")
-        feed = marked.selectExpr("email", "was_personal <=> true AS was_personal", "was_work <=> true AS was_work")
+        feed = marked.selectExpr("email", "on_personal <=> true AS was_personal", "on_work <=> true AS was_work")
         super().__init__(feed, folder)
         self._spark = contacts.sparkSession
         self._batches = Releases(self._spark, f"{folder}/feed")

@@ -8,8 +8,10 @@ import pytest
 from rosterpost.operators import components
 from rosterpost.operators.similarity import LONG_TEXT, near_pairs
 from rosterpost.plans.duplicates import likely_pairs, linked_members, merge_proposals
+from rosterpost.queries.duplicates import duplicate_member_pairs, merged_members
+from rosterpost.queries.emails import email_domain_typos
 from rosterpost.sources.layouts import CONTACTS, JOBS
-from tests.support import bag, edit_distance, frame
+from tests.support import STATEMENTS, assert_matches_sql, bag, by_sql, edit_distance, frame, write_tables
 
 
 def mistype(rng: random.Random, word: str, alphabet: str) -> str:
@@ -75,6 +77,25 @@ def test_many_namesakes_give_every_pair_but_one_proposal(spark):
     assert bag(merge_proposals(*tables)) == bag([(0, list(range(17)), "Jo", "Doe", False, [])])
 
 
+@pytest.mark.parametrize("query", [duplicate_member_pairs, merged_members, email_domain_typos])
+def test_crowded_names_and_domains_lose_no_match(spark, tmp_path, query):
+    rng = random.Random(9)
+    domains = ["mail.example", "mall.example", "a" * LONG_TEXT + ".example"]
+    contacts = [
+        {
+            "member_id": member,
+            "first_name": mistype(rng, "".join(rng.choices("abcdé", k=3)) * 3, "abcdé"),
+            "last_name": rng.choice(["Doe"] * 5 + ["Does", "Roe", "Other"]),
+            "home_email": f"{member}@{mistype(rng, rng.choice(domains), 'ailé')}",
+        }
+        for member in range(600)
+    ]
+    jobs = [{"member_id": member, "birth_date": rng.choice(["3/5/68", "3/6/68"])} for member in range(600)]
+    folder = write_tables(tmp_path, member_contacts=contacts, member_jobs=jobs)
+    assert len(by_sql(folder, query.__name__)) > 20
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query.__name__])
+
+
 def test_ten_holders_are_a_cluster_and_eleven_are_a_placeholder(spark):
     contacts = [{"member_id": member, "home_email": "ten@example.org"} for member in range(10)] * 2
     contacts += [{"member_id": member, "cell_phone": "200-100-0100"} for member in range(20, 31)]

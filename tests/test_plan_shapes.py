@@ -54,3 +54,10 @@ def test_scans_read_only_what_is_needed(spark, small):
     assert "ReadSchema: struct<member_id:bigint>" in physical_plan(QUERIES["program_members"](spark, small))
     assert "home_email" not in physical_plan(QUERIES["work_contacts"](spark, small))
     assert "EqualTo(job_id,78674)" in physical_plan(QUERIES["job_spot_check"](spark, small))
+
+
+def test_only_the_emails_in_question_are_shuffled(spark, small):
+    _, below_shuffle = physical_plan(QUERIES["malformed_emails"](spark, small)).split("Exchange")
+    assert "RLIKE" in below_shuffle
+    _, below_shuffle, _ = physical_plan(QUERIES["job_spot_check"](spark, small)).split("Exchange")
+    assert re.search(r"Filter .*email#\d+ (IN|=) ", below_shuffle)
