@@ -8,7 +8,9 @@ from rosterpost.functions.sql import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Plain text, quoted text or a bare CR, up to a line break outside quotes.
 _RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++')
+# Captures the inside of the quotes if the field opens with one, else all up to the comma.
 _FIELD_AND_COMMA = literal(r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+,')
 _QUOTED = literal('"[^"]*+"')
 

@@ -1 +1 @@
-"""Predictions learnt with MLlib. Every fifth labelled row is held out, so that they can be judged."""
+"""Predictions learnt with MLlib. Every fifth labelled row is held out, to measure their accuracy on."""

@@ -45,10 +45,11 @@ def score_members(exports: Exports, as_of: date = AS_OF) -> DataFrame:
         "refuses_email": "refuses_email",
         "refuses_phone": "refuses_phone",
     }
+    enrolled = "in_program IS NOT NULL"
     described = members.selectExpr(
         "member_id",
-        split_by("member_id", label="true"),
-        "in_program IS NOT NULL AS enrolled",
+        split_by("member_id", enrolled),
+        f"{enrolled} AS enrolled",
         *(f"{value} AS {name}" for name, value in evidence.items()),
     )
     return add_score(described, "enrolled", list(evidence)).drop(*evidence)

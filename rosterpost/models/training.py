@@ -18,8 +18,8 @@ _RIDGE = 0.002
 
 
 def split_by(row_id: str, label: str) -> str:
-    """The ``split`` column: ``unlabelled``, ``test`` or ``train``."""
-    return f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
+    """The ``split`` column: ``unlabelled`` where the label is null, else ``test`` or ``train``."""
+    return f"""CASE WHEN ({label}) IS NULL THEN 'unlabelled'
         WHEN {row_id} % {HOLD_OUT_ONE_IN} = 0 THEN 'test'
         ELSE 'train' END AS split"""
 

@@ -20,11 +20,13 @@ SMALL_BLOCK = 32
 def _deletions(text: str, distance: int) -> str:
     """What is left after deleting up to ``distance`` characters; near texts have a rest in common."""
     # The deleted places rise from left to right; those beyond the end delete nothing.
-    places = ["0", *(f"cut{number}" for number in range(distance))]
-    kept = [f"substring({text}, {left} + 1, {right} - {left} - 1)" for left, right in pairwise(places)]
-    rests = f"array(xxhash64(concat({', '.join([*kept, f'substring({text}, {places[-1]} + 1)'])})))"
-    for number, (left, right) in reversed(list(enumerate(pairwise(places), start=1))):
-        rests = f"flatten(transform(sequence({left} + 1, length({text}) + {number}), {right} -> {rests}))"
+    cuts = ["0", *(f"cut{number}" for number in range(1, distance + 1))]
+    kept = [f"substring({text}, {left} + 1, {right} - {left} - 1)" for left, right in pairwise(cuts)]
+    kept.append(f"substring({text}, {cuts[-1]} + 1)")
+    rests = f"array(xxhash64(concat({', '.join(kept)})))"
+    for number in range(distance, 0, -1):
+        places = f"sequence({cuts[number - 1]} + 1, length({text}) + {number})"
+        rests = f"flatten(transform({places}, {cuts[number]} -> {rests}))"
     return f"array_distinct({rests})"
 
 

@@ -56,7 +56,8 @@ def unmapped_values(jobs: DataFrame, contracts: DataFrame, codes: CodeMaps) -> D
 def key_coverage(exports: Exports) -> DataFrame:
     """For each other export, how its keys line up with those of the contacts export.
 
-    One shuffle counts every key's rows in all the tables, so no join is needed.
+    One shuffle counts every key's rows in all the tables, so no join is needed. The tables are
+    numbered as ``source``, the contacts being 0.
     """
     checked = {
         layout: "job_id" if layout == layouts.SITES else "member_id"

@@ -16,7 +16,10 @@ from rosterpost.sources.layouts import EXPORTS, Field, Layout
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<export name>/<file id>.csv``, as rows. Ids rise in order of sending."""
+    """The files ``<folder>/<export name>/<file id>.csv``, as rows. Ids rise in order of sending.
+
+    Spark passes over files of zero bytes, so those give no row.
+    """
     name = r"regexp_extract(path, r'/(\d+)\.csv$', 1)"
     unnumbered = "raise_error(concat('a delivered file must be named by its number: ', path))"
     return (
