@@ -9,30 +9,33 @@ from rosterpost.functions.text import MISSING_TOKENS
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
 
+_FILL_STATES = ("null", "empty", "filled")
+
+
+def _fill_letter(column: str, kind: str) -> str:
+    is_empty = f"{column} = ''" if kind == "string" else "false"
+    return f"CASE WHEN {column} IS NULL THEN 'n' WHEN {is_empty} THEN 'e' ELSE 'f' END"
+
 
 def profile_fill(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Per column: its type, and how many rows are null, empty text or filled.
 
-    With ``weight``, a row counts as often as that column says. An empty table gives zeros.
+    With ``weight``, a row counts as often as that column says. Rows are first counted by their
+    pattern, one letter per column, so that only the few distinct patterns are unpivoted.
     """
     columns = [(name, kind) for name, kind in df.dtypes if name != weight]
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, {weight or '1L'}, 0L)), 0L)"
-
-    entries = (
-        f"""named_struct(
-            'column_name', {literal(name)},
-            'data_type', {literal(kind)},
-            'n_rows', {rows_where("true")},
-            'n_null', {rows_where(quote(name) + " IS NULL")},
-            'n_empty', {rows_where(quote(name) + " = ''") if kind == "string" else "0L"}
-        )"""
-        for name, kind in columns
+    letters = ", ".join(_fill_letter(quote(name), kind) for name, kind in columns)
+    weighted = df.selectExpr(f"concat({letters}) AS pattern", f"{weight or '1L'} AS n")
+    # A pattern that weighs nothing keeps every column in the result when the table is empty.
+    patterns = union_all([aggregate(weighted, ["pattern"], n="sum(n)"), df.sparkSession.sql("SELECT 0L AS n")])
+    listed = ", ".join(literals([place, *column]) for place, column in enumerate(columns, start=1))
+    counts = aggregate(
+        patterns.selectExpr("*", f"stack({len(columns)}, {listed}) AS (place, column_name, data_type)"),
+        ["column_name", "data_type"],
+        n_rows="sum(n)",
+        **{f"n_{state}": f"sum(IF(substring(pattern, place, 1) = '{state[0]}', n, 0))" for state in _FILL_STATES},
     )
-    counts = aggregate(df, [], entries=f"array({', '.join(entries)})").selectExpr("inline(entries)")
-    filled = "(n_rows - n_null - n_empty)"
-    return counts.selectExpr("*", f"{filled} AS n_filled", f"try_divide({filled}, n_rows) AS fill_rate")
+    return counts.selectExpr("*", "try_divide(n_filled, n_rows) AS fill_rate")
 
 
 def profile_values(tables: Mapping[str, DataFrame]) -> DataFrame:
