@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.sql import is_among, literal, literals, quote
+from rosterpost.functions.sql import is_among, literals, quote
 from rosterpost.functions.text import MISSING_TOKENS
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
