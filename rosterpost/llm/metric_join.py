@@ -102,13 +102,15 @@ class Tile:
     def meet(self, visitors: Vectors) -> Iterator[pa.RecordBatch]:
         """The results for these visitors."""
         for rows, linked in self._links(visitors):
+            self._merge(linked)
             partners = self._residents.keys[linked.argmax(1)]
             yield self._results(visitors.keys[rows], linked @ self._residents.copies, partners)
 
     def close(self) -> pa.RecordBatch:
         """The results for the residents, after the last visitor."""
-        for _ in self._links(self._residents):
-            pass
+        for rows, linked in self._links(self._residents):
+            linked[np.arange(len(rows)), rows] = True
+            self._merge(linked)
         keys, linked = self._residents.keys, self._n_links > 0
         return self._results(keys[linked], self._n_links[linked], keys[self._roots[linked]])
 
@@ -116,8 +118,15 @@ class Tile:
     def _results(keys: np.ndarray, n_links: np.ndarray, partners: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"key": keys, "n_links": n_links, "partner": partners})
 
+    def _merge(self, groups: np.ndarray) -> None:
+        """Give the residents marked in each row one root."""
+        for members in groups:
+            roots = self._roots[members]
+            if roots.min() < roots.max():
+                self._roots[np.isin(self._roots, roots)] = roots.min()
+
     def _links(self, others: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Record the residents' links with the others; yield the linked others and their rows of links."""
+        """Count the residents' links with the others; yield the linked others and their rows of links."""
         residents = self._residents
         for block in blocks(len(others.keys), len(residents.keys)):
             cosines = others.units[block] @ residents.units.T
@@ -130,9 +139,5 @@ class Tile:
             linked = (cosines >= self._threshold) & (others.keys[rows, None] != residents.keys)
             rows, linked = rows[linked.any(1)], linked[linked.any(1)]
             self._n_links += others.copies[rows] @ linked
-            for partners in linked:
-                roots = self._roots[partners]
-                if roots.min() < roots.max():
-                    self._roots[np.isin(self._roots, roots)] = roots.min()
             if len(rows):
                 yield rows, linked
