@@ -97,7 +97,8 @@ def fit_chain(features: np.ndarray, follows: np.ndarray, tags: np.ndarray, n_fea
         evidence = bias + np.bincount(tokens, point[numbers], len(tags))
         expected = forward_backward(evidence, follows, coupling)
         surplus = expected.tagged - tags
-        gradient = [*np.bincount(numbers, surplus[tokens], n_features), surplus.sum(), expected.continues.sum() - n_neighbours]
+        by_feature = np.bincount(numbers, surplus[tokens], n_features)
+        gradient = np.append(by_feature, [surplus.sum(), expected.continues.sum() - n_neighbours])
         observed = np.minimum(evidence[tags], _MAX_LOG_ODDS).sum() + min(coupling, _MAX_LOG_ODDS) * n_neighbours
         return expected.log_partition - observed + penalty / 2 * point @ point, gradient + penalty * point
 

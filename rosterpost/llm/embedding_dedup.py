@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterpost.llm.arrays import bounds_of, from_lists, to_lists
-from rosterpost.llm.frames import settle, with_components
+from rosterpost.llm.frames import bounded_sample, settle, with_components
 from rosterpost.llm.metric_join import Tile, blocks, choose_pivots, distances, points, reachable_cells, read_vectors
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
@@ -40,7 +40,7 @@ _KEY = f"CASE WHEN {_IS_USABLE} THEN xxhash64(embedding) END"
 
 
 def _pivots(distinct: DataFrame, n_pivots: int) -> np.ndarray:
-    sample = distinct.orderBy("key").limit(SAMPLE_PER_PIVOT * n_pivots).toArrow()["vector"].combine_chunks()
+    sample = bounded_sample(distinct, SAMPLE_PER_PIVOT * n_pivots).toArrow()["vector"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
     usual_length = int(np.median(np.diff(from_lists(sample)[1])))

@@ -1,7 +1,6 @@
 """Labels for training, and the rows held out from it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import quote
 from rosterpost.operators.grouping import aggregate
@@ -20,8 +19,3 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     usable = labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
     votes = aggregate(usable, ["doc_id"], share="avg(int(label))")
     return votes.where("share <> 0.5").selectExpr("doc_id", "int(share > 0.5) AS label")
-
-
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen and ordered by a hash of their content, so that reruns agree."""
-    return rows.orderBy(F.xxhash64(*map(quote, rows.columns))).limit(max_rows)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import literal
 from rosterpost.llm.arrays import from_lists, per_text, reduce_rows, to_lists
-from rosterpost.llm.frames import pack, settle, unpack
-from rosterpost.llm.labels import agreed_labels, bounded_sample
+from rosterpost.llm.frames import bounded_sample, pack, settle, unpack
+from rosterpost.llm.labels import agreed_labels
+from rosterpost.llm.logistic import fit_logistic
 from rosterpost.llm.words import (
     RollingHash,
     bare_words,
@@ -45,7 +46,8 @@ _MAX_STRENGTH = 500
 def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
     """Statistics of whole texts, each about between 0 and 1, that do not depend on a vocabulary.
 
-    The constants in the denominators keep a text of a few words from looking extreme.
+    The constants in the denominators keep a text of a few words from looking extreme. Each
+    statistic also comes as its square root, which lets small amounts weigh more.
     """
     data, byte_bounds = text_bytes(texts)
     words = bare_words(pc.ascii_lower(texts))
@@ -62,7 +64,7 @@ def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
     pair_starts, pair_bounds = ngram_starts(words.bounds, 2)
     triple_starts, triple_bounds = ngram_starts(words.bounds, 3)
     _, distinct_triples, _ = sorted_sets(RollingHash(hashes).of(triple_starts, 3), triple_bounds)
-    return {
+    shares = {
         "capitals": per_byte(between(data, "A", "Z")),
         "digits": per_byte(between(data, "0", "9")),
         "stops": per_byte(is_stop),
@@ -76,14 +78,11 @@ def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
         "repeated_triples": per_word(np.diff(triple_bounds) - np.diff(distinct_triples)),
         "length": n_words / (n_words + 100),
     }
-
-
-def _feature_matrix(texts: pa.Array) -> np.ndarray:
-    return np.column_stack(list(text_features(texts).values()))
+    return shares | {f"{name}_root": np.sqrt(values) for name, values in shares.items()}
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    matrix = _feature_matrix(texts)
+    matrix = np.column_stack(list(text_features(texts).values()))
     return to_lists(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])
 
 
@@ -100,27 +99,6 @@ def preferences_from_labels(labels: DataFrame, max_labels: int = MAX_LABELS) ->
     return labels.sparkSession.createDataFrame(pa.table({"winner": winners, "loser": losers}))
 
 
-def fit_differences(differences: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
-    """The weights with the least mean logistic loss on winner-minus-loser rows, plus a ridge penalty."""
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).mean() + penalty / 2 * weights @ weights
-
-    n_pairs, n_features = differences.shape
-    weights = np.zeros(n_features)
-    while n_pairs:
-        upsets = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - differences.T @ upsets / n_pairs
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences / n_pairs + penalty * np.eye(n_features)
-        step = np.linalg.solve(curvature, gradient)
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-        if step @ gradient < 1e-12:
-            break
-    return weights
-
-
 def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> dict[str, float]:
     """The weight of each text statistic, learnt from at most ``max_pairs`` ids of a ``winner`` and a ``loser``.
 
@@ -137,7 +115,7 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MA
     features = from_lists(known["features"])[0].reshape(-1, len(names))
     winners, losers = (np.asarray(pc.index_in(side, known["doc_id"]).fill_null(-1)) for side in pairs.columns)
     usable = (winners >= 0) & (losers >= 0)
-    return dict(zip(names, fit_differences(features[winners[usable]] - features[losers[usable]]).tolist()))
+    return dict(zip(names, fit_logistic(features[winners[usable]] - features[losers[usable]], PENALTY).tolist()))
 
 
 def strength(weights: dict[str, float]) -> Column:
@@ -178,7 +156,8 @@ class Quantiles(NamedTuple):
 def strength_quantiles(rated: DataFrame, labels: DataFrame | None = None) -> Quantiles:
     """The quantiles of all rated documents, from an exact histogram."""
     labelled = set_columns(rated, label="NULL") if labels is None else enrich(rated, agreed_labels(labels), ["doc_id"])
-    binned = set_columns(labelled, bin=f"floor(greatest(least(strength, {_MAX_STRENGTH}), -{_MAX_STRENGTH}) / {_BIN_WIDTH})")
+    clipped = f"greatest(least(strength, {_MAX_STRENGTH}), -{_MAX_STRENGTH})"
+    binned = set_columns(labelled, bin=f"floor({clipped} / {_BIN_WIDTH})")
     histogram = aggregate(binned, ["bin"], n="count(*)", n_good="count_if(label = 1)", n_bad="count_if(label = 0)")
     bins, n, n_good, n_bad = np.array(sorted(histogram.collect()) or [(0, 1, 0, 0)]).T
     lower = np.concatenate([[bins[0] - 2 / _BIN_WIDTH], bins[:-1] + 1])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import literal
 from rosterpost.llm.arrays import bounds_of, from_lists, owners, per_text, reduce_rows, text_chunks, to_lists
-from rosterpost.llm.frames import settle
-from rosterpost.llm.labels import agreed_labels, bounded_sample
+from rosterpost.llm.frames import bounded_sample, settle
+from rosterpost.llm.labels import agreed_labels
 from rosterpost.llm.ngram_join import shingle_sets
 from rosterpost.llm.word_features import NO_FEATURE, spans_of, tokenize
 from rosterpost.llm.words import sorted_sets

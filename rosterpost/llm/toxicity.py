@@ -16,23 +16,37 @@ from pyspark.sql import functions as F
 from rosterpost.functions.sql import literal
 from rosterpost.llm.arrays import from_lists, per_text, reduce_rows, runs, text_chunks, to_lists
 from rosterpost.llm.crf import Chain, fit_chain, forward_backward
-from rosterpost.llm.frames import pack, settle, unpack
-from rosterpost.llm.labels import bounded_sample
+from rosterpost.llm.frames import bounded_sample, pack, settle, unpack
+from rosterpost.llm.logistic import fit_logistic, sigmoid
 from rosterpost.llm.word_features import NO_FEATURE, STEM_BYTES, Tokens, spans_of, tokenize, words_in
 from rosterpost.operators.grouping import aggregate
 
 MAX_FEATURES = 100_000
-MAX_PASSAGES = 50_000
+MAX_SAMPLE = 50_000
 PASSAGE_WORDS = 32
 CONTEXT_WORDS = 2
-PENALTY = 0.1
+CHAIN_PENALTY = 0.1
+POOLING_PENALTY = 1e-4
+FAINT_CHANCE = 0.2
 
 
 class Tagger(NamedTuple):
-    """A field and the word features that its weights belong to."""
+    """A field, the word features that its weights belong to, and the weights that pool its marginals."""
 
     features: np.ndarray
     chain: Chain
+    pooling: np.ndarray
+
+
+def _marginals(tokens: Tokens, features: np.ndarray, chain: Chain) -> np.ndarray:
+    evidence = chain.evidence(tokens.numbered(features))[tokens.kinds]
+    return forward_backward(evidence, tokens.follows(), chain.coupling).tagged
+
+
+def _pooled(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text a constant, and the expected number and share of its toxic words, both damped."""
+    expected = reduce_rows(np.add, marginals * (marginals >= FAINT_CHANCE), bounds)
+    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.sqrt(expected / (np.diff(bounds) + 1))])
 
 
 def _tagged_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, np.ndarray]]:
@@ -42,6 +56,11 @@ def _tagged_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens,
             yield tokens, words_in(tokens, batch["spans"][rows])
 
 
+def _text_lots(tokens: Tokens) -> np.ndarray:
+    """A number per text, so that equal rows from different texts are sampled independently."""
+    return reduce_rows(np.add, tokens.features[tokens.kinds, 0], tokens.words.bounds, np.int64)
+
+
 def _toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens, tags in _tagged_chunks(batches):
         features = tokens.features[tokens.kinds[tags]]
@@ -63,52 +82,72 @@ def _passages(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterat
             {
                 "features": to_lists(numbered[tokens.kinds[kept]].ravel(), passages * numbered.shape[1]),
                 "tags": to_lists(pa.array(tags[kept]), passages),
+                "lot": (np.repeat(_text_lots(tokens), np.diff(bounds)) + places)[starts],
             }
         )
 
 
-def fit_tagger(examples: DataFrame, max_passages: int = MAX_PASSAGES, max_features: int = MAX_FEATURES) -> Tagger:
+def _fit_chain(examples: DataFrame, features: np.ndarray, max_passages: int) -> Chain:
+    passages = examples.mapInArrow(
+        partial(_passages, features=features), "features array<int>, tags array<boolean>, lot bigint"
+    )
+    sample = bounded_sample(passages, max_passages).toArrow()
+    tags, bounds = from_lists(sample["tags"])
+    follows = np.isin(np.arange(len(tags)), bounds, invert=True)
+    numbered = from_lists(sample["features"])[0].reshape(-1, 1 + len(STEM_BYTES))
+    return fit_chain(numbered, follows, tags, len(features), CHAIN_PENALTY)
+
+
+def _fit_pooling(examples: DataFrame, features: np.ndarray, chain: Chain, max_texts: int) -> np.ndarray:
+    """The weights by which the pooled marginals tell texts with a marked word from those without."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, tags in _tagged_chunks(batches):
+            bounds = tokens.words.bounds
+            signs = np.where(reduce_rows(np.logical_or, tags, bounds, bool), 1, -1)
+            rows = _pooled(_marginals(tokens, features, chain), bounds) * signs[:, None]
+            yield pa.record_batch({"row": rows.tolist(), "lot": _text_lots(tokens)})
+
+    sample = bounded_sample(examples.mapInArrow(pool, "row array<double>, lot bigint"), max_texts).toArrow()
+    rows = from_lists(sample["row"])[0].reshape(len(sample), -1)
+    # Texts without a trace of toxicity are clean, even if the examples hold none.
+    blanks = np.tile([-1, 0, 0], (len(rows) // 10 + 1, 1))
+    return fit_logistic(np.concatenate([rows, blanks]), POOLING_PENALTY)
+
+
+def fit_tagger(examples: DataFrame, max_sample: int = MAX_SAMPLE, max_features: int = MAX_FEATURES) -> Tagger:
     """Learn from rows with a ``text`` and its toxic ``spans``, structs of character offsets ``start`` and ``end``.
 
-    The field weighs the ``max_features`` commonest features of toxic words, and is fitted on a sample of
-    at most ``max_passages`` passages of at most ``PASSAGE_WORDS`` words. Null texts and null or empty
-    spans mark nothing. Without any toxic word, the tagger finds none.
+    The field weighs the ``max_features`` commonest features of toxic words. It is fitted on at most
+    ``max_sample`` passages of at most ``PASSAGE_WORDS`` words, and the pooling on as many texts. Null
+    texts and null or empty spans mark nothing. Without any toxic word, every text will score 0.
     """
     spans = "transform(spans, span -> struct(bigint(span.start) AS start, bigint(span.`end`) AS `end`)) AS spans"
     examples = settle(examples.selectExpr("string(text) AS text", spans))
     counted = aggregate(examples.mapInArrow(_toxic_features, "feature bigint"), ["feature"], n="count(*)")
     features = np.asarray(counted.orderBy(F.desc("n"), "feature").limit(max_features).toArrow()["feature"])
     if not len(features):
-        return Tagger(features, Chain(np.zeros(0), bias=-np.inf, coupling=0.0))
-
-    passages = examples.mapInArrow(partial(_passages, features=features), "features array<int>, tags array<boolean>")
-    sample = bounded_sample(passages, max_passages).toArrow()
-    tags, bounds = from_lists(sample["tags"])
-    follows = np.isin(np.arange(len(tags)), bounds, invert=True)
-    numbered = from_lists(sample["features"])[0].reshape(-1, 1 + len(STEM_BYTES))
-    return Tagger(features, fit_chain(numbered, follows, tags, len(features), PENALTY))
+        return Tagger(features, Chain(np.zeros(0), bias=-np.inf, coupling=0.0), np.array([-np.inf, 0, 0]))
+    chain = _fit_chain(examples, features, max_sample)
+    return Tagger(features, chain, _fit_pooling(examples, features, chain, max_sample))
 
 
 def _tag(texts: pa.Array, tagger: Tagger) -> pa.Array:
     tokens = tokenize(texts)
-    evidence = tagger.chain.evidence(tokens.numbered(tagger.features))[tokens.kinds]
-    tagged, continues, _ = forward_backward(evidence, tokens.follows(), tagger.chain.coupling)
-    is_toxic = tagged >= 0.5
-    opens_none = np.log1p(-np.minimum(tagged - continues, 1 - 1e-12) * is_toxic)
-    any_span = -np.expm1(reduce_rows(np.add, opens_none, tokens.words.bounds))
-    scores = np.maximum(any_span, reduce_rows(np.maximum, tagged, tokens.words.bounds))
-    return pa.StructArray.from_arrays([np.abs(scores), spans_of(tokens, is_toxic)], ["score", "spans"])
+    marginals = _marginals(tokens, tagger.features, tagger.chain)
+    scores = sigmoid((_pooled(marginals, tokens.words.bounds) * tagger.pooling).sum(1))
+    return pa.StructArray.from_arrays([scores, spans_of(tokens, marginals >= 0.5)], ["score", "spans"])
 
 
 def tag_toxicity(documents: DataFrame, tagger: Tagger, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from ``threshold`` upwards) and the offending ``spans`` of each whole ``text``.
 
     A span is a stretch of words that are each more likely toxic than not, from ``start`` to before
-    ``end`` in code points. The score is the chance that at least one span is real, and no less than the
-    likeliest word's chance; faint chances do not add up, so length alone never makes a text toxic.
+    ``end`` in code points. The score rises with the expected number and share of toxic words. Faint
+    chances do not add up, so length alone never makes a text toxic.
 
-    A null or empty text scores 0. Every row comes back once, and input columns that have one of the
-    three names are replaced.
+    A null or empty text scores like any text without a suspicious word. Every row comes back once,
+    and input columns that have one of the three names are replaced.
     """
     found = per_text(partial(_tag, tagger=tagger), "score double, spans array<struct<start: bigint, end: bigint>>")
     return unpack(

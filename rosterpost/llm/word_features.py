@@ -72,7 +72,7 @@ def words_in(tokens: Tokens, spans: pa.Array) -> np.ndarray:
     limits = tokens.characters(words.byte_bounds)
     low, high = (pc.struct_field(pc.list_flatten(spans), name) for name in ("start", "end"))
     usable = np.asarray(pc.less(low, high).fill_null(False))
-    low, high = (np.clip(limits[text] + np.asarray(at.fill_null(0)), limits[text], limits[text + 1]) for at in (low, high))
+    low, high = (limits[text] + np.clip(np.asarray(at.fill_null(0)), 0, np.diff(limits)[text]) for at in (low, high))
 
     depth = np.zeros(len(words.starts) + 1, np.int64)
     np.add.at(depth, np.searchsorted(tokens.characters(words.ends), low[usable], "right"), 1)
