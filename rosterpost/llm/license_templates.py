@@ -87,5 +87,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ),
 )
 
-# Words of which every licence notice holds one, in lower case.
-NOTICE_CUES = ("license", "licence", "copyright", "rights reserved", "public domain", "redistribut", "permission")
+# Every notice holds one of these, in lower case. They are single words, which no line break divides.
+NOTICE_CUES = ("license", "licence", "copyright", "reserved", "unencumbered", "cc0", "redistribut", "permission")
