@@ -52,9 +52,8 @@ def _item_words(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[p
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
             words, bounds, seeds, seed_bounds, _ = _seeded(texts, min_match)
-            yield pa.record_batch(
-                {"item": batch["item"][rows], "item_words": to_lists(words, bounds), "seeds": to_lists(seeds, seed_bounds)}
-            )
+            lists = {"item_words": to_lists(words, bounds), "seeds": to_lists(seeds, seed_bounds)}
+            yield pa.record_batch({"item": batch["item"][rows], **lists})
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:

@@ -103,7 +103,9 @@ def _sets(documents: DataFrame, rule: Jaccard) -> DataFrame:
     lone = aggregate(shown, ["shingle"], key="min(key)", other="max(key)").where("key = other")
     n_lone = settle(aggregate(lone, ["key"], n_lone="count(*)"))
     counted = texts.dropDuplicates(["key"]).join(n_lone, "key", "left")
-    return settle(counted.mapInArrow(partial(_screened_sets, rule=rule), "key bigint, size bigint, shingles array<bigint>"))
+    return settle(
+        counted.mapInArrow(partial(_screened_sets, rule=rule), "key bigint, size bigint, shingles array<bigint>")
+    )
 
 
 def _short_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -43,7 +43,8 @@ def plan_source_mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The measured documents, and the plan that mixes their sources by ``WEIGHT_CYCLE``."""
     measured = mixing.measure_documents(documents)
     ranked = number_rows(measured.select("source").distinct(), ["source"], "place")
-    weights = ranked.selectExpr("source", f"array({literals(WEIGHT_CYCLE)})[int((place - 1) % {len(WEIGHT_CYCLE)})] AS weight")
+    turn = f"int((place - 1) % {len(WEIGHT_CYCLE)})"
+    weights = ranked.selectExpr("source", f"array({literals(WEIGHT_CYCLE)})[{turn}] AS weight")
     return measured, mixing.plan_mix(measured, weights, [MIX_BUDGET], MAX_EPOCHS)
 
 

@@ -7,6 +7,7 @@ leave the Arrow function. Memory then follows the batch and not the longest text
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -50,7 +51,8 @@ def _from_json(vocabulary: bytes) -> Encoder:
         separators = b"" if not splitter.use_regex else b" " if splitter.add_prefix_space else b" \n"
     else:
         separators = b"" if splitter is None else b" "
-    return Encoder(lambda pieces: list(map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))), separators)
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return Encoder(lambda pieces: list(map(len, encode(pieces))), separators)
 
 
 def _from_model(vocabulary: bytes) -> Encoder:
