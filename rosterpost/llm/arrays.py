@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+# Spark lets a text hold any bytes; Arrow functions see broken UTF-8 as replacement characters.
+VALID_TEXT = "make_valid_utf8(string(text))"
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -72,11 +74,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         yield slice(start, end), texts[start:end]
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: str = "text") -> Column:
+def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes from chunks of texts, which bound a task's working memory."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in text_chunks(texts)])
 
     # Marked so that Spark does not compute it a second time for a filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(F.col(text).cast("string"))
+    return F.arrow_udf(apply, returns).asNondeterministic()(F.expr(VALID_TEXT))

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import literal
-from rosterpost.llm.arrays import from_lists, text_chunks, to_lists
+from rosterpost.llm.arrays import VALID_TEXT, from_lists, text_chunks, to_lists
 from rosterpost.llm.frames import pack, settle, unpack
 from rosterpost.llm.tiling import Tile, greedy_tiles
 from rosterpost.llm.words import RollingHash, bare_words, hash_words, ngram_starts
@@ -131,7 +131,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, min_match: int, min_cover
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a match needs a word, and the coverage must be above 0 and at most 1")
     enough = f">= {literal(float(min_coverage))}"
-    named = benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", "string(text) AS text").distinct()
+    named = benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", f"{VALID_TEXT} AS text").distinct()
     items = named.drop("item_id").mapInArrow(
         partial(_item_words, min_match=min_match), "item bigint, item_words array<bigint>, seeds array<bigint>"
     )
@@ -139,7 +139,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, min_match: int, min_cover
     seeds = items.selectExpr("item", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
 
     slots = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
-    excerpts = documents.selectExpr("xxhash64(text) AS key", "string(text) AS text").mapInArrow(
+    excerpts = documents.selectExpr("xxhash64(text) AS key", f"{VALID_TEXT} AS text").mapInArrow(
         partial(_excerpts, slots=slots, min_match=min_match),
         "key bigint, seeds array<bigint>, words array<bigint>, positions array<bigint>",
     )

@@ -107,9 +107,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes that follow the order of the ids."""
+    """Each document's place in eight shards of nearly equal bytes that follow the order of the ids.
+
+    A null text has no bytes, so its size is 1 and its checksum 0.
+    """
     records = read_table(spark, folder, "documents").selectExpr(
-        "doc_id", f"{RECORD_BYTES} AS size", "crc32(text) AS text_crc32"
+        "doc_id", f"{RECORD_BYTES} AS size", "coalesce(crc32(text), 0) AS text_crc32"
     )
     sharded = assign_shards(settle(records), N_SHARDS, size="size", order=["doc_id", "text_crc32"])
     return sharded.selectExpr(

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import literal
-from rosterpost.llm.arrays import bounds_of, from_lists, owners, per_text, reduce_rows, text_chunks, to_lists
+from rosterpost.llm.arrays import (
+    VALID_TEXT,
+    bounds_of,
+    from_lists,
+    owners,
+    per_text,
+    reduce_rows,
+    text_chunks,
+    to_lists,
+)
 from rosterpost.llm.frames import bounded_sample, settle
 from rosterpost.llm.labels import agreed_labels
 from rosterpost.llm.ngram_join import shingle_sets
@@ -38,7 +47,7 @@ def _lowest_shingle(texts: pa.Array) -> pa.Array:
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``label`` and ``text`` of a sample. Near copies count once, or all their words would look like cues."""
     sample = F.broadcast(bounded_sample(agreed_labels(labels), max_examples))
-    texts = documents.selectExpr("doc_id", "string(text) AS text").where("text <> ''").join(sample, "doc_id")
+    texts = documents.selectExpr("doc_id", f"{VALID_TEXT} AS text").where("text <> ''").join(sample, "doc_id")
     texts = aggregate(texts, ["doc_id", "label"], text="min(text)")
     signed = texts.withColumn("signature", per_text(_lowest_shingle, "bigint"))
     return settle(aggregate(signed, ["signature", "label"], text="min(text)").drop("signature"))

@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rosterpost.llm.arrays import balanced_cuts, reduce_rows, text_chunks
+from rosterpost.llm.arrays import VALID_TEXT, balanced_cuts, reduce_rows, text_chunks
 from rosterpost.llm.words import text_bytes
 
 CHUNK_BYTES = 16 << 20
@@ -117,4 +117,4 @@ def count_tokens(documents: DataFrame, vocabulary_path: str | Path, batch_bytes:
             counts = [count_chunk(chunk, encoder, batch_bytes) for _, chunk in text_chunks(texts, CHUNK_BYTES)]
             yield pa.array(np.concatenate(counts))
 
-    return documents.withColumn("n_tokens", F.arrow_udf(count, "bigint")(F.col("text").cast("string")))
+    return documents.withColumn("n_tokens", F.arrow_udf(count, "bigint")(F.expr(VALID_TEXT)))

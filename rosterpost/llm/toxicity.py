@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import literal
-from rosterpost.llm.arrays import from_lists, per_text, reduce_rows, runs, text_chunks, to_lists
+from rosterpost.llm.arrays import VALID_TEXT, from_lists, per_text, reduce_rows, runs, text_chunks, to_lists
 from rosterpost.llm.crf import Chain, fit_chain, forward_backward
 from rosterpost.llm.frames import bounded_sample, pack, settle, unpack
 from rosterpost.llm.logistic import fit_logistic, sigmoid
@@ -123,7 +123,7 @@ def fit_tagger(examples: DataFrame, max_sample: int = MAX_SAMPLE, max_features:
     texts and null or empty spans mark nothing. Without any toxic word, every text will score 0.
     """
     spans = "transform(spans, span -> struct(bigint(span.start) AS start, bigint(span.`end`) AS `end`)) AS spans"
-    examples = settle(examples.selectExpr("string(text) AS text", spans))
+    examples = settle(examples.selectExpr(f"{VALID_TEXT} AS text", spans))
     counted = aggregate(examples.mapInArrow(_toxic_features, "feature bigint"), ["feature"], n="count(*)")
     features = np.asarray(counted.orderBy(F.desc("n"), "feature").limit(max_features).toArrow()["feature"])
     if not len(features):

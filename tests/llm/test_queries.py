@@ -72,6 +72,16 @@ def test_empty_tables_give_no_rows(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES[3:], ids=name_of)
+def test_broken_utf8_is_no_error(spark, small, tmp_path, query):
+    def with_broken_texts(documents: pa.Table) -> pa.Table:
+        # Made-up damage: every text ends in the middle of a character.
+        texts = pa.array([text.encode() + b" \xff \xe2\x80" for text in documents["text"].to_pylist()])
+        return documents.set_column(1, "text", texts.view(pa.string()))
+
+    assert len(query(spark, copy_tables(small, tmp_path, documents=with_broken_texts)).collect()) == 200
+
+
 def test_the_licence_scan_and_the_pipeline_cope_with_empty_tables(spark, no_rows):
     assert scan_licenses(queries.read_table(spark, no_rows, "documents").selectExpr("source AS path", "text")).isEmpty()
     assert stages.run_stages(spark, no_rows, zip(map(name_of, STAGES), STAGES)).isEmpty()
