@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterpost.functions.sql import Constant, is_among, literals, quote
+from rosterpost.operators.grouping import aggregate
+from rosterpost.operators.rules import drop_null_keys
+from rosterpost.workspace import materialize
 
 ROWS_PER_LANE = 50_000
 MAX_LANES = 10_000
@@ -27,13 +30,55 @@ def enrich(
     """
     twins = {key: f"_twin_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
-    ours, theirs = (", ".join(map(quote, names)) for names in (twins, twins.values()))
+    # Each IF gives a key the type that it has in common with its twin, and is then optimized away.
+    ours = ", ".join(f"IF(true, {quote(key)}, {quote(twin)})" for key, twin in twins.items())
+    theirs = ", ".join(f"IF(true, {quote(twin)}, {quote(key)})" for key, twin in twins.items())
     condition = [f"xxhash64({ours}) = xxhash64({theirs})"]
     condition += [f"{quote(key)} {equals} {quote(twin)}" for key, twin in twins.items()]
     joined = df.join(per_key.withColumnsRenamed(twins), F.expr(" AND ".join(condition)), how)
     return joined.drop(*twins.values())
 
 
+def join_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides.
+
+    Adaptive execution sees only a join's input, not what it multiplies to. Here every key whose output
+    exceeds ``rows_per_lane`` gets a grid of lanes: a left row takes one row of the grid and a right row
+    one column, so each pair meets once. Any number of keys may be hot. Both sides are read twice.
+    """
+    names = list(map(quote, keys))
+    sides = left.selectExpr(*names, "true AS _is_left").union(right.selectExpr(*names, "false"))
+    sizes = aggregate(
+        drop_null_keys(sides, keys), keys, _n_left="count_if(_is_left)", _n_right="count_if(NOT _is_left)"
+    )
+    edge = math.isqrt(rows_per_lane)
+    grids = sizes.where(f"double(_n_left) * _n_right > {rows_per_lane}").selectExpr(
+        *names,
+        f"ceil(_n_left * least(_n_right, {edge}) / {rows_per_lane}) AS _n_rows",
+        f"ceil(_n_right * least(_n_left, {edge}) / {rows_per_lane}) AS _n_columns",
+    )
+    grids = materialize(grids)
+    if grids.isEmpty():
+        return left.join(right, list(keys), how)
+
+    def in_lanes(df: DataFrame, own: str, other: str) -> DataFrame:
+        lanes = enrich(df, grids, keys).selectExpr(
+            *map(quote, df.columns),
+            f"coalesce(pmod(xxhash64({', '.join(map(quote, df.columns))}), _n{own}s) + 1, 0) AS {own}",
+            f"explode(coalesce(sequence(1, _n{other}s), array(0))) AS {other}",
+        )
+        # A fixed number of partitions keeps lanes with little input but much output from being merged.
+        n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return lanes.repartition(n_partitions, *names, "_row", "_column")
+
+    marked = in_lanes(right.selectExpr("*", "true AS _matched"), "_column", "_row").hint("merge")
+    joined = in_lanes(left, "_row", "_column").join(marked, [*keys, "_row", "_column"], how)
+    # A hot key's row that meets nobody in one lane has its partners in others.
+    return joined.where("_matched OR _row = 0").drop("_row", "_column", "_matched")
+
+
 def only_for(per_key: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate by ``key`` whose key is wanted.
 

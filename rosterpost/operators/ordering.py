@@ -25,7 +25,8 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
     Each task keeps only its best ``n``, and the winners end up sorted in one partition.
     """
-    return set_columns(sort_rows(df, order).limit(n), position="monotonically_increasing_id() + 1")
+    in_order = ", ".join(f"{quote(column)} NULLS LAST" for column in order)
+    return set_columns(sort_rows(df, order).limit(n), position=f"bigint(row_number() OVER (ORDER BY {in_order}))")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

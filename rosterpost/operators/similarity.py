@@ -10,8 +10,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.sql import quote
+from rosterpost.operators.columns import set_columns, union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import enrich
+from rosterpost.operators.joins import enrich, join_many
+from rosterpost.workspace import materialize
 
 LONG_TEXT = 40
 SMALL_BLOCK = 32
@@ -44,16 +46,46 @@ def _segments(text: str, distance: int) -> str:
     return f"array_distinct(flatten(transform({widths}, width -> {pieces})))"
 
 
-def signatures(text: str, distance: int) -> str:
-    """An array of hashes that overlaps that of every text within the distance.
+def _short_signatures(text: str, distance: int) -> str:
+    return f"IF(length({text}) <= {LONG_TEXT + distance}, {_deletions(text, distance)}, array())"
 
-    Join exploded signatures with the ``merge`` hint: Spark's size estimate does not count them,
-    and could lead it to broadcast a table hundreds of times larger than it thinks.
+
+def _long_signatures(text: str, distance: int) -> str:
+    return f"IF(length({text}) > {LONG_TEXT}, {_segments(text, distance)}, array())"
+
+
+def _n_agreeing(text: str) -> str:
+    """An aggregate: how many characters all texts start with, which the lowest and the highest show."""
+    agrees = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+    return f"int(array_position(array_append({agrees}, false), false)) - 1"
+
+
+def sign(df: DataFrame, block: Sequence[str], text: str, distance: int, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """The rows once per ``_signature``. Texts of a block that lie within the distance share at least one.
+
+    Long texts that are mostly alike would crowd under the pieces that they share. A crowd's common
+    start and end do not change any distance within it, so they are cut off and the rest is signed.
     """
-    return f"""concat(
-        IF(length({text}) <= {LONG_TEXT + distance}, {_deletions(text, distance)}, array()),
-        IF(length({text}) > {LONG_TEXT}, {_segments(text, distance)}, array())
-    )"""
+    columns, text, bucket = list(map(quote, df.columns)), quote(text), [*block, "_signature"]
+    pieces = df.selectExpr("*", f"explode({_long_signatures(text, distance)}) AS _signature")
+    crowds = aggregate(
+        pieces,
+        bucket,
+        _n_texts="count(*)",
+        _head=_n_agreeing(text),
+        _tail=f"least({_n_agreeing(f'reverse({text})')}, min(length({text})) - ({_n_agreeing(text)}))",
+    )
+    pieces = enrich(pieces, crowds.where(f"_n_texts > {small_block}"), bucket)
+
+    trimmed = pieces.where("_head + _tail > 0").select(*columns, "_head", "_tail").distinct()
+    trimmed = set_columns(trimmed, _rest=f"substring({text}, _head + 1, length({text}) - _head - _tail)")
+    of_rest = f"concat({_short_signatures('_rest', distance)}, {_long_signatures('_rest', distance)})"
+    resigned = trimmed.selectExpr("*", f"explode({of_rest}) AS _inner").selectExpr(
+        *columns, f"xxhash64(_inner, left({text}, _head), right({text}, _tail)) AS _signature"
+    )
+    untouched = pieces.where("coalesce(_head + _tail, 0) = 0").select(*columns, "_signature")
+    short = df.selectExpr("*", f"explode({_short_signatures(text, distance)}) AS _signature")
+    return union_all([short, untouched, resigned])
 
 
 def near_pairs(
@@ -63,16 +95,20 @@ def near_pairs(
 
     Gives the block columns, the rows' other columns as structs ``a`` and ``b``, and ``distance``.
     Texts must be distinct within a block. A row of a block with up to ``small_block`` texts is
-    measured against those few directly; in a larger block only rows that share a signature meet.
+    measured against those few directly; in a larger block only rows that share a signature meet, and
+    a signature that many still share is divided among tasks.
     """
-    sizes = aggregate(df, block, _n_texts="count(*)").where("_n_texts > 1")
-    keys = f"IF(_n_texts <= {small_block}, array(0L), {signatures(quote(text), distance)})"
-    rest = ", ".join(quote(column) for column in df.columns if column not in block)
+    sizes = aggregate(df, block, _size="count(*)").where("_size > 1")
     # Signatures multiply the rows, so a large block is dealt out before they are made.
-    dealt = enrich(df, sizes, block, "inner").repartition(*block, text)
-    signed = dealt.selectExpr(*block, f"struct({rest}) AS a", f"explode({keys}) AS _signature")
-    candidates = signed.join(signed.withColumnRenamed("a", "b").hint("merge"), [*block, "_signature"])
-    measured = candidates.where(f"a.{quote(text)} < b.{quote(text)}").selectExpr(
+    dealt = materialize(enrich(df, sizes, block, "inner").repartition(*block, text))
+    signed = dealt.where(f"_size <= {small_block}").selectExpr("*", "0L AS _signature")
+    if not (large := dealt.where(f"_size > {small_block}")).isEmpty():
+        signed = materialize(union_all([signed, sign(large, block, text, distance, small_block)]))
+
+    rest = ", ".join(quote(column) for column in df.columns if column not in block)
+    a, b = (signed.selectExpr(*block, "_signature", f"struct({rest}) AS {side}") for side in "ab")
+    measured = join_many(a, b, [*block, "_signature"]).where(f"a.{quote(text)} < b.{quote(text)}")
+    measured = measured.selectExpr(
         *block, "a", "b", f"levenshtein(a.{quote(text)}, b.{quote(text)}, {distance}) AS distance"
     )
     return measured.where("distance >= 0").distinct()

@@ -6,15 +6,16 @@ from rosterpost.functions.sql import literal, literals
 from rosterpost.functions.text import email_domain, email_problem, has_one_at_sign, strip
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate, distinct_keys, keep_first
-from rosterpost.operators.joins import enrich
+from rosterpost.operators.joins import enrich, join_many
 from rosterpost.operators.rules import drop_null_keys
-from rosterpost.operators.similarity import signatures
+from rosterpost.operators.similarity import sign
 from rosterpost.plans.addresses import work_sites
 from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK
 from rosterpost.plans.contacts import email_owners
 from rosterpost.plans.duplicates import MAX_HOLDERS
 from rosterpost.plans.jobs import active_jobs, choose_jobs
 from rosterpost.plans.register import email_mentions, email_register, listed_emails, per_list
+from rosterpost.workspace import materialize
 
 MAX_TYPO_DISTANCE = 2
 MIN_TYPO_RATIO = 20
@@ -132,12 +133,11 @@ def domain_typos(
     """For each rare personal domain, the closest domain that is ``min_ratio`` times as common."""
     emails = email_owners(contacts, PERSONAL, []).where(has_one_at_sign("email"))
     domains = emails.selectExpr(f"{strip(email_domain('email'))} AS domain").where("domain <> ''")
-    signed = aggregate(domains, ["domain"], n_emails="count(*)").selectExpr(
-        "*", f"explode({signatures('domain', max_distance)}) AS signature"
-    )
+    counted = materialize(aggregate(domains, ["domain"], n_emails="count(*)"))
+    signed = materialize(sign(counted, [], "domain", max_distance)).withColumnRenamed("_signature", "signature")
     common = signed.where(f"n_emails >= {min_ratio}").toDF("suggestion", "n_suggestion_emails", "signature")
     candidates = (
-        signed.join(common.hint("merge"), "signature")
+        join_many(signed, common, ["signature"])
         .where(f"n_suggestion_emails >= {min_ratio} * n_emails AND suggestion <> domain")
         .selectExpr(
             "* EXCEPT (signature)", "levenshtein(domain, suggestion) AS distance", "-n_suggestion_emails AS rarity"

@@ -49,5 +49,5 @@ def email_domain_typos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def safe_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """The listed emails that pass every audit, each once: never refused, well-formed and no placeholder."""
+    """The listed emails that are never refused, well-formed and no placeholder, each once; typos stay."""
     return email_audits.beyond_doubt(Tables(spark, folder).contacts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.operators.clean import fill_defaults
 from rosterpost.operators.columns import keep_columns
-from rosterpost.operators.joins import enrich
+from rosterpost.operators.joins import enrich, join_many
 from rosterpost.plans.addresses import latest_addresses, work_sites
 from rosterpost.plans.audiences import PERSONAL, WORK
 from rosterpost.plans.contacts import email_owners
@@ -57,7 +57,7 @@ def personal_emails_with_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def work_emails_with_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The work emails, once per address of their job."""
     tables = Tables(spark, folder)
-    return email_owners(tables.contacts, WORK, ["job_id"]).join(work_sites(tables.sites), "job_id", "left")
+    return join_many(email_owners(tables.contacts, WORK, ["job_id"]), work_sites(tables.sites), ["job_id"], "left")
 
 
 def joined_work_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from rosterpost.operators import components
-from rosterpost.operators.similarity import LONG_TEXT, near_pairs
+from rosterpost.operators.similarity import LONG_TEXT, SMALL_BLOCK, near_pairs, sign
 from rosterpost.plans.duplicates import likely_pairs, linked_members, merge_proposals
 from rosterpost.queries.duplicates import duplicate_member_pairs, merged_members
 from rosterpost.queries.emails import email_domain_typos
@@ -38,6 +38,18 @@ def test_near_pairs_are_exactly_those_within_the_distance(spark, small_block):
     assert bag(near_pairs(df, ["block"], "word", 2, small_block)) == bag(expected)
 
 
+def test_long_texts_with_one_start_do_not_crowd_under_one_signature(spark):
+    rng, letters = random.Random(5), "abcdefghijklmnop"
+    start = "see the note on file about this member, who asked that " * 2
+    notes = [start + "".join(rng.choices(letters, k=12)) for _ in range(3000)]
+    twins = {note: note[:-5] + "z" + note[-4:-1] for note in notes[:20]}
+    df = frame(spark, [(1, note) for note in (*notes, *twins.values())], "block bigint, word string")
+    crowds = sign(df, ["block"], "word", 2).groupBy("_signature").count()
+    assert crowds.selectExpr("max(count)").first()[0] <= SMALL_BLOCK
+    expected = [(1, (min(pair),), (max(pair),), 2) for pair in twins.items()]
+    assert bag(near_pairs(df, ["block"], "word", 2)) == bag(expected)
+
+
 def components_by_hand(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
