@@ -2,62 +2,63 @@
 
 from pyspark.sql import DataFrame
 
-from rosterpost.functions.text import fold, street_key, zip_key
+from rosterpost.functions.text import fold, phone_digits, street_key, zip_key
 from rosterpost.models.training import add_score, split_by
-from rosterpost.operators.clean import normalize_phones
-from rosterpost.operators.columns import set_columns, union_all
+from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import enrich, only_for
+from rosterpost.operators.joins import enrich, join_many, only_for
 from rosterpost.plans.audiences import EMAIL_COLUMNS, NAME_COLUMNS
 from rosterpost.plans.contacts import first_contact_rows
 from rosterpost.plans.duplicates import MAX_NAME_DISTANCE, PLACEHOLDER_BIRTH_DAY
 from rosterpost.plans.jobs import birth_days
 from rosterpost.plans.members import join_by_member
+from rosterpost.workspace import materialize
 
-_FILTER_WORDS = 4
+_KINDS = ("emails", "phones", "homes")
 
 
-def _hashed(value: str) -> str:
-    return f"CASE WHEN {value} <> '' THEN hash({value}) END"
+def _held_values(wanted: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The distinct ``member_id``, ``kind`` and ``value`` of the wanted members' emails, phones and addresses."""
+    emails = [f"'emails', {fold(column)}" for column in EMAIL_COLUMNS]
+    sources = (
+        (contacts, [*emails, f"'phones', {phone_digits('cell_phone')}"]),
+        (jobs, emails),
+        (addresses, [f"'homes', concat({street_key('street')}, '\\n', {zip_key('zip')})"]),
+    )
+    held = union_all(
+        rows.selectExpr("member_id", f"stack({len(entries)}, {', '.join(entries)}) AS (kind, value)")
+        for rows, entries in sources
+    )
+    return materialize(enrich(held.where("value <> ''").distinct(), wanted.distinct(), ["member_id"], "left_semi"))
+
+
+def _profiles(wanted: DataFrame, held: DataFrame, contacts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each wanted member's ``profile``: names, birth day, and how many values of each kind it holds."""
+    counts = aggregate(held, ["member_id"], **{kind: f"count_if(kind = '{kind}')" for kind in _KINDS})
+    details = (only_for(source, wanted, "member_id") for source in (first_contact_rows(contacts), birth_days(jobs)))
+    members = join_by_member(wanted.distinct(), counts, *details)
+    names = ", ".join(f"nullif({fold(name)}, '') AS {name}" for name in NAME_COLUMNS)
+    born = f"string(nullif(birth_day, {PLACEHOLDER_BIRTH_DAY})) AS birth_day"
+    return members.selectExpr("member_id", f"struct({names}, {born}, {', '.join(_KINDS)}) AS profile")
 
 
-def _bloom_filter(*hashes: str) -> str:
-    """A member's values as a few words in which each value sets one bit.
+def _shared_kinds(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Per pair, the kinds of which both members hold one value.
 
-    Members who share a value overlap in every word, and others seldom do. Unlike a set, the filter
-    has one size however many rows a member has.
+    Only the member with fewer values is expanded, so a catch-all costs no more than its partner.
     """
-    words = (
-        " | ".join(f"coalesce(shiftleft(1L, shiftright({value}, {6 * word})), 0L)" for value in hashes)
-        for word in range(_FILTER_WORDS)
-    )
-    return f"array({', '.join(f'bit_or({word})' for word in words)})"
-
-
-def _profiles(wanted: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each wanted member's ``profile``: names, birth day, and filters of its emails, phones and addresses."""
-    emails = [f"{_hashed(fold(column))} AS {column}" for column in EMAIL_COLUMNS]
-    phones = normalize_phones(contacts, ["cell_phone"])
-    homes = set_columns(addresses, home=f"concat({street_key('street')}, {zip_key('zip')})")
-    hashes = union_all(
-        [
-            phones.selectExpr("member_id", *emails, f"{_hashed('cell_phone')} AS phone"),
-            jobs.selectExpr("member_id", *emails),
-            homes.selectExpr("member_id", f"{_hashed('home')} AS home"),
-        ]
-    )
-    filters = aggregate(
-        hashes,
-        ["member_id"],
-        emails=_bloom_filter(*EMAIL_COLUMNS),
-        phones=_bloom_filter("phone"),
-        homes=_bloom_filter("home"),
+    sides = ", ".join(f"'{kind}', a.{kind}, b.{kind}" for kind in _KINDS)
+    by_kind = pairs.selectExpr("member_a", "member_b", f"stack({len(_KINDS)}, {sides}) AS (kind, n_a, n_b)")
+    questions = by_kind.where("n_a > 0 AND n_b > 0").selectExpr(
+        "member_a",
+        "member_b",
+        "kind",
+        "IF(n_a <= n_b, member_a, member_b) AS member_id",
+        "IF(n_a <= n_b, member_b, member_a) AS partner",
     )
-    sources = (filters, first_contact_rows(contacts), birth_days(jobs))
-    members = join_by_member(*(only_for(source, wanted, "member_id") for source in sources))
-    names = ", ".join(f"nullif({fold(name)}, '') AS {name}" for name in NAME_COLUMNS)
-    born = f"string(nullif(birth_day, {PLACEHOLDER_BIRTH_DAY})) AS birth_day"
-    return members.selectExpr("member_id", f"struct({names}, {born}, emails, phones, homes) AS profile")
+    expanded = join_many(questions.distinct(), held, ["member_id", "kind"])
+    shared = expanded.join(held.withColumnRenamed("member_id", "partner"), ["partner", "kind", "value"], "left_semi")
+    return aggregate(shared, ["member_a", "member_b"], shared="collect_set(kind)")
 
 
 def _likeness(field: str) -> str:
@@ -67,26 +68,33 @@ def _likeness(field: str) -> str:
         ELSE 'unknown' END"""
 
 
-def _overlap(field: str) -> str:
-    return f"""CASE WHEN NOT array_contains(zip_with(a.{field}, b.{field}, (x, y) -> x & y), 0L) THEN 'shared'
-        WHEN a.{field}[0] <> 0 AND b.{field}[0] <> 0 THEN 'different'
+def _overlap(kind: str) -> str:
+    return f"""CASE WHEN array_contains(shared, '{kind}') THEN 'shared'
+        WHEN a.{kind} > 0 AND b.{kind} > 0 THEN 'different'
         ELSE 'unknown' END"""
 
 
-def score_pairs(reviews: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Every suspected pair with its ``score``. All evidence is symmetric in the two members."""
-    profiles = _profiles(reviews.selectExpr("stack(2, member_a, member_b) AS member_id"), contacts, jobs, addresses)
+_EVIDENCE = {field: _likeness(field) for field in (*NAME_COLUMNS, "birth_day")}
+_EVIDENCE |= {kind: _overlap(kind) for kind in _KINDS}
+
+
+def compare_pairs(reviews: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every review with how its members' names, birth days, emails, phones and homes agree, in either order."""
+    wanted = reviews.selectExpr("stack(2, member_a, member_b) AS member_id")
+    held = _held_values(wanted, contacts, jobs, addresses)
+    profiles = _profiles(wanted, held, contacts, jobs)
     pairs = reviews
     for side in ("a", "b"):
         pairs = enrich(pairs, profiles.toDF(f"member_{side}", side), [f"member_{side}"])
-    evidence = {field: _likeness(field) for field in (*NAME_COLUMNS, "birth_day")}
-    evidence |= {field: _overlap(field) for field in ("emails", "phones", "homes")}
-    compared = pairs.selectExpr(
-        "review_id",
-        "member_a",
-        "member_b",
-        split_by("review_id", "same_person"),
-        "same_person",
-        *(f"{comparison} AS {field}" for field, comparison in evidence.items()),
+    pairs = materialize(pairs)
+    return enrich(pairs, _shared_kinds(pairs, held), ["member_a", "member_b"]).selectExpr(
+        *reviews.columns, *(f"{comparison} AS {field}" for field, comparison in _EVIDENCE.items())
+    )
+
+
+def score_pairs(reviews: DataFrame, contacts: DataFrame, jobs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every suspected pair with its ``score``."""
+    compared = compare_pairs(reviews, contacts, jobs, addresses).selectExpr(
+        "review_id", "member_a", "member_b", split_by("review_id", "same_person"), "same_person", *_EVIDENCE
     )
-    return add_score(compared, "same_person", list(evidence)).drop(*evidence)
+    return add_score(compared, "same_person", list(_EVIDENCE)).drop(*_EVIDENCE)

@@ -4,7 +4,9 @@ from statistics import mean
 
 import pytest
 
+from rosterpost.models.duplicate_members import compare_pairs
 from rosterpost.queries.predictions import contract_code_model, duplicate_member_model, enrolment_propensity
+from rosterpost.sources.exports import Tables
 from tests.support import bag, by_sql, read_tables, write_tables
 
 
@@ -30,6 +32,22 @@ def test_duplicates_are_recognized_whatever_the_order_and_the_test_verdicts(spar
     assert {row.review_id: row.score for row in again} == {row.review_id: row.score for row in rows}
 
 
+def test_a_member_with_a_thousand_emails_shares_one_only_with_its_twin(spark, tmp_path):
+    contacts = [{"member_id": 1, "home_email": f"{n}@example.org", "cell_phone": f"200100{n:04d}"} for n in range(1000)]
+    contacts += [{"member_id": 2, "work_email": "stranger@example.org", "cell_phone": "2002000000"}]
+    folder = write_tables(
+        tmp_path,
+        member_contacts=contacts,
+        member_jobs=[{"member_id": 3, "external_email": " 777@Example.org"}],
+        match_reviews=[(1, 1, 2, None), (2, 1, 3, None), (3, 3, 1, None), (4, 1, 4, None)],
+    )
+    tables = Tables(spark, folder)
+    compared = compare_pairs(tables.reviews, tables.contacts, tables.jobs, tables.addresses)
+    assert bag(compared.select("review_id", "emails", "phones")) == bag(
+        [(1, "different", "different"), (2, "shared", "unknown"), (3, "shared", "unknown"), (4, "unknown", "unknown")]
+    )
+
+
 def test_enrolment_is_predicted_without_the_test_members_enrolments(spark, medium, tmp_path):
     rows = enrolment_propensity(spark, medium).collect()
     test = held_out(rows)
