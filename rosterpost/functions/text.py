@@ -35,9 +35,13 @@ def matches(text: str, pattern: str) -> str:
 
 
 def null_if_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
-    """Null for a missing token, else the text as it is."""
+    """Null for a missing token, else the text as it is.
+
+    It is spelt with ``repeat`` because Spark, unlike with ``CASE``, then knows that a result that is
+    not null needs a text that is not, and can hand that filter to the scan.
+    """
     longest = max((len(token.encode()) for token in tokens), default=0)
-    return f"CASE WHEN octet_length({text}) > {longest} OR NOT {is_among(text, tokens)} THEN {text} END"
+    return f"repeat({text}, CASE WHEN octet_length({text}) > {longest} OR NOT {is_among(text, tokens)} THEN 1 END)"
 
 
 def flag(text: str) -> str:

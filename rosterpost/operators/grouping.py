@@ -26,6 +26,10 @@ def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFra
 
 def unpivot_slots(df: DataFrame, ids: Sequence[str], slots: Sequence[str], value: str) -> DataFrame:
     """One row per filled slot column: the ids, ``slot`` (its place in ``slots``) and the value."""
+    if len(slots) == 1:
+        # Without a generator in the way, the filter reaches the scan.
+        filled = drop_null_keys(df, slots)
+        return filled.selectExpr(*map(quote, ids), "0 AS slot", f"{quote(slots[0])} AS {quote(value)}")
     pairs = f"posexplode(array({', '.join(map(quote, slots))})) AS (slot, {quote(value)})"
     return drop_null_keys(df.selectExpr(*map(quote, ids), pairs), [value])
 

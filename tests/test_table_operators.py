@@ -82,3 +82,22 @@ def test_a_repeated_lookup_key_is_refused(spark, max_broadcast):
 def test_weighted_rows_count_as_that_many(spark):
     df = frame(spark, [("x", 2), ("", 1), (None, 5)], "name string, copies bigint")
     assert bag(profile_fill(df, weight="copies")) == bag([("name", "string", 8, 5, 1, 2, 0.25)])
+
+
+def test_titles_set_flags_only_when_spelt_exactly(spark):
+    df = frame(spark, [("Chair",), ("Clerk",), ("chair",), (None,)], "title string")
+    flagged = rules.flag_values(df, "title", {"leads": ["Chair"], "serves": ["Chair", "Clerk"], "never": []})
+    expected = [("Chair", True, True), ("Clerk", False, True), ("chair", False, False), (None, False, False)]
+    assert bag(flagged) == bag((*row, False) for row in expected)
+
+
+def test_filled_slots_become_rows(spark):
+    df = frame(spark, [(1, "x", "y"), (2, None, "z"), (3, None, None)], "id bigint, a string, b string")
+    assert bag(grouping.unpivot_slots(df, ["id"], ["a", "b"], "value")) == bag([(1, 0, "x"), (1, 1, "y"), (2, 1, "z")])
+    assert bag(grouping.unpivot_slots(df, ["id"], ["a"], "value")) == bag([(1, 0, "x")])
+
+
+def test_flags_roll_up_per_known_key(spark):
+    rows = [(1, True, False), (1, False, True), (2, False, False), (None, True, True)]
+    rolled_up = grouping.rollup_flags(frame(spark, rows, "id bigint, a boolean, b boolean"), "id", ["a", "b"])
+    assert bag(rolled_up) == bag([(1, True, True), (2, False, False)])
