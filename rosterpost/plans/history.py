@@ -4,6 +4,8 @@ Times have whole seconds and a member keeps one row per time, so a member's day
 86,400 rows. Working day by day first therefore bounds every window, even a catch-all member's.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from rosterpost.operators.grouping import aggregate, keep_latest
@@ -12,7 +14,8 @@ from rosterpost.operators.ordering import collapse_periods, with_previous
 from rosterpost.operators.rules import drop_null_keys, drop_null_results
 from rosterpost.plans.addresses import address_versions
 from rosterpost.plans.audiences import ADDRESS_COLUMNS
-from rosterpost.plans.jobs import with_type_time
+from rosterpost.plans.jobs import JOB_RECENCY, with_type_time
+from rosterpost.plans.quality import AS_OF
 
 
 def _one_row_per_time(rows: DataFrame, time: str, columns: tuple[str, ...]) -> DataFrame:
@@ -41,3 +44,36 @@ def type_moves(jobs: DataFrame, codes: CodeMaps) -> DataFrame:
     return aggregate(
         moves, ["move_year", "from_type", "to_type"], n_moves="count(*)", n_members="count(DISTINCT member_id)"
     )
+
+
+def monthly_headcounts(jobs: DataFrame, codes: CodeMaps, as_of: date = AS_OF) -> DataFrame:
+    """Per month before ``as_of``, local and member type, the members whose latest job row by then says so.
+
+    Members are not multiplied by months. Each change counts up the group joined and down the group
+    left, and only the groups' running totals are spread over the months until their next change.
+    """
+    dated = drop_null_results(with_type_time(drop_null_keys(jobs, ["member_id"])), "type_time")
+    coded = codes.recode(dated.where(f"date(type_time) < DATE '{as_of}'"), "member_type", "member_type")
+    month = "12 * year(type_time) + month(type_time) - 1 AS month"
+    rows = coded.selectExpr("member_id", month, *JOB_RECENCY, "(local_code, member_type) AS state")
+    monthly = keep_latest(rows, ["member_id", "month"], JOB_RECENCY).selectExpr(
+        "month", "state", "lag(state) OVER (PARTITION BY member_id ORDER BY month) AS previous"
+    )
+    moves = monthly.selectExpr("month", "stack(2, state, 1, previous, -1) AS (state, change)")
+
+    last_day = as_of - timedelta(days=1)
+    in_order = "OVER (PARTITION BY state ORDER BY month)"
+    totals = aggregate(drop_null_keys(moves, ["state"]), ["state", "month"], change="sum(change)").selectExpr(
+        "state.*",
+        "month AS first_month",
+        f"coalesce(lead(month) {in_order}, {12 * last_day.year + last_day.month}) - 1 AS last_month",
+        f"sum(change) {in_order} AS n_members",
+    )
+    months = totals.where("n_members > 0").selectExpr("*", "explode(sequence(first_month, last_month)) AS month")
+    return months.selectExpr(
+        "last_day(make_date(int(month DIV 12), month % 12 + 1, 1)) AS month_end",
+        "local_code",
+        "member_type",
+        "n_members",
+        "n_members / sum(n_members) OVER (PARTITION BY month, local_code) AS local_share",
+    )

@@ -1,7 +1,7 @@
 """Stored tables that each run or batch is merged into.
 
-A merge is committed in one step under its number. Repeating it does nothing, and after a stop
-the table is as the last complete merge left it.
+A merge is committed in one step under its number. Repeating it does nothing, a new number below
+the last is an error, and after a stop the table is as the last complete merge left it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

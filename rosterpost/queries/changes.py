@@ -1,9 +1,12 @@
 """Changes since the previous run, and over the years."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.plans import changes, history
 from rosterpost.plans.publishing import publish_table
+from rosterpost.plans.quality import AS_OF
 from rosterpost.plans.stores import AddressStore, AudienceStore
 from rosterpost.sources.exports import Tables
 from rosterpost.sources.releases import releases_at
@@ -29,8 +32,16 @@ def audience_delta(spark: SparkSession, folder: str, output: str | None = None)
     return publish_table(actions, releases_at(spark, output, "audience-delta"), partition_by=["list_name"])
 
 
-def audience_upsert(spark: SparkSession, folder: str, output: str | None = None, run: int = 2) -> DataFrame:
+def _merge_number(name: str, number: int | None, output: str | None, first: int) -> int:
+    """A table that outlasts the call needs the number; a default would make new data look like a replay."""
+    if number is None and output is not None:
+        raise ValueError(f"merging into {output} needs the number of the {name}")
+    return first if number is None else number
+
+
+def audience_upsert(spark: SparkSession, folder: str, output: str | None = None, run: int | None = None) -> DataFrame:
     """Merge the previous and the current run into the stored table of every email ever listed."""
+    run = _merge_number("run", run, output, first=2)
     tables = Tables(spark, folder)
     store = AudienceStore(spark, output or new_folder(spark, "audience"))
     store.merge(tables.prior_contacts, run - 1)
@@ -38,8 +49,11 @@ def audience_upsert(spark: SparkSession, folder: str, output: str | None = None,
     return store.read()
 
 
-def merge_address_batch(spark: SparkSession, folder: str, output: str | None = None, batch: int = 0) -> DataFrame:
+def merge_address_batch(
+    spark: SparkSession, folder: str, output: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Merge the folder's address rows, as the given batch, into the stored table of current addresses."""
+    batch = _merge_number("batch", batch, output, first=0)
     store = AddressStore(spark, output or new_folder(spark, "addresses"))
     store.merge(Tables(spark, folder).addresses, batch)
     return store.read()
@@ -54,3 +68,9 @@ def member_type_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how members moved between membership types."""
     tables = Tables(spark, folder)
     return history.type_moves(tables.jobs, tables.codes)
+
+
+def membership_by_month(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each local's headcount by membership type at the end of every month."""
+    tables = Tables(spark, folder)
+    return history.monthly_headcounts(tables.jobs, tables.codes, as_of)

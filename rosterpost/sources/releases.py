@@ -1,9 +1,9 @@
 """All-or-nothing output: numbered folders that count only once they hold a marker file.
 
-A run writes everything into a new folder and then creates the marker, a single step on any file
-system or object store. Readers take the highest marked folder. A rerun thus replaces all outputs
-at once, and a run that stops leaves the previous ones in force. Earlier runs' folders are never
-touched; they are left to the storage's retention rules.
+A run writes everything into a new folder, creates the marker, and then names the folder in the file
+``CURRENT`` beside it. Readers follow that pointer. A rerun thus replaces all outputs at once, and a
+run that stops leaves the previous ones in force. Earlier runs' folders are never touched; they are
+left to the storage's retention rules.
 """
 
 import logging
@@ -14,9 +14,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterpost.workspace import home_folder, locate
+from rosterpost.workspace import exists, home_folder, locate, read_small_file, write_small_file
 
 MARKER = "_COMMITTED"
+POINTER = "CURRENT"
+# The kind of folder that holds a job's whole output; the other kinds are parts of a growing table.
+WHOLE = "release"
 
 _log = logging.getLogger(__name__)
 
@@ -45,20 +48,31 @@ class Releases:
         """Whether this release is complete."""
         return bool(self._find(f"{number:08d}"))
 
+    def served(self) -> Release | None:
+        """The release that the pointer file names; none before the first."""
+        pointer = f"{self.root}/{POINTER}"
+        return self._named(read_small_file(self._spark, pointer).strip()) if exists(self._spark, pointer) else None
+
     def current(self) -> str:
-        """The folder of the newest complete release."""
-        if not (committed := self.committed()):
+        """The folder of the release that is served."""
+        if (release := self.served()) is None:
             raise FileNotFoundError(f"{self.root} holds no complete release")
-        return committed[-1].path
+        return release.path
+
+    def superseded(self) -> list[str]:
+        """The folders of the releases before the served one, which housekeeping should expire."""
+        served = self.served()
+        return [release.path for release in self.committed() if served and release < served]
 
     @contextmanager
-    def publish(self, number: int | None = None, kind: str = "release") -> Iterator[str]:
+    def publish(self, number: int | None = None, kind: str = WHOLE) -> Iterator[str]:
         """Yield a new folder to write to; commit it afterwards, or remove it if writing fails."""
         if number is None:
             number = max((release.number for release in self.committed()), default=0) + 1
         elif number < 0:
             raise ValueError(f"releases are numbered from 0, not {number}")
-        folder = f"{self.root}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{name}"
         try:
             yield folder
         except Exception:
@@ -66,6 +80,8 @@ class Releases:
             raise
         filesystem, marker = locate(self._spark, f"{folder}/{MARKER}")
         filesystem.create(marker, False).close()
+        if kind == WHOLE:
+            write_small_file(self._spark, f"{self.root}/{POINTER}", f"{name}\n")
         self._published_here.append(Release(number, kind, folder))
         _log.info("published %s", folder)
 
@@ -80,12 +96,13 @@ class Releases:
 
     def _find(self, numbers: str) -> list[Release]:
         filesystem, pattern = locate(self._spark, f"{self.root}/{numbers}-*-*/{MARKER}")
-        by_number = {}
-        for marker in filesystem.globStatus(pattern) or ():
-            name = marker.getPath().toString().split("/")[-2]
-            number, kind, _ = name.split("-")
-            by_number[int(number)] = Release(int(number), kind, f"{self.root}/{name}")
-        return sorted(by_number.values())
+        markers = filesystem.globStatus(pattern) or ()
+        found = (self._named(marker.getPath().toString().split("/")[-2]) for marker in markers)
+        return sorted({release.number: release for release in found}.values())
+
+    def _named(self, name: str) -> Release:
+        number, kind, _ = name.split("-")
+        return Release(int(number), kind, f"{self.root}/{name}")
 
 
 def releases_at(spark: SparkSession, root: str | None, label: str) -> Releases:
@@ -93,8 +110,8 @@ def releases_at(spark: SparkSession, root: str | None, label: str) -> Releases:
     return Releases(spark, root or f"{home_folder(spark)}/{label}")
 
 
-def read_parquet_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+def read_parquet_folders(spark: SparkSession, folders: Sequence[str], schema: str, **options: bool) -> DataFrame:
     """The rows of all the folders; an empty table if there are none."""
     if not folders:
         return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).options(**options).parquet(*folders)

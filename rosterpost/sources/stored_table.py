@@ -1,13 +1,16 @@
 """A Parquet table that numbered batches are merged into, each exactly once."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.operators.grouping import keep_latest
 from rosterpost.sources.releases import Release, Releases, read_parquet_folders
+from rosterpost.workspace import read_small_file, write_small_file
 
 MAX_FOLDERS_READ = 32
+_HISTORY = "_MERGED_BEFORE"
 
 
 class StoredTable:
@@ -33,8 +36,8 @@ class StoredTable:
         self._max_folders = max_folders
 
     def has_merged(self, batch: int) -> bool:
-        """Whether this batch or a later one is in the table."""
-        return any(release.number >= batch for release in self._live())
+        """Whether this very batch is in the table. One that was skipped is not, and cannot be merged any more."""
+        return any(first <= batch <= last for first, last in self._merged(self._live()))
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace these rows, one per key, as batch number ``batch``, which must be new."""
@@ -43,9 +46,12 @@ class StoredTable:
             raise ValueError(f"batch {batch} does not follow batch {live[-1].number}")
         rows = changes.selectExpr("*", f"{batch}L AS _batch")
         if len(live) < self._max_folders:
-            self._commit(rows, batch, "changes")
+            with self._releases.publish(batch, "changes") as folder:
+                rows.write.parquet(folder)
         else:
-            self._commit(self._newest(self._versions(live).unionByName(rows)), batch, "snapshot")
+            with self._releases.publish(batch, "snapshot") as folder:
+                self._newest(self._versions(live).unionByName(rows)).write.parquet(folder)
+                write_small_file(self._spark, f"{folder}/{_HISTORY}", json.dumps(self._merged(live)))
             # The folders that have just been superseded stay for reads that are under way.
             self._releases.discard_own(before=live[0].number)
 
@@ -63,9 +69,16 @@ class StoredTable:
         live = self._live()
         return [release.path for release in self._releases.committed() if release < live[0]]
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
-        with self._releases.publish(batch, kind) as folder:
-            rows.write.parquet(folder)
+    def _merged(self, live: Sequence[Release]) -> list[list[int]]:
+        """The first and last number of each unbroken run of merged batches. A snapshot records those before it."""
+        has_snapshot = live and live[0].kind == "snapshot"
+        runs = json.loads(read_small_file(self._spark, f"{live[0].path}/{_HISTORY}")) if has_snapshot else []
+        for release in live:
+            if runs and runs[-1][1] + 1 == release.number:
+                runs[-1][1] = release.number
+            else:
+                runs.append([release.number, release.number])
+        return runs
 
     def _live(self) -> list[Release]:
         """The newest snapshot and the batches since."""

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -24,6 +25,38 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_listed(spark: SparkSession, file: str) -> tuple[JavaObject, JavaObject]:
+    """:func:`locate` for a file as Spark names it, with percent escapes."""
+    return locate(spark, unquote(file))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file that fits in the driver."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Set a file's text in one step, so that a reader finds the old or the new one and never a part."""
+    filesystem, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(draft, location):
+        # Some storage replaces a file only when asked to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, location, options)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = locate(spark, path)

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rosterpost.plans.stores import AddressStore, AudienceStore
+from rosterpost.queries.changes import audience_upsert, merge_address_batch
 from rosterpost.sources.layouts import ADDRESSES, CONTACTS
 from rosterpost.sources.releases import Releases
 from rosterpost.sources.stored_table import StoredTable
 from rosterpost.workspace import materialize, shared_folder
-from tests.support import bag, frame
+from tests.support import bag, frame, write_tables
 
 
 def cluster_session(conf: dict) -> SimpleNamespace:
@@ -46,6 +47,8 @@ def test_only_complete_releases_count(spark, tmp_path):
         spark.range(3).write.parquet(second)
     assert [(release.number, release.path) for release in releases.committed()] == [(1, first), (2, second)]
     assert killed.exists()
+    assert tmp_path / (tmp_path / "CURRENT").read_text().strip() == Path(second) == Path(releases.current())
+    assert releases.superseded() == [first]
 
 
 def test_a_stored_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
@@ -106,3 +109,34 @@ def test_an_older_address_never_overwrites_a_newer_one(spark, tmp_path):
         row = {"row_no": row_no, "member_id": 1, "street": day, "updated_on": day}
         store.merge(frame(spark, [row], ADDRESSES.schema), batch)
     assert bag(store.read()) == bag([(1, 2, "10/1/2024", None, None, None, 2)])
+
+
+def test_a_skipped_batch_is_not_taken_for_a_replay_even_after_a_snapshot(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", keys=(), max_folders=1)
+    for batch in (0, 2, 3, 6):
+        table.upsert(spark.range(1), batch)
+    assert [batch for batch in range(8) if table.has_merged(batch)] == [0, 2, 3, 6]
+
+
+@pytest.mark.parametrize("query", [audience_upsert, merge_address_batch])
+def test_merging_into_a_lasting_table_needs_a_number(spark, empty, tmp_path, query):
+    with pytest.raises(ValueError, match="needs the number"):
+        query(spark, empty, str(tmp_path))
+
+
+def test_a_new_address_batch_is_merged_or_refused_but_never_ignored(spark, tmp_path):
+    def merge(member: int, batch: int) -> set[int]:
+        folder = write_tables(tmp_path / f"member{member}", member_addresses=[{"member_id": member}])
+        return {row.member_id for row in merge_address_batch(spark, folder, str(tmp_path / "out"), batch).collect()}
+
+    assert (merge(10, batch=0), merge(12, batch=2), merge(10, batch=0)) == ({10}, {10, 12}, {10, 12})
+    with pytest.raises(ValueError, match="batch 1 does not follow batch 2"):
+        merge(11, batch=1)
+
+
+def test_the_next_run_unsubscribes_a_new_opt_out(spark, tmp_path):
+    allowing, refusing = ([{"work_email": "a", "email_allowed": flag}] for flag in ("TRUE", "FALSE"))
+    for run, contacts in ((2, allowing), (3, refusing)):
+        folder = write_tables(tmp_path / f"run{run}", prior_contacts=allowing, member_contacts=contacts)
+        stored = audience_upsert(spark, folder, str(tmp_path / "out"), run)
+    assert bag(stored.select("subscribed", "first_run", "changed_run")) == bag([(False, 1, 3)])
