@@ -8,6 +8,7 @@ from rosterpost.operators.joins import enrich
 from rosterpost.operators.ordering import with_previous
 from rosterpost.operators.rules import drop_null_results
 from rosterpost.sources.deliveries import with_headers, with_status
+from rosterpost.workspace import materialize
 
 # Files are copies if they agree in these. The digest stands in for the content in every shuffle.
 COPY_KEYS = ("export_name", "digest")
@@ -44,8 +45,8 @@ def check_files(files: DataFrame) -> DataFrame:
         "bigint(size(filter(widths, width -> width < size(headers)))) AS n_short",
         "bigint(size(filter(widths, width -> width > size(headers)))) AS n_long",
     )
-    digests = files.selectExpr("file_id", "export_name", DIGEST)
-    resent = aggregate(digests, COPY_KEYS, first_id="min(file_id)", n_copies="count(*)").where("n_copies > 1")
+    checked = materialize(checked)
+    resent = aggregate(checked, COPY_KEYS, first_id="min(file_id)", n_copies="count(*)").where("n_copies > 1")
     return enrich(checked, resent, COPY_KEYS).selectExpr(
         "* EXCEPT (digest, first_id, n_copies)", "nullif(first_id, file_id) AS resent_of"
     )

@@ -12,26 +12,33 @@ from rosterpost.functions import csv_text
 from rosterpost.functions.numbers import is_bad_integer
 from rosterpost.functions.sql import Constant, computed_once, is_among, literal, literals
 from rosterpost.functions.text import null_if_missing, strip
+from rosterpost.operators.columns import union_all
 from rosterpost.sources.layouts import EXPORTS, Field, Layout
+from rosterpost.workspace import locate_listed
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<export name>/<file id>.csv``, as rows. Ids rise in order of sending.
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row for."""
+    spark = files.sparkSession
+    scanned = {name for (name,) in files.selectExpr("input_file_name()").collect()}
+    rows = []
+    for name in set(files.inputFiles()) - scanned:
+        filesystem, location = locate_listed(spark, name)
+        rows.append((location.toString(), filesystem.getFileStatus(location).getModificationTime()))
+    found = spark.createDataFrame(rows, "path string, millis bigint")
+    return found.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "binary('') AS content")
 
-    Spark passes over files of zero bytes, so those give no row.
-    """
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<export name>/<file id>.csv``, empty ones too, as rows. Ids rise in order of sending."""
     name = r"regexp_extract(path, r'/(\d+)\.csv$', 1)"
     unnumbered = "raise_error(concat('a delivered file must be named by its number: ', path))"
-    return (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .load(folder)
-        .selectExpr(
-            f"coalesce(try_cast({name} AS bigint), {unnumbered}) AS file_id",
-            "split_part(path, '/', -2) AS export_name",
-            "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
-            "make_valid_utf8(string(content)) AS content",
-        )
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
+    return union_all([files, _empty_files(files)]).selectExpr(
+        f"coalesce(try_cast({name} AS bigint), {unnumbered}) AS file_id",
+        "split_part(path, '/', -2) AS export_name",
+        "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
+        "make_valid_utf8(string(content)) AS content",
     )
 
 

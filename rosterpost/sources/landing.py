@@ -5,12 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterpost.functions.sql import literal
+from rosterpost.functions.sql import is_among, literal
 from rosterpost.sources.deliveries import split_records, with_status
 from rosterpost.sources.exports import Exports
 from rosterpost.sources.layouts import EXPORTS, Layout
 from rosterpost.sources.releases import read_parquet_folders
-from rosterpost.workspace import exists, run_together
+from rosterpost.workspace import run_together
 
 QUARANTINE = "quarantine"
 
@@ -50,8 +50,10 @@ class LandedRecords(Exports):
         return self._read(tables, "export_name string, reason string")
 
     def _read(self, tables: Sequence[str], schema: str) -> DataFrame:
-        paths = [f"{folder}/table={table}" for folder in self._folders for table in tables]
-        return read_parquet_folders(self._spark, [path for path in paths if exists(self._spark, path)], schema)
+        # Spark lists all folders in parallel, and skips the other tables' files by their path.
+        records = read_parquet_folders(self._spark, self._folders, schema, recursiveFileLookup=True)
+        wanted = is_among("split_part(_metadata.file_path, '/', -2)", (f"table={table}" for table in tables))
+        return records.where(wanted) if self._folders else records
 
 
 def land_files(files: DataFrame, folder: str, exports: Sequence[Layout] = EXPORTS) -> LandedRecords:

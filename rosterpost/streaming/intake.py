@@ -1,6 +1,7 @@
 """Continuous loading of delivered CSV files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterpost.operators.columns import union_all
 from rosterpost.operators.grouping import aggregate
@@ -11,7 +12,9 @@ from rosterpost.sources.landing import LandedRecords, land_records
 from rosterpost.sources.releases import Releases
 from rosterpost.sources.stored_table import StoredTable
 from rosterpost.streaming.jobs import StreamJob
+from rosterpost.workspace import materialize
 
+_MAX_BROADCAST_FILES = 200_000
 _LEDGER_SCHEMA = (
     "batch bigint, file_id bigint, export_name string, digest string, status string, missing_headers array<string>"
 )
@@ -63,9 +66,15 @@ class FileIntake(StreamJob):
 
     def _ledger_entries(self, files: DataFrame, batch: int) -> DataFrame:
         """A file is the original of its content if no earlier batch had it and it is this batch's first."""
-        firsts = aggregate(files.selectExpr("export_name", DIGEST, "file_id"), COPY_KEYS, original="min(file_id)")
-        originals = firsts.join(self.ledger(), list(COPY_KEYS), "left_anti")
-        checked = with_status(files).selectExpr("file_id", "export_name", DIGEST, "status", "missing_headers")
+        checked = materialize(
+            with_status(files).selectExpr("file_id", "export_name", DIGEST, "status", "missing_headers")
+        )
+        digests = checked.select(*COPY_KEYS)
+        # With the batch's digests at hand, the ledger's other rows are dropped as they are scanned.
+        is_small = checked.count() <= _MAX_BROADCAST_FILES
+        known = self.ledger().join(F.broadcast(digests) if is_small else digests, list(COPY_KEYS), "left_semi")
+        firsts = aggregate(checked, COPY_KEYS, original="min(file_id)")
+        originals = firsts.join(known.where("status <> 'copy'"), list(COPY_KEYS), "left_anti")
         return enrich(checked, originals, COPY_KEYS).selectExpr(
             f"{batch}L AS batch",
             "file_id",

@@ -11,8 +11,9 @@ from rosterpost.cli import STREAMS
 from rosterpost.plans.audiences import ROLE_FLAGS
 from rosterpost.sources.exports import Tables
 from rosterpost.sources.layouts import CONTACTS, EXPORTS
+from rosterpost.streaming.intake import FileIntake
 from rosterpost.streaming.jobs import Feeds
-from tests.support import SCHEMAS, arrow_table, bag, by_sql, read_tables, settings, write_tables
+from tests.support import SCHEMAS, arrow_table, bag, by_sql, frame, read_tables, settings, write_tables
 
 STATIC_TABLES = ("code_maps", "header_map", "prior_contacts", "match_reviews")
 
@@ -140,3 +141,29 @@ def test_intake_fills_the_typed_tables_and_the_quarantine(spark, awkward, tmp_pa
 
     assert bag(intake.records().table(CONTACTS)) == of_originals("load_contact_files")
     assert bag(intake.records().quarantine().drop("record")) == of_originals("export_quarantine")
+
+
+def rows_shuffled(spark, job_group: str) -> int:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    ran = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+    return sum(stage.shuffleWriteRecords() for stage in ran)
+
+
+def test_a_late_batch_shuffles_no_more_of_the_ledger_than_an_early_one(spark, tmp_path):
+    def files(ids):
+        rows = [{"file_id": n, "export_name": "job_sites", "content": str(n % 10_000)} for n in ids]
+        return frame(spark, rows, SCHEMAS["export_files"]).coalesce(1)
+
+    def cost_of(ids, batch: int) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"batch {batch}")
+        intake._store(files(ids), batch)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return rows_shuffled(spark, f"batch {batch}")
+
+    intake = FileIntake(files([]), str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        costs = [cost_of(ids, batch) for batch, ids in enumerate([[0], [1, 10_000], range(2, 3000), [3000, 20_000]])]
+    assert 0 < costs[3] <= costs[1] < 20
+    assert bag(intake.ledger().where("status = 'copy'").select("file_id")) == bag([(10_000,), (20_000,)])
