@@ -5,14 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.dates import parse_time
-from rosterpost.functions.text import is_false, is_true
-from rosterpost.operators.grouping import keep_latest
+from rosterpost.functions.sql import names_where
+from rosterpost.functions.text import fold, is_false, is_true, street_key, zip_key
+from rosterpost.operators.columns import set_columns, union_all
+from rosterpost.operators.grouping import aggregate, keep_latest
+from rosterpost.operators.joins import enrich
 from rosterpost.operators.rules import drop_null_keys, suppress
 from rosterpost.plans.audiences import ADDRESS_COLUMNS, SITE_COLUMNS
+from rosterpost.workspace import materialize
 
 # The latest address has the latest readable update time; among equals, the later row.
 ADDRESS_RECENCY = ("updated_time", "row_no")
 
+# For each column that can be filled, what the evidence must agree in and what it then supplies.
+_FILLED_FROM = {
+    "city": (["zip_key"], "city"),
+    "state": (["zip_key"], "state"),
+    "zip": (["street_key", "city_key"], "zip_key"),
+}
+
 
 def address_versions(addresses: DataFrame) -> DataFrame:
     """All members' address rows with ``updated_time``, blank where mail is refused or the address bad."""
@@ -34,6 +45,41 @@ def latest_addresses(addresses: DataFrame, columns: Sequence[str] = ADDRESS_COLU
     return keep_latest(versions, ["member_id"], ADDRESS_RECENCY).selectExpr("member_id", *columns)
 
 
+def _with_postal_keys(rows: DataFrame) -> DataFrame:
+    return set_columns(
+        rows, street_key=f"nullif({street_key('street')}, '')", city_key=fold("city"), zip_key=zip_key("zip")
+    )
+
+
+def _commonest(evidence: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Per key, the column's commonest value under the name; in a tie the lowest."""
+    counts = aggregate(drop_null_keys(evidence, [*keys, column]), [*keys, column], n_rows="count(*)")
+    return aggregate(counts, keys, **{name: f"min_by({column}, (-n_rows, {column}))"})
+
+
+def completed_addresses(addresses: DataFrame) -> DataFrame:
+    """The mailable latest addresses, with gaps filled from all rows that are not marked bad.
+
+    A city or state is the commonest of its ZIP code, and a ZIP code the commonest of its street and
+    city. Filled values fill no others, and ``filled_columns`` names them.
+    """
+    homes = materialize(drop_null_keys(latest_addresses(addresses), ["street"]))
+    evidence = _with_postal_keys(addresses.where(f"NOT {is_true('bad_address')}"))
+    has_gap = " OR ".join(f"{column} IS NULL" for column in _FILLED_FROM)
+
+    gapped = _with_postal_keys(homes.where(has_gap))
+    for column, (keys, source) in _FILLED_FROM.items():
+        gapped = enrich(gapped, _commonest(evidence, keys, source, f"usual_{column}"), keys)
+    is_filled = {column: f"{column} IS NULL AND usual_{column} IS NOT NULL" for column in _FILLED_FROM}
+    filled = gapped.selectExpr(
+        "member_id",
+        "street",
+        *(f"coalesce({column}, usual_{column}) AS {column}" for column in _FILLED_FROM),
+        f"{names_where(is_filled)} AS filled_columns",
+    )
+    return union_all([filled, homes.where(f"NOT ({has_gap})").selectExpr("*", "array() AS filled_columns")])
+
+
 def work_sites(sites: DataFrame) -> DataFrame:
     """The distinct addresses of each job. A job with two sites, or two spellings of one, keeps both."""
     return sites.withColumnRenamed("street", "work_address").selectExpr("job_id", *SITE_COLUMNS).distinct()

@@ -20,7 +20,7 @@ from rosterpost.plans.channels import phone_owners
 from rosterpost.plans.contacts import first_contact_rows
 from rosterpost.plans.contracts import contract_codes_by_member
 from rosterpost.plans.jobs import current_jobs
-from rosterpost.plans.members import ROLE_TITLES, enrolled_members, join_by_member, role_flags
+from rosterpost.plans.members import enrolled_members, join_by_member, role_flags
 from rosterpost.plans.register import listed_emails
 from rosterpost.sources.exports import Exports
 
@@ -126,15 +126,3 @@ def reach(exports: Exports) -> DataFrame:
     return totals.where("n_members > 0 OR level = 'total'").selectExpr(
         "level", "* EXCEPT (level)", "try_divide(n_any_email, n_members) AS email_share"
     )
-
-
-def stewards_by_site(contacts: DataFrame, sites: DataFrame, positions: DataFrame) -> DataFrame:
-    """Every work site's members, stewards, and members per steward."""
-    job_sites = drop_null_keys(sites, ["work_site_code"]).selectExpr("job_id", "work_site_code").distinct()
-    stewards = role_flags(positions, {"is_steward": ROLE_TITLES["is_steward"]})
-    holders = drop_null_keys(contacts, ["job_id", "member_id"]).selectExpr("job_id", "member_id").distinct()
-    # An inner join can be split on either side; the sites without members are added back after it.
-    staffed = job_sites.join(enrich(holders, stewards, ["member_id"]), "job_id").drop("job_id")
-    staff = union_all([staffed, job_sites.drop("job_id")]).distinct()
-    counted = aggregate(staff, ["work_site_code"], n_members="count(member_id)", n_stewards="count(is_steward)")
-    return counted.selectExpr("*", "try_divide(n_members, n_stewards) AS members_per_steward")

@@ -1,8 +1,9 @@
 """Who can be reached, through which channel and by whom."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterpost.plans import channels, directory, estimates
+from rosterpost.plans import addresses, call_lists, channels, directory, estimates
 from rosterpost.plans.publishing import publish_table
 from rosterpost.sources.exports import Tables
 from rosterpost.sources.releases import releases_at
@@ -32,6 +33,11 @@ def household_mail_list(spark: SparkSession, folder: str, output: str | None = N
     return publish_table(households, releases_at(spark, output, "household-mail-list"))
 
 
+def complete_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The mailable home addresses, with a missing city, state or ZIP code filled from the others on file."""
+    return addresses.completed_addresses(Tables(spark, folder).addresses)
+
+
 def leadership_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Each local's presidents, board members, delegates, stewards and officers, with their best email."""
     return directory.leaders(Tables(spark, folder))
@@ -51,7 +57,17 @@ def reach_by_local(spark: SparkSession, folder: str) -> DataFrame:
 def steward_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many members each work site has per steward, and which sites have none."""
     tables = Tables(spark, folder)
-    return directory.stewards_by_site(tables.contacts, tables.sites, tables.positions)
+    return call_lists.stewards_by_site(tables.contacts, tables.sites, tables.positions)
+
+
+def steward_call_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish call lists that share the members who may be phoned evenly among their site's stewards."""
+    tables = Tables(spark, folder)
+    calls = call_lists.share_out_calls(tables.contacts, tables.sites, tables.positions)
+    # Members without a steward are on nobody's list, so they need not share a file.
+    by_steward = calls.repartition(F.expr("coalesce(steward_id, member_id)"))
+    together = by_steward.sortWithinPartitions("steward_id", "member_id")
+    return publish_table(together, releases_at(spark, output, "steward-call-lists"))
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from dataclasses import replace
 import pytest
 
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import HotKey, SaltedJoin, enrich, find_hot_keys, key_filters
+from rosterpost.operators.joins import HotKey, SaltedJoin, enrich, find_hot_keys, join_many, key_filters
 from rosterpost.operators.ordering import collapse_periods, first_rows, number_rows, with_previous
 from rosterpost.plans.audiences import PERSONAL
+from rosterpost.plans.call_lists import site_staff
 from rosterpost.plans.list_skew import measure_skew
 from rosterpost.plans.lists import ListParts
+from rosterpost.queries.steps.joins import work_emails_with_sites
 from rosterpost.sources.exports import Tables
 from tests.support import bag, frame, physical_plan, settings, write_tables
 
@@ -75,6 +77,40 @@ def test_enriching_from_an_aggregate_lets_spark_split_the_hot_key(spark):
         assert "skew=true" in physical_plan(enriched)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_on_a_grid_equals_a_plain_one(spark, how):
+    keys = {"both": (30, 20), "left only": (25, 0), "long": (40, 1), "wide": (1, 40), "cold": (2, 2), None: (12, 5)}
+    left = frame(spark, [(k, i // 2) for k, (n, _) in keys.items() for i in range(n)], "key string, l bigint")
+    right = frame(spark, [(k, i // 9) for k, (_, n) in keys.items() for i in range(n)], "key string, r bigint")
+    assert bag(join_many(left, right, ["key"], how, rows_per_lane=9)) == bag(left.join(right, "key", how))
+
+
+def test_a_job_with_thousands_of_holders_and_sites_is_shared_out(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        member_contacts=[{"member_id": n, "job_id": 1, "work_email": str(n)} for n in range(3000)],
+        job_sites=[{"job_id": 1, "work_site_code": str(n)} for n in range(3000)],
+    )
+    tables = Tables(spark, folder)
+    for joined in (site_staff(tables.contacts, tables.sites, tables.positions), work_emails_with_sites(spark, folder)):
+        sizes = [n for _, n in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        assert sum(sizes) == 3000 * 3000 > 3 * max(sizes)
+
+
+@pytest.mark.parametrize("kind", ["int", "decimal(9, 2)", "string"])
+def test_enriching_matches_keys_of_different_types(spark, kind):
+    with settings(spark, AS_ON_A_CLUSTER):
+        rows = spark.range(1, 2).selectExpr(f"CAST(id AS {kind}) AS key")
+        enriched = enrich(rows, frame(spark, [(1, "one")], "key bigint, name string"), ["key"])
+        assert [row.name for row in enriched.collect()] == ["one"]
+        assert "hashpartitioning(xxhash64" in physical_plan(enriched)
+
+
+def test_first_rows_are_numbered_from_one_even_if_there_are_fewer_than_asked_for(spark):
+    with settings(spark, AS_ON_A_CLUSTER):
+        assert bag(first_rows(spark.range(4, numPartitions=4), ["id"], 10)) == bag((n, n + 1) for n in range(4))
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, [(None,), (0,)], "key bigint")
     details = frame(spark, [(None, "none"), (0, "zero")], "key bigint, name string")
