@@ -13,7 +13,10 @@ from rosterpost.queries.lists import publish_from_csv
 from rosterpost.session import create_session
 from rosterpost.sources.deliveries import read_delivery_folder
 from rosterpost.sources.exports import Tables
+from rosterpost.sources.layouts import EXPORTS
+from rosterpost.sources.releases import Releases
 from rosterpost.streaming import tables as live
+from rosterpost.streaming.export_feeds import ExportFeed, catch_up_feeds
 from rosterpost.streaming.intake import FileIntake
 from rosterpost.streaming.jobs import Feeds, StreamJob
 from rosterpost.streaming.opt_outs import OptOutFeed
@@ -37,7 +40,9 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return publish_from_csv(spark, args.exports, args.output, args.seed, dict(args.header), not args.single_line)
+    return publish_from_csv(
+        spark, args.exports, args.output, args.seed, dict(args.header), args.multi_line, dict(args.input)
+    )
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,6 +64,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    feeds = Feeds(spark, args.tables)
+    return catch_up_feeds(spark, [ExportFeed(feeds, layout, f"{args.state}/{layout.name}") for layout in EXPORTS])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterpost", description="Mailing lists from membership exports.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -72,9 +82,16 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument(
         "--header", type=_assignment, action="append", default=[], metavar="COLUMN=HEADER", help="an unusual header"
     )
-    publish.add_argument("--single-line", action="store_true", help="no field holds a line break; split large files")
+    publish.add_argument(
+        "--input", type=_assignment, action="append", default=[], metavar="NAME=PATH", help="an input kept elsewhere"
+    )
+    publish.add_argument("--multi-line", action="store_true", help="fields may hold line breaks; files are not split")
     publish.set_defaults(action=_publish)
 
+    current = commands.add_parser("current", help="print the folder of the release that is served")
+    current.add_argument("output", help="folder under which releases are written")
+    current.add_argument("--superseded", action="store_true", help="print the earlier releases instead")
+
     run = commands.add_parser("run", help="run a query over a folder of Parquet tables")
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("tables", help="folder of Parquet tables")
@@ -94,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("state", help="folder for the result and the checkpoint")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
     stream.set_defaults(action=_stream)
+
+    feeds = commands.add_parser("feeds", help="store each export's new Parquet files, stopping at incomplete ones")
+    feeds.add_argument("tables", help="folder in whose <export>.parquet folders the files arrive")
+    feeds.add_argument("state", help="folder for the stored tables and the checkpoints")
+    feeds.set_defaults(action=_feeds)
     return parser
 
 
@@ -114,6 +136,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
         return
+    if args.command == "current":
+        releases = Releases(create_session(args.master), args.output)
+        print(*(releases.superseded() if args.superseded else [releases.current()]), sep="\n")
+        return
     if args.command == "run":
         try:
             args.options = _query_options(args)

@@ -19,6 +19,12 @@ class MissingColumnsError(ValueError):
         super().__init__("; ".join(f"{table} lacks {names}" for table, names in self.missing.items()))
 
 
+def fail_on_missing(missing: Mapping[str, Iterable[str]]) -> None:
+    """Raise one error for all the tables that lack columns, if there are any."""
+    if lacking := {table: columns for table, columns in missing.items() if columns}:
+        raise MissingColumnsError(lacking)
+
+
 def require_columns(df: DataFrame, expected: Iterable[str], table: str = "the table") -> DataFrame:
     """Return the frame if it has the expected columns; further ones do no harm."""
     if absent := set(expected).difference(df.columns):

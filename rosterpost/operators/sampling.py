@@ -3,12 +3,17 @@
 Each row draws a lot by hashing the seed with its identity, and the lowest lots win.
 """
 
-from collections.abc import Sequence
+import heapq
+import random
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterpost.functions.sql import quote, struct
+from rosterpost.functions.sql import Constant, is_among, literals, quote, struct
+from rosterpost.operators.grouping import aggregate
 
 
 def _lot(identity: Sequence[str], seed: int) -> str:
@@ -30,3 +35,57 @@ def sample_per_group(df: DataFrame, group: str, n: int, identity: Sequence[str],
     order = f"{_lot(identity, seed)}, {struct(identity)}"
     drawn = df.selectExpr("*", f"row_number() OVER (PARTITION BY {quote(group)} ORDER BY {order}) AS draw")
     return drawn.where(f"draw <= {int(n)}")
+
+
+def _rising_lots(place: int, group: Row, rng: random.Random) -> Iterator[tuple[float, int]]:
+    """The exponential lots of a group's pairs from the lowest up; each gap follows from how many are left."""
+    lot = group.lowest_lot
+    for n_left in range(group.n_left * group.n_right - 1, -1, -1):
+        yield lot, place
+        lot += rng.expovariate(max(n_left, 1))
+
+
+def _winning_pairs(groups: Sequence[Row], n: int, seed: int) -> Iterator[tuple[Constant, int, int]]:
+    """Key, left draw and right draw of the ``n`` pairs with the lowest lots.
+
+    A side's rows are themselves taken in random order, so they can be numbered as they first win.
+    """
+    rng = random.Random(seed)
+    lots = heapq.merge(*(_rising_lots(place, group, rng) for place, group in enumerate(groups)))
+    for place, n_won in Counter(place for _, place in islice(lots, n)).items():
+        group, lefts, rights = groups[place], {}, {}
+        for cell in rng.sample(range(group.n_left * group.n_right), n_won):
+            row, column = divmod(cell, group.n_right)
+            yield group.key, lefts.setdefault(row, len(lefts) + 1), rights.setdefault(column, len(rights) + 1)
+
+
+def sample_left_join(
+    left: DataFrame, right: DataFrame, key: str, n: int, identities: tuple[Sequence[str], Sequence[str]], seed: int
+) -> DataFrame:
+    """``n`` rows of a left join, each equally likely, without making the join's other rows.
+
+    The lowest of a key's many lots can be drawn in one step from the number of its pairs, and only
+    the ``n`` keys with the lowest of those can hold a winner. ``identities`` tell each side's rows apart.
+    """
+    name = quote(key)
+    right = right.where(f"{name} IS NOT NULL")
+    sides = left.selectExpr(f"{name} AS key", "true AS is_left").union(right.selectExpr(name, "false"))
+    sizes = aggregate(sides, ["key"], n_left="count_if(is_left)", n_right="greatest(count_if(NOT is_left), 1)")
+    uniform = f"(shiftrightunsigned({_lot(['key'], seed)}, 11) + 1) / pow(2, 53)"
+    weighed = sizes.where("n_left > 0").selectExpr("*", f"-ln({uniform}) / n_left / n_right AS lowest_lot")
+    winners = list(_winning_pairs(weighed.orderBy("lowest_lot", "key").take(n), n, seed))
+    if not winners:
+        return left.join(right, key, "left").limit(0)
+
+    keys = {value for value, _, _ in winners}
+    has_won = f"{is_among(name, sorted(keys - {None}))} OR ({name} IS NULL AND {None in keys})"
+    lefts, rights = (
+        sample_per_group(side.where(has_won), key, n, identity, seed)
+        for side, identity in zip((left, right), identities)
+    )
+    rows = ", ".join(f"({literals(winner)})" for winner in winners)
+    drawn = left.sparkSession.sql(f"VALUES {rows} AS winners(_key, _left, _right)")
+    with_left = drawn.join(lefts, F.expr(f"_key <=> {name} AND _left = draw")).selectExpr(
+        *map(quote, left.columns), "_right AS draw"
+    )
+    return with_left.join(rights, [key, "draw"], "left").drop("draw")

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rosterpost.functions.sql import is_among, struct
 from rosterpost.operators.clean import normalize_emails
 from rosterpost.operators.grouping import aggregate, keep_first, unpivot_slots
 from rosterpost.operators.rules import drop_null_keys, keep_unless_false, suppress_by_consent
-from rosterpost.plans.audiences import NAME_COLUMNS, Audience
+from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, NAME_COLUMNS, Audience
 
 OWNER_COLUMNS = ("member_id", "job_id", *NAME_COLUMNS, "cell_phone")
 
@@ -34,6 +35,15 @@ def email_owners(
     return owners.selectExpr("email", "row_no", *columns, *measures)
 
 
+def owners_on_both_lists(contacts: DataFrame) -> DataFrame:
+    """Each mailable email with a struct per list, of its owner there as in :func:`email_owners`, or null."""
+    allowing = suppress_by_consent(keep_unless_false(contacts, "email_allowed"), {"phone_allowed": ["cell_phone"]})
+    claims = email_claims(allowing, EMAIL_COLUMNS, ["row_no", *OWNER_COLUMNS])
+    first = f"min({struct(['slot', 'row_no', *OWNER_COLUMNS])})"
+    owners = {each.name: f"{first} FILTER (WHERE {is_among('slot', each.slots)})" for each in AUDIENCES}
+    return aggregate(claims, ["email"], **owners)
+
+
 def first_contact_rows(contacts: DataFrame, **measures: str) -> DataFrame:
     """``row_no`` and the names of each member's first contact row, and measures over all its rows."""
     known = drop_null_keys(contacts, ["member_id"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.dates import parse_time
+from rosterpost.functions.sql import is_among, struct
 from rosterpost.operators.clean import coerce_integers
 from rosterpost.operators.columns import set_columns
 from rosterpost.operators.grouping import aggregate, keep_first, keep_latest
@@ -58,6 +59,18 @@ def jobs_by_email(
     return code_jobs(chosen, codes).selectExpr("email", "row_no", *columns)
 
 
+def jobs_on_lists(jobs: DataFrame, audiences: Sequence[Audience], columns: Sequence[str]) -> DataFrame:
+    """Each email with a struct ``<list>_job`` per audience, of the job that :func:`choose_jobs` chooses, or null."""
+    slots = [column for audience in audiences for column in audience.email_columns]
+    claims = email_claims(active_jobs(jobs), slots, list(dict.fromkeys(["row_no", "type_date", *columns])))
+    latest, first = f"max({struct([*JOB_RECENCY, *columns])})", f"min({struct(['slot', 'row_no', *columns])})"
+    chosen = {}
+    for audience in audiences:
+        is_its_own = is_among("slot", map(slots.index, audience.email_columns))
+        chosen[f"{audience.name}_job"] = f"{latest if audience.takes_latest_job else first} FILTER (WHERE {is_its_own})"
+    return aggregate(with_type_time(claims), ["email"], **chosen)
+
+
 def latest_jobs(jobs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of each member's own latest job, active or not."""
     own = with_type_time(drop_null_keys(jobs, ["member_id"]))

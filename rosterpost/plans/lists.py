@@ -21,7 +21,7 @@ from rosterpost.operators.joins import SaltedJoin, key_filters
 from rosterpost.operators.lookup import CodeMaps
 from rosterpost.operators.ordering import first_rows
 from rosterpost.operators.profile import profile_fill
-from rosterpost.operators.sampling import sample_exact
+from rosterpost.operators.sampling import sample_left_join
 from rosterpost.plans.addresses import latest_addresses, work_sites
 from rosterpost.plans.audiences import (
     AUDIENCES,
@@ -29,13 +29,11 @@ from rosterpost.plans.audiences import (
     JOB_COLUMNS,
     MEMBER_FLAGS,
     NAME_COLUMNS,
-    PERSONAL,
     SITE_COLUMNS,
-    WORK,
     Audience,
 )
-from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners
-from rosterpost.plans.jobs import jobs_by_email
+from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners, owners_on_both_lists
+from rosterpost.plans.jobs import code_jobs, jobs_by_email, jobs_on_lists
 from rosterpost.plans.list_skew import ListSkew, measure_skew
 from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, join_by_member, role_flags
 from rosterpost.sources.exports import Exports
@@ -58,6 +56,12 @@ def finalize(rows: DataFrame, audience: Audience) -> DataFrame:
     return enforce_types(apply_rules(rows, FINAL_FORMS), audience.types)
 
 
+def _member_tables(exports: Exports, titles: RoleTitles) -> list[DataFrame]:
+    return [
+        enrolled_members(exports.enrolments), role_flags(exports.positions, titles), latest_addresses(exports.addresses)
+    ]
+
+
 @dataclass(frozen=True)
 class ListParts:
     """The prepared tables that lists are joined from. An audience's ``entries`` are its owners with their jobs."""
@@ -81,41 +85,40 @@ class ListParts:
         for audience in audiences:
             jobs[audience] = jobs_by_email(exports.jobs, codes, audience, JOB_COLUMNS).drop("row_no")
             entries[audience] = owners[audience].join(jobs[audience], "email", "left")
-        member_tables = (
-            enrolled_members(exports.enrolments),
-            role_flags(exports.positions, titles),
-            latest_addresses(exports.addresses),
-        )
-        return cls(owners, jobs, entries, work_sites(exports.sites), member_tables)
+        return cls(owners, jobs, entries, work_sites(exports.sites), _member_tables(exports, titles))
 
     @classmethod
     def prepare(
         cls, exports: Exports, codes: CodeMaps, audiences: Sequence[Audience], titles: RoleTitles = ROLE_TITLES
     ) -> Self:
-        """Lazy parts for these audiences' lists. The skew is measured while their plans are put together."""
-        steps = (
-            partial(measure_skew, exports.contacts, exports.sites),
-            partial(cls.unmeasured, exports, codes, audiences, titles),
-        )
-        skew, parts = run_together(exports.contacts.sparkSession, steps)
+        """Parts for these audiences' lists, from one pass over the contacts, the jobs and the sites.
+
+        The reduced tables are stored in the shared folder, and the skew is measured on them.
+        """
+        raw_columns = [column for column in JOB_COLUMNS if column != "contract_code"]
+        emails = owners_on_both_lists(exports.contacts)
+        if audiences:
+            emails = emails.join(jobs_on_lists(exports.jobs, audiences, raw_columns), "email", "left")
+        emails, sites = materialize_together([emails, work_sites(exports.sites)])
+
+        def listed(audience: Audience, *columns: str) -> DataFrame:
+            owner = (f"{audience.name}.{column}" for column in ("row_no", *OWNER_COLUMNS))
+            return emails.where(f"{audience.name}.slot IS NOT NULL").selectExpr("email", *owner, *columns)
+
+        def assemble() -> Self:
+            with_jobs = {each: listed(each, *(f"{each.name}_job.{name}" for name in raw_columns)) for each in audiences}
+            entries = {audience: code_jobs(rows, codes) for audience, rows in with_jobs.items()}
+            jobs = {audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()}
+            return cls(owners, jobs, entries, sites, _member_tables(exports, titles))
+
+        owners = {audience: listed(audience) for audience in AUDIENCES}
+        claims = union_all(rows.withColumnRenamed("email", each.email_columns[0]) for each, rows in owners.items())
+        skew, parts = run_together(sites.sparkSession, (partial(measure_skew, claims, sites), assemble))
         return replace(parts, skew=skew)
 
-    @classmethod
-    def store(cls, exports: Exports, codes: CodeMaps, titles: RoleTitles = ROLE_TITLES) -> Self:
-        """Parts for both lists that are computed once into the shared folder, for jobs with several outputs."""
-        lazy = cls.unmeasured(exports, codes, AUDIENCES, titles)
-        tables = [lazy.entries[PERSONAL], lazy.entries[WORK], lazy.sites, *lazy.member_tables]
-        personal, work, sites, *member_tables = materialize_together(tables)
-        entries = {PERSONAL: personal, WORK: work}
-        emails = union_all(rows.withColumnRenamed("email", each.email_columns[0]) for each, rows in entries.items())
-        return cls(
-            owners={audience: rows.drop(*JOB_COLUMNS) for audience, rows in entries.items()},
-            jobs={audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()},
-            entries=entries,
-            sites=sites,
-            member_tables=member_tables,
-            skew=measure_skew(emails, sites),
-        )
+    def stored(self) -> Self:
+        """The parts with the members' tables computed once too, for jobs with several outputs."""
+        return replace(self, member_tables=materialize_together(self.member_tables))
 
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
@@ -134,9 +137,10 @@ class ListParts:
         return by_member.finish(by_member.spread(self._with_sites(self.owners[audience])))
 
     def sample(self, audience: Audience, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-        """``n`` rows of the list, each equally likely. Only the drawn rows are filled in."""
-        identity = ["email", *SITE_COLUMNS, "other_email", "other_site"]
-        drawn = materialize(sample_exact(self.email_pairs(audience), n, identity, seed))
+        """``n`` rows of the list, each equally likely. Only the drawn rows are paired up and filled in."""
+        sides = self._with_sites(self.owners[audience]), self._other_emails(audience)
+        identities = ["email", *SITE_COLUMNS], ["other_email", "other_site"]
+        drawn = materialize(sample_left_join(*sides, "member_id", n, identities, seed))
         return keep_columns(self._narrowed_to(drawn)._filled_in(drawn, audience), audience.columns)
 
     def preview(self, audience: Audience, n: int = PREVIEW_SIZE) -> DataFrame:

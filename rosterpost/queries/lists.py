@@ -1,6 +1,6 @@
 """The finished lists, their samples and previews."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,9 @@ from rosterpost.operators.columns import union_all
 from rosterpost.plans import publishing, review
 from rosterpost.plans.audiences import AUDIENCES, PERSONAL, WORK, Audience
 from rosterpost.plans.lists import PREVIEW_SIZE, SAMPLE_SEED, SAMPLE_SIZE, ListParts
-from rosterpost.sources.csv_files import CsvExports
+from rosterpost.plans.runs import publish_run
 from rosterpost.sources.exports import Tables
+from rosterpost.sources.input_files import InputFiles, paths_in
 from rosterpost.sources.landing import land_files
 from rosterpost.sources.layouts import LIST_EXPORTS
 from rosterpost.sources.releases import releases_at
@@ -24,19 +25,25 @@ def publish_from_csv(
     output: str | None = None,
     seed: int = SAMPLE_SEED,
     source_headers: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
+    paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Turn a folder of CSV exports into the work list, the personal list and a sample for review.
 
+    Each input of :class:`InputFiles` is ``<folder>/<name>.csv``, unless ``paths`` names another place.
     The three are released together or not at all. Returns one row per output, describing its
-    files as read back. See :class:`CsvExports` for what the folder holds.
+    files as read back.
     """
-    exports = CsvExports(spark, folder, LIST_EXPORTS, source_headers, multi_line)
-    publishing.check_header_map(exports.header_map)
-    parts = ListParts.store(exports, exports.codes)
-    with releases_at(spark, output, "contact-lists").publish() as release:
-        publishing.write_both_lists(parts, exports.header_map, release, sample_size=SAMPLE_SIZE, seed=seed)
-    return publishing.describe_outputs(spark, exports.header_map, release)
+    inputs = InputFiles(spark, {**paths_in(spark, folder), **(paths or {})}, source_headers, multi_line)
+    release = publish_run(inputs, releases_at(spark, output, "contact-lists"), seed=seed)
+    return publishing.describe_outputs(spark, inputs.header_map, release)
+
+
+def _checked_parts(tables: Tables, audiences: Sequence[Audience]) -> ListParts:
+    """The parts of these lists, once it is certain that neither inputs nor lists lack a column."""
+    tables.require(LIST_EXPORTS)
+    publishing.check_header_map(tables.header_map, audiences)
+    return ListParts.prepare(tables, tables.codes, audiences)
 
 
 def _publish_rows(tables: Tables, rows: DataFrame, audience: Audience, output: str | None) -> DataFrame:
@@ -46,9 +53,7 @@ def _publish_rows(tables: Tables, rows: DataFrame, audience: Audience, output: s
 
 
 def _publish_list(tables: Tables, audience: Audience, output: str | None) -> DataFrame:
-    publishing.check_header_map(tables.header_map, [audience])
-    parts = ListParts.prepare(tables, tables.codes, [audience])
-    return _publish_rows(tables, parts.finished_list(audience), audience, output)
+    return _publish_rows(tables, _checked_parts(tables, [audience]).finished_list(audience), audience, output)
 
 
 def personal_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -66,16 +71,13 @@ def review_sample(
 ) -> DataFrame:
     """Publish random rows of the personal list, to be checked by eye before it is uploaded."""
     tables = Tables(spark, folder)
-    publishing.check_header_map(tables.header_map, [PERSONAL])
-    parts = ListParts.prepare(tables, tables.codes, [PERSONAL])
-    return _publish_rows(tables, parts.sample(PERSONAL, n, seed), PERSONAL, output)
+    return _publish_rows(tables, _checked_parts(tables, [PERSONAL]).sample(PERSONAL, n, seed), PERSONAL, output)
 
 
 def lists_by_local(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish both lists with one folder per local, and count what each folder holds."""
     tables = Tables(spark, folder)
-    publishing.check_header_map(tables.header_map)
-    parts = ListParts.store(tables, tables.codes)
+    parts = _checked_parts(tables, AUDIENCES).stored()
     with releases_at(spark, output, "lists-by-local").publish() as release:
         publishing.write_both_lists(parts, tables.header_map, release, by_local=True)
     return publishing.count_by_local(publishing.read_both_lists(spark, tables.header_map, release))
@@ -87,7 +89,7 @@ def lists_from_export_files(spark: SparkSession, folder: str, output: str | None
     publishing.check_header_map(tables.header_map)
     codes = tables.codes
     with releases_at(spark, output, "lists-from-files").publish() as release:
-        parts = ListParts.store(land_files(tables.files, release), codes)
+        parts = ListParts.prepare(land_files(tables.files, release), codes, AUDIENCES).stored()
         publishing.write_both_lists(parts, tables.header_map, release)
     return publishing.read_both_lists(spark, tables.header_map, release)
 

@@ -2,33 +2,35 @@
 
 import csv
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rosterpost.functions import csv_text
 from rosterpost.functions.numbers import is_bad_integer
-from rosterpost.functions.sql import computed_once, literal, quote
-from rosterpost.functions.text import WHITE_SPACE, null_if_missing, strip
+from rosterpost.functions.sql import is_among, literal, quote
+from rosterpost.functions.text import WHITE_SPACE, matches, null_if_missing, strip
 from rosterpost.operators.columns import MissingColumnsError, union_all
-from rosterpost.operators.lookup import CodeMaps
+from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.rules import fail_where
-from rosterpost.sources.exports import Exports
-from rosterpost.sources.header_map import HeaderMap
-from rosterpost.sources.large_csv import FILE_ORDER, holds_file_over, read_records
-from rosterpost.sources.layouts import CODE_MAP_COLUMNS, HEADER_MAP_COLUMNS, LIST_EXPORTS, Layout
-from rosterpost.workspace import exists, run_together
-
-MAX_TASK_BYTES = 256 * 2**20
+from rosterpost.sources.layouts import Layout
 
 # Quotes are doubled. Records are split at LF, which also serves CRLF files and, unlike Spark's
 # detection of the ending, leaves line breaks inside quotes as they are.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_MAX_HEADER_LINES = 20
-_LOOKUP_FILES = {"unit": "unit_codes", "member_type": "member_type_codes", "contract": "contract_codes"}
+# A field is wrapped in quotes, or else does not start with one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_HAS_QUOTE = """contains(_record, '"')"""
+_SHOWN_CHARACTERS = 30
+_BLANK_LINES = [mark + ending for mark in ("", csv_text.BYTE_ORDER_MARK) for ending in ("", "\r")]
+
+
+class CutOffFileError(ValueError):
+    """A file holds an odd number of quotes, so it may end inside a field."""
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -50,12 +52,20 @@ def read_written_csv(
     return rows.selectExpr(*(f"{quote(name)} AS {quote(column)}" for name, column in zip(names, types)))
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header record of a file, or of one file of a folder, as it is written."""
+def read_header(spark: SparkSession, path: str, file: str | None = None) -> list[str]:
+    """The header record, as it is written, of a file or of one file of a folder: the named one, or any."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    start = "".join(f"{line.value}\n" for line in lines.take(_MAX_HEADER_LINES))
-    records = csv.reader(io.StringIO(start.removeprefix(csv_text.BYTE_ORDER_MARK), newline=""))
-    return next(filter(None, records), [])
+    if file is not None:
+        lines = lines.where(f"_metadata.file_path = {literal(file)}")
+    n_lines = 1
+    while True:
+        taken = lines.take(n_lines)
+        start = "".join(f"{line.value}\n" for line in taken).removeprefix(csv_text.BYTE_ORDER_MARK)
+        # A made-up last line shows as a record of its own only if the header is complete.
+        records = list(filter(None, csv.reader(io.StringIO(start + "end", newline=""))))
+        if len(records) > 1 or len(taken) < n_lines:
+            return records[0] if len(records) > 1 else []
+        n_lines *= 8
 
 
 def clean_headers(raw_headers: Iterable[str]) -> list[str]:
@@ -68,25 +78,65 @@ def clean_headers(raw_headers: Iterable[str]) -> list[str]:
     return headers
 
 
+def _survey_files(spark: SparkSession, path: str) -> list[Row]:
+    """Each ``file`` by name, with its ``first_line`` and whether it ``is_cut_off``. Any file is split for this."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value",
+    )
+    files = aggregate(
+        lines,
+        ["file"],
+        first_line=f"min_by(value, (block, place)) FILTER (WHERE NOT {is_among('value', _BLANK_LINES)})",
+        is_cut_off=f"count_if({csv_text.is_cut_off('value')}) % 2 = 1",
+    )
+    return sorted(files.collect())
+
+
+def _without_ending(place: int) -> str:
+    """A field's text. A CRLF ending leaves its CR on the last field, unless that is in quotes."""
+    field, ends_quoted = f"_{place}", matches("_record", f'(?s)(?:{_FIELD},)*+".*')
+    has_ending = rf"_last = {place} AND endswith({field}, '\r') AND NOT ({_HAS_QUOTE} AND {ends_quoted})"
+    return f"IF({has_ending}, left({field}, length({field}) - 1), {field})"
+
+
 class CsvTable:
-    """A CSV file, or a folder of files that share a layout, with columns found by their headers.
+    """A CSV file or a folder of them, with each file's columns found by its own header.
 
-    Since fields may hold line breaks, a task reads a whole file. If one exceeds ``max_task_bytes``,
-    the files are split into lines instead, which costs a shuffle and needs well-formed quoting.
-    Turn ``multi_line`` off where no field holds a line break, and files are split at no cost.
+    Files of every size are read alike, and a record either arrives intact or fails the job. A file
+    with an odd number of quotes is refused at once as cut off. A field may hold line breaks only
+    with ``multi_line``, which makes Spark read each file in one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multi_line: bool = True, max_task_bytes: int = MAX_TASK_BYTES):
+    def __init__(self, spark: SparkSession, path: str, multi_line: bool = False):
         self._spark = spark
         self._path = path
         self._multi_line = multi_line
-        self._is_large = multi_line and holds_file_over(spark, path, max_task_bytes)
-        self._raw_headers = read_header(spark, path)
-        self.headers = clean_headers(self._raw_headers)
+        self._files = _survey_files(spark, path)
+        if cut_off := [file.file for file in self._files if file.is_cut_off]:
+            raise CutOffFileError(f"a quote is never closed in {cut_off}")
+
+    @cached_property
+    def _layouts(self) -> dict[tuple[str, ...], list[str]]:
+        """The files by their header. Those that start with the same whole record need it read only once."""
+        headers, layouts = {}, defaultdict(list)
+        for file, first_line, _ in self._files:
+            alike = file if (first_line or "").count('"') % 2 else first_line
+            if alike not in headers:
+                headers[alike] = tuple(read_header(self._spark, self._path, file))
+            layouts[headers[alike]].append(file)
+        return layouts or {(): []}
+
+    @property
+    def headers(self) -> list[str]:
+        """The cleaned headers of the first file."""
+        return clean_headers(next(iter(self._layouts)))
 
     def lacks(self, headers: Iterable[str]) -> set[str]:
-        """Those of the headers that the table does not have."""
-        return set(headers).difference(self.headers)
+        """Those of the headers that at least one file does not have."""
+        return set(headers) - set.intersection(*(set(clean_headers(raw)) for raw in self._layouts))
 
     def read_text(self, headers: Mapping[str, str]) -> DataFrame:
         """For each column name, the text under its header; empty where the field is."""
@@ -97,105 +147,60 @@ class CsvTable:
 
         ``row_no`` is a value that sorts by file name and then by place in the file.
         """
-        columns, faults = ["row_no"] if layout.ordered else [], {}
+        records = self._read({field.name: field.header for field in layout.fields})
+        columns, faults = [], {}
+        if layout.ordered:
+            # One row per file, which the driver has listed anyway.
+            names = [file.file for file in self._files]
+            ranks = self._spark.createDataFrame(pa.table({"_file": names, "_rank": range(len(names))}))
+            records = records.join(F.broadcast(ranks), "_file", "left")
+            columns.append("struct(_rank, _block, _place) AS row_no")
         for name, header, kind in layout.fields:
             columns.append(f"try_cast({null_if_missing(name)} AS {kind}) AS {name}")
             if kind == "bigint":
                 message = literal(f"{layout.name}: {header} is not an integer: ")
                 faults[is_bad_integer(name)] = f"concat({message}, {name})"
-        records = self._read({field.name: field.header for field in layout.fields})
         return fail_where(records, faults).selectExpr(*columns)
 
-    def read_lookup(self, map_name: str) -> DataFrame:
-        """A lookup whose first two columns, however headed, are the keys and their codes."""
-        if len(self.headers) < 2:
-            raise ValueError(f"{self._path} needs a column of keys and a column of codes")
-        entries = self.read_text(dict(zip(("from_value", "to_value"), self.headers)))
-        return entries.selectExpr(f"{literal(map_name)} AS map_name", "*")
-
     def _read(self, headers: Mapping[str, str]) -> DataFrame:
-        """``row_no`` and these columns of the data records. One with too many fields fails the job.
-
-        Header records are known by their text. That of a file with another layout is therefore
-        taken for data, and fails the checks instead of passing on misplaced values.
-        """
         if absent := self.lacks(headers.values()):
             raise MissingColumnsError({self._path: absent})
-        places = {name: self.headers.index(header) for name, header in headers.items()}
+        return union_all(self._read_layout(raw_headers, headers) for raw_headers in self._layouts)
+
+    def _read_layout(self, raw_headers: tuple[str, ...], headers: Mapping[str, str]) -> DataFrame:
+        """The place and these columns of the data records in the files with this header."""
+        places = {name: clean_headers(raw_headers).index(header) for name, header in headers.items()}
         is_header = " AND ".join(
-            f"{strip(f'_{place}')} <=> {literal(self._raw_headers[place].strip(WHITE_SPACE))}"
-            for place in places.values()
-        )
-        fields = [f"_{place}" for place in range(len(self.headers) + 1)]
-        records = self._fields_by_line(fields) if self._is_large else self._fields_by_file(fields)
-        too_long = literal(f"{self._path} has a record with more fields than its header")
-        return fail_where(records.where(f"NOT ({is_header})"), {f"{fields[-1]} <> ''": too_long}).selectExpr(
-            "row_no", *(f"_{place} AS {quote(name)}" for name, place in places.items())
+            f"{strip(f'_{place}')} <=> {literal(raw_headers[place].strip(WHITE_SPACE))}" for place in places.values()
         )
-
-    def _fields_by_file(self, fields: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(", ".join(f"{field} string" for field in fields))
-        records = reader.options(**_DIALECT, multiLine=self._multi_line).csv(self._path)
-        # A CRLF ending leaves its CR on a record's last field, or alone on an empty line.
-        texts = (
-            rf"IF(endswith({field}, '\r') AND {after} IS NULL, left({field}, length({field}) - 1), {field}) AS {field}"
-            for field, after in pairwise([*fields, "NULL"])
+        texts = (f"{_without_ending(place)} AS {quote(name)}" for name, place in places.items())
+        return self._records(raw_headers).where(f"NOT ({is_header})").selectExpr("_file", "_block", "_place", *texts)
+
+    def _records(self, raw_headers: tuple[str, ...]) -> DataFrame:
+        """The checked records: their fields ``_0``, ``_1`` and so on, their text and the number of the ``_last``."""
+        # With one field too many, every proper record counts as malformed, and Spark hands over its text.
+        fields = [f"_{place}" for place in range(len(raw_headers) + 1)]
+        reader = self._spark.read.schema(", ".join(f"{name} string" for name in (*fields, "_record")))
+        reader = reader.options(**_DIALECT, multiLine=self._multi_line, columnNameOfCorruptRecord="_record")
+        records = reader.csv(self._path).where("_record IS DISTINCT FROM ''")
+        if len(self._layouts) > 1:
+            records = records.where(is_among("_metadata.file_path", self._layouts[raw_headers]))
+        n_commas = "octet_length(_record) - octet_length(replace(_record, ','))"
+        records = records.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _block",
+            "monotonically_increasing_id() AS _place",
+            f"IF({_HAS_QUOTE}, size({csv_text.fields('_record')}) - 1, {n_commas}) AS _last",
         )
-        is_blank = rf"{fields[0]} <=> '\r' AND coalesce({', '.join(fields[1:])}) IS NULL"
-        return records.where(f"NOT ({is_blank})").selectExpr(f"{FILE_ORDER} AS row_no", *texts)
-
-    def _fields_by_line(self, fields: Sequence[str]) -> DataFrame:
-        cells = f"{computed_once(csv_text.fields('record'))} AS cells"
-        texts = (f"{csv_text.field_text(f'get(cells, {place})')} AS {field}" for place, field in enumerate(fields))
-        return read_records(self._spark, self._path).selectExpr("row_no", cells).selectExpr("row_no", *texts)
-
-
-class CsvExports(Exports):
-    """A folder in which each input is a CSV file or folder called ``<name>.csv``.
-
-    Beside the exports lie ``header_map`` and the lookups: either ``code_maps``, or the two-column
-    files ``unit_codes``, ``member_type_codes`` and, optionally, ``contract_codes``.
-    ``source_headers`` gives, by column, any export headers that differ from the usual ones.
-    Construction reads every header and fails, naming all of them, if required columns are absent.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        exports: Sequence[Layout] = LIST_EXPORTS,
-        source_headers: Mapping[str, str] | None = None,
-        multi_line: bool = True,
-    ):
-        self._source_headers = source_headers or {}
-        required = {layout.name: layout.with_headers(self._source_headers).headers for layout in exports}
-        required["header_map"] = list(HEADER_MAP_COLUMNS)
-        if exists(spark, f"{folder}/code_maps.csv"):
-            required["code_maps"] = list(CODE_MAP_COLUMNS)
-        else:
-            required |= {name: [] for name in _LOOKUP_FILES.values()}
-            if not exists(spark, f"{folder}/contract_codes.csv"):
-                del required["contract_codes"]
-        openers = (partial(CsvTable, spark, f"{folder}/{name}.csv", multi_line) for name in required)
-        self._tables = dict(zip(required, run_together(spark, openers)))
-        missing = {name: self._tables[name].lacks(headers) for name, headers in required.items()}
-        if any(missing.values()):
-            raise MissingColumnsError({name: absent for name, absent in missing.items() if absent})
-
-    def load(self, layout: Layout) -> DataFrame:
-        return self._tables[layout.name].read_export(layout.with_headers(self._source_headers))
-
-    @cached_property
-    def codes(self) -> CodeMaps:
-        if "code_maps" in self._tables:
-            return CodeMaps(self._read_text_table("code_maps", CODE_MAP_COLUMNS))
-        present = {map_name: name for map_name, name in _LOOKUP_FILES.items() if name in self._tables}
-        return CodeMaps(union_all(self._tables[name].read_lookup(key) for key, name in present.items()))
-
-    @cached_property
-    def header_map(self) -> HeaderMap:
-        table = self._read_text_table("header_map", HEADER_MAP_COLUMNS)
-        return HeaderMap.from_table(table, self._source_headers)
 
-    def _read_text_table(self, name: str, columns: Sequence[str]) -> DataFrame:
-        return self._tables[name].read_text(dict(zip(columns, columns)))
+        advice = "" if self._multi_line else " (ask for multi-line reading if fields hold line breaks)"
+        is_well_quoted = matches("_record", f"(?:{_FIELD},)*+{_FIELD}")
+        faults = {
+            f"{_HAS_QUOTE} AND NOT {is_well_quoted}": f"a field whose quotes do not close at its end{advice}",
+            f"_record IS NULL OR _last >= {len(raw_headers)}": "a record with more fields than its header",
+        }
+        # Naming every field here also keeps Spark from parsing only some, which would hide the text.
+        start = f"left(concat_ws(',', {', '.join(fields)}), {_SHOWN_CHARACTERS})"
+        messages = {test: f"concat(_file, {literal(f' has {fault}: ')}, {start})" for test, fault in faults.items()}
+        return fail_where(records, messages)

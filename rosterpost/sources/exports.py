@@ -2,15 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.operators.clean import nullify_tokens
+from rosterpost.operators.columns import fail_on_missing
 from rosterpost.operators.lookup import CodeMaps
 from rosterpost.sources import layouts
 from rosterpost.sources.header_map import HeaderMap
 from rosterpost.sources.layouts import Layout
+from rosterpost.sources.parquet_files import ParquetTable
+from rosterpost.workspace import run_together
 
 
 class Exports(ABC):
@@ -50,11 +53,20 @@ class Exports(ABC):
 
 
 class Tables(Exports):
-    """A folder in which each table is a Parquet file or folder called ``<name>.parquet``."""
+    """A folder in which each table is a Parquet file or folder called ``<name>.parquet``.
+
+    Reading a table fails if any of its files lacks a declared column.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, ParquetTable] = {}
+
+    def require(self, exports: Sequence[Layout]) -> None:
+        """Fail with one error that names every absent column of all these exports."""
+        checks = (partial(self._open(layout.name).absent_columns, layout.schema) for layout in exports)
+        fail_on_missing({layout.name: absent for layout, absent in zip(exports, run_together(self.spark, checks))})
 
     def stored(self, layout: Layout) -> DataFrame:
         """An export exactly as stored, missing tokens included."""
@@ -90,5 +102,8 @@ class Tables(Exports):
         """A hand-kept table, in which every text means itself."""
         return self._read(name, ", ".join(f"{column} string" for column in columns))
 
+    def _open(self, name: str) -> ParquetTable:
+        return self._opened.setdefault(name, ParquetTable(self.spark, f"{self.folder}/{name}.parquet"))
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self._open(name).read(schema, name)

@@ -4,18 +4,26 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rosterpost.operators.clean import nullify_tokens
+from rosterpost.operators.columns import union_all
 from rosterpost.sources.exports import Exports
 from rosterpost.sources.layouts import FILES_SCHEMA, Layout
+from rosterpost.sources.parquet_files import fail_on_markers, with_markers
 from rosterpost.sources.stored_table import StoredTable
 
 FILES_PER_BATCH = 1_000
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Feeds(Exports):
-    """The exports as streams of the Parquet files that arrive in the folders ``<folder>/<name>.parquet``."""
+    """The exports as streams of the Parquet files that arrive in the folders ``<folder>/<name>.parquet``.
+
+    A stream fails at the first row of a file that lacks a declared column, however late it arrives.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark = spark
@@ -23,16 +31,26 @@ class Feeds(Exports):
         self._files_per_batch = files_per_batch
 
     def load(self, layout: Layout) -> DataFrame:
-        return nullify_tokens(self._read(layout.name, layout.schema))
+        return nullify_tokens(self._guarded(layout.name, layout.schema))
 
     @property
     def files(self) -> DataFrame:
         """Delivered CSV files, one per row."""
-        return self._read("export_files", FILES_SCHEMA)
+        return self._guarded("export_files", FILES_SCHEMA)
+
+    def arrivals(self, layout: Layout) -> DataFrame:
+        """Each unchecked ``row`` with its ``file``, and each file, even an empty one, once more with a null row."""
+        rows = self._read("parquet", layout.name, layout.schema)
+        names = self._read("binaryFile", layout.name, _LISTING_SCHEMA).selectExpr("_metadata.file_path AS file")
+        return union_all([nullify_tokens(rows).selectExpr("_metadata.file_path AS file", "struct(*) AS row"), names])
+
+    def _guarded(self, name: str, schema: str) -> DataFrame:
+        rows = fail_on_markers(self._read("parquet", name, with_markers(schema)), schema, name)
+        return rows.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in rows.columns))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        reader = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+    def _read(self, source: str, name: str, schema: str | StructType) -> DataFrame:
+        reader = self._spark.readStream.format(source).schema(schema)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).load(f"{self._folder}/{name}.parquet")
 
 
 class StreamJob(ABC):
@@ -45,6 +63,7 @@ class StreamJob(ABC):
     def __init__(self, stream: DataFrame, folder: str):
         self._stream = stream
         self._checkpoint = f"{folder}/checkpoint"
+        self._next_batch: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -68,11 +87,14 @@ class StreamJob(ABC):
         return self.read()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if self._is_stored(batch):
+        # Only a batch that does not follow one stored here can be a replay.
+        is_next, self._next_batch = batch == self._next_batch, None
+        if not is_next and self._is_stored(batch):
             # The stream's state advances only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
             self._store(rows, batch)
+            self._next_batch = batch + 1
 
 
 class LiveTable(StreamJob):

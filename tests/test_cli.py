@@ -30,6 +30,16 @@ def test_gathered_files_can_be_checked(spark, tmp_path):
     (inbox / "7.csv").write_text("Short #,Program Active\n1,TRUE\n")
     # A made-up file that is not valid UTF-8.
     (inbox / "8.csv").write_bytes(b"Short #,\xff\n")
+    (inbox / "9.csv").touch()
     main(["gather", str(tmp_path / "inbox"), str(tmp_path / "tables")])
     checked = QUERIES["export_file_check"](spark, str(tmp_path / "tables")).select("file_id", "export_name", "status")
-    assert bag(checked) == bag([(7, "member_enrolments", "ok"), (8, "member_enrolments", "missing_columns")])
+    statuses = {7: "ok", 8: "missing_columns", 9: "empty"}
+    assert bag(checked) == bag((file_id, "member_enrolments", status) for file_id, status in statuses.items())
+
+
+def test_the_served_release_and_the_earlier_ones_can_be_asked_for(spark, small, tmp_path, capsys):
+    for _ in range(2):
+        QUERIES["suppression_list"](spark, small, str(tmp_path))
+    main(["current", str(tmp_path), "--superseded"])
+    main(["current", str(tmp_path)])
+    assert capsys.readouterr().out.split() == sorted(map(str, tmp_path.glob("0*")))

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
 from rosterpost.operators.columns import MissingColumnsError
-from rosterpost.sources.csv_files import CsvTable, read_written_csv, write_csv
+from rosterpost.sources.csv_files import CsvTable, CutOffFileError, read_written_csv, write_csv
+from rosterpost.sources.input_files import read_lookup
 from rosterpost.sources.layouts import CONTRACTS, Field, Layout
 from tests.support import bag, csv_text, frame, read_csv_folder, settings
 
@@ -14,8 +15,6 @@ TRICKY = [
     "a,b", 'say "hi"', '"', '""', "one\ntwo", "one\r\ntwo", "one\rtwo",
     " padded\t", "007", "#1", "a\\", '\\"', '\0"\0', "é𐐨",
 ]
-READERS = {"by file": {}, "by line": {"max_task_bytes": 0}}
-either_reader = pytest.mark.parametrize("reader", READERS.values(), ids=READERS)
 
 
 def table_of(spark, folder, *contents: str, **options) -> CsvTable:
@@ -28,16 +27,46 @@ def in_file_order(table: CsvTable) -> list[tuple]:
     return [tuple(row) for row in table.read_export(NOTES).orderBy("row_no").drop("row_no").collect()]
 
 
-@either_reader
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r\n\r\n"])
-def test_values_arrive_intact(spark, tmp_path, ending, reader):
+def test_values_arrive_intact(spark, tmp_path, ending):
     rows = list(enumerate(TRICKY))
     content = BYTE_ORDER_MARK + csv_text([(" No. ", "Note"), *rows, ("NULL", "N/A"), (" +7 ",)], ending)
-    assert in_file_order(table_of(spark, tmp_path, content, **reader)) == [*rows, (None, None), (7, None)]
+    assert in_file_order(table_of(spark, tmp_path, content, multi_line=True)) == [*rows, (None, None), (7, None)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        (
+            '1,a,5" x\n2,,y\n3,b,6" x\n4,d,z\n',
+            [("1", "a", '5" x'), ("2", "", "y"), ("3", "b", '6" x'), ("4", "d", "z")],
+        ),
+        ('1,a""b\n', [("1", 'a""b', "")]),
+        (
+            '1,"a\r"\n2,"b\r"\r\n3,"c\r",\r\n4,d\r\n',
+            [("1", "a\r", ""), ("2", "b\r", ""), ("3", "c\r", ""), ("4", "d", "")],
+        ),
+    ],
+)
+def test_stray_quotes_and_quoted_carriage_returns_are_kept(spark, tmp_path, records, expected, multi_line):
+    table = table_of(spark, tmp_path, f"a,b,c\n{records}", multi_line=multi_line)
+    assert bag(table.read_text(dict(zip("abc", "abc")))) == bag(expected)
+
+
+def test_the_header_is_found_after_any_number_of_empty_lines(spark, tmp_path):
+    assert in_file_order(table_of(spark, tmp_path, "\n\r\n" * 40 + "No.,Note\n1,a\n")) == [(1, "a")]
+
+
+def test_each_file_is_read_by_its_own_header_and_must_have_every_column(spark, tmp_path):
+    files = ["No.,Note\n1,a\n", "Note,Extra,No.\n2,x,3\n"]
+    assert in_file_order(table_of(spark, tmp_path, *files)) == [(1, "a"), (3, "2")]
+    assert table_of(spark, tmp_path, *files, "No.\n4\n").lacks(NOTES.headers) == {"Note"}
 
 
 def test_columns_are_found_by_header_and_repeats_by_number(spark, tmp_path):
-    table = table_of(spark, tmp_path, 'Contract,"Extra,\nwide", Contract ,Short #,Contract\r\nref,x,name,1,third\r\n')
+    content = 'Contract,"Extra,\nwide", Contract ,Short #,Contract\r\nref,x,name,1,third\r\n'
+    table = table_of(spark, tmp_path, content, multi_line=True)
     assert table.headers == ["Contract", "Extra,\nwide", "Contract.1", "Short #", "Contract.2"]
     assert bag(table.read_export(CONTRACTS)) == bag([(1, "ref", "name")])
 
@@ -50,31 +79,43 @@ def test_row_order_follows_the_files_however_they_are_split(spark, tmp_path, mul
         assert in_file_order(table_of(spark, tmp_path, *files, multi_line=multi_line)) == rows
 
 
-def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
+def test_line_breaks_in_fields_survive_in_a_file_larger_than_a_split(spark, tmp_path):
     notes = [*TRICKY, "No.,Note\n\n" * 300, '"\n""\r\n"']
     rows = [(number * 7919 % 300, notes[number % len(notes)]) for number in range(300)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         files = (csv_text([NOTES.headers, *part]) for part in (rows[:280], rows[280:]))
-        assert in_file_order(table_of(spark, tmp_path, *files, max_task_bytes=10_000)) == rows
+        assert in_file_order(table_of(spark, tmp_path, *files, multi_line=True)) == rows
 
 
-def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="never closed"):
-        table_of(spark, tmp_path, 'No.,Note\n1,"a\nb"\n2,"cut', max_task_bytes=0).read_export(NOTES)
+@pytest.mark.parametrize("records", ['1,a\n2,"cut\n3,c\n4,d\n', '1,"a\nb"\n2,"cut', '1,5" pipe\n2,b\n'])
+@pytest.mark.parametrize("split_bytes", ["8", "128MB"])
+def test_a_file_with_an_odd_number_of_quotes_is_refused_at_any_size(spark, tmp_path, records, split_bytes):
+    splits = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with settings(spark, splits), pytest.raises(CutOffFileError, match="1.csv"):
+        table_of(spark, tmp_path, "No.,Note\n", f"No.,Note\n{records}", multi_line=True)
 
 
-@either_reader
+@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
-    ("contents", "message"),
+    ("records", "message"),
     [
-        (["No.,Note\n1,a\n12.0,b\n"], "No. is not an integer: 12.0"),
-        (["No.,Note\n1,a,b\n"], "more fields than its header"),
-        (["No.,Note\n1,a\n", "Note,No.\n2,3\n"], "is not an integer"),
+        ("1,a\n12.0,b\n", "No. is not an integer: 12.0"),
+        ("1,a,b\n", "more fields than its header"),
+        ("1,a,,b\n", "more fields than its header"),
+        ('1,"a",,\n', "more fields than its header"),
+        ('1,5" x\n2,"cut\n3,c\n', "quotes do not close"),
+        ('1,"cut\n2,"b\n', "quotes do not close"),
     ],
 )
-def test_a_broken_file_fails_even_if_the_broken_column_is_not_used(spark, tmp_path, contents, message, reader):
+def test_a_broken_file_fails_even_if_the_broken_column_is_not_used(spark, tmp_path, records, message, multi_line):
+    table = table_of(spark, tmp_path, f"No.,Note\n{records}", multi_line=multi_line)
     with pytest.raises(PySparkException, match=message):
-        table_of(spark, tmp_path, *contents, **reader).read_export(NOTES).select("note").where("note = 'a'").collect()
+        table.read_export(NOTES).select("note").where("note = 'a'").collect()
+
+
+def test_a_line_break_in_a_field_fails_unless_it_was_announced(spark, tmp_path):
+    with pytest.raises(PySparkException, match="multi-line"):
+        in_file_order(table_of(spark, tmp_path, 'No.,Note\n1,"a\n2,b"\n'))
 
 
 def test_an_empty_file_lacks_every_column(spark, tmp_path):
@@ -84,7 +125,7 @@ def test_an_empty_file_lacks_every_column(spark, tmp_path):
 
 def test_lookup_keys_are_text_and_tokens_mean_themselves(spark, tmp_path):
     table = table_of(spark, tmp_path, BYTE_ORDER_MARK + 'from,to\r\n07,NA\r\n"a, b",K\r\n')
-    assert bag(table.read_lookup("unit")) == bag([("unit", "07", "NA"), ("unit", "a, b", "K")])
+    assert bag(read_lookup(table, "unit")) == bag([("unit", "07", "NA"), ("unit", "a, b", "K")])
 
 
 def test_written_files_are_plain_csv(spark, tmp_path):

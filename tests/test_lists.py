@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
-from rosterpost.operators.sampling import sample_exact
+from rosterpost.operators.sampling import sample_exact, sample_left_join
 from rosterpost.plans.audiences import AUDIENCES, EMAIL_COLUMNS, PERSONAL, WORK
 from rosterpost.plans.list_skew import measure_skew
 from rosterpost.plans.lists import ListParts
@@ -100,6 +100,26 @@ def test_every_row_is_about_equally_likely(spark):
     assert any(sum(row.a is None for row in draw) != 5 for draw in draws)
 
 
+def test_joined_rows_are_equally_likely_across_keys_of_unequal_size(spark):
+    sizes = [(1, 0)] * 2000 + [(2, 5)] * 200 + [(50, 40)]
+    left = frame(spark, [(key, i) for key, (n, _) in enumerate(sizes) for i in range(n)], "key bigint, l bigint")
+    left = left.union(frame(spark, [(None, i) for i in range(2000)], "key bigint, l bigint"))
+    right = frame(spark, [(key, i) for key, (_, n) in enumerate(sizes) for i in range(n)], "key bigint, r bigint")
+    whole, kinds = bag(left.join(right, "key", "left")), Counter()
+    for seed in range(4):
+        drawn = bag(sample_left_join(left, right, "key", 500, (["l"], ["r"]), seed))
+        assert drawn.total() == 500 and drawn <= whole
+        assert len({row[1] for row in drawn if row[0] == len(sizes) - 1}) > 35
+        kinds.update(None if key is None else sizes[key] for key, _, _ in drawn)
+    assert len(kinds) == 4 and all(440 <= n <= 560 for n in kinds.values())
+
+
+def test_a_member_with_billions_of_list_rows_is_sampled_without_making_them(spark, tmp_path):
+    contacts = [{"member_id": 1, "home_email": f"h{n}", "work_email": f"w{n}"} for n in range(50_000)]
+    rows = lists.review_sample(spark, write_tables(tmp_path, member_contacts=contacts)).collect()
+    assert len(rows) == 100 and all(len({row[column] for row in rows}) > 95 for column in ("email", "other_email"))
+
+
 def test_every_local_is_sampled(spark, awkward, rearranged):
     local_of = {job["email"]: job["local_code"] for job in by_sql(awkward, "personal_jobs")}
     owners = {row["email"]: row["member_id"] for row in by_sql(awkward, "personal_contacts")}

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rosterpost import workspace
 from rosterpost.plans.audiences import AUDIENCES
 from rosterpost.plans.lists import ListParts
 from rosterpost.queries.catalog import QUERIES
@@ -45,6 +46,23 @@ def test_a_list_stays_in_the_jvm_and_broadcasts_only_the_lookups(spark, small, a
     assert plan.count("BroadcastExchange") == 2
 
 
+@pytest.mark.parametrize("audiences", [AUDIENCES[:1], AUDIENCES], ids=["one list", "both lists"])
+def test_preparing_lists_scans_and_shuffles_contacts_jobs_and_sites_once(spark, small, monkeypatch, audiences):
+    plans, materialize = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    tables = Tables(spark, small)
+    rest = physical_plan(ListParts.prepare(tables, tables.codes, audiences).finished_list(audiences[0]))
+    assert len(re.findall(r"\bExchange ", "".join(plans))) == 3
+    assert len(re.findall(r"\bExchange ", rest)) == 9
+    for name in ("member_contacts", "member_jobs", "job_sites", "member_addresses"):
+        assert "".join([*plans, rest]).count(f"/{name}.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["contacts_with_work_email", "work_contacts"])
+def test_null_filters_on_cleaned_text_reach_the_scan(spark, small, name):
+    assert "PushedFilters: [IsNotNull(work_email)]" in physical_plan(QUERIES[name](spark, small))
+
+
 def test_survivors_are_reduced_before_the_shuffle(spark, small):
     _, below_shuffle = physical_plan(QUERIES["personal_contacts"](spark, small)).split("Exchange")
     assert "partial_min" in below_shuffle

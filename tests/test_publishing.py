@@ -8,10 +8,13 @@ from pyspark.errors import PySparkException
 from rosterpost.functions.csv_text import BYTE_ORDER_MARK
 from rosterpost.operators.columns import MissingColumnsError
 from rosterpost.operators.lookup import RepeatedKeyError
+from rosterpost.plans.runs import publish_runs
 from rosterpost.queries.lists import publish_from_csv
 from rosterpost.sources import layouts
+from rosterpost.sources.csv_files import CutOffFileError
+from rosterpost.sources.input_files import paths_in
 from rosterpost.sources.releases import Releases
-from tests.support import bag, csv_text, read_csv_folder
+from tests.support import bag, csv_text, read_csv_folder, write_tables
 
 OWN_HEADERS = {"program_active": "Giver"}
 
@@ -81,7 +84,9 @@ def publish(spark, tmp_path):
     def run(**replaced):
         for name, records in (EXAMPLE | replaced).items():
             (tmp_path / f"{name}.csv").write_bytes((BYTE_ORDER_MARK + csv_text(records)).encode())
-        return publish_from_csv(spark, str(tmp_path), str(tmp_path / "out"), source_headers=OWN_HEADERS)
+        return publish_from_csv(
+            spark, str(tmp_path), str(tmp_path / "out"), source_headers=OWN_HEADERS, multi_line=True
+        )
 
     return run
 
@@ -107,7 +112,7 @@ def test_the_example_is_published_and_only_a_good_rerun_replaces_it(publish, rel
     with pytest.raises(PySparkException, match="Local Code is not an integer: 12.0"):
         publish(member_jobs=export(layouts.JOBS, {"local_code": "12.0", "job_active": "FALSE"}))
     assert releases.current() == first
-    assert [str(path) for path in Path(releases.root).iterdir()] == [first]
+    assert sorted(map(str, Path(releases.root).glob("[!.]*"))) == [first, f"{releases.root}/CURRENT"]
 
     publish(member_contacts=export(layouts.CONTACTS))
     assert all(shown_rows(f"{releases.current()}/{output}") == [] for output in ("personal", "work", "sample"))
@@ -131,3 +136,31 @@ def test_all_absent_list_columns_are_named_before_anything_is_written(publish, r
 def test_a_repeated_lookup_key_stops_the_job(publish):
     with pytest.raises(RepeatedKeyError):
         publish(code_maps=[layouts.CODE_MAP_COLUMNS, ("unit", "7", "K1"), ("unit", "7", "K2")])
+
+
+def test_a_cut_off_export_is_never_published(spark, publish, releases, tmp_path):
+    with pytest.raises(RepeatedKeyError):
+        publish(unit_codes=[("unit", "contract"), ("7", "K1"), ("7", "K2")])
+    with (tmp_path / "member_contacts.csv").open("a") as contacts:
+        contacts.write('5,,"cut\r\n6\r\n')
+    with pytest.raises(CutOffFileError, match="member_contacts"):
+        publish_from_csv(spark, str(tmp_path), releases.root, source_headers=OWN_HEADERS, multi_line=True)
+    assert not Path(releases.root).exists()
+
+
+def test_runs_take_inputs_of_any_name_and_format_and_a_refused_one_changes_nothing(spark, releases, tmp_path):
+    people = [
+        {"member_id": 1, "home_email": "a@example.org", "work_email": "w@example.org"}, {"home_email": "b@example.org"}
+    ]
+    usual = paths_in(spark, write_tables(tmp_path / "tables", member_contacts=people), "parquet")
+    (tmp_path / "May contacts.txt").write_text(csv_text(export(layouts.CONTACTS, people[1])))
+    (tmp_path / "June.dat").write_text(csv_text([layouts.CONTACTS.headers[:-2]]))
+    later = {5: "June.dat", 6: "May contacts.txt"}
+    runs = {4: usual} | {run: usual | {"member_contacts": str(tmp_path / name)} for run, name in later.items()}
+
+    missing = ["member_contacts.Email Allowed", "member_contacts.Phone Allowed"]
+    before = [("personal", 2, 2, 0), ("work", 1, 1, 0), ("sample", 2, None, None)]
+    after = [("personal", 1, 1, 1), ("work", 0, 0, 1), ("sample", 1, None, None)]
+    outcomes = [(4, "published", [], 4, before), (5, "refused", missing, 4, before), (6, "published", [], 6, after)]
+    expected = [(run, output, *outcome, *counts) for run, *outcome, outputs in outcomes for output, *counts in outputs]
+    assert bag(publish_runs(spark, runs, releases.root)) == bag(expected)
