@@ -1,8 +1,15 @@
-"""From raw documents to balanced training shards: filter, deduplicate, decontaminate, mix and shard."""
+"""From raw documents to balanced training shards: filter, deduplicate, decontaminate, mix and shard.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.llm import stages
+from rosterpost.llm.sharding import write_shards
+from rosterpost.session import create_session
 
 STAGES = [
     ("quality", stages.keep_good_quality),
@@ -16,3 +23,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the folder that reach the training mix, each with its shard and slot."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(create_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
