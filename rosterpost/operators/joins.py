@@ -116,7 +116,8 @@ def find_hot_keys(sizes: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> list[
     """The heaviest keys of a join, from three columns: key, left rows and right rows.
 
     The sizes may be rough, and keys beyond ``MAX_HOT_KEYS`` are joined in the ordinary way: both
-    affect only the balance of the join, never its result.
+    affect only the balance of the join, never its result. Such a key is lighter than each of the
+    listed ones, so it makes less than a thousandth of the output.
     """
     output = "greatest(n_left, 1D) * greatest(n_right, 1D)"
     weighed = sizes.toDF("value", "n_left", "n_right").selectExpr(

@@ -78,7 +78,7 @@ def clean_headers(raw_headers: Iterable[str]) -> list[str]:
     return headers
 
 
-def _survey_files(spark: SparkSession, path: str) -> list[Row]:
+def _scan_files(spark: SparkSession, path: str) -> list[Row]:
     """Each ``file`` by name, with its ``first_line`` and whether it ``is_cut_off``. Any file is split for this."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -114,7 +114,7 @@ class CsvTable:
         self._spark = spark
         self._path = path
         self._multi_line = multi_line
-        self._files = _survey_files(spark, path)
+        self._files = _scan_files(spark, path)
         if cut_off := [file.file for file in self._files if file.is_cut_off]:
             raise CutOffFileError(f"a quote is never closed in {cut_off}")
 
@@ -150,7 +150,7 @@ class CsvTable:
         records = self._read({field.name: field.header for field in layout.fields})
         columns, faults = [], {}
         if layout.ordered:
-            # One row per file, which the driver has listed anyway.
+            # One row per file, no more than the listing that Spark holds anyway.
             names = [file.file for file in self._files]
             ranks = self._spark.createDataFrame(pa.table({"_file": names, "_rank": range(len(names))}))
             records = records.join(F.broadcast(ranks), "_file", "left")

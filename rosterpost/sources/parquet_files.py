@@ -80,7 +80,7 @@ class ParquetTable:
     def absent_columns(self, schema: str) -> set[str]:
         """Those of the columns that at least one file lacks.
 
-        The driver reads one footer. The executors check all others, in which only a file without
+        One footer is read here. The executors check all others, among which only a file without
         any rows, which can do no harm, goes unnoticed.
         """
         if schema not in self._absent:

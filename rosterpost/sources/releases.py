@@ -10,6 +10,8 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from rosterpost.workspace import exists, home_folder, locate, read_small_file, w
 
 MARKER = "_COMMITTED"
 POINTER = "CURRENT"
+# Numbers have eight digits, so that a listing, which is sorted by name, is in their order.
+MAX_NUMBER = 99_999_999
 # The kind of folder that holds a job's whole output; the other kinds are parts of a growing table.
 WHOLE = "release"
 
@@ -42,11 +46,15 @@ class Releases:
 
     def committed(self) -> list[Release]:
         """The complete releases, oldest first."""
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Release]:
+        """The complete releases from one listing, of which only as many are looked at as are asked for."""
         return self._find("[0-9]*")
 
     def has(self, number: int) -> bool:
         """Whether this release is complete."""
-        return bool(self._find(f"{number:08d}"))
+        return any(self._find(f"{number:08d}"))
 
     def served(self) -> Release | None:
         """The release that the pointer file names; none before the first."""
@@ -68,9 +76,9 @@ class Releases:
     def publish(self, number: int | None = None, kind: str = WHOLE) -> Iterator[str]:
         """Yield a new folder to write to; commit it afterwards, or remove it if writing fails."""
         if number is None:
-            number = max((release.number for release in self.committed()), default=0) + 1
-        elif number < 0:
-            raise ValueError(f"releases are numbered from 0, not {number}")
+            number = next((release.number for release in self.newest_first()), 0) + 1
+        if not 0 <= number <= MAX_NUMBER:
+            raise ValueError(f"releases are numbered from 0 to {MAX_NUMBER}, not {number}")
         name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}"
         try:
@@ -94,11 +102,11 @@ class Releases:
         filesystem, location = locate(self._spark, folder)
         filesystem.delete(location, True)
 
-    def _find(self, numbers: str) -> list[Release]:
+    def _find(self, numbers: str) -> Iterator[Release]:
         filesystem, pattern = locate(self._spark, f"{self.root}/{numbers}-*-*/{MARKER}")
         markers = filesystem.globStatus(pattern) or ()
-        found = (self._named(marker.getPath().toString().split("/")[-2]) for marker in markers)
-        return sorted({release.number: release for release in found}.values())
+        found = (self._named(marker.getPath().toString().split("/")[-2]) for marker in reversed(markers))
+        return (next(same_number) for _, same_number in groupby(found, attrgetter("number")))
 
     def _named(self, name: str) -> Release:
         number, kind, _ = name.split("-")

@@ -82,9 +82,12 @@ class StoredTable:
 
     def _live(self) -> list[Release]:
         """The newest snapshot and the batches since."""
-        committed = self._releases.committed()
-        snapshots = [place for place, release in enumerate(committed) if release.kind == "snapshot"]
-        return committed[max(snapshots, default=0) :]
+        live = []
+        for release in self._releases.newest_first():
+            live.insert(0, release)
+            if release.kind == "snapshot":
+                break
+        return live
 
     def _versions(self, live: Sequence[Release]) -> DataFrame:
         return read_parquet_folders(self._spark, [release.path for release in live], self._schema)

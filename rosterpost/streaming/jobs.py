@@ -1,5 +1,6 @@
 """Reading a folder as a stream, and the frame that every streaming job shares."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from rosterpost.sources.parquet_files import fail_on_markers, with_markers
 from rosterpost.sources.stored_table import StoredTable
 
 FILES_PER_BATCH = 1_000
+# PySpark sets up its batch callbacks on first use, which two threads must not do at once.
+_STARTING = threading.Lock()
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -46,6 +49,7 @@ class Feeds(Exports):
 
     def _guarded(self, name: str, schema: str) -> DataFrame:
         rows = fail_on_markers(self._read("parquet", name, with_markers(schema)), schema, name)
+        # The markers must not pass on, as column defaults, into the tables that are written from these rows.
         return rows.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in rows.columns))
 
     def _read(self, source: str, name: str, schema: str | StructType) -> DataFrame:
@@ -79,7 +83,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as ``"1 minute"``, or else just for what has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(self._store_once).trigger(**trigger).start()
+        with _STARTING:
+            return writer.foreachBatch(self._store_once).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and give the result."""

@@ -31,7 +31,7 @@ def locate_listed(spark: SparkSession, file: str) -> tuple[JavaObject, JavaObjec
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a file that fits in the driver."""
+    """The whole text of a file."""
     filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
