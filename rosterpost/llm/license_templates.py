@@ -52,7 +52,7 @@ any way out of the use of this software, even if advised of the possibility of s
 # Not a grant, and common beside one, so it counts only where no licence is found.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT_GRANT),
@@ -86,6 +86,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for notice in _CREATIVE_COMMONS_NOTICES
     ),
 )
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS) if name != RIGHTS_RESERVED),
+)
 
 # Every notice holds one of these, in lower case. They are single words, which no line break divides.
 NOTICE_CUES = ("license", "licence", "copyright", "reserved", "unencumbered", "cc0", "redistribut", "permission")

@@ -61,6 +61,8 @@ def test_files_inherit_from_the_nearest_licensed_folder(spark):
         *[("a/v/w/x.c", text, "GPL-2.0", "inherited", "a/v/") for text in ODD_TEXTS * 2],
         ("a/v/y.c", f"All rights reserved.\n{filler}\nReleased under the MIT license", "MIT", "notice", None),
         ("a/vw/z.c", "", "MIT", "inherited", "a/"),
+        ("b.c", "// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0", "notice", None),
+        ("c.c", "// SPDX-License-Identifier: Zlib", None, "none", None),
         ("ab/z.c", "", None, "none", None),
         ("z.c", "All rights reserved", RIGHTS_RESERVED, "notice", None),
         (None, "", None, "none", None),
