@@ -162,7 +162,8 @@ def find_leaks(
 
     Gives the ``coverage`` and the ``tiles``, whose starts count words from 0. Null and empty texts,
     and items of fewer than ``min_match`` words, match nothing. A repeated document row comes back
-    repeated, a repeated item counts once, and null ids are carried like any other.
+    repeated, a repeated item counts once, and null ids are carried like any other. Texts of any length
+    are read whole, and either table may be empty.
     """
     keyed = documents.selectExpr("doc_id", "xxhash64(text) AS key")
     return keyed.join(_leaks(documents, benchmark, min_match, min_coverage), "key").drop("key")

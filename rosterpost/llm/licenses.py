@@ -95,7 +95,8 @@ def scan_licenses(
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or, with nulls in the other three, ``none``.
     A null or empty text can only inherit, and a null path cannot. An unrecognized licence file is
-    passed over. Every row comes back once, and input columns with one of the four names are replaced.
+    passed over. Texts of any length are read whole. Every row comes back once, repeated or not, no
+    rows give no rows, and input columns with one of the four names are replaced.
     """
     packed = pack(files, file="xxhash64(path, text)", folder=_FOLDER, is_license_file=_IS_LICENSE_FILE)
     passages = settle(_passages(packed, cues))

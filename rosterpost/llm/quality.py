@@ -128,7 +128,10 @@ def strength(weights: dict[str, float]) -> Column:
 
 
 def rate_documents(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Store ``doc_id`` and ``strength`` for every row, repeated or not. Other columns are ignored."""
+    """Store ``doc_id`` and ``strength`` for every row, repeated or not, with a null id or not.
+
+    Equal texts are equally strong, however long. Other columns are ignored, and no rows give no rows.
+    """
     return settle(documents.select("doc_id", strength(weights).alias("strength")))
 
 
@@ -176,5 +179,5 @@ def score_documents(rated: DataFrame, cut: float) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, weights: dict[str, float], cut: float) -> DataFrame:
-    """The rows that are predicted good, with all their columns. Nothing is shuffled."""
+    """The rows that are predicted good, with all their columns, whatever those are called. Nothing is shuffled."""
     return unpack(score_documents(pack(documents, strength=strength(weights)), cut).where("predicted = 1"))

@@ -1,6 +1,9 @@
 """The steps from a raw corpus to training shards.
 
 Each takes the session, the documents that the step before it kept, and the folder of the other tables.
+All of them read texts whole, pass further columns on untouched whatever their names, and turn no rows
+into no rows. A null id or source is no reason to drop a row. A null text is scored like an empty one,
+is nobody's copy, holds no benchmark item and has no words. Only deduplication merges repeated rows.
 """
 
 from collections.abc import Callable, Iterable
@@ -41,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard``, ``slot`` and ``byte_offset``."""
+    """Add each row's ``shard``, ``slot`` and ``byte_offset``, in place of any columns of those names."""
     return assign_shards(docs, N_SHARDS)
 
 

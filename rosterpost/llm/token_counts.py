@@ -104,7 +104,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str | Path, batch_bytes:
     No begin, end or padding tokens are added; special strings within a text are treated as the library
     does by default. The file, ``.json`` or ``.model``, need only exist where the job is submitted.
     A null or empty text has 0 tokens, and a stretch without a safe boundary is encoded whole. Every
-    row comes back once, and an input column ``n_tokens`` is replaced.
+    row comes back once, repeated or not, no rows give no rows, and an input column ``n_tokens`` is replaced.
     """
     path = Path(vocabulary_path)
     if path.suffix not in _LOADERS or path.stat().st_size > MAX_VOCABULARY_BYTES:

@@ -147,7 +147,7 @@ def tag_toxicity(documents: DataFrame, tagger: Tagger, threshold: float = 0.7) -
     chances do not add up, so length alone never makes a text toxic.
 
     A null or empty text scores like any text without a suspicious word. Every row comes back once,
-    and input columns that have one of the three names are replaced.
+    repeated or not, no rows give no rows, and input columns that have one of the three names are replaced.
     """
     found = per_text(partial(_tag, tagger=tagger), "score double, spans array<struct<start: bigint, end: bigint>>")
     return unpack(

@@ -73,8 +73,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the verdict is ``default``. Empty, null and repeated rules have no effect.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A-Z lower-cased; the
-    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row
-    comes back once, repeated or not, and input columns that have one of the four names are replaced.
+    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. URLs of any
+    length are matched whole. Every row comes back once, repeated or not, no rows give no rows, and
+    input columns that have one of the four names are replaced.
     """
     host, path = (f"coalesce(regexp_extract(url, {literal(_URL)}, {group}), '')" for group in (1, 2))
     packed = pack(pages, host=_lower_ascii(host), path=path)
