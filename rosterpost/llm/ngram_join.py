@@ -32,11 +32,15 @@ from rosterpost.operators.columns import set_columns
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
 
+MAX_SLICE_TEXTS = 1000
+# The first search copies only the pivot to each slice, so it can afford to spread a block more finely.
+FIRST_SLICES_PER_SLICE = 25
+
 _KEY = "xxhash64(text)"
 
 
 class Jaccard(NamedTuple):
-    """Which texts are similar, and how many shingles a slice of a block should hold.
+    """Which texts are similar, and how many shingles a slice of a block may hold.
 
     A text's set is its distinct runs of ``n_words`` words, where a word is what stands between ASCII
     white space, with A-Z lower-cased. A shorter text is one shingle, and a text without words has none.
@@ -130,12 +134,14 @@ def _blocks(sets: DataFrame, rule: Jaccard) -> DataFrame:
     )
     meeting = enrich(entries, lists.where("length > 1"), ["shingle"], "inner")
     members = meeting.where("least_size <= reach AND size <= most_reach").select("block", "key", "size").distinct()
-    return settle(_with_part_count(members, "n_slices", rule))
+    counts = _part_counts(members, "n_slices", rule.slice_shingles // FIRST_SLICES_PER_SLICE + 1)
+    return settle(enrich(members, counts, ["block"], "inner"))
 
 
-def _with_part_count(members: DataFrame, name: str, rule: Jaccard) -> DataFrame:
-    counts = aggregate(members, ["block"], **{name: f"sum(size) div {rule.slice_shingles} + 1"})
-    return enrich(members, counts, ["block"], "inner")
+def _part_counts(members: DataFrame, name: str, part_shingles: int) -> DataFrame:
+    """How many parts each block needs so that one has about ``part_shingles``, and not too many tiny texts."""
+    weight = f"size + {part_shingles // MAX_SLICE_TEXTS}"
+    return aggregate(members, ["block"], **{name: f"sum({weight}) div {part_shingles} + 1"})
 
 
 def _search(tasks: DataFrame, sets: DataFrame, rule: Jaccard, method: Callable) -> DataFrame:
@@ -162,17 +168,19 @@ def _links(sets: DataFrame, rule: Jaccard, complete: bool) -> DataFrame:
     members = set_columns(_blocks(sets, rule), slice="pmod(key, n_slices)")
     within = _search(set_columns(members, lane="0L"), sets, rule, method)
 
-    divided = members.where("n_slices > 1 AND key <> block")
+    divided = members.where("n_slices > 1 AND key <> block").select("block", "key", "size")
     done = within.where("false" if complete else "a = block").selectExpr("block", "b AS key")
     if divided.isEmpty() or (strays := settle(divided.join(done, ["block", "key"], "left_anti"))).isEmpty():
         return within.select("a", "b")
 
-    strays = _with_part_count(strays, "n_lanes", rule)
-    visitors = strays.selectExpr(
+    # Strays meet every slice of their block, so from here on slices are as few and as large as allowed.
+    counts = _part_counts(strays, "n_lanes", rule.slice_shingles)
+    counts = settle(counts.join(_part_counts(divided, "n_slices", rule.slice_shingles), "block"))
+    visitors = enrich(strays, counts, ["block"], "inner").selectExpr(
         "block", "explode(sequence(0, n_slices - 1)) AS slice", "pmod(key, n_lanes) AS lane", "key"
     )
-    hosts = enrich(divided, strays.select("block", "n_lanes").distinct(), ["block"], "inner").selectExpr(
-        "block", "slice", "explode(sequence(0, n_lanes - 1)) AS lane", "key"
+    hosts = enrich(divided, counts, ["block"], "inner").selectExpr(
+        "block", "pmod(key, n_slices) AS slice", "explode(sequence(0, n_lanes - 1)) AS lane", "key"
     )
     return within.union(_search(visitors.union(hosts), sets, rule, method)).select("a", "b")
 

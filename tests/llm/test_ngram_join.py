@@ -77,7 +77,7 @@ def test_searching_a_block_equals_comparing_all_pairs(sets, threshold, width):
 
 
 @pytest.mark.parametrize(
-    "rule", [Jaccard(4, 0.85), Jaccard(5, 0.8, slice_shingles=300), Jaccard(1, 0.5, slice_shingles=900)]
+    "rule", [Jaccard(4, 0.85), Jaccard(5, 0.8, slice_shingles=1500), Jaccard(1, 0.5, slice_shingles=900)]
 )
 def test_groups_equal_those_of_all_pairs(spark, rows, rule):
     sets = [shingles(text, rule.n_words) for _, text in rows]
@@ -111,7 +111,7 @@ def test_a_crowd_of_near_copies_is_searched_once_and_in_slices(spark, monkeypatc
         ngram_join, "_search", lambda tasks, *rest: searched.extend(tasks.collect()) or search(tasks, *rest)
     )
     text = prose(random.Random(2), 60)
-    found = similar_groups(table(spark, ((n, f"{text} {n}") for n in range(2000))), Jaccard(slice_shingles=5000))
+    found = similar_groups(table(spark, ((n, f"{text} {n}") for n in range(2000))), Jaccard(slice_shingles=125_000))
     assert {row.component_id for row in found.collect()} == {0}
     assert len(searched) == 2000 and max(Counter(row.slice for row in searched).values()) < 150
 
