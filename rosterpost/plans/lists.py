@@ -91,15 +91,18 @@ class ListParts:
     def prepare(
         cls, exports: Exports, codes: CodeMaps, audiences: Sequence[Audience], titles: RoleTitles = ROLE_TITLES
     ) -> Self:
-        """Parts for these audiences' lists, from one pass over the contacts, the jobs and the sites.
+        """Parts for these audiences' lists, from one pass over each export.
 
-        The reduced tables are stored in the shared folder, and the skew is measured on them.
+        The reduced tables that are needed more than once are stored in the shared folder, and the skew
+        is measured on them.
         """
         raw_columns = [column for column in JOB_COLUMNS if column != "contract_code"]
         emails = owners_on_both_lists(exports.contacts)
         if audiences:
             emails = emails.join(jobs_on_lists(exports.jobs, audiences, raw_columns), "email", "left")
-        emails, sites = materialize_together([emails, work_sites(exports.sites)])
+        member_tables = _member_tables(exports, titles)
+        shared = [emails, work_sites(exports.sites), *(member_tables if len(audiences) > 1 else ())]
+        emails, sites, *stored_member_tables = materialize_together(shared)
 
         def listed(audience: Audience, *columns: str) -> DataFrame:
             owner = (f"{audience.name}.{column}" for column in ("row_no", *OWNER_COLUMNS))
@@ -109,17 +112,13 @@ class ListParts:
             with_jobs = {each: listed(each, *(f"{each.name}_job.{name}" for name in raw_columns)) for each in audiences}
             entries = {audience: code_jobs(rows, codes) for audience, rows in with_jobs.items()}
             jobs = {audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()}
-            return cls(owners, jobs, entries, sites, _member_tables(exports, titles))
+            return cls(owners, jobs, entries, sites, stored_member_tables or member_tables)
 
         owners = {audience: listed(audience) for audience in AUDIENCES}
         claims = union_all(rows.withColumnRenamed("email", each.email_columns[0]) for each, rows in owners.items())
         skew, parts = run_together(sites.sparkSession, (partial(measure_skew, claims, sites), assemble))
         return replace(parts, skew=skew)
 
-    def stored(self) -> Self:
-        """The parts with the members' tables computed once too, for jobs with several outputs."""
-        return replace(self, member_tables=materialize_together(self.member_tables))
-
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
         by_member = self._member_join(audience)

@@ -21,7 +21,7 @@ _OUTPUTS = {audience.name: audience for audience in AUDIENCES} | {publishing.SAM
 def publish_run(inputs: InputFiles, releases: Releases, number: int | None = None, seed: int = SAMPLE_SEED) -> str:
     """Release both lists and the sample together or not at all, and give their folder."""
     publishing.check_header_map(inputs.header_map)
-    parts = ListParts.prepare(inputs, inputs.codes, AUDIENCES).stored()
+    parts = ListParts.prepare(inputs, inputs.codes, AUDIENCES)
     with releases.publish(number) as folder:
         publishing.write_both_lists(parts, inputs.header_map, folder, sample_size=SAMPLE_SIZE, seed=seed)
     return folder

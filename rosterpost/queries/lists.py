@@ -1,6 +1,7 @@
 """The finished lists, their samples and previews."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from rosterpost.sources.input_files import InputFiles, paths_in
 from rosterpost.sources.landing import land_files
 from rosterpost.sources.layouts import LIST_EXPORTS
 from rosterpost.sources.releases import releases_at
+from rosterpost.workspace import run_together
 
 EXAMPLE_JOB_ID = 78674
 
@@ -41,9 +43,10 @@ def publish_from_csv(
 
 def _checked_parts(tables: Tables, audiences: Sequence[Audience]) -> ListParts:
     """The parts of these lists, once it is certain that neither inputs nor lists lack a column."""
-    tables.require(LIST_EXPORTS)
-    publishing.check_header_map(tables.header_map, audiences)
-    return ListParts.prepare(tables, tables.codes, audiences)
+    reads = (partial(tables.require, LIST_EXPORTS), lambda: tables.header_map, lambda: tables.codes)
+    _, header_map, codes = run_together(tables.spark, reads)
+    publishing.check_header_map(header_map, audiences)
+    return ListParts.prepare(tables, codes, audiences)
 
 
 def _publish_rows(tables: Tables, rows: DataFrame, audience: Audience, output: str | None) -> DataFrame:
@@ -77,7 +80,7 @@ def review_sample(
 def lists_by_local(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish both lists with one folder per local, and count what each folder holds."""
     tables = Tables(spark, folder)
-    parts = _checked_parts(tables, AUDIENCES).stored()
+    parts = _checked_parts(tables, AUDIENCES)
     with releases_at(spark, output, "lists-by-local").publish() as release:
         publishing.write_both_lists(parts, tables.header_map, release, by_local=True)
     return publishing.count_by_local(publishing.read_both_lists(spark, tables.header_map, release))
@@ -89,7 +92,7 @@ def lists_from_export_files(spark: SparkSession, folder: str, output: str | None
     publishing.check_header_map(tables.header_map)
     codes = tables.codes
     with releases_at(spark, output, "lists-from-files").publish() as release:
-        parts = ListParts.prepare(land_files(tables.files, release), codes, AUDIENCES).stored()
+        parts = ListParts.prepare(land_files(tables.files, release), codes, AUDIENCES)
         publishing.write_both_lists(parts, tables.header_map, release)
     return publishing.read_both_lists(spark, tables.header_map, release)
 

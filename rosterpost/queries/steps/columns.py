@@ -15,9 +15,8 @@ from rosterpost.sources.releases import releases_at
 
 
 def checked_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """The contacts as stored. Fails, naming them all, if the files lack columns that would read as null."""
-    stored = columns.trim_headers(spark.read.parquet(f"{folder}/{CONTACTS.name}.parquet"))
-    return columns.require_columns(stored, ["row_no", *CONTACTS.columns], CONTACTS.name)
+    """The contacts as stored. Fails, naming them all, if any file lacks columns that would read as null."""
+    return Tables(spark, folder).stored(CONTACTS)
 
 
 def job_placements(spark: SparkSession, folder: str) -> DataFrame:
