@@ -46,13 +46,13 @@ def test_a_list_stays_in_the_jvm_and_broadcasts_only_the_lookups(spark, small, a
     assert plan.count("BroadcastExchange") == 2
 
 
-@pytest.mark.parametrize("audiences", [AUDIENCES[:1], AUDIENCES], ids=["one list", "both lists"])
-def test_preparing_lists_scans_and_shuffles_contacts_jobs_and_sites_once(spark, small, monkeypatch, audiences):
+@pytest.mark.parametrize(("audiences", "n_stored"), [(AUDIENCES[:1], 3), (AUDIENCES, 6)], ids=["one", "both"])
+def test_lists_scan_each_export_once_and_reduce_it_in_one_shuffle(spark, small, monkeypatch, audiences, n_stored):
     plans, materialize = [], workspace.materialize
     monkeypatch.setattr(workspace, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
     tables = Tables(spark, small)
     rest = physical_plan(ListParts.prepare(tables, tables.codes, audiences).finished_list(audiences[0]))
-    assert len(re.findall(r"\bExchange ", "".join(plans))) == 3
+    assert len(re.findall(r"\bExchange ", "".join(plans))) == n_stored
     assert len(re.findall(r"\bExchange ", rest)) == 9
     for name in ("member_contacts", "member_jobs", "job_sites", "member_addresses"):
         assert "".join([*plans, rest]).count(f"/{name}.parquet") == 1
