@@ -22,8 +22,8 @@ from rosterpost.operators.joins import enrich
 
 WORD = r"[^\x20\x09-\x0D]+"
 _N_WORDS = f"bigint(coalesce(regexp_count(text, {literal(WORD)}), 0))"
-_DRAW_BITS = 60
-_BITS_PER_LEVEL = 12
+_DRAW_BITS = 56
+_BITS_PER_LEVEL = 8
 
 
 def _draw(seed: int) -> str:
