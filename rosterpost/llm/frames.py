@@ -9,7 +9,11 @@ from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
 from rosterpost.workspace import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on a megabyte at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+}
 
 
 def _named(columns: dict[str, str | Column]) -> list[Column]:
@@ -33,12 +37,14 @@ def settle(df: DataFrame) -> DataFrame:
     A job of several steps then needs the local disk of its largest step rather than of all of them.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(df)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
