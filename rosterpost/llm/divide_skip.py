@@ -14,8 +14,8 @@ import numpy as np
 
 from rosterpost.llm.arrays import bounds_of, owners
 
-# The paper's coefficient for how many lists are better probed than merged.
-MU = 0.0085
+# The paper's coefficient for the cost of probing against merging; it is low because probes run in bulk.
+MU = 0.0005
 _PROBES_AT_ONCE = 1 << 15
 
 

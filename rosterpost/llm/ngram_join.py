@@ -5,11 +5,12 @@ inverted lists. Spark uses that bound three times, and loses no link by it:
 
 1. It screens out the texts with too many shingles that nobody shares, which is most of them.
 2. It sets each remaining text's T - 1 longest lists aside. Similar texts must meet in a short list, so
-   every short list sends its texts to one block, that of its most promising text, the pivot.
+   every short list sends its texts to one block. A block's most typical text is its pivot.
 3. In each block, DivideSkip merges the short lists and probes the long ones to count the overlaps.
 
 A large block is searched in bounded slices that all hold the pivot. Whatever connects to the pivot is
-done, so only the other texts go on to meet the other slices and a crowd of near copies stays linear.
+done, so a crowd of near copies stays linear. Only strays, which come close to the threshold with
+many texts and reach it with few or none, go on to meet every slice of their block.
 Texts and shingles are compared by 64-bit fingerprints, and identical texts are searched as one.
 """
 
@@ -113,7 +114,11 @@ def _sets(documents: DataFrame, rule: Jaccard) -> DataFrame:
 
 
 def _short_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries of the short lists. ``reach`` is the largest partner that could be met first in that list."""
+    """The entries of the short lists.
+
+    ``reach`` is the largest partner that could be met first in that list. ``typicality`` says how long
+    even a text's shortest lists are, which is most so for the original among edited copies.
+    """
     top, bottom = threshold.as_integer_ratio()
     entries = sets.selectExpr("key", "size", "explode(shingles) AS shingle")
     lengths = aggregate(entries, ["shingle"], length="count(*)").where("length > 1")
@@ -122,18 +127,29 @@ def _short_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
         n_from_here="bigint(row_number() OVER (PARTITION BY key ORDER BY length DESC, shingle))",
     )
     short = ranked.where(f"n_from_here * {bottom} >= size * {top}")
-    return short.selectExpr("key", "size", "shingle", f"n_from_here * {top + bottom} div {top} - size AS reach")
+    return short.selectExpr(
+        *entries.columns,
+        f"n_from_here * {top + bottom} div {top} - size AS reach",
+        "sum(length) OVER (PARTITION BY key) / size AS typicality",
+    )
 
 
 def _blocks(sets: DataFrame, rule: Jaccard) -> DataFrame:
-    """Each ``key`` and ``size`` once per ``block`` that it belongs to, with that block's ``n_slices``."""
+    """Each ``key`` and ``size`` once per other text's ``block`` that it joins, with that block's ``n_slices``."""
     entries = settle(_short_lists(sets, rule.threshold))
-    lists = aggregate(
-        entries, ["shingle"],
-        length="count(*)", least_size="min(size)", most_reach="max(reach)", block="max_by(key, (reach - size, key))",
+    # Of two texts that meet, the smaller reaches its own size, and only such hosts can draw others in.
+    # Their typicality is taken in coarse steps, so that overlapping lists tend to choose the same one.
+    hosts = aggregate(
+        entries.where("reach >= size"),
+        ["shingle"],
+        least_size="min(size)",
+        most_reach="max(reach)",
+        host="max_by(key, (floor(log2(typicality)), key))",
     )
-    meeting = enrich(entries, lists.where("length > 1"), ["shingle"], "inner")
-    members = meeting.where("least_size <= reach AND size <= most_reach").select("block", "key", "size").distinct()
+    meeting = enrich(entries, hosts, ["shingle"], "inner").where("least_size <= reach AND size <= most_reach")
+    guests = meeting.select("host", "key", "size", "typicality").distinct()
+    pivots = aggregate(guests, ["host"], block="max_by(key, (typicality, size, key))")
+    members = enrich(guests, pivots, ["host"], "inner").where("key <> block").select("block", "key", "size").distinct()
     counts = _part_counts(members, "n_slices", rule.slice_shingles // FIRST_SLICES_PER_SLICE + 1)
     return settle(enrich(members, counts, ["block"], "inner"))
 
@@ -168,7 +184,7 @@ def _links(sets: DataFrame, rule: Jaccard, complete: bool) -> DataFrame:
     members = set_columns(_blocks(sets, rule), slice="pmod(key, n_slices)")
     within = _search(set_columns(members, lane="0L"), sets, rule, method)
 
-    divided = members.where("n_slices > 1 AND key <> block").select("block", "key", "size")
+    divided = members.where("n_slices > 1").select("block", "key", "size")
     done = within.where("false" if complete else "a = block").selectExpr("block", "b AS key")
     if divided.isEmpty() or (strays := settle(divided.join(done, ["block", "key"], "left_anti"))).isEmpty():
         return within.select("a", "b")

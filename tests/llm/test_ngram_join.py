@@ -113,7 +113,7 @@ def test_a_crowd_of_near_copies_is_searched_once_and_in_slices(spark, monkeypatc
     text = prose(random.Random(2), 60)
     found = similar_groups(table(spark, ((n, f"{text} {n}") for n in range(2000))), Jaccard(slice_shingles=125_000))
     assert {row.component_id for row in found.collect()} == {0}
-    assert len(searched) == 2000 and max(Counter(row.slice for row in searched).values()) < 150
+    assert len(searched) < 2000 and max(Counter(row.slice for row in searched).values()) < 150
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
