@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterpost.functions.sql import literal, literals
+from rosterpost.functions.sql import computed_once, literal, literals
 from rosterpost.llm.frames import pack, settle, unpack
 from rosterpost.llm.license_templates import NOTICE_CUES, RIGHTS_RESERVED, TEMPLATES
 from rosterpost.operators.columns import set_columns
@@ -50,7 +50,7 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     def has_cue(text: str) -> str:
         return "(" + " OR ".join(f"contains({text}, {literal(cue)})" for cue in cues) + ")"
 
-    lowered = files.selectExpr("file", "folder", "is_license_file", "lower(row.text) AS text")
+    lowered = files.selectExpr("file", "folder", "is_license_file", f"{computed_once('lower(row.text)')} AS text")
     pieces = f"concat(split(text, '\\n'), split(text, {literal(_PARAGRAPH_BREAK)}))"
     passages = f"array_union(filter({pieces}, piece -> {has_cue('piece')}), IF(is_license_file, array(text), array()))"
     found = lowered.where(has_cue("text")).selectExpr(
