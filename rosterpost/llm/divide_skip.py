@@ -34,7 +34,12 @@ def merge_skip(entries: Sequence[int], lists: Iterable[tuple[int, int]], occurre
         popped = []
         while heap and heap[0][0] == lowest:
             popped.append(heappop(heap))
-        if len(popped) >= occurrences:
+        if len(popped) == occurrences == 1:
+            # Up to the next head, this list alone holds its values.
+            _, place, end = popped[0]
+            next_possible = heap[0][0] if heap else math.inf
+            found.update(dict.fromkeys(entries[place : bisect_left(entries, next_possible, place, end)], 1))
+        elif len(popped) >= occurrences:
             found[lowest] = len(popped)
             next_possible = lowest + 1
         else:
@@ -48,52 +53,80 @@ def merge_skip(entries: Sequence[int], lists: Iterable[tuple[int, int]], occurre
 
 
 class InvertedLists:
-    """For each fingerprint, the ascending numbers of those ``members`` of the sets that hold it."""
+    """For each fingerprint, the ascending numbers of the sets that hold it."""
 
-    def __init__(self, sets: Sequence[np.ndarray], members: np.ndarray):
-        self.members = members
-        self._sizes = np.array([len(sets[member]) for member in members])
-        fingerprints = np.concatenate([sets[member] for member in members])
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sizes = np.array(list(map(len, sets)))
+        fingerprints = np.concatenate(sets)
         order = np.argsort(fingerprints, kind="stable")
-        fingerprints = fingerprints[order]
-        self._bounds = np.flatnonzero(np.concatenate([[True], fingerprints[1:] != fingerprints[:-1], [True]]))
-        self._terms = fingerprints[self._bounds[:-1]]
-        self._entries = owners(bounds_of(self._sizes))[order]
+        self._terms, lengths = np.unique(fingerprints, return_counts=True)
+        self._bounds = bounds_of(lengths)
+        self._entries = owners(bounds_of(self.sizes))[order]
         # List and entry as one ascending number, so that one call can probe many lists.
-        self._codes = owners(self._bounds) * len(members) + self._entries
+        self._codes = owners(self._bounds) * len(sets) + self._entries
 
-    def similar(self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` members whose Jaccard similarity with the query reaches the threshold."""
-        required = share_of(self._sizes + len(query), threshold / (1 + threshold))
+    def search(self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` sets that occur in their ``required`` number, at least 1, of the query's lists."""
         lists = np.searchsorted(self._terms, query)
-        lists = lists[self._terms.take(lists, mode="clip") == query]
-        possible = wanted[self.members] & (required <= np.minimum(self._sizes, len(lists)))
+        lists = lists[lists < np.searchsorted(self._terms, query, "right")]
+        possible = wanted & (required <= np.minimum(self.sizes, len(lists)))
         if not possible.any():
-            return self.members[:0]
+            return np.flatnonzero(possible)
 
         occurrences = int(required[possible].min())
         lengths = self._bounds[lists + 1] - self._bounds[lists]
         n_long = min(int(occurrences / (MU * math.log2(lengths.max()) + 1)), occurrences - 1)
-        short, long = np.split(lists[np.argsort(lengths)], [len(lists) - n_long])
+        lists = lists[np.argsort(-lengths)]
+        long, short = lists[:n_long][::-1], lists[n_long:]
 
         spans = zip(self._bounds[short].tolist(), self._bounds[short + 1].tolist())
         merged = merge_skip(memoryview(self._entries), spans, occurrences - n_long)
         candidates = np.fromiter(merged, np.int64)
         spare_misses = np.fromiter(merged.values(), np.int64) + n_long - required[candidates]
         viable = possible[candidates] & (spare_misses >= 0)
-        return self.members[self._probe(long, candidates[viable], spare_misses[viable])]
+        return self._probe(long, candidates[viable], spare_misses[viable])
 
     def _probe(self, lists: np.ndarray, candidates: np.ndarray, spare_misses: np.ndarray) -> np.ndarray:
         """The candidates that binary search finds in all of the lists but the misses that they can spare."""
         while len(lists) and len(candidates):
             now, lists = np.split(lists, [max(1, _PROBES_AT_ONCE // len(candidates))])
-            sought = now[:, None] * len(self.members) + candidates
+            sought = now[:, None] * len(self.sizes) + candidates
             misses = (self._codes.take(np.searchsorted(self._codes, sought), mode="clip") != sought).sum(0)
             viable = misses <= spare_misses
             candidates, spare_misses = candidates[viable], (spare_misses - misses)[viable]
         return candidates
 
 
+class JaccardIndex:
+    """Some ``members`` of the sets, indexed by how they differ from what most of them hold.
+
+    A fingerprint that most members hold lists those that lack it, so no list has over half of them, and
+    among near copies all lists are short. Two sets differ in the same fingerprints as their differences
+    do; the overlap that they need is just lowered by half of what the two have shrunk.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray], members: np.ndarray):
+        self.members = members
+        own = [sets[member] for member in members]
+        terms, n_holders = np.unique(np.concatenate(own), return_counts=True)
+        self._usual = terms[2 * n_holders > len(own)]
+        self._sizes = np.array(list(map(len, own)))
+        self._lists = InvertedLists(list(map(self._difference, own)))
+        self._shrunk = self._sizes - self._lists.sizes
+
+    def _difference(self, fingerprints: np.ndarray) -> np.ndarray:
+        return np.setxor1d(fingerprints, self._usual, assume_unique=True)
+
+    def similar(self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` members whose Jaccard similarity with the query reaches the threshold."""
+        difference, wanted = self._difference(query), wanted[self.members]
+        required = share_of(self._sizes + len(query), threshold / (1 + threshold))
+        required -= (self._shrunk + len(query) - len(difference)) // 2
+        is_similar = wanted & (required <= 0)
+        is_similar[self._lists.search(difference, required, wanted & ~is_similar)] = True
+        return self.members[is_similar]
+
+
 class _Remaining:
     """The sets not yet taken. They are indexed anew whenever half are gone, so the lists keep shrinking."""
 
@@ -101,7 +134,7 @@ class _Remaining:
         self.is_left = np.ones(len(sets), bool)
         self._sets = sets
         self._threshold = threshold
-        self._lists = None
+        self._index = None
 
     def similar_to(self, number: int) -> np.ndarray:
         """Take a set, and find the remaining ones that are similar to it."""
@@ -109,9 +142,9 @@ class _Remaining:
         left = np.flatnonzero(self.is_left)
         if not len(left):
             return left
-        if self._lists is None or 2 * len(left) < len(self._lists.members):
-            self._lists = InvertedLists(self._sets, left)
-        return self._lists.similar(self._sets[number], self._threshold, self.is_left)
+        if self._index is None or 2 * len(left) < len(self._index.members):
+            self._index = JaccardIndex(self._sets, left)
+        return self._index.similar(self._sets[number], self._threshold, self.is_left)
 
 
 def all_links(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:

@@ -7,6 +7,7 @@ inverted lists. Spark uses that bound three times, and loses no link by it:
 2. It sets each remaining text's T - 1 longest lists aside. Similar texts must meet in a short list, so
    every short list sends its texts to one block. A block's most typical text is its pivot.
 3. In each block, DivideSkip merges the short lists and probes the long ones to count the overlaps.
+   A shingle that most of the block holds lists the texts that lack it, which keeps a crowd's lists short.
 
 A large block is searched in bounded slices that all hold the pivot. Whatever connects to the pivot is
 done, so a crowd of near copies stays linear. Only strays, which come close to the threshold with
@@ -150,14 +151,13 @@ def _blocks(sets: DataFrame, rule: Jaccard) -> DataFrame:
     guests = meeting.select("host", "key", "size", "typicality").distinct()
     pivots = aggregate(guests, ["host"], block="max_by(key, (typicality, size, key))")
     members = enrich(guests, pivots, ["host"], "inner").where("key <> block").select("block", "key", "size").distinct()
-    counts = _part_counts(members, "n_slices", rule.slice_shingles // FIRST_SLICES_PER_SLICE + 1)
+    counts = aggregate(members, ["block"], n_slices=_n_parts(rule.slice_shingles // FIRST_SLICES_PER_SLICE + 1))
     return settle(enrich(members, counts, ["block"], "inner"))
 
 
-def _part_counts(members: DataFrame, name: str, part_shingles: int) -> DataFrame:
-    """How many parts each block needs so that one has about ``part_shingles``, and not too many tiny texts."""
-    weight = f"size + {part_shingles // MAX_SLICE_TEXTS}"
-    return aggregate(members, ["block"], **{name: f"sum({weight}) div {part_shingles} + 1"})
+def _n_parts(part_shingles: int, among: str = "true") -> str:
+    """How many parts these texts of a block need so that one has about ``part_shingles``, and not too many texts."""
+    return f"sum(IF({among}, size + {part_shingles // MAX_SLICE_TEXTS}, 0)) div {part_shingles} + 1"
 
 
 def _search(tasks: DataFrame, sets: DataFrame, rule: Jaccard, method: Callable) -> DataFrame:
@@ -178,6 +178,29 @@ def _search(tasks: DataFrame, sets: DataFrame, rule: Jaccard, method: Callable)
     return settle(filled.groupBy(*place).applyInArrow(search, "block bigint, a bigint, b bigint"))
 
 
+def _stray_tasks(members: DataFrame, part_shingles: int) -> DataFrame:
+    """Tasks in which each ``lane`` of a block's strays meets every later ``slice`` of the block, once.
+
+    The strays fill a block's first parts and the texts that are done the rest, as few and as large as allowed.
+    """
+    counts = aggregate(
+        members,
+        ["block"],
+        n_lanes=_n_parts(part_shingles, "NOT is_done"),
+        n_others=_n_parts(part_shingles, "is_done"),
+        all_done="every(is_done)",
+    )
+    meetings = enrich(members, settle(counts.where("NOT all_done")), ["block"], "inner").selectExpr(
+        "block",
+        "key",
+        "IF(is_done, n_lanes + pmod(key, n_others), pmod(key, n_lanes)) AS own",
+        "explode(sequence(0, IF(is_done, n_lanes, n_lanes + n_others) - 1)) AS met",
+    )
+    return meetings.where("own <> met").selectExpr(
+        "block", "greatest(own, met) AS slice", "least(own, met) AS lane", "key"
+    )
+
+
 def _links(sets: DataFrame, rule: Jaccard, complete: bool) -> DataFrame:
     """Pairs of keys: all similar ones if ``complete``, else just enough to connect the same groups."""
     method = all_links if complete else linked_groups
@@ -185,20 +208,13 @@ def _links(sets: DataFrame, rule: Jaccard, complete: bool) -> DataFrame:
     within = _search(set_columns(members, lane="0L"), sets, rule, method)
 
     divided = members.where("n_slices > 1").select("block", "key", "size")
-    done = within.where("false" if complete else "a = block").selectExpr("block", "b AS key")
-    if divided.isEmpty() or (strays := settle(divided.join(done, ["block", "key"], "left_anti"))).isEmpty():
+    if divided.isEmpty():
         return within.select("a", "b")
-
-    # Strays meet every slice of their block, so from here on slices are as few and as large as allowed.
-    counts = _part_counts(strays, "n_lanes", rule.slice_shingles)
-    counts = settle(counts.join(_part_counts(divided, "n_slices", rule.slice_shingles), "block"))
-    visitors = enrich(strays, counts, ["block"], "inner").selectExpr(
-        "block", "explode(sequence(0, n_slices - 1)) AS slice", "pmod(key, n_lanes) AS lane", "key"
-    )
-    hosts = enrich(divided, counts, ["block"], "inner").selectExpr(
-        "block", "pmod(key, n_slices) AS slice", "explode(sequence(0, n_lanes - 1)) AS lane", "key"
-    )
-    return within.union(_search(visitors.union(hosts), sets, rule, method)).select("a", "b")
+    done = within.where("false" if complete else "a = block").selectExpr("block", "b AS key", "true AS is_done")
+    marked = settle(divided.join(done, ["block", "key"], "left").fillna({"is_done": False}))
+    if marked.where("NOT is_done").isEmpty():
+        return within.select("a", "b")
+    return within.union(_search(_stray_tasks(marked, rule.slice_shingles), sets, rule, method)).select("a", "b")
 
 
 def _members(documents: DataFrame, sets: DataFrame) -> DataFrame:

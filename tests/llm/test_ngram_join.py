@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -76,6 +76,14 @@ def test_searching_a_block_equals_comparing_all_pairs(sets, threshold, width):
     assert Counter(found) == Counter(set(map(frozenset, groups(range(len(sets)), expected).values())))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=5), min_size=1, max_size=20), st.integers(14, 20))
+def test_edited_copies_of_one_set_link_as_all_pairs_do(edits, twentieths):
+    sets, threshold = [set(range(24)) ^ edit for edit in edits], Fraction(twentieths, 20)
+    found = all_links([np.array(sorted(own)) for own in sets], threshold)
+    assert {(i, j) for i, later in found for j in later} == similar(sets, threshold)
+
+
 @pytest.mark.parametrize(
     "rule", [Jaccard(4, 0.85), Jaccard(5, 0.8, slice_shingles=1500), Jaccard(1, 0.5, slice_shingles=900)]
 )
@@ -116,6 +124,23 @@ def test_a_crowd_of_near_copies_is_searched_once_and_in_slices(spark, monkeypatc
     assert len(searched) < 2000 and max(Counter(row.slice for row in searched).values()) < 150
 
 
+def test_a_crowd_without_its_original_splits_as_all_pairs_do_and_no_task_repeats_another(spark, monkeypatch):
+    searches, search = [], ngram_join._search
+    monkeypatch.setattr(
+        ngram_join, "_search", lambda tasks, *rest: searches.append(tasks.collect()) or search(tasks, *rest)
+    )
+    # Two of these copies reach the threshold only if they were edited in the same place.
+    words = [f"w{place}" for place in range(60)]
+    texts = [" ".join([*words[: 4 + n % 50], f"edit{n}", *words[5 + n % 50 :]]) for n in range(600)]
+    found = similar_groups(table(spark, enumerate(texts)), Jaccard(4, 0.85, slice_shingles=6000))
+    assert bag(found) == bag((n, 57, n % 50) for n in range(600))
+
+    tasks = defaultdict(set)
+    for row in searches[1]:
+        tasks[row.block, row.slice, row.lane].add((row.block, row.key))
+    assert len(set(map(frozenset, tasks.values()))) == len(tasks) and max(map(len, tasks.values())) < 300
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(random.Random(3), 50)
     kept = [(2, text), (4, None), (5, None), (6, ""), (None, "alone"), (7, "one id"), (7, "two texts")]
