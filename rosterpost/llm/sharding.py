@@ -3,6 +3,8 @@
 The rows are dealt into ranges of their order and stored, so that the ranges cannot move. One total
 per range says where it starts in the whole, and a running sum within it places each row. The byte
 line is cut at equal distances, and a row belongs to the shard that holds its middle.
+
+The cuts are found from the sizes alone and sent back to the stored rows, which are shuffled only once.
 """
 
 from collections.abc import Sequence
@@ -28,38 +30,52 @@ def _in_ranges(rows: DataFrame, size: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _stretches(placed: DataFrame, n_shards: int) -> DataFrame:
+    """The positions ``low`` to ``high`` that a ``part`` gives to a ``shard``, and that shard's ``opening``.
+
+    Both are contiguous, so there are fewer rows than partitions and shards together.
+    """
+    middle = f"CAST(2 * byte_offset + size AS decimal(20)) * {n_shards} div (2 * all_bytes)"
+    cut = set_columns(placed, shard=f"int(least({middle}, {n_shards - 1}))")
+    stretches = aggregate(cut, ["part", "shard"], low="min(position)", high="max(position)")
+    return settle(set_columns(stretches, opening="min(low) OVER (PARTITION BY shard)"))
+
+
 def assign_shards(
-    rows: DataFrame, n_shards: int, size: str = RECORD_BYTES, order: Sequence[str] = ("doc_id", "crc32(text)")
+    rows: DataFrame,
+    n_shards: int,
+    size: str = RECORD_BYTES,
+    order: Sequence[str] = ("doc_id", "crc32(text)"),
+    offsets: bool = True,
 ) -> DataFrame:
     """Add ``shard``, ``slot`` (gapless from 0 in each shard) and ``byte_offset`` (within the whole).
 
+    The last costs a second shuffle of the rows; without ``offsets`` it is left out.
+
     ``size`` and ``order`` are SQL expressions. Shards follow the order, nulls last, and each one's
     bytes are within one row's size of an equal share; a row larger than that may leave a shard empty.
     Tied and repeated rows get neighbouring slots, a null or negative size counts as 0, and no rows
-    give no rows. Input columns that have one of the three names are replaced.
+    give no rows. Input columns that have one of the added names are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     stored = _in_ranges(rows, size, order)
-    # One row per partition, and below one per shard.
-    starts = aggregate(stored, ["part"], n_bytes="sum(size)", n_rows="count(*)").selectExpr(
+    # One row per partition.
+    starts = aggregate(stored, ["part"], n_bytes="sum(size)", n_rows="count(*)", first_place="min(place)").selectExpr(
         "part",
+        "first_place",
         "sum(n_bytes) OVER (ORDER BY part) - n_bytes AS first_byte",
         "sum(n_rows) OVER (ORDER BY part) - n_rows AS first_row",
         "greatest(sum(n_bytes) OVER (), 1) AS all_bytes",
     )
-    so_far = "OVER (PARTITION BY part ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    placed = stored.join(F.broadcast(settle(starts)), "part").selectExpr(
-        "row", "size", "all_bytes",
-        f"first_byte + sum(size) {so_far} - size AS byte_offset",
-        f"first_row + count(*) {so_far} AS position",
-    )
-    middle = f"CAST(2 * byte_offset + size AS decimal(20)) * {n_shards} div (2 * all_bytes)"
-    cut = set_columns(placed, shard=f"int(least({middle}, {n_shards - 1}))")
-    openings = settle(aggregate(cut, ["shard"], opening="min(position)"))
-    return unpack(
-        cut.join(F.broadcast(openings), "shard"), shard="shard", slot="position - opening", byte_offset="byte_offset"
+    placed = set_columns(
+        stored.join(F.broadcast(settle(starts)), "part"),
+        byte_offset="first_byte + sum(size) OVER (PARTITION BY part ORDER BY place ROWS UNBOUNDED PRECEDING) - size",
+        position="first_row + place - first_place",
     )
+    found = placed.join(F.broadcast(_stretches(placed, n_shards)), "part").where("position BETWEEN low AND high")
+    further = {"byte_offset": "byte_offset"} if offsets else {}
+    return unpack(found, shard="shard", slot="position - opening", **further)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

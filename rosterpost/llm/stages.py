@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard``, ``slot`` and ``byte_offset``, in place of any columns of those names."""
-    return assign_shards(docs, N_SHARDS)
+    """Add each row's ``shard`` and ``slot``, in place of any columns of those names."""
+    return assign_shards(docs, N_SHARDS, offsets=False)
 
 
 def run_stages(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from rosterpost.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import SEPARATE_TASKS, table, with_clashing_columns, without_clashing_columns
-from tests.support import bag, settings
+from tests.support import bag, physical_plan, settings
 
 
 def shards_by_hand(rows: list[tuple], n_shards: int) -> list[tuple]:
@@ -33,6 +33,14 @@ def test_shards_follow_the_running_sum_however_the_rows_are_split(spark, n_shard
         assert bag(without_clashing_columns(assign_shards(documents, n_shards))) == bag(shards_by_hand(rows, n_shards))
 
 
+def test_without_offsets_the_sorted_rows_are_not_shuffled_again(spark):
+    rows = [(n, "x" * (n % 17)) for n in range(300)]
+    with settings(spark, SEPARATE_TASKS):
+        sharded = assign_shards(table(spark, rows[::-1]), 5, offsets=False)
+        assert "hashpartitioning" not in physical_plan(sharded) and "Window" not in physical_plan(sharded)
+        assert bag(sharded) == bag(row[:-1] for row in shards_by_hand(rows, 5))
+
+
 def test_a_row_larger_than_a_shard_is_kept_whole(spark):
     rows = [(1, "a"), (2, "b" * 1_000_000), (3, "c")]
     assert bag(assign_shards(table(spark, rows), 5).select("doc_id", "shard", "slot")) == bag(
