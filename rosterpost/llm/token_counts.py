@@ -21,43 +21,51 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterpost.llm.arrays import VALID_TEXT, balanced_cuts, reduce_rows, text_chunks
+from rosterpost.llm.token_boundaries import Boundaries, RunEnds, lone_spaces, nowhere
 from rosterpost.llm.words import text_bytes
 
 CHUNK_BYTES = 16 << 20
 BATCH_BYTES = 64 << 10
 MAX_VOCABULARY_BYTES = 256 << 20
 
-# First bytes of the UTF-8 blocks that hold the other kinds of white space, with their characters' length.
-_SPACE_BLOCKS = {0xC2: 2, 0xE1: 3, 0xE2: 3, 0xE3: 3, 0xEF: 3}
 _PROBE = "It's one of the 1 234 (or so) ways, in the end.\nNo é 中 文 ! a - b 's"
 
 
 class Encoder(NamedTuple):
-    """How to measure pieces of text, and the ``separators`` at which a text may be cut into them."""
+    """How to measure pieces of text, and the ``boundaries`` at which a text may be cut into them."""
 
     lengths: Callable[[list[str]], list[int]]
-    separators: bytes
+    boundaries: Boundaries
     adds_own_space: bool = False
 
 
+def _boundaries_of(tokenizer: Tokenizer) -> Boundaries:
+    """The finest rule that holds for the way in which this tokenizer prepares a text."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_byte_level = isinstance(splitter, ByteLevel)
+    if splitter is None or (is_byte_level and not splitter.use_regex):
+        return nowhere
+    if any(token.rstrip or " " in token.content.lstrip() for token in added):
+        return nowhere
+    reads_context = tokenizer.normalizer is not None or any(token.single_word for token in added)
+    if is_byte_level and not (splitter.add_prefix_space or reads_context):
+        return RunEnds(splitter.pre_tokenize_str, (token.content for token in added))
+    return lone_spaces
+
+
 def _from_json(vocabulary: bytes) -> Encoder:
     # Spark already runs a task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = tokenizer.pre_tokenizer
-    if isinstance(splitter, ByteLevel):
-        separators = b"" if not splitter.use_regex else b" " if splitter.add_prefix_space else b" \n"
-    else:
-        separators = b"" if splitter is None else b" "
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    return Encoder(lambda pieces: list(map(len, encode(pieces))), separators)
+    return Encoder(lambda pieces: list(map(len, encode(pieces))), _boundaries_of(tokenizer))
 
 
 def _from_model(vocabulary: bytes) -> Encoder:
-    processor = SentencePieceProcessor(model_proto=vocabulary)
-    return Encoder(lambda pieces: list(map(len, processor.encode(pieces, num_threads=1))), b" ", adds_own_space=True)
+    encode = partial(SentencePieceProcessor(model_proto=vocabulary).encode, num_threads=1)
+    return Encoder(lambda pieces: list(map(len, encode(pieces))), lone_spaces, adds_own_space=True)
 
 
 _LOADERS = {".json": _from_json, ".model": _from_model}
@@ -67,25 +75,13 @@ def load_encoder(vocabulary: bytes, suffix: str) -> Encoder:
     """The encoder for a vocabulary file's content. If cutting changes a probe's count, it never cuts."""
     encoder = _LOADERS[suffix](vocabulary)
     is_safe = count_chunk(pa.array([_PROBE]), encoder).tolist() == encoder.lengths([_PROBE])
-    return encoder if is_safe else encoder._replace(separators=b"")
-
-
-def _safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> np.ndarray:
-    """Where a lone separator stands between two characters of one text that cannot be white space."""
-    solid = (data > 0x20) & (data != 0x7F)
-    for first_byte, length in _SPACE_BLOCKS.items():
-        solid[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    for separator in separators:
-        is_cut[1:-2] |= (data[1:-1] == separator) & solid[:-2] & solid[2:]
-    is_cut[bounds] = is_cut[bounds - 1] = False
-    return np.flatnonzero(is_cut)
+    return encoder if is_safe else encoder._replace(boundaries=nowhere)
 
 
 def count_chunk(texts: pa.Array, encoder: Encoder, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
     """The number of tokens of each non-null text."""
     data, bounds = text_bytes(texts)
-    cuts = _safe_cuts(data, bounds, encoder.separators)
+    cuts = encoder.boundaries(data, bounds)
     if encoder.adds_own_space:
         data, bounds, cuts = np.delete(data, cuts), bounds - np.searchsorted(cuts, bounds), cuts - np.arange(len(cuts))
     edges = np.insert(cuts, np.searchsorted(cuts, bounds), bounds)

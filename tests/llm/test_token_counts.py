@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from rosterpost.llm.token_counts import count_chunk, count_tokens, load_encoder
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, without_clashing_columns
@@ -20,6 +20,7 @@ VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     " ", " ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "\ufeff",
     "▁", "\u0301", "the", "A", "'s", "'", "12", ".", "é", "Σ", "中", "𐐨", "\0", "<|endoftext|>", "<s>",
+    "s", "re", "ll", "<|", "|>", "。", "の", "²", "Ⅷ", "٣", "😀", "\u180e", "\u200b", "\u2028", "\U0002ebf0",
 ]
 
 
@@ -59,6 +60,28 @@ def test_a_long_text_is_encoded_in_small_batches(name):
     assert max(map(len, batches)) < 1100
 
 
+@pytest.mark.parametrize("line", ["これは第%d文です。", "第%d句，还有。", "row%d\r\n", "cell\t%d\t", '{"id":[%d,true]},'])
+def test_a_long_text_without_spaces_is_encoded_in_small_batches(line):
+    encoder, batches = encoder_of(VOCABULARIES[0]), []
+    watched = encoder._replace(lengths=lambda pieces: batches.append("".join(pieces)) or encoder.lengths(pieces))
+    text = "".join(line % number for number in range(5000))
+    assert count_chunk(pa.array([text]), watched, batch_bytes=1000).tolist() == [whole_length(VOCABULARIES[0])(text)]
+    assert max(map(len, batches)) < 1100
+
+
+@pytest.mark.parametrize(
+    ("token", "options"),
+    [("<x1>", {}), ("<x>", {"lstrip": True}), ("<x>", {"rstrip": True}), ("xq", {"single_word": True}), ("xq zv", {})],
+)
+def test_added_tokens_count_as_in_the_whole_text(token, options):
+    tokenizer = Tokenizer.from_file(str(path_of(VOCABULARIES[0])))
+    tokenizer.add_tokens([AddedToken(token, **options)])
+    sides = ["", "a", "a ", " a", "1", "_", ".", "\n", "  "]
+    texts = [before + token + after for before in sides for after in sides]
+    counts = count_chunk(pa.array(texts), load_encoder(tokenizer.to_str().encode(), ".json"))
+    assert counts.tolist() == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
 @pytest.mark.parametrize("name", VOCABULARIES[::2])
 def test_every_row_gets_its_count(spark, name):
     rows = [*enumerate(ODD_TEXTS), (None, "a <|endoftext|> b"), (3, "x")]
