@@ -1,13 +1,18 @@
 """The notices and texts of common public licences, under their SPDX identifiers."""
 
 _GNU_NAMES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
 _GNU_NOTICES = (
+    "{name} Version {version}, {date}",
     "Licensed under the {name}, version {version}.",
     """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
     as published by the Free Software Foundation, either version {version} of the License, or (at your option)
@@ -70,14 +75,16 @@ _WORDINGS = (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RIGHTS_RESERVED, "All rights reserved."),
     *(
-        (license_id, notice.format(name=name, version=version))
-        for license_id, (name, version) in _GNU_NAMES.items()
+        (license_id, notice.format(name=name, version=version, date=date))
+        for license_id, (name, version, date) in _GNU_NAMES.items()
         for notice in _GNU_NOTICES
     ),
     *(

@@ -45,17 +45,23 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 
 def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Per ``file``, the ``text`` of each line and paragraph that has a cue, and all of a licence file."""
+    """Per ``file``, the ``text`` of each line and paragraph that has a cue, and all of a licence file.
+
+    Those paragraphs also come joined, for a notice that gives each of its clauses a paragraph.
+    """
 
     def has_cue(text: str) -> str:
         return "(" + " OR ".join(f"contains({text}, {literal(cue)})" for cue in cues) + ")"
 
+    def cued_pieces(separator: str) -> str:
+        return f"filter(split(text, {literal(separator)}), piece -> {has_cue('piece')})"
+
     lowered = files.selectExpr("file", "folder", "is_license_file", f"{computed_once('lower(row.text)')} AS text")
-    pieces = f"concat(split(text, '\\n'), split(text, {literal(_PARAGRAPH_BREAK)}))"
-    passages = f"array_union(filter({pieces}, piece -> {has_cue('piece')}), IF(is_license_file, array(text), array()))"
-    found = lowered.where(has_cue("text")).selectExpr(
-        "file", "folder", "is_license_file", f"explode({passages}) AS text"
-    )
+    cued = lowered.where(has_cue("text"))
+    cued = set_columns(cued, lines=cued_pieces(r"\n"), paragraphs=cued_pieces(_PARAGRAPH_BREAK))
+    joined, whole = "array(array_join(paragraphs, ' '))", "IF(is_license_file, array(text), array())"
+    passages = f"array_distinct(concat(lines, paragraphs, {joined}, {whole}))"
+    found = cued.selectExpr("file", "folder", "is_license_file", f"explode({passages}) AS text")
     return set_columns(found, passage="xxhash64(text)")
 
 
@@ -90,8 +96,8 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and one of its wordings; a term weighs more the fewer of them
     hold it. Every line and paragraph with one of the ``cues`` is compared, wherever it stands in the
-    text, and so is the whole of a file named like ``LICENSE`` or ``COPYING``. The closest match
-    wins, in a tie the later licence by name, and any grant beats "all rights reserved".
+    text, and so are those paragraphs together and the whole of a file named like ``LICENSE`` or ``COPYING``.
+    The closest match wins, in a tie the later licence by name, and any grant beats "all rights reserved".
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or, with nulls in the other three, ``none``.
     A null or empty text can only inherit, and a null path cannot. An unrecognized licence file is

@@ -50,6 +50,23 @@ def test_every_licence_is_recognized_in_a_wrapped_comment(spark):
     assert bag(found.select("path", "license")) == bag((name, name) for name, _ in TEMPLATES)
 
 
+def test_a_notice_of_several_paragraphs_is_read_as_one(spark):
+    def source_file(notice: str) -> str:
+        clauses = re.split(r" (?=\d\. |This software is provided)", " ".join(notice.split()))
+        header = "#\n".join("".join(f"# {line}\n" for line in textwrap.wrap(clause, 70)) for clause in clauses)
+        return f"# Copyright 2001 Nobody\n# All rights reserved.\n#\n{header}\n{prose(random.Random(4), 500)}"
+
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    found = scan_licenses(table(spark, ((name, source_file(LONGEST[name])) for name in names), FILES))
+    assert bag(found.select("path", "license")) == bag(zip(names, names))
+
+
+def test_a_licence_file_is_known_by_its_title_and_not_by_a_licence_that_it_cites(spark):
+    title = "   GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007"
+    text = f"{title}\n\nSee version 3 of the GNU General Public License.\n\n{prose(random.Random(5), 500)}"
+    assert scan_licenses(table(spark, [("COPYING.LESSER", text)], FILES)).first().license == "LGPL-3.0"
+
+
 def test_files_inherit_from_the_nearest_licensed_folder(spark):
     filler = prose(random.Random(3), 50_000)
     expected = [
