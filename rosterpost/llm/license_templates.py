@@ -98,5 +98,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS) if name != RIGHTS_RESERVED),
 )
 
-# Every notice holds one of these, in lower case. They are single words, which no line break divides.
-NOTICE_CUES = ("license", "licence", "copyright", "reserved", "unencumbered", "cc0", "redistribut", "permission")
+# Paragraphs that hold one of these, in lower case, are also read together, however far apart they stand.
+CLAUSE_WORDS = ("license", "licence", "copyright", "reserved", "unencumbered", "cc0", "redistribut", "permission")

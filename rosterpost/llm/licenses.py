@@ -6,14 +6,15 @@ carry it. A file without a notice of its own inherits from the nearest folder ab
 recognized licence file; that is found by joining the folders' ancestors to the licensed folders.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterpost.functions.sql import computed_once, literal, literals
+from rosterpost.functions.sql import computed_once, is_among, literal, literals
 from rosterpost.llm.frames import pack, settle, unpack
-from rosterpost.llm.license_templates import NOTICE_CUES, RIGHTS_RESERVED, TEMPLATES
+from rosterpost.llm.license_templates import CLAUSE_WORDS, RIGHTS_RESERVED, TEMPLATES
 from rosterpost.operators.columns import set_columns
 from rosterpost.operators.grouping import aggregate
 from rosterpost.operators.joins import enrich
@@ -25,9 +26,13 @@ _IS_LICENSE_FILE = f"coalesce(path RLIKE {literal(_LICENSE_FILE)}, false)"
 _FOLDER = "regexp_extract(path, '(?s)^.*/', 0)"
 
 
+def _terms(text: str) -> str:
+    return f"regexp_extract_all({text}, {literal(_TERM)}, 0)"
+
+
 def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``term`` of its ``text``, the damped term frequency ``tf``."""
-    terms = texts.selectExpr(*keys, f"explode(regexp_extract_all(lower(text), {literal(_TERM)}, 0)) AS term")
+    terms = texts.selectExpr(*keys, f"explode({_terms('lower(text)')}) AS term")
     return aggregate(terms, [*keys, "term"], tf="1 + ln(count(*))")
 
 
@@ -44,32 +49,78 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return settle(aggregate(terms, ["term", "idf"], entries="collect_list(struct(template, license, weight))"))
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Per ``file``, the ``text`` of each line and paragraph that has a cue, and all of a licence file.
+class _Bounds:
+    """Two tests on lower-case text that every passage passes whose cosine to a template reaches ``min_similarity``.
 
-    Those paragraphs also come joined, for a notice that gives each of its clauses a paragraph.
+    Both rest on this: a cosine is at most the norm of either unit vector over the terms that the two share.
     """
 
-    def has_cue(text: str) -> str:
-        return "(" + " OR ".join(f"contains({text}, {literal(cue)})" for cue in cues) + ")"
-
-    def cued_pieces(separator: str) -> str:
-        return f"filter(split(text, {literal(separator)}), piece -> {has_cue('piece')})"
-
+    def __init__(self, vectors: DataFrame, n_templates: int, min_similarity: float):
+        # The margin covers the rounding of similarities.
+        self._least_square = max(min_similarity - 1e-6, 0.0) ** 2
+        self._unknown_idf = _idf(n_templates, "0")
+        self._squared_idfs, by_template = {}, defaultdict(dict)
+        for term, idf, entries in sorted(vectors.collect(), key=lambda row: (row.idf, row.term)):
+            self._squared_idfs[term] = idf**2
+            for entry in entries:
+                by_template[entry.template][term] = entry.weight
+
+        self._cues = set()
+        for weights in by_template.values():
+            rest = 1.0
+            # Any order is lossless. Heavy terms make the cues few, and long ones make them rare in prose.
+            for term, weight in sorted(weights.items(), key=lambda pair: -len(pair[0]) * pair[1]):
+                if rest < self._least_square:
+                    break
+                self._cues.add(term)
+                rest -= weight**2
+
+    def has_cue(self, text: str) -> str:
+        """Whether the text holds one of the terms without which every template is too far away."""
+        return f"exists({_terms(text)}, term -> {is_among('term', sorted(self._cues))})"
+
+    def is_familiar(self, text: str) -> str:
+        """Whether the templates' terms can make up enough of the text's vector.
+
+        The squared ``tf`` of a term that occurs ``n`` times lies between 1 and ``4 / e * n``.
+        """
+        is_known = is_among("term", self._squared_idfs)
+        squares = f"map({literals([value for pair in self._squared_idfs.items() for value in pair])})"
+        known = f"4 / e() * aggregate(terms, 0D, (total, term) -> total + IF({is_known}, {squares}[term], 0))"
+        unknown = f"pow({self._unknown_idf}, 2) * size(array_distinct(filter(terms, term -> NOT {is_known})))"
+        enough = f"{literal(1 - self._least_square)} * {known} >= {literal(self._least_square)} * {unknown}"
+        return f"exists(array({_terms(text)}), terms -> {enough})"
+
+
+def _passages(files: DataFrame, bounds: _Bounds, clause_words: Sequence[str]) -> DataFrame:
+    """Per ``file``, the ``text`` of each line and paragraph, and all of a licence file, if within the bounds.
+
+    For a notice that gives each of its clauses a paragraph, paragraphs also come joined in two ways:
+    each run of familiar ones, and all that hold one of the ``clause_words``.
+    """
+    line_break = literal("\n")
     lowered = files.selectExpr("file", "folder", "is_license_file", f"{computed_once('lower(row.text)')} AS text")
-    cued = lowered.where(has_cue("text"))
-    cued = set_columns(cued, lines=cued_pieces(r"\n"), paragraphs=cued_pieces(_PARAGRAPH_BREAK))
-    joined, whole = "array(array_join(paragraphs, ' '))", "IF(is_license_file, array(text), array())"
-    passages = f"array_distinct(concat(lines, paragraphs, {joined}, {whole}))"
+    cued = set_columns(
+        lowered.where(bounds.has_cue("text")),
+        lines=f"split(text, {line_break})",
+        paragraphs=f"split(text, {literal(_PARAGRAPH_BREAK)})",
+    )
+    unwrapped = f"IF({bounds.is_familiar('piece')}, replace(piece, {line_break}, ' '), {line_break})"
+    runs = f"split(array_join(transform(paragraphs, piece -> {unwrapped}), ' '), {line_break})"
+    is_clause = f"exists(array({literals(clause_words)}), word -> contains(piece, word))"
+    clauses = f"array(array_join(filter(paragraphs, piece -> {is_clause}), ' '))"
+    whole = "IF(is_license_file, array(text), array())"
+    pieces = f"array_distinct(concat(lines, paragraphs, {runs}, {clauses}, {whole}))"
+    passages = f"filter({pieces}, piece -> {bounds.has_cue('piece')} AND {bounds.is_familiar('piece')})"
     found = cued.selectExpr("file", "folder", "is_license_file", f"explode({passages}) AS text")
     return set_columns(found, passage="xxhash64(text)")
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+def _best_matches(passages: DataFrame, vectors: DataFrame, n_templates: int, min_similarity: float) -> DataFrame:
     """Per recognized ``passage`` its ``match``, a struct that orders matches from worst to best."""
     terms = _term_weights(passages.select("passage", "text").distinct(), ["passage"])
-    known = enrich(terms, _template_vectors(passages.sparkSession, templates), ["term"])
-    weighted = set_columns(known, value=f"tf * coalesce(idf, {_idf(len(templates), '0')})")
+    known = enrich(terms, vectors, ["term"])
+    weighted = set_columns(known, value=f"tf * coalesce(idf, {_idf(n_templates, '0')})")
     unit = set_columns(weighted, value="value / sqrt(sum(value * value) OVER (PARTITION BY passage))")
     products = unit.selectExpr("passage", "value", "inline(entries)")
     cosines = aggregate(products, ["passage", "template", "license"], similarity="round(sum(value * weight), 9)")
@@ -90,13 +141,14 @@ def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.7,
-    cues: Sequence[str] = NOTICE_CUES,
+    clause_words: Sequence[str] = CLAUSE_WORDS,
 ) -> DataFrame:
     """Add ``license``, ``similarity``, ``origin`` and ``inherited_from`` to rows with a ``path`` and a ``text``.
 
     ``templates`` are pairs of a licence and one of its wordings; a term weighs more the fewer of them
-    hold it. Every line and paragraph with one of the ``cues`` is compared, wherever it stands in the
-    text, and so are those paragraphs together and the whole of a file named like ``LICENSE`` or ``COPYING``.
+    hold it. Every line and paragraph is compared, wherever it stands in the text. So are neighbouring
+    paragraphs in the templates' vocabulary together, all paragraphs with one of the ``clause_words`` together,
+    and the whole of a file named like ``LICENSE`` or ``COPYING``. Only what cannot reach ``min_similarity`` is skipped.
     The closest match wins, in a tie the later licence by name, and any grant beats "all rights reserved".
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or, with nulls in the other three, ``none``.
@@ -105,8 +157,10 @@ def scan_licenses(
     rows give no rows, and input columns with one of the four names are replaced.
     """
     packed = pack(files, file="xxhash64(path, text)", folder=_FOLDER, is_license_file=_IS_LICENSE_FILE)
-    passages = settle(_passages(packed, cues))
-    matched = enrich(passages.drop("text"), _best_matches(passages, templates, min_similarity), ["passage"], "inner")
+    vectors = _template_vectors(files.sparkSession, templates)
+    passages = settle(_passages(packed, _Bounds(vectors, len(templates), min_similarity), clause_words))
+    best = _best_matches(passages, vectors, len(templates), min_similarity)
+    matched = enrich(passages.drop("text"), best, ["passage"], "inner")
     own = settle(aggregate(matched, ["file", "folder", "is_license_file"], match="max(match)"))
 
     licensed = aggregate(own.where("is_license_file"), ["folder"], match="max(match)")

@@ -93,3 +93,42 @@ def test_a_licence_at_the_top_covers_everything_and_a_tie_goes_to_the_later_name
     files = [("LICENSE-MIT", LONGEST["MIT"]), ("LICENSE-ISC", LONGEST["ISC"]), ("x", ""), ("d/e/f", "")]
     found = scan_licenses(table(spark, files, FILES)).where("origin = 'inherited'")
     assert bag(found.select("path", "license", "inherited_from")) == bag([("x", "MIT", ""), ("d/e/f", "MIT", "")])
+
+
+def test_a_notice_needs_no_word_about_licensing(spark):
+    filler = prose(random.Random(6), 200)
+    expected = [
+        ("LICENSE", LONGEST["MIT"], "MIT", "license_file"),
+        ("a/LICENSE", "CC BY-NC 4.0", "CC-BY-NC-4.0", "license_file"),
+        ("a/b.txt", filler, "CC-BY-NC-4.0", "inherited"),
+        ("c.txt", f"{filler}\nCC BY-SA 4.0", "CC-BY-SA-4.0", "notice"),
+        ("d.txt", "Copyright Nobody\n\nThis work is released under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "notice"),
+        ("e.txt", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", "notice"),
+        ("f.txt", "This work is dedicated to the public domain.", "CC0-1.0", "notice"),
+        ("g.txt", f"{filler}\n\nCreative Commons\n\nAttribution-ShareAlike\n\n4.0", "CC-BY-SA-4.0", "notice"),
+    ]
+    found = scan_licenses(table(spark, (row[:2] for row in expected), FILES))
+    assert bag(found.select("path", "license", "origin")) == bag((row[0], *row[2:]) for row in expected)
+
+
+@pytest.mark.parametrize(
+    "templates", [TEMPLATES, [(f"made-up-{n}", prose(random.Random(n), 5 * n)) for n in range(1, 9)]]
+)
+def test_filtering_passages_loses_no_match(spark, templates):
+    rng = random.Random(7)
+    texts = [
+        " ".join([*(word for word in text.split() * repeats if rng.random() < share), prose(rng, rng.randrange(3))])
+        for _, text in templates
+        for share in (0.3, 0.6, 0.9)
+        for repeats in (1, 3)
+    ]
+    files = table(spark, ((str(n), text) for n, text in enumerate(texts)), FILES)
+
+    def grants(min_similarity: float) -> list:
+        rows = scan_licenses(files, templates, min_similarity).collect()
+        return [row for row in rows if row.license not in (None, RIGHTS_RESERVED)]
+
+    unfiltered = grants(0)
+    for least in (0.7, 0.9):
+        expected = [row for row in unfiltered if row.similarity >= least]
+        assert 0 < len(expected) < len(unfiltered) and bag(grants(least)) == bag(expected)
