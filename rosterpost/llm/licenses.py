@@ -21,6 +21,7 @@ from rosterpost.operators.joins import enrich
 
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_BREAK = r"""[.!?][\p{Pe}\p{Pf}"']*+[\s\p{Z}]|[。！？]"""
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?\z"
 _IS_LICENSE_FILE = f"coalesce(path RLIKE {literal(_LICENSE_FILE)}, false)"
 _FOLDER = "regexp_extract(path, '(?s)^.*/', 0)"
@@ -65,6 +66,7 @@ class _Bounds:
             for entry in entries:
                 by_template[entry.template][term] = entry.weight
 
+        self.one_word_templates = [term for weights in by_template.values() if len(weights) == 1 for term in weights]
         self._cues = set()
         for weights in by_template.values():
             rest = 1.0
@@ -93,7 +95,7 @@ class _Bounds:
 
 
 def _passages(files: DataFrame, bounds: _Bounds, clause_words: Sequence[str]) -> DataFrame:
-    """Per ``file``, the ``text`` of each line and paragraph, and all of a licence file, if within the bounds.
+    """Per ``file``, the ``text`` of each sentence, line and paragraph, and all of a licence file, if in bounds.
 
     For a notice that gives each of its clauses a paragraph, paragraphs also come joined in two ways:
     each run of familiar ones, and all that hold one of the ``clause_words``.
@@ -110,8 +112,14 @@ def _passages(files: DataFrame, bounds: _Bounds, clause_words: Sequence[str]) ->
     is_clause = f"exists(array({literals(clause_words)}), word -> contains(piece, word))"
     clauses = f"array(array_join(filter(paragraphs, piece -> {is_clause}), ' '))"
     whole = "IF(is_license_file, array(text), array())"
-    pieces = f"array_distinct(concat(lines, paragraphs, {runs}, {clauses}, {whole}))"
-    passages = f"filter({pieces}, piece -> {bounds.has_cue('piece')} AND {bounds.is_familiar('piece')})"
+    sentences = f"flatten(transform(array_union(lines, paragraphs), piece -> split(piece, {literal(_SENTENCE_BREAK)})))"
+    pieces = f"array_distinct(concat({sentences}, lines, paragraphs, {runs}, {clauses}, {whole}))"
+    # A lone word may be prose that is spelt like a licence, as the German "Mit." is.
+    is_clear = f"""size(array_distinct({_terms('piece')})) > 1 OR {is_clause}
+        OR exists({_terms('piece')}, term -> {is_among('term', bounds.one_word_templates)})
+        OR (is_license_file AND array_contains(lines, piece))"""
+    in_bounds = f"{bounds.has_cue('piece')} AND {bounds.is_familiar('piece')}"
+    passages = f"filter({pieces}, piece -> {in_bounds} AND ({is_clear}))"
     found = cued.selectExpr("file", "folder", "is_license_file", f"explode({passages}) AS text")
     return set_columns(found, passage="xxhash64(text)")
 
@@ -146,9 +154,10 @@ def scan_licenses(
     """Add ``license``, ``similarity``, ``origin`` and ``inherited_from`` to rows with a ``path`` and a ``text``.
 
     ``templates`` are pairs of a licence and one of its wordings; a term weighs more the fewer of them
-    hold it. Every line and paragraph is compared, wherever it stands in the text. So are neighbouring
+    hold it. Every sentence, line and paragraph is compared, wherever it stands in the text. So are neighbouring
     paragraphs in the templates' vocabulary together, all paragraphs with one of the ``clause_words`` together,
     and the whole of a file named like ``LICENSE`` or ``COPYING``. Only what cannot reach ``min_similarity`` is skipped.
+    A lone word counts only as a whole template, as a line of a licence file, or with one of the ``clause_words``.
     The closest match wins, in a tie the later licence by name, and any grant beats "all rights reserved".
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or, with nulls in the other three, ``none``.

@@ -132,3 +132,30 @@ def test_filtering_passages_loses_no_match(spark, templates):
     for least in (0.7, 0.9):
         expected = [row for row in unfiltered if row.similarity >= least]
         assert 0 < len(expected) < len(unfiltered) and bag(grants(least)) == bag(expected)
+
+
+def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
+    filler = prose(random.Random(8), 200)
+    expected = [
+        ("Copyright (c) 2020 Acme Inc. Released under the MIT License.", "MIT", 1.0),
+        ("Copyright 2020 Acme Inc. All rights reserved.", RIGHTS_RESERVED, 1.0),
+        (f"{filler}\nLicensed under the Apache License, Version 2.0. {filler}", "Apache-2.0", 1.0),
+        (f"# ({filler}!) Released under\n# the MIT License. {filler}", "MIT", 1.0),
+        ("版权所有。Released under the MIT License。谢谢", "MIT", 1.0),
+        (f"{filler}. We spoke of the license plate. {filler}", None, None),
+    ]
+    found = scan_licenses(table(spark, (("a", row[0]) for row in expected), FILES))
+    assert bag(found.select("text", "license", "similarity")) == bag(expected)
+
+
+def test_a_lone_word_of_prose_is_no_notice(spark):
+    expected = [
+        ("a.txt", "Mit oder ohne Zucker?\n\nMit.", None),
+        ("b.txt", "Ohne Zucker? MIT! Danke.", None),
+        ("c.md", "## License\n\nMIT", "MIT"),
+        ("d.txt", "Unlicense", "Unlicense"),
+        ("e.txt", "Hello there. Teaware.", "made-up"),
+        ("f/LICENSE", "MIT\n\nCopyright 2001 Nobody", "MIT"),
+    ]
+    found = scan_licenses(table(spark, (row[:2] for row in expected), FILES), [*TEMPLATES, ("made-up", "Teaware")])
+    assert bag(found.select("path", "text", "license")) == bag(expected)
