@@ -3,7 +3,7 @@
 A seed is a run of ``min_match`` words. Documents and items are joined on the seeds that they share;
 pairs whose seeds could cover enough of the item are then tiled, and the share of the item's words
 under tiles decides. Words are runs of letters and digits in lower case, so punctuation and layout
-hide nothing.
+hide nothing. In scripts written without spaces, each character with its combining marks is a word.
 
 The corpus is read once and never shuffled. A Bloom filter of the benchmark's seeds, of bounded size,
 reduces each text to the stretches that could be part of a tile. A benchmark that overfills the
@@ -34,6 +34,14 @@ MAX_FILTER_SLOTS = 1 << 21
 # A seed in more items than this is part of their template.
 TEMPLATE_ITEMS = 8
 
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Le New_Tai_Lue Tai_Tham Tai_Viet "
+    "Javanese Balinese"
+).split()
+# Unicode assigns the length and voicing marks of kana to no script.
+_UNSPACED_CHARACTER = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS) + r"ーｰﾞﾟ]\p{M}*"
+_NON_ASCII_PUNCTUATION = r"[^\P{P}\x00-\x7f]"
+
 # Four 6-bit fields of a seed choose its bits within its 64-bit slot of the filter.
 _BIT_FIELDS = (40, 46, 52, 58)
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
@@ -42,7 +50,8 @@ _TILES_SQL = f"array<struct<{', '.join(f'{name}: bigint' for name in Tile._field
 
 def _seeded(texts: pa.Array, min_match: int) -> tuple[np.ndarray, ...]:
     """The words with their bounds, then the seeds with their bounds and first words."""
-    words = bare_words(pc.utf8_lower(texts))
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+    words = bare_words(pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 "))
     hashes = hash_words(words)
     starts, seed_bounds = ngram_starts(words.bounds, min_match)
     return hashes, words.bounds, RollingHash(hashes).of(starts, min_match), seed_bounds, starts
@@ -160,10 +169,10 @@ def find_leaks(
 ) -> DataFrame:
     """Every pair of a ``doc_id`` and an ``item_id`` whose tiles cover at least ``min_coverage`` of the item.
 
-    Gives the ``coverage`` and the ``tiles``, whose starts count words from 0. Null and empty texts,
-    and items of fewer than ``min_match`` words, match nothing. A repeated document row comes back
-    repeated, a repeated item counts once, and null ids are carried like any other. Texts of any length
-    are read whole, and either table may be empty.
+    Gives the ``coverage`` and the ``tiles``, whose starts count words from 0; in scripts written without
+    spaces, each character is a word. Null and empty texts, and items of fewer than ``min_match`` words,
+    match nothing. A repeated document row comes back repeated, a repeated item counts once, and null ids
+    are carried like any other. Texts of any length are read whole, and either table may be empty.
     """
     keyed = documents.selectExpr("doc_id", "xxhash64(text) AS key")
     return keyed.join(_leaks(documents, benchmark, min_match, min_coverage), "key").drop("key")

@@ -80,3 +80,16 @@ def test_reordered_and_restyled_passages_are_caught_and_odd_rows_left_alone(spar
     assert bag(flag_contamination(documents, benchmark)) == bag(expected)
     assert bag(without_clashing_columns(drop_contaminated(documents, benchmark))) == bag(clean)
     assert drop_contaminated(documents, benchmark.limit(0)).count() == len(expected)
+
+
+def test_items_in_scripts_without_spaces_are_matched_by_character(spark):
+    items = ["小明有五个苹果，吃了两个，还剩几个？", "コーヒーを三杯飲むと、いくらになりますか。", "แมวสามตัวมีขากี่ขา", "𠮷田买了12本书"]
+    texts = [
+        *(f"前文{item}后文" for item in items),
+        "还剩几个?\n小明有五个 苹果, 吃了两个!",
+        "小明有五本书，今天天气很好。",
+    ]
+    found = find_leaks(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS))
+    whole = [(n, n, 1.0, [(0, 2, n_words)]) for n, n_words in enumerate([15, 19, 14, 7])]
+    reordered = (4, 0, 1.0, [(0, 4, 11), (11, 0, 4)])
+    assert bag(found.select("doc_id", "item_id", "coverage", "tiles")) == bag([*whole, reordered])
