@@ -31,7 +31,6 @@ from rosterpost.llm.words import sorted_sets
 from rosterpost.operators.grouping import aggregate
 
 MAX_EXAMPLES = 10_000
-MAX_CUES = 2_000
 MIN_PRECISION = 0.7
 # Log-likelihood ratios: chance reaches the first about once in a hundred million features.
 SURE_EVIDENCE = 18.0
@@ -73,7 +72,7 @@ def _feature_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _candidates(examples: DataFrame) -> pa.Table:
-    """At most ``MAX_CUES`` features that lean to the toxic side, by falling ``evidence``."""
+    """All features of the sample that lean to the toxic side, by falling ``evidence``."""
     (share,) = examples.selectExpr("(sum(label * length(text)) + 1) / (sum(length(text)) + 2)").first()
     masses = examples.mapInArrow(_feature_masses, "feature bigint, n_toxic double, toxic double, clean double")
     totals = aggregate(masses, ["feature"], **{name: f"round(sum({name}), 6)" for name in masses.columns[1:]})
@@ -83,7 +82,7 @@ def _candidates(examples: DataFrame) -> pa.Table:
     )
     leaning = totals.where(f"n_toxic >= 2 AND toxic >= {max(MIN_PRECISION, share or 0)} * (toxic + clean)")
     weighed = leaning.selectExpr("feature", f"{evidence} AS evidence").where(f"evidence >= {LEAST_EVIDENCE}")
-    return weighed.orderBy(F.desc("evidence"), "feature").limit(MAX_CUES).toArrow()
+    return weighed.orderBy(F.desc("evidence"), "feature").toArrow()
 
 
 def _accepted(evidence: np.ndarray, held: np.ndarray, bounds: np.ndarray) -> np.ndarray:

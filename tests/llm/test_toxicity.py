@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 
 import numpy as np
 import pytest
@@ -79,6 +80,23 @@ def test_document_labels_teach_unseen_inflections_and_long_clean_texts_stay_clea
     assert all(0 <= row[2] <= 1 for row in rows)
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learnt(spark):
+    rng = random.Random(5)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(400)]
+
+    def toxic(words: list[str]) -> str:
+        return " ".join(f"{word} {prose(rng, 2)}" for word in words)
+
+    uses = insults * 20 + insults[:250] * 5
+    offending = [toxic(words) for words in itertools.batched(rng.sample(uses, len(uses)), 5)]
+    training = offending + [prose(rng, 200) for _ in range(800)]
+    labels = table(spark, ((n, int(n < len(offending))) for n in range(len(training))), LABELS)
+    tagger = fit_tagger(spans_from_labels(table(spark, enumerate(training)), labels))
+    tagged = sorted(tag_toxicity(table(spark, enumerate(toxic([word] * 5) for word in insults)), tagger).collect())
+    assert sum(row.predicted for row in tagged) == len(insults)
+    assert [{row.text[start:end] for start, end in row.spans} for row in tagged] == [{word} for word in insults]
+
+
 @pytest.mark.parametrize("labels", [[], [(3, 0)], [(3, 1)]])
 def test_without_evidence_nothing_is_toxic(spark, labels):
     documents = table(spark, enumerate(ODD_TEXTS))
