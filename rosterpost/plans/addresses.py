@@ -37,12 +37,15 @@ def address_versions(addresses: DataFrame) -> DataFrame:
     return suppress(versions, "is_suppressed", ADDRESS_COLUMNS)
 
 
+def latest_versions(versions: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
+    """These columns of each member's latest row among the :func:`address_versions`."""
+    needed = versions.selectExpr("member_id", *dict.fromkeys([*ADDRESS_RECENCY, *columns]))
+    return keep_latest(needed, ["member_id"], ADDRESS_RECENCY).selectExpr("member_id", *columns)
+
+
 def latest_addresses(addresses: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS) -> DataFrame:
     """These columns of each member's latest version. No older address stands in for a blank one."""
-    versions = address_versions(addresses).selectExpr(
-        "member_id", *dict.fromkeys([*ADDRESS_RECENCY, *columns])
-    )
-    return keep_latest(versions, ["member_id"], ADDRESS_RECENCY).selectExpr("member_id", *columns)
+    return latest_versions(address_versions(addresses), columns)
 
 
 def _with_postal_keys(rows: DataFrame) -> DataFrame:
@@ -80,6 +83,11 @@ def completed_addresses(addresses: DataFrame) -> DataFrame:
     return union_all([filled, homes.where(f"NOT ({has_gap})").selectExpr("*", "array() AS filled_columns")])
 
 
+def site_rows(sites: DataFrame) -> DataFrame:
+    """The job and the address of every site row, under the lists' column names."""
+    return sites.withColumnRenamed("street", "work_address").selectExpr("job_id", *SITE_COLUMNS)
+
+
 def work_sites(sites: DataFrame) -> DataFrame:
     """The distinct addresses of each job. A job with two sites, or two spellings of one, keeps both."""
-    return sites.withColumnRenamed("street", "work_address").selectExpr("job_id", *SITE_COLUMNS).distinct()
+    return site_rows(sites).distinct()

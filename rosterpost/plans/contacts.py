@@ -35,10 +35,14 @@ def email_owners(
     return owners.selectExpr("email", "row_no", *columns, *measures)
 
 
-def owners_on_both_lists(contacts: DataFrame) -> DataFrame:
-    """Each mailable email with a struct per list, of its owner there as in :func:`email_owners`, or null."""
+def claims_on_both_lists(contacts: DataFrame) -> DataFrame:
+    """Every email of the rows that allow email, with its ``slot`` and what the row would bring as its owner."""
     allowing = suppress_by_consent(keep_unless_false(contacts, "email_allowed"), {"phone_allowed": ["cell_phone"]})
-    claims = email_claims(allowing, EMAIL_COLUMNS, ["row_no", *OWNER_COLUMNS])
+    return email_claims(allowing, EMAIL_COLUMNS, ["row_no", *OWNER_COLUMNS])
+
+
+def owners_on_both_lists(claims: DataFrame) -> DataFrame:
+    """Each claimed email with a struct per list, of its owner there as in :func:`email_owners`, or null."""
     first = f"min({struct(['slot', 'row_no', *OWNER_COLUMNS])})"
     owners = {each.name: f"{first} FILTER (WHERE {is_among('slot', each.slots)})" for each in AUDIENCES}
     return aggregate(claims, ["email"], **owners)

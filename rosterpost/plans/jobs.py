@@ -59,10 +59,21 @@ def jobs_by_email(
     return code_jobs(chosen, codes).selectExpr("email", "row_no", *columns)
 
 
-def jobs_on_lists(jobs: DataFrame, audiences: Sequence[Audience], columns: Sequence[str]) -> DataFrame:
-    """Each email with a struct ``<list>_job`` per audience, of the job that :func:`choose_jobs` chooses, or null."""
-    slots = [column for audience in audiences for column in audience.email_columns]
-    claims = email_claims(active_jobs(jobs), slots, list(dict.fromkeys(["row_no", "type_date", *columns])))
+def _slots(audiences: Sequence[Audience]) -> list[str]:
+    return [column for audience in audiences for column in audience.email_columns]
+
+
+def job_claims(jobs: DataFrame, audiences: Sequence[Audience], columns: Sequence[str]) -> DataFrame:
+    """Every email that an active job holds for these audiences, with its ``slot`` and these columns."""
+    return email_claims(active_jobs(jobs), _slots(audiences), list(dict.fromkeys(["row_no", "type_date", *columns])))
+
+
+def jobs_on_lists(claims: DataFrame, audiences: Sequence[Audience], columns: Sequence[str]) -> DataFrame:
+    """Each email of the :func:`job_claims` with a struct ``<list>_job`` per audience.
+
+    It holds the job that :func:`choose_jobs` chooses, or is null.
+    """
+    slots = _slots(audiences)
     latest, first = f"max({struct([*JOB_RECENCY, *columns])})", f"min({struct(['slot', 'row_no', *columns])})"
     chosen = {}
     for audience in audiences:

@@ -1,19 +1,20 @@
 """The personal and the work list.
 
-Every export is first reduced to its own grain. The joins then run key by key, so that a list's
-rows are shuffled three times in all: on email, where the contact and the job are chosen and
-meet; on job id, for the work sites; and on member id, for everything else.
+The joins run key by key, so that a list's rows are moved three times in all: by email, where the
+contact and the job are chosen and meet; by job id, for the work sites; and by member id, for
+everything else. Prepared parts make each move once for both lists and the sample, into a bucketed table.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from rosterpost.functions.dates import standard_date
 from rosterpost.functions.text import phone_digits, proper_name
+from rosterpost.operators.buckets import split_crowded
 from rosterpost.operators.clean import apply_rules
 from rosterpost.operators.columns import enforce_types, keep_columns, union_all
 from rosterpost.operators.grouping import aggregate
@@ -22,7 +23,7 @@ from rosterpost.operators.lookup import CodeMaps
 from rosterpost.operators.ordering import first_rows
 from rosterpost.operators.profile import profile_fill
 from rosterpost.operators.sampling import sample_left_join
-from rosterpost.plans.addresses import latest_addresses, work_sites
+from rosterpost.plans.addresses import latest_addresses, latest_versions, work_sites
 from rosterpost.plans.audiences import (
     AUDIENCES,
     DATE_COLUMNS,
@@ -32,12 +33,13 @@ from rosterpost.plans.audiences import (
     SITE_COLUMNS,
     Audience,
 )
-from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners, owners_on_both_lists
-from rosterpost.plans.jobs import code_jobs, jobs_by_email, jobs_on_lists
-from rosterpost.plans.list_skew import ListSkew, measure_skew
+from rosterpost.plans.contacts import OWNER_COLUMNS, email_owners
+from rosterpost.plans.jobs import code_jobs, jobs_by_email
+from rosterpost.plans.list_skew import ListSkew
+from rosterpost.plans.list_tables import UNCODED_JOB_COLUMNS, on_list, store_list_tables
 from rosterpost.plans.members import ROLE_TITLES, RoleTitles, enrolled_members, join_by_member, role_flags
 from rosterpost.sources.exports import Exports
-from rosterpost.workspace import materialize, materialize_together, run_together
+from rosterpost.workspace import materialize
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 1
@@ -64,7 +66,11 @@ def _member_tables(exports: Exports, titles: RoleTitles) -> list[DataFrame]:
 
 @dataclass(frozen=True)
 class ListParts:
-    """The prepared tables that lists are joined from. An audience's ``entries`` are its owners with their jobs."""
+    """The prepared tables that lists are joined from. An audience's ``entries`` are its owners with their jobs.
+
+    Stored parts also hold both of these ``placed``, that is, once per work site, and have ``shares``: the
+    parts of the ordinary members, which are joined in their buckets, and those of any crowded ones.
+    """
 
     owners: Mapping[Audience, DataFrame]
     jobs: Mapping[Audience, DataFrame]
@@ -72,6 +78,9 @@ class ListParts:
     sites: DataFrame
     member_tables: Sequence[DataFrame]
     skew: ListSkew = ListSkew()
+    placed_owners: Mapping[Audience, DataFrame] = field(default_factory=dict)
+    placed_entries: Mapping[Audience, DataFrame] = field(default_factory=dict)
+    shares: Sequence["ListParts"] = ()
 
     @classmethod
     def unmeasured(
@@ -93,51 +102,47 @@ class ListParts:
     ) -> Self:
         """Parts for these audiences' lists, from one pass over each export.
 
-        The reduced tables that are needed more than once are stored in the shared folder, and the skew
-        is measured on them.
+        They are stored in the shared folder, and the skew is measured on the stored tables.
         """
-        raw_columns = [column for column in JOB_COLUMNS if column != "contract_code"]
-        emails = owners_on_both_lists(exports.contacts)
-        if audiences:
-            emails = emails.join(jobs_on_lists(exports.jobs, audiences, raw_columns), "email", "left")
-        member_tables = _member_tables(exports, titles)
-        shared = [emails, work_sites(exports.sites), *(member_tables if len(audiences) > 1 else ())]
-        emails, sites, *stored_member_tables = materialize_together(shared)
-
-        def listed(audience: Audience, *columns: str) -> DataFrame:
-            owner = (f"{audience.name}.{column}" for column in ("row_no", *OWNER_COLUMNS))
-            return emails.where(f"{audience.name}.slot IS NOT NULL").selectExpr("email", *owner, *columns)
-
-        def assemble() -> Self:
-            with_jobs = {each: listed(each, *(f"{each.name}_job.{name}" for name in raw_columns)) for each in audiences}
-            entries = {audience: code_jobs(rows, codes) for audience, rows in with_jobs.items()}
-            jobs = {audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()}
-            return cls(owners, jobs, entries, sites, stored_member_tables or member_tables)
-
-        owners = {audience: listed(audience) for audience in AUDIENCES}
-        claims = union_all(rows.withColumnRenamed("email", each.email_columns[0]) for each, rows in owners.items())
-        skew, parts = run_together(sites.sparkSession, (partial(measure_skew, claims, sites), assemble))
-        return replace(parts, skew=skew)
+        stored = store_list_tables(exports, audiences, titles)
+
+        def owners_in(rows: DataFrame, *columns: str) -> dict[Audience, DataFrame]:
+            return {each: on_list(rows, each, *columns) for each in AUDIENCES}
+
+        def entries_in(rows: DataFrame, *columns: str) -> dict[Audience, DataFrame]:
+            return {each: code_jobs(on_list(rows, each, *UNCODED_JOB_COLUMNS, *columns), codes) for each in audiences}
+
+        owners, entries = owners_in(stored.entries.rows), entries_in(stored.entries.rows)
+        jobs = {audience: rows.selectExpr("email", *JOB_COLUMNS) for audience, rows in entries.items()}
+        sites = work_sites(stored.sites.rows)
+
+        def assemble(skew: ListSkew, placed: DataFrame, *members: DataFrame) -> Self:
+            per_member = [*members[:-1], latest_versions(members[-1])] if members else []
+            with_sites = owners_in(placed, *SITE_COLUMNS), entries_in(placed, *SITE_COLUMNS)
+            return cls(owners, jobs, entries, sites, per_member, skew, *with_sites)
+
+        by_member = [stored.placed, *stored.members]
+        shares = split_crowded(by_member, also=(member.value for member in stored.skew.members))
+        return replace(
+            assemble(stored.skew, *(table.rows for table in by_member)),
+            shares=[assemble(stored.skew if share.is_crowded else ListSkew(), *share.tables) for share in shares],
+        )
 
     def base_rows(self, audience: Audience) -> DataFrame:
         """One row per email and work site with everything attached, before any value is cleaned."""
-        by_member = self._member_join(audience)
-        return by_member.finish(self._joined(audience, by_member))
+        return self._from_all_shares(ListParts._base_rows, audience)
 
     def finished_list(self, audience: Audience) -> DataFrame:
         """The list: each cleaned base row, once per base row that its member has on the other list."""
-        by_member = self._member_join(audience, self._other_emails(audience))
-        cleaned = finalize(self._joined(audience, by_member), audience)
-        return keep_columns(by_member.finish(cleaned), audience.columns)
+        return self._from_all_shares(ListParts._finished_list, audience)
 
     def email_pairs(self, audience: Audience) -> DataFrame:
         """The list's rows with just their contact, their site and the email from the other list."""
-        by_member = self._member_join(audience, self._other_emails(audience))
-        return by_member.finish(by_member.spread(self._with_sites(self.owners[audience])))
+        return self._from_all_shares(ListParts._email_pairs, audience)
 
     def sample(self, audience: Audience, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
         """``n`` rows of the list, each equally likely. Only the drawn rows are paired up and filled in."""
-        sides = self._with_sites(self.owners[audience]), self._other_emails(audience)
+        sides = self._owners_with_sites(audience), self._other_emails(audience)
         identities = ["email", *SITE_COLUMNS], ["other_email", "other_site"]
         drawn = materialize(sample_left_join(*sides, "member_id", n, identities, seed))
         return keep_columns(self._narrowed_to(drawn)._filled_in(drawn, audience), audience.columns)
@@ -152,12 +157,37 @@ class ListParts:
 
     def profile(self, audience: Audience) -> DataFrame:
         """How full each column of the list is. Base rows are weighted instead of multiplied out."""
+        return profile_fill(self._from_all_shares(ListParts._weighted_rows, audience), weight="weight")
+
+    def _from_all_shares(self, build: Callable[["ListParts", Audience], DataFrame], audience: Audience) -> DataFrame:
+        return union_all(build(share, audience) for share in self.shares or [self])
+
+    def _base_rows(self, audience: Audience) -> DataFrame:
+        by_member = self._member_join(audience)
+        return by_member.finish(self._joined(audience, by_member))
+
+    def _finished_list(self, audience: Audience) -> DataFrame:
+        by_member = self._member_join(audience, self._other_emails(audience))
+        cleaned = finalize(self._joined(audience, by_member), audience)
+        return keep_columns(by_member.finish(cleaned), audience.columns)
+
+    def _email_pairs(self, audience: Audience) -> DataFrame:
+        by_member = self._member_join(audience, self._other_emails(audience))
+        return by_member.finish(by_member.spread(self._owners_with_sites(audience)))
+
+    def _weighted_rows(self, audience: Audience) -> DataFrame:
         others = aggregate(
             self._other_emails(audience), ["member_id"], other_email="min(other_email)", n_copies="count(*)"
         )
         by_member = self._member_join(audience)
         rows = by_member.attach(finalize(self._joined(audience, by_member), audience), others)
-        return profile_fill(rows.selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight"), weight="weight")
+        return rows.selectExpr(*audience.columns, "coalesce(n_copies, 1L) AS weight")
+
+    def _owners_with_sites(self, audience: Audience) -> DataFrame:
+        return self.placed_owners[audience] if self.placed_owners else self._with_sites(self.owners[audience])
+
+    def _entries_with_sites(self, audience: Audience) -> DataFrame:
+        return self.placed_entries[audience] if self.placed_entries else self._with_sites(self.entries[audience])
 
     def _with_sites(self, rows: DataFrame) -> DataFrame:
         # A job id that merely many rows share needs no salt: adaptive execution splits it.
@@ -166,7 +196,7 @@ class ListParts:
 
     def _other_emails(self, audience: Audience) -> DataFrame:
         """The other list's base rows. ``other_site`` tells apart those of one email."""
-        return self._with_sites(self.owners[audience.other]).selectExpr(
+        return self._owners_with_sites(audience.other).selectExpr(
             "member_id", "email AS other_email", f"xxhash64({', '.join(SITE_COLUMNS)}) AS other_site"
         )
 
@@ -175,7 +205,7 @@ class ListParts:
 
     def _joined(self, audience: Audience, by_member: SaltedJoin) -> DataFrame:
         """The base rows, still in the lanes of the member join."""
-        return reduce(by_member.attach, self.member_tables, by_member.spread(self._with_sites(self.entries[audience])))
+        return reduce(by_member.attach, self.member_tables, by_member.spread(self._entries_with_sites(audience)))
 
     def _filled_in(self, few_rows: DataFrame, audience: Audience) -> DataFrame:
         """Rows that have their contact and site, with the rest attached and all values cleaned."""

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterpost.functions.sql import literal, literals
+from rosterpost.operators.buckets import KeyedTable, count_buckets, in_few_tasks, split_crowded, store_by
 from rosterpost.operators.columns import MissingColumnsError, union_all
 from rosterpost.operators.grouping import aggregate
 from rosterpost.plans import publishing
@@ -13,9 +14,9 @@ from rosterpost.plans.lists import SAMPLE_SEED, SAMPLE_SIZE, ListParts
 from rosterpost.sources.csv_files import read_written_csv
 from rosterpost.sources.input_files import InputFiles
 from rosterpost.sources.releases import Release, Releases, read_parquet_folders
-from rosterpost.workspace import materialize
 
 _OUTPUTS = {audience.name: audience for audience in AUDIENCES} | {publishing.SAMPLE: PERSONAL}
+_EMAILS_PER_BUCKET = 2_000_000
 
 
 def publish_run(inputs: InputFiles, releases: Releases, number: int | None = None, seed: int = SAMPLE_SEED) -> str:
@@ -27,23 +28,29 @@ def publish_run(inputs: InputFiles, releases: Releases, number: int | None = Non
     return folder
 
 
-def _served_emails(spark: SparkSession, release: Release | None) -> DataFrame:
-    """The number of records per ``output`` and ``email``, read from the release's files."""
-    if release is None:
-        return read_parquet_folders(spark, [], "output string, email string, n_rows bigint")
-    records = union_all(
-        read_written_csv(spark, f"{release.path}/{name}", audience.types).selectExpr(
-            f"{literal(name)} AS output", "email"
-        )
-        for name, audience in _OUTPUTS.items()
-    )
-    return materialize(aggregate(records, ["output", "email"], n_rows="count(*)"))
+def _served_emails(spark: SparkSession, release: Release | None, earlier: KeyedTable | None = None) -> KeyedTable:
+    """The ``output`` and ``email`` of each record in the release's files, with 1 as its ``n_rows``.
+
+    The records that were served ``earlier`` come along without a count, so that both meet in one table.
+    """
+    records = [read_parquet_folders(spark, [], "output string, email string, n_rows bigint")]
+    if earlier is not None:
+        records.append(earlier.rows.where("n_rows IS NOT NULL").drop("n_rows"))
+    n_rows = records[-1].count()
+    if release is not None:
+        for name, audience in _OUTPUTS.items():
+            written = read_written_csv(spark, f"{release.path}/{name}", audience.types)
+            records.append(written.selectExpr(f"{literal(name)} AS output", "email", "1L AS n_rows"))
+        n_rows += spark.read.text([f"{release.path}/{name}" for name in _OUTPUTS]).count()
+    n_buckets = count_buckets(spark, n_rows, _EMAILS_PER_BUCKET)
+    return store_by(union_all(in_few_tasks(rows, n_buckets) for rows in records), "email", n_buckets)
 
 
-def _compare(before: DataFrame, now: DataFrame) -> DataFrame:
+def _compare(served: KeyedTable) -> DataFrame:
     """Per output, also an empty one: its rows, its emails, and the emails that have gone."""
-    outputs = now.sparkSession.sql(f"SELECT explode(array({literals(_OUTPUTS)})) AS output")
-    emails = aggregate(union_all([now, before.drop("n_rows"), outputs]), ["output", "email"], n_rows="sum(n_rows)")
+    outputs = served.rows.sparkSession.sql(f"SELECT explode(array({literals(_OUTPUTS)})) AS output")
+    counts = (aggregate(*share.tables, ["output", "email"], n_rows="sum(n_rows)") for share in split_crowded([served]))
+    emails = union_all([*counts, outputs])
     is_list = f"output <> {literal(publishing.SAMPLE)}"
     return aggregate(
         emails,
@@ -66,15 +73,15 @@ def publish_runs(
     served = _served_emails(spark, releases.served())
     reports = []
     for number, paths in runs.items():
-        before, missing = served, []
+        missing = []
         try:
             publish_run(InputFiles(spark, paths, multi_line=multi_line), releases, number)
         except MissingColumnsError as refusal:
             missing = sorted(f"{table}.{column}" for table, columns in refusal.missing.items() for column in columns)
         release = releases.served()
-        served = _served_emails(spark, release)
+        served = _served_emails(spark, release, earlier=served)
         reports.append(
-            _compare(before, served).selectExpr(
+            _compare(served).selectExpr(
                 f"{number} AS run_no",
                 "output",
                 f"{literal('refused' if missing else 'published')} AS status",

@@ -79,7 +79,10 @@ def clean_headers(raw_headers: Iterable[str]) -> list[str]:
 
 
 def _scan_files(spark: SparkSession, path: str) -> list[Row]:
-    """Each ``file`` by name, with its ``first_line`` and whether it ``is_cut_off``. Any file is split for this."""
+    """Each ``file`` by name, with its ``first_line``, ``n_lines`` and whether it ``is_cut_off``.
+
+    Any file is split for this.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
@@ -90,6 +93,7 @@ def _scan_files(spark: SparkSession, path: str) -> list[Row]:
         lines,
         ["file"],
         first_line=f"min_by(value, (block, place)) FILTER (WHERE NOT {is_among('value', _BLANK_LINES)})",
+        n_lines="count(*)",
         is_cut_off=f"count_if({csv_text.is_cut_off('value')}) % 2 = 1",
     )
     return sorted(files.collect())
@@ -122,7 +126,7 @@ class CsvTable:
     def _layouts(self) -> dict[tuple[str, ...], list[str]]:
         """The files by their header. Those that start with the same whole record need it read only once."""
         headers, layouts = {}, defaultdict(list)
-        for file, first_line, _ in self._files:
+        for file, first_line, *_ in self._files:
             alike = file if (first_line or "").count('"') % 2 else first_line
             if alike not in headers:
                 headers[alike] = tuple(read_header(self._spark, self._path, file))
@@ -134,6 +138,11 @@ class CsvTable:
         """The cleaned headers of the first file."""
         return clean_headers(next(iter(self._layouts)))
 
+    @property
+    def n_lines(self) -> int:
+        """The lines of all files, which are at least as many as their records."""
+        return sum(file.n_lines for file in self._files)
+
     def lacks(self, headers: Iterable[str]) -> set[str]:
         """Those of the headers that at least one file does not have."""
         return set(headers) - set.intersection(*(set(clean_headers(raw)) for raw in self._layouts))

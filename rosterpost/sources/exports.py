@@ -23,6 +23,10 @@ class Exports(ABC):
     def load(self, layout: Layout) -> DataFrame:
         """One export."""
 
+    def rough_size(self, layout: Layout) -> int:
+        """About how many rows an export has, for dividing up the work on it."""
+        return self.load(layout).count()
+
     @cached_property
     def contacts(self) -> DataFrame:
         return self.load(layouts.CONTACTS)

@@ -88,6 +88,10 @@ class InputFiles(Exports):
             return nullify_tokens(table.read(layout.schema, layout.name))
         return table.read_export(layout.with_headers(self._source_headers))
 
+    def rough_size(self, layout: Layout) -> int:
+        table = self._tables[layout.name]
+        return table.n_lines if isinstance(table, CsvTable) else super().rough_size(layout)
+
     @cached_property
     def codes(self) -> CodeMaps:
         if "code_maps" in self._tables:

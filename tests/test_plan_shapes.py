@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rosterpost import workspace
+from rosterpost.plans import list_tables
 from rosterpost.plans.audiences import AUDIENCES
 from rosterpost.plans.lists import ListParts
 from rosterpost.queries.catalog import QUERIES
@@ -46,14 +46,16 @@ def test_a_list_stays_in_the_jvm_and_broadcasts_only_the_lookups(spark, small, a
     assert plan.count("BroadcastExchange") == 2
 
 
-@pytest.mark.parametrize(("audiences", "n_stored"), [(AUDIENCES[:1], 3), (AUDIENCES, 6)], ids=["one", "both"])
+@pytest.mark.parametrize(("audiences", "n_stored"), [(AUDIENCES[:1], 2), (AUDIENCES, 2)], ids=["one", "both"])
 def test_lists_scan_each_export_once_and_reduce_it_in_one_shuffle(spark, small, monkeypatch, audiences, n_stored):
-    plans, materialize = [], workspace.materialize
-    monkeypatch.setattr(workspace, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    plans, store_by = [], list_tables.store_by
+    monkeypatch.setattr(
+        list_tables, "store_by", lambda df, key, **size: plans.append(physical_plan(df)) or store_by(df, key, **size)
+    )
     tables = Tables(spark, small)
     rest = physical_plan(ListParts.prepare(tables, tables.codes, audiences).finished_list(audiences[0]))
     assert len(re.findall(r"\bExchange ", "".join(plans))) == n_stored
-    assert len(re.findall(r"\bExchange ", rest)) == 9
+    assert len(re.findall(r"\bExchange ", rest)) == 0
     for name in ("member_contacts", "member_jobs", "job_sites", "member_addresses"):
         assert "".join([*plans, rest]).count(f"/{name}.parquet") == 1
 
