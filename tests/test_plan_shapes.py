@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rosterpost.plans import list_tables
+from rosterpost.plans import list_tables, publishing
 from rosterpost.plans.audiences import AUDIENCES
 from rosterpost.plans.lists import ListParts
 from rosterpost.queries.catalog import QUERIES
@@ -60,6 +60,15 @@ def test_lists_scan_each_export_once_and_reduce_it_in_one_shuffle(spark, small,
         assert "".join([*plans, rest]).count(f"/{name}.parquet") == 1
 
 
+def test_lists_by_local_are_shuffled_only_to_gather_the_locals(spark, awkward, monkeypatch):
+    plans, write_csv = [], publishing.write_csv
+    monkeypatch.setattr(
+        publishing, "write_csv", lambda df, path, **how: plans.append(physical_plan(df)) or write_csv(df, path, **how)
+    )
+    QUERIES["lists_by_local"](spark, awkward)
+    assert [re.findall(r"\bExchange \w+\(?(\w*)", plan) for plan in plans] == [["for_local"]] * 2
+
+
 @pytest.mark.parametrize("name", ["contacts_with_work_email", "work_contacts"])
 def test_null_filters_on_cleaned_text_reach_the_scan(spark, small, name):
     assert "PushedFilters: [IsNotNull(work_email)]" in physical_plan(QUERIES[name](spark, small))
