@@ -33,11 +33,11 @@ class CutOffFileError(ValueError):
     """A file holds an odd number of quotes, so it may end inside a field."""
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Write a new folder of headered CSV files. Null and empty text both become empty fields."""
     df.write.options(
         **_DIALECT, header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).partitionBy(*partition_by).csv(path)
+    ).partitionBy(*partition_by).csv(path, compression=compression)
 
 
 def read_written_csv(
@@ -81,7 +81,7 @@ def clean_headers(raw_headers: Iterable[str]) -> list[str]:
 def _scan_files(spark: SparkSession, path: str) -> list[Row]:
     """Each ``file`` by name, with its ``first_line``, ``n_lines`` and whether it ``is_cut_off``.
 
-    Any file is split for this.
+    Any uncompressed file is split for this.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -111,7 +111,7 @@ class CsvTable:
 
     Files of every size are read alike, and a record either arrives intact or fails the job. A file
     with an odd number of quotes is refused at once as cut off. A field may hold line breaks only
-    with ``multi_line``, which makes Spark read each file in one task.
+    with ``multi_line``, which makes Spark read each file in one task. So does gzip, in files named ``*.gz``.
     """
 
     def __init__(self, spark: SparkSession, path: str, multi_line: bool = False):
