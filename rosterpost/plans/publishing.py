@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterpost.functions.sql import literal, literals
+from rosterpost.functions.sql import is_among, literal, literals
 from rosterpost.operators.clean import fill_defaults
 from rosterpost.operators.columns import rename_columns, union_all
 from rosterpost.operators.grouping import aggregate
+from rosterpost.operators.joins import MAX_LISTED_KEYS
 from rosterpost.plans.audiences import AUDIENCES, DATE_COLUMNS, NAME_COLUMNS, PERSONAL, WORK, Audience
 from rosterpost.plans.lists import SAMPLE_SEED, ListParts
 from rosterpost.sources.csv_files import read_header, read_written_csv, write_csv
@@ -19,6 +21,7 @@ from rosterpost.workspace import run_together
 SAMPLE = "sample"
 
 _LOCAL_FOLDER = "for_local"
+_ROWS_WORTH_A_FILE = 1_000
 _LIST_COUNTS = {
     "n_rows": "count(*)",
     "n_emails": "count(DISTINCT email)",
@@ -31,16 +34,29 @@ def check_header_map(header_map: HeaderMap, audiences: Sequence[Audience] = AUDI
     header_map.require({audience.name: audience.columns for audience in audiences})
 
 
+def _gather_small_locals(rows: DataFrame) -> DataFrame:
+    """The same rows, of which only those are shuffled whose local would otherwise be scattered over tiny files.
+
+    The sizes come from a narrow pass and steer only the number of files. Large locals beyond
+    ``MAX_LISTED_KEYS`` are rebalanced with the small ones, which shares each out over many tasks.
+    """
+    places = rows.selectExpr(_LOCAL_FOLDER).selectExpr("*", "spark_partition_id() AS task")
+    files = aggregate(places, [_LOCAL_FOLDER, "task"], n_rows="count(*)")
+    large = aggregate(files, [_LOCAL_FOLDER], per_file="avg(n_rows)").where(f"per_file >= {_ROWS_WORTH_A_FILE}")
+    is_large = is_among(_LOCAL_FOLDER, (local for local, _ in large.orderBy(F.desc("per_file")).take(MAX_LISTED_KEYS)))
+    return rows.where(is_large).union(rows.where(f"NOT {is_large}").hint("rebalance", _LOCAL_FOLDER))
+
+
 def write_list(
     rows: DataFrame, audience: Audience, header_map: HeaderMap, path: str, by_local: bool = False
 ) -> None:
     """Write list rows under their headers; with ``by_local``, into one folder per local.
 
-    Rebalancing gathers a small local into one file and shares a large one out over many tasks.
+    A small local is gathered into one file. A large one gets a file from each task that holds rows of it.
     """
     if by_local:
         local = f"coalesce(string(local_code), 'none') AS {_LOCAL_FOLDER}"
-        rows = rows.selectExpr("*", local).hint("rebalance", _LOCAL_FOLDER)
+        rows = _gather_small_locals(rows.selectExpr("*", local))
     headed = rename_columns(rows, header_map.headers(audience.name), f"the {audience.name} list")
     write_csv(headed, path, partition_by=[_LOCAL_FOLDER] if by_local else [])
 
