@@ -10,18 +10,18 @@ from rosterpost.functions.sql import is_among, literal, literals
 from rosterpost.operators.clean import fill_defaults
 from rosterpost.operators.columns import rename_columns, union_all
 from rosterpost.operators.grouping import aggregate
-from rosterpost.operators.joins import MAX_LISTED_KEYS
 from rosterpost.plans.audiences import AUDIENCES, DATE_COLUMNS, NAME_COLUMNS, PERSONAL, WORK, Audience
 from rosterpost.plans.lists import SAMPLE_SEED, ListParts
 from rosterpost.sources.csv_files import read_header, read_written_csv, write_csv
 from rosterpost.sources.header_map import HeaderMap
 from rosterpost.sources.releases import Releases
-from rosterpost.workspace import run_together
+from rosterpost.workspace import run_together, with_settings
 
 SAMPLE = "sample"
 
 _LOCAL_FOLDER = "for_local"
 _ROWS_WORTH_A_FILE = 1_000
+_MAX_OPEN_FILES = 128
 _LIST_COUNTS = {
     "n_rows": "count(*)",
     "n_emails": "count(DISTINCT email)",
@@ -35,18 +35,25 @@ def check_header_map(header_map: HeaderMap, audiences: Sequence[Audience] = AUDI
 
 
 def _gather_small_locals(rows: DataFrame) -> DataFrame:
-    """The same rows, of which only those are shuffled whose local would otherwise be scattered over tiny files.
+    """The same rows, of which only those are shuffled whose local has too few in all to be worth several files.
 
-    The sizes come from a narrow pass and steer only the number of files. Large locals beyond
-    ``MAX_LISTED_KEYS`` are rebalanced with the small ones, which shares each out over many tasks.
+    The sizes come from a narrow pass and steer only the number of files. Locals beyond the largest
+    ``_MAX_OPEN_FILES`` are rebalanced with the small ones, which shares out any that is too much for a task.
     """
-    places = rows.selectExpr(_LOCAL_FOLDER).selectExpr("*", "spark_partition_id() AS task")
-    files = aggregate(places, [_LOCAL_FOLDER, "task"], n_rows="count(*)")
-    large = aggregate(files, [_LOCAL_FOLDER], per_file="avg(n_rows)").where(f"per_file >= {_ROWS_WORTH_A_FILE}")
-    is_large = is_among(_LOCAL_FOLDER, (local for local, _ in large.orderBy(F.desc("per_file")).take(MAX_LISTED_KEYS)))
+    sizes = aggregate(rows, [_LOCAL_FOLDER], n_rows="count(*)").orderBy(F.desc("n_rows")).take(_MAX_OPEN_FILES + 1)
+    large = [local for local, n_rows in sizes[:_MAX_OPEN_FILES] if n_rows >= _ROWS_WORTH_A_FILE]
+    if len(large) == len(sizes):
+        return rows
+    is_large = is_among(_LOCAL_FOLDER, large)
     return rows.where(is_large).union(rows.where(f"NOT {is_large}").hint("rebalance", _LOCAL_FOLDER))
 
 
+def _with_open_files(rows: DataFrame) -> DataFrame:
+    """The same rows, to be written straight into an open file per local. Sorting them by local first may spill."""
+    # Spark falls back on the sort as soon as a task reaches this number of files.
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES + 1)})
+
+
 def write_list(
     rows: DataFrame, audience: Audience, header_map: HeaderMap, path: str, by_local: bool = False
 ) -> None:
@@ -56,7 +63,7 @@ def write_list(
     """
     if by_local:
         local = f"coalesce(string(local_code), 'none') AS {_LOCAL_FOLDER}"
-        rows = _gather_small_locals(rows.selectExpr("*", local))
+        rows = _with_open_files(_gather_small_locals(rows.selectExpr("*", local)))
     headed = rename_columns(rows, header_map.headers(audience.name), f"the {audience.name} list")
     write_csv(headed, path, partition_by=[_LOCAL_FOLDER] if by_local else [])
 

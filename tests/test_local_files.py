@@ -1,11 +1,14 @@
 """Splitting a list by local moves only the rows that gain from it. All people are made up."""
 
+import re
+
 import pytest
 
 from rosterpost.plans import publishing
 from rosterpost.plans.audiences import PERSONAL
 from rosterpost.sources.exports import Tables
-from tests.support import bag, read_csv_folder
+from rosterpost.workspace import with_settings
+from tests.support import bag, read_csv_folder, settings
 
 N_TASKS = 4
 
@@ -26,3 +29,60 @@ def test_a_large_local_is_written_in_place_and_a_small_one_gathered(spark, awkwa
         assert [record[header.index("local_code")] or "none" for record in records] == [local] * n_rows
     written = publishing.read_list(spark, PERSONAL, header_map, str(output))
     assert bag(written.select(*values)) == bag(rows.select(*values))
+
+
+def list_rows(spark, n_rows: int, local: str):
+    values = {"member_id": "id", "local_code": local}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in PERSONAL.types.items())
+    return spark.range(n_rows, numPartitions=N_TASKS).selectExpr(*columns)
+
+
+def plan_of_write(df, path: str, partition_by: list[str]) -> str:
+    spark = df.sparkSession
+    df.createOrReplaceTempView("rows_to_write")
+    df.limit(0).write.saveAsTable("written_rows", "csv", partitionBy=partition_by, path=path)
+    try:
+        return spark.sql("EXPLAIN INSERT INTO written_rows SELECT * FROM rows_to_write").first().plan
+    finally:
+        spark.sql("DROP TABLE written_rows")
+        spark.catalog.dropTempView("rows_to_write")
+
+
+@pytest.mark.parametrize("n_locals", [2, 20])
+def test_large_locals_are_neither_shuffled_nor_sorted_nor_built_twice(spark, awkward, tmp_path, monkeypatch, n_locals):
+    plans, rows = [], list_rows(spark, 20_000, f"id % {n_locals}")
+    monkeypatch.setattr(publishing, "write_csv", lambda *what, **how: plans.append(plan_of_write(*what, **how)))
+
+    publishing.write_list(rows, PERSONAL, Tables(spark, awkward).header_map, str(tmp_path / "list"), by_local=True)
+
+    assert [re.findall(r"\b(Exchange|Sort|Range) ", plan) for plan in plans] == [["Range"]]
+
+
+@pytest.mark.parametrize("n_others", [1, 10])
+def test_locals_beyond_the_open_files_are_gathered_and_lose_no_row(spark, awkward, tmp_path, monkeypatch, n_others):
+    monkeypatch.setattr(publishing, "_MAX_OPEN_FILES", 2)
+    rows = list_rows(spark, 60_000, f"IF(id % 5 = 0, 2 + id DIV 5 % {n_others}, id % 2)")
+    header_map, output = Tables(spark, awkward).header_map, tmp_path / "list"
+
+    publishing.write_list(rows, PERSONAL, header_map, str(output), by_local=True)
+
+    for local, (n_files, n_rows) in enumerate([(N_TASKS, 24_000)] * 2 + [(1, 12_000 // n_others)] * n_others):
+        folder = output / f"for_local={local}"
+        header, records = read_csv_folder(folder)
+        assert len(list(folder.glob("*.csv"))) == n_files
+        assert [record[header.index("local_code")] for record in records] == [str(local)] * n_rows
+    written = publishing.read_list(spark, PERSONAL, header_map, str(output))
+    assert bag(written.select("member_id", "local_code")) == bag(rows.select("member_id", "local_code"))
+
+
+def test_settings_for_one_write_add_to_the_sessions_and_leave_it_alone(spark):
+    own, inherited = "spark.sql.maxConcurrentOutputFileWriters", {"spark.sql.shuffle.partitions": "3", "made.up": "x"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        spark.conf.set("made.up", "x")
+        before = spark.conf.getAll
+        rows = with_settings(spark.range(5), {own: "9"})
+        assert spark.conf.getAll == before
+        spark.conf.unset("made.up")
+    assert rows.sparkSession.conf.getAll.items() >= {own: "9", **inherited}.items()
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'rosterpost*'").isEmpty()
+    assert bag(rows) == bag(spark.range(5))
